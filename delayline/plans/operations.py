@@ -1,0 +1,146 @@
+"""What delays do to the service: bunching, slow stretches, broken connections and knock-on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from delayline.functions.columns import present
+from delayline.functions.delays import ON_TIME_SECONDS
+from delayline.functions.times import HOUR, period_number
+from delayline.operators.joins import lookup, tiled_join
+from delayline.operators.ordered import Ordering, previous, scan
+from delayline.plans.timetable import calls, first_listing, with_next_call
+from delayline.plans.visits import VISIT_KEY
+from delayline.sources.scratch import materialize
+
+
+def headways(
+    timed_visits: DataFrame,
+    trips: DataFrame,
+    max_planned_seconds: int = 1800,
+    bunched_share: float = 0.25,
+) -> DataFrame:
+    """Observed against planned gaps between successive vehicles of a route at each stop.
+
+    Two vehicles are bunched if their gap is under ``bunched_share`` of the planned one. Gaps
+    planned longer than ``max_planned_seconds`` are breaks in service, not headways.
+    """
+    line_stop = ["route_id", "direction_id", "stop_id"]
+    directions = first_listing(trips, "trip_id", "direction_id")
+    passes = materialize(
+        lookup(timed_visits.where(present("scheduled")), directions, ["trip_id"]).select(
+            *line_stop, "service_date", "trip_id", "scheduled", "observed"
+        ),
+        "stop-passes",
+    )
+    order = Ordering(
+        [*line_stop, "service_date"],
+        ["observed", "trip_id"],
+        [period_number(F.col("observed"), HOUR), F.col("observed")],
+    ).fitted_to(passes)
+    planned = F.abs(F.col("scheduled") - F.col("ahead_scheduled"))
+    actual = F.col("observed") - F.col("ahead_observed")
+    return (
+        scan(passes, order, ahead_scheduled=previous("scheduled"), ahead_observed=previous("observed"))
+        .where(planned.between(1, max_planned_seconds))
+        .groupBy(*line_stop)
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.count_if(actual < bunched_share * planned).alias("bunched_count"),
+            F.avg(actual).alias("avg_headway"),
+            F.avg(planned).alias("avg_planned_headway"),
+        )
+    )
+
+
+def segment_gains(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The delay that vehicles gain between each two neighbouring stops.
+
+    A stop that a trip serves twice is left out, since its visit could be about either call.
+    """
+    trip_stop = ["trip_id", "stop_id"]
+    served_twice = calls(stop_times).groupBy(*trip_stop).count().where(F.col("count") > 1)
+    delays = visits.join(served_twice, trip_stop, "left_anti").select(*VISIT_KEY, "delay_seconds")
+    segments = with_next_call(calls(stop_times), "stop_id").select(
+        *trip_stop, F.col("next.stop_id").alias("to_stop_id")
+    )
+    at_end = delays.withColumnsRenamed({"stop_id": "to_stop_id", "delay_seconds": "end_delay"})
+    gain = F.col("end_delay").cast("long") - F.col("delay_seconds")
+    return (
+        lookup(segments, delays, trip_stop, "inner")
+        .join(at_end, ["trip_id", "to_stop_id", "service_date"])
+        .groupBy(F.col("stop_id").alias("from_stop_id"), "to_stop_id")
+        .agg(
+            F.count("*").alias("passage_count"),
+            F.avg(gain).alias("avg_gain_seconds"),
+            F.max(gain).alias("max_gain_seconds"),
+        )
+    )
+
+
+def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int = 900) -> DataFrame:
+    """Planned connections between routes at each stop, and how many of them delays broke.
+
+    A connection leaves ``min_seconds`` to ``max_seconds`` for the change, and it is missed if less
+    than ``min_seconds`` remained. Visits that agree in their times are counted first, and only
+    those in the same band of the day meet, so a busy stop never pairs all its visits.
+    """
+    stop_day = ["stop_id", "service_date"]
+    vehicle = ["route_id", "scheduled", "observed"]
+    counted = materialize(
+        timed_visits.where(present("scheduled")).groupBy(*stop_day, *vehicle).count(), "stop-calls"
+    )
+    width = max_seconds - min_seconds + 1
+    scheduled = F.col("scheduled")
+    onward_bands = F.sequence(
+        period_number(scheduled + min_seconds, width), period_number(scheduled + max_seconds, width)
+    )
+    details = F.struct(*vehicle, "count")
+    feeders = counted.select(*stop_day, F.explode(onward_bands).alias("band"), details.alias("feeder"))
+    onward = counted.select(
+        *stop_day, period_number(scheduled, width).alias("band"), details.alias("onward")
+    )
+    planned_wait = F.col("onward.scheduled") - F.col("feeder.scheduled")
+    missed = F.col("onward.observed") - F.col("feeder.observed") < min_seconds
+    connections = F.col("feeder.count") * F.col("onward.count")
+    return (
+        tiled_join(feeders, onward, [*stop_day, "band"])
+        .where(planned_wait.between(min_seconds, max_seconds))
+        .where(F.col("feeder.route_id") != F.col("onward.route_id"))
+        .groupBy(
+            "stop_id",
+            F.col("feeder.route_id").alias("from_route_id"),
+            F.col("onward.route_id").alias("to_route_id"),
+        )
+        .agg(
+            F.sum(connections).alias("connection_count"),
+            F.sum(F.when(missed, connections).otherwise(0)).alias("missed_count"),
+        )
+    )
+
+
+def knock_on_delays(runs: DataFrame, trips: DataFrame, threshold: float = ON_TIME_SECONDS) -> DataFrame:
+    """Each run of a vehicle block, with the trip on which the delay it started with began.
+
+    A run inherits its delay if it starts late and the vehicle's previous run ended late.
+    """
+    blocks = first_listing(trips, "trip_id", "block_id").where(present("block_id"))
+    duties = materialize(runs.join(blocks, "trip_id"), "block-runs")
+    order = Ordering(
+        ["block_id", "service_date"], ["first_epoch", "trip_id"], [F.col("first_epoch")]
+    ).fitted_to(duties)
+    inherits = (F.col("previous_end_delay") > threshold) & (F.col("start_delay") > threshold)
+    linked = (
+        scan(duties, order, previous_trip_id=previous("trip_id"), previous_end_delay=previous("end_delay"))
+        .withColumn("is_knock_on", F.coalesce(inherits, F.lit(False)))
+        .withColumn("fresh_start", F.when(~F.col("is_knock_on"), F.col("trip_id")))
+    )
+    return scan(linked, order, last_fresh_start=previous("fresh_start")).select(
+        "service_date",
+        "trip_id",
+        "block_id",
+        "start_delay",
+        "end_delay",
+        "previous_trip_id",
+        "is_knock_on",
+        F.coalesce("fresh_start", "last_fresh_start").alias("origin_trip_id"),
+    )
