@@ -36,11 +36,13 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "replay": rollups.replay_minutes,
         "end-to-end": end_to_end.feeds_to_warehouse,
         "load-timetable": timetable.load_timetable,
+        "export-timetable": timetable.export_timetable,
         "arrivals": derived.build_arrivals,
         "tracks": derived.clean_tracks,
         "activity": derived.sketch_activity,
     },
     "stream": {
+        "ingest": landing.start_ingest,
         "minute-delays": route_windows.start_minute_delays,
         "land": landing.start_landing,
         "dedupe": landing.start_deduplication,
@@ -72,6 +74,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "model": {
         "train-end-delay": trip_runs.train_end_delay,
         "train-late-runs": trip_runs.train_late_runs,
+        "score": trip_runs.score_runs,
         "forecast": forecast.forecast_routes,
         "weekly-patterns": weekly_patterns.cluster_routes,
     },
@@ -139,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
             for parameter in inspect.signature(function).parameters.values():
                 _add_option(command, parameter)
             if inspect.signature(function).return_annotation is DataFrame:
-                command.add_argument("--output", metavar="FOLDER", help="save the result as Parquet")
+                command.add_argument("--output", metavar="FOLDER", help="save as Parquet")
             command.set_defaults(function=function)
     return parser
 

@@ -1,4 +1,4 @@
-"""Loading a release of the timetable from its CSV files."""
+"""Loading a release of the timetable from its CSV files, and exporting one."""
 
 from functools import reduce
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from delayline import schemas
 from delayline.plans.timetable_checks import with_problems
+from delayline.session import side_by_side
 from delayline.sources import files
-from delayline.sources.scratch import materialize
-from delayline.sources.tables import table_path
-from delayline.sources.timetable_files import read_timetable_file
+from delayline.sources.tables import read_table, table_path
+from delayline.sources.timetable_files import read_timetable_file, write_timetable_file
 
 
 def load_timetable(
@@ -22,19 +22,29 @@ def load_timetable(
     tables, and its subfolder ``quarantine`` gets the faulty lines with their ``problems``.
     Returns one row per faulty line and problem.
     """
-    lines = {
-        table: read_timetable_file(spark, timetable, table, multi_line)
-        for table in schemas.TIMETABLE
-    }
-    findings = []
-    for table in lines:
-        checked = materialize(with_problems(lines, table), f"checked-{table}")
-        faulty = F.size("problems") > 0
-        checked.where(~faulty).drop("problems").write.parquet(table_path(destination, table))
-        checked.where(faulty).write.parquet(table_path(files.join(destination, "quarantine"), table))
-        findings.append(
-            checked.select(
-                F.lit(table).alias("table_name"), "line_no", F.explode("problems").alias("problem")
-            )
+    quarantine = files.join(destination, "quarantine")
+
+    def read(table: str) -> DataFrame:
+        return read_timetable_file(spark, timetable, table, multi_line)
+
+    def load(table: str) -> DataFrame:
+        checked = with_problems(lines, table)
+        checked.where(F.size("problems") > 0).write.parquet(table_path(quarantine, table))
+        faulty = spark.read.schema(checked.schema).parquet(table_path(quarantine, table))
+        faultless = lines[table].join(faulty, "line_no", "left_anti")
+        faultless.write.parquet(table_path(destination, table))
+        return faulty.select(
+            F.lit(table).alias("table_name"), "line_no", F.explode("problems").alias("problem")
         )
-    return reduce(DataFrame.unionByName, findings)
+
+    lines = dict(zip(schemas.TIMETABLE, side_by_side(spark, read, schemas.TIMETABLE)))
+    return reduce(DataFrame.unionByName, side_by_side(spark, load, lines))
+
+
+def export_timetable(spark: SparkSession, data_dir: str, destination: str) -> None:
+    """Write the timetable tables of a dataset folder as CSV files, for example to correct them."""
+
+    def export(table: str) -> None:
+        write_timetable_file(read_table(spark, data_dir, table), destination, table)
+
+    side_by_side(spark, export, schemas.TIMETABLE)

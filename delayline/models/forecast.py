@@ -26,6 +26,7 @@ def forecast(
     route = Window.partitionBy("route_id")
     weekday, delay = F.weekday("event_date"), F.col("day_delay")
     usual_by_weekday = F.array(*(F.max(F.when(weekday == day, F.col("usual"))) for day in range(7)))
+    recent_excess = F.when(F.col("recency") <= recent_days, delay - F.col("usual"))
     usual = F.coalesce(F.col("usual")[F.weekday("forecast_date")], F.col("median_delay"))
     return (
         days.where(F.col("event_date") <= last_day)
@@ -36,20 +37,19 @@ def forecast(
             F.count("*").alias("day_count"),
             F.avg(delay).alias("mean_delay"),
             F.median(delay).alias("median_delay"),
-            F.median(F.when(F.col("recency") <= recent_days, delay - F.col("usual"))).alias("drift"),
+            F.median(recent_excess).alias("drift"),
             usual_by_weekday.alias("usual"),
         )
         .where(F.col("day_count") >= min_days)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("forecast_date", F.date_add(F.lit(last_day), "ahead"))
-        .select(
-            "route_id", "forecast_date", (usual + F.col("drift")).alias("forecast_delay"), "mean_delay"
-        )
+        .withColumn("forecast_delay", usual + F.col("drift"))
+        .select("route_id", "forecast_date", "forecast_delay", "mean_delay")
     )
 
 
 def forecast_errors(scored: DataFrame) -> DataFrame:
-    """Mean absolute error of the forecasts, and of each route's plain mean, where both are known."""
+    """Mean absolute error of the forecasts, and of each route's plain mean as a baseline."""
     return scored.agg(
         F.avg(F.abs(F.col("forecast_delay") - F.col("actual_delay"))).alias("model_mae"),
         F.avg(F.abs(F.col("mean_delay") - F.col("actual_delay"))).alias("baseline_mae"),
@@ -59,7 +59,8 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
 def forecast_routes(daily: DataFrame, last_day: date, horizon: int = 7) -> DataFrame:
     """Forecast the dates after ``last_day``, beside the ``actual_delay`` of any already stored."""
     days = day_values(daily)
-    actual = days.where(F.col("event_date") > last_day).toDF("route_id", "forecast_date", "actual_delay")
+    later = days.where(F.col("event_date") > last_day)
+    actual = later.toDF("route_id", "forecast_date", "actual_delay")
     scored = materialize(
         forecast(days, last_day, horizon).join(actual, ["route_id", "forecast_date"], "left"),
         "forecasts",

@@ -8,6 +8,7 @@ A saved model is a folder with that table and the fitted Spark ML model.
 import logging
 from abc import ABC, abstractmethod
 from datetime import date
+from typing import Literal
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,7 +21,7 @@ from delayline.functions.delays import ON_TIME_SECONDS
 from delayline.models import features
 from delayline.plans.runs import trip_runs
 from delayline.sources import files
-from delayline.sources.scratch import materialize
+from delayline.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,12 +69,9 @@ class RunModel(ABC):
         features.track_records(runs, self._label()).write.parquet(self._records)
         if runs.isEmpty():
             return
-        examples = self._examples(runs, self._label()).select("features", self._label().alias("label"))
-        examples.persist()
-        try:
+        labelled = self._examples(runs, self._label()).withColumn("label", self._label())
+        with cached(labelled.select("features", "label")) as examples:
             self._estimator().fit(examples).save(self._fitted)
-        finally:
-            examples.unpersist()
 
     def _with_estimate(self, runs: DataFrame, untrained: float) -> DataFrame:
         spark = runs.sparkSession
@@ -101,8 +99,10 @@ class EndDelayModel(RunModel):
     def predict(self, runs: DataFrame) -> DataFrame:
         """Each run with its ``predicted_delay``."""
         predicted = F.round(F.col("start_delay") + F.col("estimate"), _DECIMALS)
-        return self._with_estimate(runs, untrained=0.0).select(
-            "service_date", "trip_id", "start_delay", "end_delay", predicted.alias("predicted_delay")
+        return (
+            self._with_estimate(runs, untrained=0.0)
+            .withColumn("predicted_delay", predicted)
+            .select("service_date", "trip_id", "start_delay", "end_delay", "predicted_delay")
         )
 
 
@@ -167,3 +167,11 @@ def train_late_runs(trip_updates: DataFrame, destination: str, test_from: date)
     predictions = _train_and_test(LateRunModel(destination), trip_updates, test_from)
     log.info("Test area under the ROC curve: %.3f", area_under_roc(predictions))
     return predictions
+
+
+def score_runs(
+    trip_updates: DataFrame, kind: Literal["end-delay", "late-runs"], model: str
+) -> DataFrame:
+    """Predict the runs in new events with a saved model."""
+    saved = {"end-delay": EndDelayModel, "late-runs": LateRunModel}[kind](model)
+    return saved.predict(trip_runs(features.plausible(trip_updates)))

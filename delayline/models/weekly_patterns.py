@@ -32,8 +32,8 @@ def weekday_profiles(days: DataFrame) -> DataFrame:
 
 
 def _with_cluster_id(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    count = profiles.select(*WEEKDAYS).distinct().count()
+    if count < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
     # The starting centres are drawn by position, so a fixed layout is what makes reruns agree.
@@ -55,8 +55,8 @@ def cluster_routes(daily: DataFrame, destination: str, groups: int = 4, seed: in
     )
     centres.write.parquet(destination)
     stored = daily.sparkSession.read.schema(centres.schema).parquet(destination)
-    one_row_per_group = F.broadcast(stored.select("cluster_id", F.struct(*WEEKDAYS).alias("centre")))
+    one_row_per_group = stored.select("cluster_id", F.struct(*WEEKDAYS).alias("centre"))
     distance = F.sqrt(sum_of(F.pow(F.col(name) - F.col("centre")[name], 2) for name in WEEKDAYS))
-    return members.join(one_row_per_group, "cluster_id").select(
+    return members.join(F.broadcast(one_row_per_group), "cluster_id").select(
         "route_id", "mean_delay", "cluster_id", distance.alias("centre_distance")
     )

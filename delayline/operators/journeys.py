@@ -52,8 +52,8 @@ def earliest_arrivals(hops: DataFrame, starts: DataFrame, block_hops: int = 250_
         if news.isEmpty():
             return best.select("stop_id", "arrival_seconds")
         active = lookup(hops, news.select("block").distinct(), ["block"], "left_semi")
-        found = active.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(_ride, _ARRIVALS)
-        offers = found.withColumn("is_new", F.lit(True))
+        blocks = active.groupBy("block").cogroup(news.groupBy("block"))
+        offers = blocks.applyInArrow(_ride, _ARRIVALS).withColumn("is_new", F.lit(True))
         known = best.withColumn("is_new", F.lit(False))
         best = materialize(
             first_per_key(known.unionByName(offers), ["stop_id"], ["arrival_seconds", "is_new"]),

@@ -12,6 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The session setting for the largest group that one task may sort whole.
+TASK_ROWS_SETTING = "spark.delayline.maxGroupRows"
+_DEFAULT_TASK_ROWS = "500000"
+
 _BEFORE, _ROW, _AFTER = -1, 0, 1
 
 
@@ -27,11 +31,12 @@ class Ordering:
     order: Sequence[str]
     blocks: Sequence[Column] = ()
 
-    def fitted_to(self, rows: DataFrame, task_rows: int = 500_000) -> "Ordering":
+    def fitted_to(self, rows: DataFrame) -> "Ordering":
         """Count the groups, and drop the blocks if each group fits a task.
 
         This pays when ordinary groups are so short that blocks would hardly summarise them.
         """
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
         oversized = rows.groupBy(*self.keys).count().where(F.col("count") > task_rows)
         return replace(self, blocks=()) if oversized.isEmpty() else self
 
@@ -145,7 +150,9 @@ def _margins(
     )
 
     def outside(name: str, step: Step) -> Column:
-        value = F.col(name) - F.col(_input(name)) if step.counts_own_block else F.col(name)
+        value = F.col(name)
+        if step.counts_own_block:
+            value -= F.coalesce(_input(name), F.lit(0))
         return F.when(F.col("_side") == step.margin, value).alias(_input(name))
 
     sides = sorted({step.margin for step in steps.values()})

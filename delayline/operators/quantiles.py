@@ -11,7 +11,7 @@ from delayline.operators.ordered import Ordering, group_total, scan, sum_before
 def ranked_histogram(
     rows: DataFrame, keys: Sequence[str], value: str, block_width: float
 ) -> DataFrame:
-    """One row per key and distinct value, with its ``copies``, the rows ``below`` and the ``total``.
+    """Each key's distinct values with their ``copies``, the rows ``below`` and the ``total``.
 
     Equal values are counted before the shuffle, and the distinct ones are ranked in blocks that
     span ``block_width``.

@@ -16,6 +16,7 @@ from delayline.operators.correlation import correlation_matrix
 from delayline.operators.joins import lookup
 from delayline.operators.ordered import Ordering, scan, sum_before
 from delayline.plans.timetable import first_listing
+from delayline.sources.scratch import materialize
 
 # Below this spread a baseline counts as constant, and no day is measured against it.
 _LEAST_STDDEV = 0.001
@@ -36,7 +37,8 @@ def day_values(daily: DataFrame) -> DataFrame:
 
 def _route_dates(first: int, last: int) -> WindowSpec:
     """A route's rows from ``first`` to ``last`` calendar days after the current one."""
-    return Window.partitionBy("route_id").orderBy(F.unix_date("event_date")).rangeBetween(first, last)
+    by_day = Window.partitionBy("route_id").orderBy(F.unix_date("event_date"))
+    return by_day.rangeBetween(first, last)
 
 
 def rolling_means(days: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
@@ -54,10 +56,12 @@ def weekly_ranks(days: DataFrame) -> DataFrame:
     A week holds every route, so ranks come from counting the routes at each distinct mean, in
     blocks of one second, instead of from sorting the week in one task.
     """
-    weekly = (
+    # Stored, because the means are a join key and summing them twice could round differently.
+    weekly = materialize(
         days.groupBy(week_start(F.col("event_date")).alias("week_start"), "route_id")
         .agg(F.avg("day_delay").alias("avg_delay_seconds"))
-        .withColumn("earliness", -F.round("avg_delay_seconds", _RANK_DECIMALS))
+        .withColumn("earliness", -F.round("avg_delay_seconds", _RANK_DECIMALS)),
+        "weekly-means",
     )
     ranks = scan(
         weekly.groupBy("week_start", "earliness").agg(F.count("*").alias("routes")),
@@ -77,7 +81,9 @@ def weekly_ranks(days: DataFrame) -> DataFrame:
     )
 
 
-def late_streaks(days: DataFrame, threshold: float = ON_TIME_SECONDS, min_days: int = 3) -> DataFrame:
+def late_streaks(
+    days: DataFrame, threshold: float = ON_TIME_SECONDS, min_days: int = 3
+) -> DataFrame:
     """Stretches of consecutive dates on which a route was later than the threshold."""
     place = F.row_number().over(Window.partitionBy("route_id").orderBy("event_date"))
     return (

@@ -25,7 +25,8 @@ def separate_networks(stop_times: DataFrame) -> DataFrame:
     Stops are linked through their trips rather than with each other, one edge per call.
     """
     edges = stop_times.where(present("trip_id", "stop_id")).select(
-        F.concat(F.lit(_STOP), "stop_id").alias("src"), F.concat(F.lit(_TRIP), "trip_id").alias("dst")
+        F.concat(F.lit(_STOP), "stop_id").alias("src"),
+        F.concat(F.lit(_TRIP), "trip_id").alias("dst"),
     )
     node = F.col("node")
     members = connected_components(edges).withColumn(
@@ -36,7 +37,8 @@ def separate_networks(stop_times: DataFrame) -> DataFrame:
         F.count("stop_id").alias("stop_count"),
         F.count_if(F.col("stop_id").isNull()).alias("trip_count"),
     )
-    return lookup(members.where(present("stop_id")), networks, ["component"]).drop("node", "component")
+    stops = members.where(present("stop_id"))
+    return lookup(stops, networks, ["component"]).drop("node", "component")
 
 
 def hotspots(
@@ -82,7 +84,7 @@ def reach_from_stations(
     usable = lookup(timed.where(present("arrives", "departs")), running, ["trip_id"], "left_semi")
     hops = (
         with_next_call(usable, "stop_id", "arrives")
-        .select("trip_id", "stop_id", "departs", F.col("next.stop_id").alias("next_stop_id"), "next.arrives")
+        .withColumns({"next_stop_id": F.col("next.stop_id"), "arrives": F.col("next.arrives")})
         .where(F.col("arrives") >= F.col("departs"))
     )
     platforms = stops.where(present("stop_id", "parent_station")).select(

@@ -39,8 +39,9 @@ def headways(
     ).fitted_to(passes)
     planned = F.abs(F.col("scheduled") - F.col("ahead_scheduled"))
     actual = F.col("observed") - F.col("ahead_observed")
+    ahead = {"ahead_scheduled": previous("scheduled"), "ahead_observed": previous("observed")}
     return (
-        scan(passes, order, ahead_scheduled=previous("scheduled"), ahead_observed=previous("observed"))
+        scan(passes, order, **ahead)
         .where(planned.between(1, max_planned_seconds))
         .groupBy(*line_stop)
         .agg(
@@ -95,7 +96,9 @@ def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int =
         period_number(scheduled + min_seconds, width), period_number(scheduled + max_seconds, width)
     )
     details = F.struct(*vehicle, "count")
-    feeders = counted.select(*stop_day, F.explode(onward_bands).alias("band"), details.alias("feeder"))
+    feeders = counted.select(
+        *stop_day, F.explode(onward_bands).alias("band"), details.alias("feeder")
+    )
     onward = counted.select(
         *stop_day, period_number(scheduled, width).alias("band"), details.alias("onward")
     )
@@ -118,7 +121,9 @@ def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int =
     )
 
 
-def knock_on_delays(runs: DataFrame, trips: DataFrame, threshold: float = ON_TIME_SECONDS) -> DataFrame:
+def knock_on_delays(
+    runs: DataFrame, trips: DataFrame, threshold: float = ON_TIME_SECONDS
+) -> DataFrame:
     """Each run of a vehicle block, with the trip on which the delay it started with began.
 
     A run inherits its delay if it starts late and the vehicle's previous run ended late.
@@ -129,8 +134,9 @@ def knock_on_delays(runs: DataFrame, trips: DataFrame, threshold: float = ON_TIM
         ["block_id", "service_date"], ["first_epoch", "trip_id"], [F.col("first_epoch")]
     ).fitted_to(duties)
     inherits = (F.col("previous_end_delay") > threshold) & (F.col("start_delay") > threshold)
+    before = {"previous_trip_id": previous("trip_id"), "previous_end_delay": previous("end_delay")}
     linked = (
-        scan(duties, order, previous_trip_id=previous("trip_id"), previous_end_delay=previous("end_delay"))
+        scan(duties, order, **before)
         .withColumn("is_knock_on", F.coalesce(inherits, F.lit(False)))
         .withColumn("fresh_start", F.when(~F.col("is_knock_on"), F.col("trip_id")))
     )

@@ -26,7 +26,9 @@ def route_windows(events: DataFrame, window: Column, *statistics: Column) -> Dat
             *statistics,
         )
         .select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "*",
         )
     )
 

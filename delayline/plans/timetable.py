@@ -47,7 +47,8 @@ def call_order(trip_calls: DataFrame) -> Ordering:
 def with_next_call(trip_calls: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``next`` with the ``columns`` of the following call; drop each trip's last."""
     packed = trip_calls.withColumn("call", F.struct(*columns))
-    return scan(packed, call_order(trip_calls), next=following("call")).where(present("next")).drop("call")
+    paired = scan(packed, call_order(trip_calls), next=following("call"))
+    return paired.where(present("next")).drop("call")
 
 
 def service_dates(calendars: DataFrame, first: date, last: date) -> DataFrame:
@@ -74,8 +75,8 @@ def running_trips(trips: DataFrame, calendars: DataFrame, first: date, last: dat
 def completed_times(stop_times: DataFrame) -> DataFrame:
     """Each call's ``arrival_seconds``, interpolated by position where the timetable has none."""
     given = F.coalesce(*(timetable_seconds(F.col(t)) for t in ("arrival_time", "departure_time")))
-    lines = stop_times.where(present("trip_id", "stop_sequence")).select(
-        "line_no", "trip_id", "stop_id", "stop_sequence", given.alias("given"), F.lit(1).alias("one")
+    lines = stop_times.where(present("trip_id", "stop_sequence")).withColumns(
+        {"given": given, "one": F.lit(1)}
     )
     order = call_order(lines)
     timed = F.when(present("given"), F.struct("place", "given"))

@@ -4,7 +4,7 @@ A fix is the one position that counts for a trip at a poll. Reported speeds are
 movement is measured between fixes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import present
@@ -54,7 +54,7 @@ def is_out_of_reach(other: Column) -> Column:
     return metres_to(other) / F.abs(F.col("poll_epoch") - other["poll_epoch"]) > MAX_SPEED
 
 
-def along_run():
+def along_run() -> WindowSpec:
     """A run's fixes in time order: at most one per second of its day."""
     return Window.partitionBy(*RUN_KEY).orderBy("poll_epoch")
 
@@ -100,7 +100,10 @@ def run_distances(positions: DataFrame) -> DataFrame:
 
 
 def standstills(
-    positions: DataFrame, max_step_m: float = 30.0, max_gap_seconds: int = 90, min_seconds: int = 120
+    positions: DataFrame,
+    max_step_m: float = 30.0,
+    max_gap_seconds: int = 90,
+    min_seconds: int = 120,
 ) -> DataFrame:
     """Stretches of at least ``min_seconds`` in which each fix is near and soon after the last."""
     gap = F.col("poll_epoch") - F.col("before.poll_epoch")
@@ -140,7 +143,8 @@ def latest_delays(positions: DataFrame, events: DataFrame, max_age_seconds: int
     """Each distinct message with the delay that its trip last reported, if that is recent."""
     messages = positions.select("msg_id", "trip_id", "poll_epoch").distinct()
     reports = trip_reports(events).select("trip_id", "poll_epoch", "delay")
-    return asof_join(messages, reports, ["trip_id"], "poll_epoch", "report", max_age_seconds).select(
+    matched = asof_join(messages, reports, ["trip_id"], "poll_epoch", "report", max_age_seconds)
+    return matched.select(
         *messages.columns,
         F.col("report.poll_epoch").alias("report_epoch"),
         F.col("report.delay").alias("avg_delay_seconds"),

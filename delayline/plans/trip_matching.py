@@ -67,8 +67,9 @@ def match_trips(
         .distinct(),
         "unnamed-positions",
     )
+    pieces = _path_pieces(stop_times, stops)
     candidates = lookup(
-        _passing_trips(unnamed.where(tracks.has_position()), _path_pieces(stop_times, stops), model),
+        _passing_trips(unnamed.where(tracks.has_position()), pieces, model),
         timetable.first_listing(trips, "trip_id", "route_id", "service_id"),
         ["trip_id"],
         "inner",

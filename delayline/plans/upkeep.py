@@ -26,7 +26,9 @@ def fill_missing_names(daily: DataFrame, routes: DataFrame) -> DataFrame:
     """Give rows without any name those of their route's first listing, and mark ``was_filled``."""
     listed = first_listing(routes, "route_id", *_NAMES)
     nameless = F.coalesce(*_NAMES).isNull()
-    filled = {name: F.when(nameless, F.col("listed")[name]).otherwise(F.col(name)) for name in _NAMES}
+    filled = {
+        name: F.when(nameless, F.col("listed")[name]).otherwise(F.col(name)) for name in _NAMES
+    }
     was_filled = nameless & F.coalesce(*filled.values()).isNotNull()
     return (
         lookup(daily, listed.select("route_id", F.struct(*_NAMES).alias("listed")), ["route_id"])
@@ -68,9 +70,6 @@ def route_gaps(daily: DataFrame) -> DataFrame:
     ``empty_days`` are those on which the whole table has no row, which points to a missed night
     rather than to a route that didn't run. Both windows hold at most one row per calendar date.
     """
-    route_days = daily.select(
-        "event_date", F.when(present("avg_delay_seconds"), F.col("route_id")).alias("route_id")
-    ).distinct()
     stored_dates = (
         daily.select("event_date")
         .distinct()
@@ -81,7 +80,9 @@ def route_gaps(daily: DataFrame) -> DataFrame:
     days_since = F.datediff("event_date", last_seen)
     stored_since = F.col("date_no") - F.lag("date_no").over(by_date)
     return (
-        route_days.where(present("route_id"))
+        daily.where(present("route_id", "avg_delay_seconds"))
+        .select("route_id", "event_date")
+        .distinct()
         .join(stored_dates, "event_date")
         .select(
             "route_id",
@@ -92,3 +93,36 @@ def route_gaps(daily: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_days") > 0)
     )
+
+
+def reconcile(daily: DataFrame, expected: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """For each date of the ``expected`` route-days, count the routes by how the table holds them.
+
+    A route is missing from the table, extra in it, stale if any stored mean is off by more than
+    the tolerance in seconds, or else matching.
+    """
+    delay = F.col("avg_delay_seconds")
+    route_day = ["event_date", "route_id"]
+    stored = daily.select(*route_day, delay.alias("stored"), F.lit(True).alias("is_stored"))
+    wanted = expected.select(*route_day, delay.alias("wanted"), F.lit(False).alias("is_stored"))
+    mean = F.max("wanted")
+    drift = F.greatest(F.max("stored") - mean, mean - F.min("stored"))
+    due_values = F.when(mean.isNotNull(), F.count_if("is_stored")).otherwise(0)
+    state = (
+        F.when(~F.bool_or("is_stored"), "missing")
+        .when(F.bool_and("is_stored"), "extra")
+        .when((F.count("stored") != due_values) | (drift > tolerance), "stale")
+        .otherwise("matching")
+    )
+    states = ("matching", "stale", "missing", "extra")
+    return (
+        stored.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*route_day)
+        .agg(state.alias("state"), drift.alias("drift"))
+        .groupBy("event_date")
+        .agg(
+            *(F.count_if(F.col("state") == name).alias(f"{name}_routes") for name in states),
+            F.max("drift").alias("max_drift_seconds"),
+        )
+        .where(F.col("matching_routes") + F.col("stale_routes") + F.col("missing_routes") > 0)
+    )

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delayline import schemas
-from delayline.jobs.timetable import load_timetable
+from delayline.jobs.timetable import export_timetable, load_timetable
 from delayline.plans import feed_health, feeds, quality, rollups, upkeep
 from delayline.queries.places import archived_windows
 from delayline.sources.payloads import decode_events
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table
-from delayline.sources.timetable_files import write_timetable_file
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +55,16 @@ def unknown_realtime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty line that loading the timetable from its CSV files finds."""
     folder = scratch_path(spark, "timetable")
-    for table in schemas.TIMETABLE:
-        write_timetable_file(read_table(spark, data_dir, table), folder, table)
+    export_timetable(spark, data_dir, folder)
     return load_timetable(spark, folder, scratch_path(spark, "release"), multi_line=True)
 
 
 def warehouse_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each route's daily history."""
     return upkeep.route_gaps(read_table(spark, data_dir, "route_delay_history"))
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dates of the warehouse disagree with the minute topic and need a rerun."""
+    expected = rollups.daily_delays(archived_windows(spark, data_dir))
+    return upkeep.reconcile(read_table(spark, data_dir, "route_delay_history"), expected)

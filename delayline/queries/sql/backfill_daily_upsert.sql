@@ -12,4 +12,5 @@ FROM fresh
 UNION ALL BY NAME
 SELECT h.* EXCLUDE (written_at), 'kept' AS outcome
 FROM route_delay_history h
-ANTI JOIN fresh ON h.event_date = fresh.event_date AND h.route_id IS NOT DISTINCT FROM fresh.route_id
+ANTI JOIN fresh
+    ON h.event_date = fresh.event_date AND h.route_id IS NOT DISTINCT FROM fresh.route_id

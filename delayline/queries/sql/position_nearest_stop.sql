@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT DISTINCT msg_id, latitude AS lat_a, longitude AS lon_a FROM {{positions}} WHERE is_located
+    SELECT DISTINCT msg_id, latitude AS lat_a, longitude AS lon_a
+    FROM {{positions}} WHERE is_located
 ), sites AS (
     SELECT stop_id, stop_lat AS lat_b, stop_lon AS lon_b
     FROM {{first_stops}} WHERE is_located AND coalesce(location_type, 0) = 0

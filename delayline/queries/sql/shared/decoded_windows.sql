@@ -18,7 +18,8 @@ WITH objects AS (
 SELECT msg_id, received_at, route_id, avg_delay_seconds,
        try_cast(start.clock AS TIMESTAMP)
            - to_minutes(coalesce(try_cast(start.sign || start.hours AS INT) * 60
-                                 + try_cast(start.sign || start.minutes AS INT), 0)) AS window_start,
+                                 + try_cast(start.sign || start.minutes AS INT), 0))
+           AS window_start,
        window_start::DATE AS event_date
 FROM fields
 WHERE window_start IS NOT NULL

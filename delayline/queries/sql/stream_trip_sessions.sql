@@ -2,7 +2,8 @@ WITH gaps AS (
     SELECT *, poll_epoch - lag(poll_epoch) OVER (PARTITION BY trip_id ORDER BY poll_epoch) AS gap
     FROM trip_updates WHERE trip_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY trip_id ORDER BY poll_epoch) AS session_no
+    SELECT *,
+           count(*) FILTER (gap > 600) OVER (PARTITION BY trip_id ORDER BY poll_epoch) AS session_no
     FROM gaps
 )
 SELECT trip_id, min(poll_epoch) AS first_epoch, max(poll_epoch) AS last_epoch,

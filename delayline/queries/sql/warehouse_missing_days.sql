@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT route_id, lag(event_date) OVER (PARTITION BY route_id ORDER BY event_date) + 1 AS gap_start,
+    SELECT route_id,
+           lag(event_date) OVER (PARTITION BY route_id ORDER BY event_date) + 1 AS gap_start,
            event_date - 1 AS gap_end
     FROM {{day_values}}
     QUALIFY gap_start <= gap_end

@@ -1,12 +1,15 @@
 """Streaming jobs, each run over a table as one backlog."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
 from delayline.queries.places import archive, scratch_topic, scratch_warehouse
 from delayline.sources.partitioned import PartitionedTable
+from delayline.sources.payloads import decode_events
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table, stream_table
 from delayline.streaming import changes, landing, route_windows, trips, upserts
@@ -14,7 +17,7 @@ from delayline.streaming.restarts import replay_with_restarts
 from delayline.streaming.runtime import finish
 
 
-def _run(spark: SparkSession, start, *inputs: object) -> str:
+def _run(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs: object) -> str:
     """Run a job that takes inputs, a destination and a checkpoint; return the destination."""
     destination = scratch_path(spark, "output")
     finish(start(*inputs, destination, scratch_path(spark, "checkpoint")))
@@ -25,6 +28,13 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "trip_updates")
 
 
+def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that continuous ingest publishes, as a reader of the topic gets them."""
+    polls, topic = stream_table(spark, data_dir, "feed_polls"), scratch_topic(spark)
+    finish(landing.start_ingest(polls, topic, scratch_path(spark, "checkpoint")))
+    return decode_events(topic.read(spark)).drop(*schemas.MESSAGE.names, "is_broken", "event_time")
+
+
 def route_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each route's mean delay for every minute that the raw event topic closes."""
     source, sink = archive(data_dir, "event_messages"), scratch_topic(spark)

@@ -1,50 +1,91 @@
-"""The Spark session that the command line runs on.
+"""The Spark session that the command line runs on, and helpers for driving one.
 
-Nothing in the library depends on these settings for its results: dates and hours are computed
-from epoch seconds, so any session gives the same rows.
+No result depends on these settings: dates and hours are computed from epoch seconds, so any
+session gives the same rows.
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# These must be in place before the session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing and renaming files is cheap, and small inputs should use every core.
+_LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def build_session(
     name: str = "delayline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's settings; ``settings`` add to or override them."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """A session with the library's defaults for what the cluster and ``settings`` leave unset."""
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unset(spark, _DEFAULTS)
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        _set_unset(spark, {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores})
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
+def _set_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
+    applied = _set_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions at once, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [task.result() for task in started]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

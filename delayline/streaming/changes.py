@@ -18,6 +18,7 @@ from delayline.operators.ordered import Ordering, previous, scan
 from delayline.plans.visits import VISIT_KEY
 from delayline.sources import files
 from delayline.sources.partitioned import PartitionedTable
+from delayline.sources.scratch import cached
 from delayline.streaming import runtime
 from delayline.streaming.runtime import Stream
 
@@ -56,8 +57,7 @@ class ChangeLog:
 
     def __call__(self, predictions: DataFrame, batch_id: int) -> None:
         known = self.remembered(predictions.sparkSession, batch_id - 1)
-        fresh = self._unseen(predictions.distinct(), known).persist()
-        try:
+        with cached(self._unseen(predictions.distinct(), known)) as fresh:
             order = Ordering(VISIT_KEY, _ORDER, [F.col("poll_epoch")]).fitted_to(fresh)
             changes = (
                 scan(fresh, order, previous_delay=previous("delay_seconds"))
@@ -69,8 +69,6 @@ class ChangeLog:
             seen = known.unionByName(fresh.drop("last"))
             latest = last_per_key(self._still_open(seen, seen), VISIT_KEY, _ORDER)
             self._memory.replace_partitions(latest.withColumn("slot", F.lit(batch_id % 2)))
-        finally:
-            fresh.unpersist()
 
     def _unseen(self, predictions: DataFrame, known: DataFrame) -> DataFrame:
         """The predictions newer than their stop's ``last`` one; a log has no place for others."""

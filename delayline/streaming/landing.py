@@ -1,17 +1,23 @@
-"""From the raw event topic to typed tables of distinct events."""
+"""From polls to the raw event topic, and from there to typed tables of distinct events."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from delayline import schemas
 from delayline.functions.times import EpochUnit, utc_date
+from delayline.plans import feeds
 from delayline.plans.events import with_event_time
 from delayline.plans.quality import with_outcome
+from delayline.session import side_by_side
 from delayline.sources.partitioned import PartitionedTable
-from delayline.sources.payloads import TRIP_UPDATE, VEHICLE_POSITION, decode_events
+from delayline.sources.payloads import TRIP_UPDATE, VEHICLE_POSITION, decode_events, encode_events
+from delayline.sources.scratch import cached
 from delayline.sources.tables import table_path
-from delayline.sources.topics import MessageSource, StartPosition
+from delayline.sources.topics import MessageSource, StartPosition, Topic
 from delayline.streaming import runtime
 from delayline.streaming.runtime import Stream
 
@@ -23,21 +29,36 @@ QUARANTINE = schemas.record(schemas.MESSAGE, outcome=schemas.TEXT)
 EVENT_IDENTITY = [*schemas.EVENT_IDS.names, *schemas.PREDICTION.names, "poll_epoch"]
 
 
+def start_ingest(
+    feed_polls: Stream,
+    destination: Topic,
+    checkpoint: str,
+    every: str | None = None,
+    keep_zero_delay: bool = False,
+) -> StreamingQuery:
+    """Publish the events of both feed types as decoded polls arrive."""
+    messages = encode_events(feeds.all_events(feed_polls, keep_zero_delay))
+    writer = destination.stream_writer(messages)
+    return runtime.start(feed_polls.sparkSession, writer, checkpoint, every)
+
+
 def land_batch(classified: DataFrame, batch_id: int, destination: str) -> None:
     """Write one micro-batch to the three tables. Writing it again changes none of them."""
     outcome = F.col("outcome")
-    classified.persist()
-    try:
-        for kind, table in EVENT_TABLES.items():
-            day = utc_date(F.col("poll_epoch")).alias("event_date")
-            events = classified.where(outcome == kind).select(*schemas.TABLES[table].names, day)
-            runtime.append_batch(events, batch_id, table_path(destination, table), "event_date")
-        day = utc_date(F.unix_seconds("received_at")).alias("received_date")
-        unusable = classified.where(~outcome.isin(*EVENT_TABLES)).select(*QUARANTINE.names, day)
-        quarantine = table_path(destination, QUARANTINE_TABLE)
-        runtime.append_batch(unusable, batch_id, quarantine, "received_date")
-    finally:
-        classified.unpersist()
+    # A message without a usable time of its own is filed under the date of its arrival.
+    epoch = F.coalesce("poll_epoch", F.unix_seconds("received_at"))
+    contents = {
+        **{table: (outcome == kind, schemas.TABLES[table]) for kind, table in EVENT_TABLES.items()},
+        QUARANTINE_TABLE: (~outcome.isin(*EVENT_TABLES), QUARANTINE),
+    }
+
+    def land(table: str) -> None:
+        belongs, schema = contents[table]
+        rows = classified.where(belongs).select(*schema.names, utc_date(epoch).alias("event_date"))
+        runtime.append_batch(rows, batch_id, table_path(destination, table), "event_date")
+
+    with cached(classified):
+        side_by_side(classified.sparkSession, land, contents)
 
 
 def start_landing(
@@ -54,15 +75,14 @@ def start_landing(
     ``destination`` becomes a dataset folder that the batch queries can read.
     """
     classified = with_outcome(decode_events(source.follow(spark, start, checkpoint), epoch_unit))
-    return runtime.for_each_batch(
-        classified, lambda rows, batch_id: land_batch(rows, batch_id, destination), checkpoint, every
-    )
+    land = partial(land_batch, destination=destination)
+    return runtime.for_each_batch(classified, land, checkpoint, every)
 
 
 def read_landed(spark: SparkSession, destination: str) -> DataFrame:
     """Every landed message with its ``outcome``, to reconcile the tables with the topic."""
 
-    def read(table: str, schema) -> DataFrame:
+    def read(table: str, schema: StructType) -> DataFrame:
         return PartitionedTable(table_path(destination, table), schema).read(spark)
 
     landed = read(QUARANTINE_TABLE, QUARANTINE)
@@ -87,4 +107,5 @@ def start_deduplication(
     """
     events = with_event_time(trip_updates.select(*EVENT_IDENTITY))
     distinct = events.withWatermark("event_time", lateness).dropDuplicates()
-    return runtime.append_to_table(distinct.drop("event_time"), destination, checkpoint, every)
+    with runtime.without_idle_batches(trip_updates.sparkSession):
+        return runtime.append_to_table(distinct.drop("event_time"), destination, checkpoint, every)

@@ -114,8 +114,11 @@ def delay_alerts(minutes: DataFrame, threshold: float, run_minutes: int) -> Data
             F.min("window_start").alias("episode_start"),
             F.max("avg_delay_seconds").alias("peak_delay_seconds"),
         )
-        .where((F.col("bad_minutes") == run_minutes) & (F.col("episode_start") > F.col("span.start")))
-        .select("route_id", "episode_start", F.col("span.end").alias("raised_at"), "peak_delay_seconds")
+        .where(F.col("bad_minutes") == run_minutes)
+        .where(F.col("episode_start") > F.col("span.start"))
+        .select(
+            "route_id", "episode_start", F.col("span.end").alias("raised_at"), "peak_delay_seconds"
+        )
     )
 
 

@@ -7,6 +7,7 @@ belong to its checkpoint: a new checkpoint needs new outputs.
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Annotated
 
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _PROGRESS_POLL_SECONDS = 10
@@ -55,6 +57,14 @@ def start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def without_idle_batches(spark: SparkSession) -> AbstractContextManager:
+    """Streams started in this block clear old state along with the next data, not in between.
+
+    That suits streams whose output doesn't wait for the watermark.
+    """
+    return default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
 def append_to_table(
     rows: Stream, destination: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:

@@ -90,4 +90,5 @@ def start_position_predictions(
         "stop_id",
         "delay_seconds",
     )
-    return runtime.append_to_table(pairs, destination, checkpoint, every)
+    with runtime.without_idle_batches(pairs.sparkSession):
+        return runtime.append_to_table(pairs, destination, checkpoint, every)

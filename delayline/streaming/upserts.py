@@ -16,6 +16,7 @@ from delayline.plans import rollups
 from delayline.sources import files
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import decode_minute_delays
+from delayline.sources.scratch import cached
 from delayline.sources.topics import MessageSource, StartPosition
 from delayline.sources.warehouse import ROUTE_DAY, Warehouse
 from delayline.streaming import runtime
@@ -33,7 +34,7 @@ _BOARD = schemas.record(
 
 
 def departure_board(path: str) -> PartitionedTable:
-    """The table of newest predictions. It is sharded by stop, and only changed shards are written."""
+    """The table of newest predictions, sharded by stop so that a batch rewrites only part."""
     return PartitionedTable(path, _BOARD, ("shard",))
 
 
@@ -45,12 +46,9 @@ def update_board(events: DataFrame, board: PartitionedTable, shards: int) -> Non
         .withColumn("shard", F.pmod(F.xxhash64("stop_id"), F.lit(shards)))
         .select(*_BOARD.names)
     )
-    newest = last_per_key(predictions, key, order).persist()
-    try:
+    with cached(last_per_key(predictions, key, order)) as newest:
         stored = board.read_for_update(events.sparkSession, board.partitions_of(newest))
         board.rewrite_partitions(last_per_key(stored.unionByName(newest), key, order))
-    finally:
-        newest.unpersist()
 
 
 def start_departure_board(
@@ -84,24 +82,17 @@ def update_daily(
     A mean can't take a value back, so a window that is published again needs the day's other
     windows. They are read from the log, of which only the touched dates are opened.
     """
-    spark = windows.sparkSession
-    windows.persist()
-    try:
+    with cached(windows):
         log = runtime.append_batch(windows, batch_id, window_log, "event_date")
-        logged = log.read(spark, log.partitions_of(windows))
-    finally:
-        windows.unpersist()
+        logged = log.read(windows.sparkSession, log.partitions_of(windows))
     touched = logged.where(F.col("batch_id") == batch_id).select(*ROUTE_DAY).distinct()
     current = last_per_key(
         lookup(logged, touched, ROUTE_DAY, "left_semi"),
         ["window_start", "route_id"],
         ["received_at", "msg_id"],
     )
-    changed = rollups.with_first_names(rollups.daily_delays(current), routes).persist()
-    try:
+    with cached(rollups.with_first_names(rollups.daily_delays(current), routes)) as changed:
         live_daily(warehouse).upsert(changed, ROUTE_DAY)
-    finally:
-        changed.unpersist()
 
 
 def start_daily_upsert(
