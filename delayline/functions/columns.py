@@ -14,6 +14,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     """The sum of one or more columns within a row."""
     return reduce(operator.add, terms)

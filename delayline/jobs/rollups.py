@@ -9,7 +9,7 @@ from delayline.functions.times import utc_today
 from delayline.operators.joins import lookup
 from delayline.plans import rollups
 from delayline.plans.events import has_route_delay, with_event_time
-from delayline.sources.payloads import decode_minute_delays, encode_minute_delays
+from delayline.sources.payloads import decode_minute_delays, encode_minute_delays, minute_delays_on
 from delayline.sources.scratch import materialize
 from delayline.sources.timetable_files import read_timetable_file
 from delayline.sources.topics import MessageSource, Topic
@@ -33,7 +33,7 @@ def run_nightly(
     run_date = run_date or utc_today() - timedelta(days=1)
     # A window is published after it ends; a day's margin covers a broker whose clock is wrong.
     since = datetime.combine(run_date - timedelta(days=1), time.min, UTC)
-    windows = decode_minute_delays(source.read(spark, since)).where(F.col("event_date") == run_date)
+    windows = minute_delays_on(source.read(spark, since), run_date)
     routes = read_timetable_file(spark, timetable, "routes", multi_line=True)
     named = rollups.with_listed_names(rollups.daily_delays(windows), routes)
     if append:

@@ -1,7 +1,8 @@
 """Choosing rows within groups. Each task discards its losers before anything is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,3 +35,18 @@ def top_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step, and would send a flood of copies of one row
+    to a single task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delayline.sources.payloads import decode_minute_delays
 from delayline.sources.scratch import scratch_path
-from delayline.sources.tables import read_table, table_path
+from delayline.sources.tables import table_path
 from delayline.sources.topics import FolderTopic, MessageArchive
 from delayline.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
@@ -18,7 +18,7 @@ def archive(data_dir: str, table: str) -> MessageArchive:
 
 def archived_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's minute delays, decoded."""
-    return decode_minute_delays(read_table(spark, data_dir, "delay_messages"))
+    return decode_minute_delays(archive(data_dir, "delay_messages").read(spark))
 
 
 def scratch_topic(spark: SparkSession) -> FolderTopic:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delayline.jobs.timetable import export_timetable, load_timetable
 from delayline.plans import feed_health, feeds, quality, rollups, upkeep
-from delayline.queries.places import archived_windows
+from delayline.queries.places import archive, archived_windows
 from delayline.sources.payloads import decode_events
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table
@@ -22,7 +22,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's raw messages are usable, and what is wrong with the others."""
-    messages = read_table(spark, data_dir, "event_messages")
+    messages = archive(data_dir, "event_messages").read(spark)
     return quality.daily_message_quality(decode_events(messages))
 
 

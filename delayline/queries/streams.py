@@ -61,7 +61,8 @@ def stream_split_event_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each observation once, dropping re-sent and twice-stored copies."""
-    return spark.read.parquet(_run(spark, landing.start_deduplication, _updates(spark, data_dir)))
+    events = _run(spark, landing.start_deduplication, _updates(spark, data_dir))
+    return PartitionedTable(events, landing.DISTINCT_EVENT).read(spark)
 
 
 def stream_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +120,4 @@ def stream_positions_with_predictions(spark: SparkSession, data_dir: str) -> Dat
     """Each live position with its trip's current stop predictions, for a delay map."""
     positions = stream_table(spark, data_dir, "vehicle_positions")
     pairs = _run(spark, trips.start_position_predictions, positions, _updates(spark, data_dir))
-    return spark.read.parquet(pairs)
+    return PartitionedTable(pairs, trips.POSITION_PREDICTION).read(spark)

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from delayline.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -34,10 +36,6 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
 }
 
 
@@ -56,6 +54,7 @@ def build_session(
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         _set_unset(spark, {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores})
+        files.skip_local_checksums(spark)
     return spark
 
 

@@ -20,6 +20,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk of the operating system, not in HDFS or an object store."""
+    return qualified(spark, path).startswith("file:")
+
+
+def skip_local_checksums(spark: SparkSession) -> None:
+    """Stop Hadoop from writing a ``.crc`` twin of every file on a mounted disk."""
+    system, _ = locate(spark, "file:///")
+    system.setWriteChecksum(False)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -4,11 +4,14 @@ Reading never fails. A payload that is not exactly one JSON object has only null
 of the wrong type is null while the others stand; unknown fields are ignored.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from delayline import schemas
+from delayline.functions.columns import any_of
 from delayline.functions.times import EpochUnit, parse_instant, plausible_instant, utc_date
 
 TRIP_UPDATE = "trip_update"
@@ -65,6 +68,17 @@ def decode_minute_delays(messages: DataFrame) -> DataFrame:
     )
 
 
+def minute_delays_on(messages: DataFrame, day: date) -> DataFrame:
+    """``decode_minute_delays`` for one UTC date, without parsing the messages of distant dates.
+
+    An offset moves a date by at most one day, so a message of the date spells one of three, unless
+    it hides its digits in JSON escapes.
+    """
+    marks = [str(day + timedelta(shift)) for shift in (0, -1, 1)] + ["\\u"]
+    near = messages.where(any_of(F.col("payload").contains(mark) for mark in marks))
+    return decode_minute_delays(near).where(F.col("event_date") == day)
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """One message per event, with the fields of its kind and with nulls written out."""
 

@@ -16,6 +16,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def on_all_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """Spread a file scan by ``key`` if it has fewer splits than there are cores.
+
+    That pays before decoding, which costs far more per byte than a shuffle. Large inputs have
+    enough splits and are left alone.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:

@@ -11,13 +11,13 @@ from datetime import datetime
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from delayline import schemas
 from delayline.sources import files
-from delayline.sources.tables import stream_parquet
+from delayline.sources.tables import on_all_cores, stream_parquet
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -87,12 +87,20 @@ class KafkaTopic(Topic):
         )
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        options = self.read_options(since or "earliest")
-        return self.to_messages(spark.read.format("kafka").options(**options).load())
+        return self._load(spark, spark.read, since or "earliest")
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
-        options = self.read_options(start)
-        return self.to_messages(spark.readStream.format("kafka").options(**options).load())
+        return self._load(spark, spark.readStream, start)
+
+    def _load(
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        start: StartPosition | datetime,
+    ) -> DataFrame:
+        # A topic may have few partitions, or one that holds most messages; split them by offset.
+        split = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.to_messages(split.options(**self.read_options(start)).load())
 
     def publish(self, messages: DataFrame) -> None:
         values = messages.select(F.col("payload").alias("value"))
@@ -144,7 +152,7 @@ class MessageArchive(MessageSource):
     max_files: int | None = None
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return spark.read.schema(schemas.MESSAGE).parquet(self.path)
+        return on_all_cores(spark.read.schema(schemas.MESSAGE).parquet(self.path), "msg_id")
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         stream = stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from delayline import schemas
 from delayline.functions.times import EpochUnit, utc_date
+from delayline.operators.groups import thin_copies
 from delayline.plans import feeds
 from delayline.plans.events import with_event_time
 from delayline.plans.quality import with_outcome
@@ -26,7 +27,7 @@ QUARANTINE_TABLE = "quarantined_messages"
 QUARANTINE = schemas.record(schemas.MESSAGE, outcome=schemas.TEXT)
 
 # Two rows are one event if they agree in these; their message ids and arrival don't matter.
-EVENT_IDENTITY = [*schemas.EVENT_IDS.names, *schemas.PREDICTION.names, "poll_epoch"]
+DISTINCT_EVENT = schemas.record(schemas.EVENT_IDS, schemas.PREDICTION, poll_epoch=schemas.LONG)
 
 
 def start_ingest(
@@ -105,7 +106,7 @@ def start_deduplication(
     Events are remembered until the watermark passes them, and older ones are dropped, so
     ``lateness`` should cover the slowest delivery.
     """
-    events = with_event_time(trip_updates.select(*EVENT_IDENTITY))
-    distinct = events.withWatermark("event_time", lateness).dropDuplicates()
+    events = with_event_time(thin_copies(trip_updates.select(*DISTINCT_EVENT.names)))
+    distinct = events.withWatermark("event_time", lateness).dropDuplicates().drop("event_time")
     with runtime.without_idle_batches(trip_updates.sparkSession):
-        return runtime.append_to_table(distinct.drop("event_time"), destination, checkpoint, every)
+        return runtime.append_by_date(distinct, "poll_epoch", destination, checkpoint, every)

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from delayline.functions.times import utc_date
 from delayline.session import default_settings
+from delayline.sources import files
 from delayline.sources.partitioned import PartitionedTable, write_partitions
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A mounted disk renames atomically by itself; Spark's default way starts processes for each file.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _PROGRESS_POLL_SECONDS = 10
 
 
@@ -53,7 +62,8 @@ def start(
 ) -> StreamingQuery:
     """Start a writer with the library's state settings, unless the session has its own."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, _STATE_SETTINGS):
+    for_disk = _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
+    with default_settings(spark, {**_STATE_SETTINGS, **for_disk}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -86,6 +96,22 @@ def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str)
     return write_partitions(numbered, path, *partition_by, "batch_id")
 
 
+def append_by_date(
+    rows: Stream, epoch: str, destination: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Append a stream, exactly once, to a table partitioned by the UTC date of ``epoch``.
+
+    A batch that is replayed after a stop is computed again, so it advances the watermark as it
+    did the first time. The file sink would skip it, and old state would stay until newer data came.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("event_date", utc_date(F.col(epoch)))
+        append_batch(dated, batch_id, destination, "event_date")
+
+    return for_each_batch(rows, append, checkpoint, every)
+
+
 @dataclass(frozen=True)
 class StreamReport:
     """What one run of a stream read and dropped.

@@ -3,12 +3,24 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from delayline import schemas
 from delayline.functions.columns import present
 from delayline.functions.times import period_number
 from delayline.plans.events import with_event_time
 from delayline.streaming import runtime
 from delayline.streaming.runtime import LATENESS, Stream
 
+POSITION_PREDICTION = schemas.record(
+    position_id=schemas.LONG,
+    update_id=schemas.LONG,
+    trip_id=schemas.TEXT,
+    position_epoch=schemas.LONG,
+    latitude=schemas.DOUBLE,
+    longitude=schemas.DOUBLE,
+    stop_id=schemas.TEXT,
+    delay_seconds=schemas.INT,
+)
+
 
 def start_trip_sessions(
     trip_updates: Stream,
@@ -80,15 +92,10 @@ def start_position_predictions(
         F.col("slot") == F.col("update_slot"),
         F.col("update_time").between(oldest, F.col("position_time")),
     ]
-    pairs = positions.join(updates, matches).select(
-        "position_id",
-        "update_id",
-        "trip_id",
-        F.unix_seconds("position_time").alias("position_epoch"),
-        "latitude",
-        "longitude",
-        "stop_id",
-        "delay_seconds",
+    pairs = (
+        positions.join(updates, matches)
+        .withColumn("position_epoch", F.unix_seconds("position_time"))
+        .select(*POSITION_PREDICTION.names)
     )
     with runtime.without_idle_batches(pairs.sparkSession):
-        return runtime.append_to_table(pairs, destination, checkpoint, every)
+        return runtime.append_by_date(pairs, "position_epoch", destination, checkpoint, every)

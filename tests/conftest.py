@@ -7,6 +7,14 @@ import pytest
 from delayline.session import build_session
 from tests import datasets
 
+# The tests are thousands of tiny jobs, whose time goes into compiling and into creating files.
+SHORT_RUN_JVM = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseSerialGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +24,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
             "spark.driver.memory": "3g",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

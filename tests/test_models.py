@@ -72,7 +72,7 @@ def test_little_or_uniform_training_data(table, tmp_path, train, training_days):
     assert 0 <= row[-1] <= 0.5
 
 
-@pytest.mark.parametrize("kind, train", zip(["end-delay", "late-runs"], TRAINERS))
+@pytest.mark.parametrize("kind, train", list(zip(["end-delay", "late-runs"], TRAINERS)))
 def test_a_saved_model_scores_alike(spark, awkward_dir, tmp_path, kind, train):
     events = read_table(spark, awkward_dir, "trip_updates")
     held_out = rows_of(train(events, str(tmp_path), TEST_FROM))
