@@ -16,19 +16,26 @@ from pyspark.sql import functions as F
 from delayline.functions.columns import sum_of
 from delayline.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from delayline.operators.components import connected_components
-from delayline.operators.groups import first_per_key
-from delayline.operators.joins import lookup
+from delayline.operators.joins import lookup, spread
 from delayline.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
+# A part of a cell is crowded if it has more candidates than this, and more pairs than its square.
 CROWD = 128
 
+# A crowded part is cut this many times along each axis.
+_CUTS = 6
 _AXIS_BITS = 21
 _PART = ["cell", "part"]
 # Covers rounding in Earth-centred coordinates, so that no true candidate is lost.
 _SLACK_M = 1e-6
 
 
+def with_axes(rows: DataFrame) -> DataFrame:
+    """Add the Earth-centred ``x``, ``y`` and ``z`` of each ``latitude`` and ``longitude``."""
+    return rows.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
+
+
 def cell_id(indexes: Sequence[Column], side_m: float) -> Column:
     """One number for the three indexes of a cell."""
     if EARTH_RADIUS_M / side_m >= 2 ** (_AXIS_BITS - 1):
@@ -56,19 +63,24 @@ def with_cells_in_reach(rows: DataFrame, radius_m: float, side_m: float) -> Data
 
 
 def nearest_site(
-    points: DataFrame, sites: DataFrame, radius_m: float, crowd: int = CROWD
+    points: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    crowd: int = CROWD,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """For each distinct ``point_id``, the nearest ``site_id`` in the radius and its ``distance_m``.
 
-    Both inputs have valid ``latitude`` and ``longitude``. Ties go to the lowest site id; a point
-    with no site in the radius gets nulls.
+    Both inputs have valid ``latitude`` and ``longitude``, and only sites that share a point's
+    ``keys`` count. Ties go to the lowest site id; a point with no site in the radius gets nulls.
     """
     side = 2 * radius_m
-    spots = sites.groupBy("latitude", "longitude").agg(F.min("site_id").alias("site_id"))
+    spots = sites.groupBy(*keys, "latitude", "longitude").agg(F.min("site_id").alias("site_id"))
     points, candidates = _split_crowds(
-        _located(points).withColumn("cell", own_cell(side)),
-        with_cells_in_reach(_located(spots), radius_m, side),
+        with_axes(points).withColumn("cell", own_cell(side)),
+        with_cells_in_reach(with_axes(spots), radius_m, side),
         crowd,
+        keys,
     )
     match = F.struct(_site_distance().alias("distance_m"), "site_id")
     return (
@@ -86,7 +98,7 @@ def with_cluster(points: DataFrame, radius_m: float, crowd: int = CROWD) -> Data
     question of which cells touch, and one close pair answers it. ``points`` is read repeatedly.
     """
     side = 0.999 * radius_m / math.sqrt(len(AXES))
-    located = _located(points).withColumn("node", own_cell(side))
+    located = with_axes(points).withColumn("node", own_cell(side))
     spots = located.select("latitude", "longitude", *AXES, "node").distinct()
     probes, members = _split_crowds(
         with_cells_in_reach(spots, radius_m, side).where(F.col("cell") > F.col("node")),
@@ -100,10 +112,6 @@ def with_cluster(points: DataFrame, radius_m: float, crowd: int = CROWD) -> Data
     )
 
 
-def _located(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
-
-
 def _site_distance() -> Column:
     return distance_m(*map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude")))
 
@@ -116,27 +124,30 @@ def _join_within(points: DataFrame, candidates: DataFrame, radius_m: float, how:
 
 
 def _split_crowds(
-    points: DataFrame, candidates: DataFrame, crowd: int
+    points: DataFrame, candidates: DataFrame, crowd: int, keys: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``part`` of their ``cell`` such that no part is crowded on both sides.
+    """Give both sides a ``part`` of their ``cell`` such that no part is crowded.
 
-    Every point still shares its part with the nearest of its cell's candidates.
+    Every point still shares its part with the nearest of its cell's candidates with equal ``keys``.
     """
-    whole = F.lit(0).cast("long")
+    whole = F.xxhash64(F.lit(0), *keys)
     points, candidates = points.withColumn("part", whole), candidates.withColumn("part", whole)
     settled_points, settled_candidates = [], []
+    can_gain = F.lit(True)
     while True:
         rich = candidates.groupBy(*_PART).count().where(F.col("count") > crowd)
         if rich.isEmpty():
             break
-        splittable = sum_of(F.col(f"half_{axis}") for axis in AXES) > _SLACK_M
-        busy = _bounding_boxes(points).where((F.col("points") > crowd) & splittable)
-        crowded = materialize(busy.join(rich, _PART, "left_semi"), "crowded-cells")
+        many_pairs = F.col("points") > crowd**2 / F.col("count")
+        boxes = _bounding_boxes(points).join(rich, _PART).where(many_pairs & can_gain)
+        crowded = materialize(boxes.drop("count"), "crowded-cells")
         if crowded.isEmpty():
             break
         settled_points.append(points.join(crowded, _PART, "left_anti"))
         settled_candidates.append(candidates.join(crowded, _PART, "left_anti"))
         points, candidates = _split(points, candidates, crowded)
+        # Once filtered, points at a single spot are left with candidates that are equally near.
+        can_gain = sum_of(F.col(f"half_{axis}") for axis in AXES) > _SLACK_M
     return (
         reduce(DataFrame.unionByName, settled_points, points),
         reduce(DataFrame.unionByName, settled_candidates, candidates),
@@ -154,17 +165,21 @@ def _bounding_boxes(points: DataFrame, *extra_keys: str) -> DataFrame:
 def _split(
     points: DataFrame, candidates: DataFrame, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut the points of each crowded part into octants and filter the candidates for each."""
-    octant = F.xxhash64("part", *(F.col(axis) > F.col(f"mid_{axis}") for axis in AXES))
+    """Cut the points of each crowded part into smaller boxes and filter the candidates for each."""
+    side = 2 * F.greatest(*(f"half_{axis}" for axis in AXES)) / _CUTS
+    indexes = [F.floor(F.try_divide(F.col(axis) - F.col(f"mid_{axis}"), side)) for axis in AXES]
+    box = F.xxhash64("part", *indexes)
     moved = materialize(
-        points.join(crowded, _PART).select(*points.columns, octant.alias("octant")), "cell-points"
+        points.join(crowded, _PART).select(*points.columns, box.alias("box")), "cell-points"
     )
     from_middle = sum_of(F.pow(F.col(axis) - F.col(f"mid_{axis}"), 2) for axis in AXES)
-    offered = lookup(candidates, _bounding_boxes(moved, "octant"), _PART, "inner").withColumns(
-        {"part": F.col("octant"), "squared": from_middle}
+    boxes = _bounding_boxes(moved, "box")
+    offered = lookup(spread(candidates, AXES), boxes, _PART, "inner").withColumns(
+        {"part": F.col("box"), "squared": from_middle}
+    )
+    central = offered.groupBy(*_PART).agg(
+        *(F.min_by(name, "squared").alias(f"best_{name}") for name in ("squared", *AXES))
     )
-    best = [F.col(name).alias(f"best_{name}") for name in ("squared", *AXES)]
-    central = first_per_key(offered.select(*_PART, *best), _PART, ["best_squared"])
     # A candidate is out if even the box corner that favours it is nearer to the central one.
     advantage = sum_of(
         2 * F.col(f"half_{axis}") * F.abs(F.col(axis) - F.col(f"best_{axis}")) for axis in AXES
@@ -174,6 +189,6 @@ def _split(
         F.col("squared") - F.col("best_squared") <= advantage + rounding
     )
     return (
-        moved.withColumn("part", F.col("octant")).drop("octant"),
+        moved.withColumn("part", F.col("box")).drop("box"),
         materialize(kept.select(*candidates.columns), "cell-candidates"),
     )

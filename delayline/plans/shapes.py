@@ -20,6 +20,9 @@ from delayline.sources.scratch import materialize
 # A route has one path per direction and destination: short workings and branches differ.
 PATTERN = ["route_id", "direction_id", "trip_headsign"]
 
+# More points than this between two fixes would only repeat the same straight line.
+_POINTS_PER_STEP = 16
+
 
 def route_shapes(
     positions: DataFrame, trips: DataFrame, spacing_m: float = 100.0, length_tolerance: float = 0.1
@@ -35,8 +38,11 @@ def route_shapes(
     typical = (
         steps.where(F.col("from_m") == 0)
         .groupBy(*PATTERN)
-        .agg(F.percentile_approx("run_m", 0.5).alias("path_m"))
-        .withColumn("pieces", F.ceil(F.col("path_m") / spacing_m))
+        .agg(
+            F.percentile_approx("run_m", 0.5).alias("path_m"),
+            (F.percentile_approx("run_steps", 0.5) * _POINTS_PER_STEP).alias("finest"),
+        )
+        .withColumn("pieces", F.least(F.ceil(F.col("path_m") / spacing_m), F.col("finest")))
     )
     full_runs = lookup(steps, typical, PATTERN, "inner", nulls_match=True).where(
         F.abs(F.col("run_m") - F.col("path_m")) <= length_tolerance * F.col("path_m")
@@ -54,19 +60,24 @@ def route_shapes(
 
 
 def _steps(positions: DataFrame) -> DataFrame:
-    """Each move of each run, with its start and end along the run and the run's length."""
+    """Each move of each run, with its start and end along the run and the run's length.
+
+    A jump that no vehicle could make, as when several share a trip id, is no part of a path.
+    """
     run = along_run()
     stranded = [
         F.coalesce(is_out_of_reach(neighbour("fix").over(run)), F.lit(True))
         for neighbour in (F.lag, F.lead)
     ]
+    moved = F.when(~is_out_of_reach(F.col("before")), metres_to(F.col("before")))
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         fixes(positions)
         .withColumn("is_spike", stranded[0] & stranded[1])
         .where(~F.col("is_spike"))
         .withColumn("before", F.lag("fix").over(run))
-        .withColumn("to_m", F.sum(metres_to(F.col("before"))).over(run))
+        .withColumn("step_m", moved)
+        .withColumn("to_m", F.sum("step_m").over(run))
         .select(
             *RUN_KEY,
             "before",
@@ -74,6 +85,7 @@ def _steps(positions: DataFrame) -> DataFrame:
             F.coalesce(F.lag("to_m").over(run), F.lit(0.0)).alias("from_m"),
             "to_m",
             F.max("to_m").over(whole_run).alias("run_m"),
+            F.count("step_m").over(whole_run).alias("run_steps"),
         )
         .where(F.col("to_m") > F.col("from_m"))
     )

@@ -1,9 +1,12 @@
 """The scheduled trip behind a vehicle position that names none.
 
-A trip is a candidate if it runs that day and its timetable passes near the position at about
-that time; candidates are found by an equi-join on place and time of day. Each is then priced, as
-a negative log-likelihood, by how well four things fit: the distance from its path, the delay it
-implies, the route if the position names one, and the trip's own positions around that moment.
+Two searches run in turn. Each looks up a nearest neighbour, so a busy place never pairs its
+positions with its trips. A position that names a route is matched only with trips of that route.
+
+1. By track. A vehicle that loses its trip id for a few polls leaves a hole in that trip's track.
+   The position goes to the trip that missed this poll and was then closest to it.
+2. By timetable, for vehicles that stay unnamed for longer. Each map cell around the position names
+   the silent trip that was due there closest in time, and the one that fits best wins.
 """
 
 from dataclasses import dataclass
@@ -13,39 +16,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import fold_id, present, sum_of
-from delayline.functions.geo import cartesian
-from delayline.functions.times import DAY, MINUTE, period_number, utc_date
+from delayline.functions.geo import cartesian, geographic
+from delayline.functions.times import MINUTE, midnight_epoch, period_number, service_date, utc_date
 from delayline.operators.asof import asof_join
 from delayline.operators.groups import first_per_key
 from delayline.operators.joins import lookup
-from delayline.operators.spatial import AXES, own_cell, with_cells_in_reach
+from delayline.operators.spatial import AXES, nearest_site, own_cell, with_axes, with_cells_in_reach
 from delayline.plans import timetable, tracks
 from delayline.sources.scratch import materialize
 
-# Hops are cut into pieces no longer than this, so that each has one cell and one time slot.
-_PIECE_M = 600.0
-_PIECE_SECONDS = 10 * MINUTE
-_SLOT_SECONDS = 30 * MINUTE
-# A hop faster than this, allowing a minute for rounding, has a stop in the wrong place.
-_FASTEST_HOP = 100.0
+# Polls drift by a few seconds from their even spacing.
+_POLL_DRIFT_SECONDS = 5
+# A vehicle is looked for at the ends of its track for this many polls.
+_POLLS_PAST_END = 2
+# A trip is silent during a period of this length if no position names it.
+_SILENCE_SECONDS = 5 * MINUTE
+# Between stops further apart than this, the straight line says nothing about the vehicle's path.
+_LONGEST_STRAIGHT_M = 20_000.0
 # Timetable times stay below 100 hours, so a trip ends at most this long after its service date.
 _LONGEST_TRIP = timedelta(days=5)
 
+_MATCH = ["msg_id", "trip_id", "service_date", "matched_by", "offset_m"]
+
 
 @dataclass(frozen=True)
 class MatchModel:
-    """What makes a trip a candidate, and what each misfit costs."""
+    """How far a vehicle may be from a trip's track or timetable, and how far it usually is."""
 
-    max_offset_m: float = 150.0
+    poll_seconds: int = 30
+    max_hole_seconds: int = 5 * MINUTE
+    max_track_offset_m: float = 500.0
+    max_path_offset_m: float = 150.0
     max_early_seconds: int = 5 * MINUTE
     max_late_seconds: int = 30 * MINUTE
     typical_offset_m: float = 15.0
     typical_early_seconds: float = 40.0
     typical_late_seconds: float = 150.0
-    sighting_seconds: int = 2 * MINUTE
-    other_route_cost: float = 10.0
-    unsighted_cost: float = 4.0
-    sighted_elsewhere_cost: float = 15.0
 
 
 def match_trips(
@@ -58,140 +64,187 @@ def match_trips(
 ) -> DataFrame:
     """One row per message without a trip id, with its likeliest trip or nulls if none fits.
 
-    ``offset_m`` and ``delay_seconds`` say how far the vehicle was from that trip's path and
-    timetable. ``confidence`` is the trip's share of the likelihood among all candidates.
+    ``matched_by`` is "track" or "timetable", and ``offset_m`` is the distance from where that put
+    the trip. A match by timetable also gives the ``delay_seconds`` that it implies.
     """
     unnamed = materialize(
         positions.where(F.col("trip_id").isNull())
-        .select("msg_id", "poll_epoch", "latitude", "longitude", F.col("route_id").alias("hint"))
+        .select("msg_id", "poll_epoch", "latitude", "longitude", _route_key().alias("route_key"))
         .distinct(),
         "unnamed-positions",
     )
-    pieces = _path_pieces(stop_times, stops)
-    candidates = lookup(
-        _passing_trips(unnamed.where(tracks.has_position()), pieces, model),
-        timetable.first_listing(trips, "trip_id", "route_id", "service_id"),
-        ["trip_id"],
-        "inner",
+    listed = timetable.first_listing(trips, "trip_id", "route_id", "service_id")
+    located = unnamed.where(tracks.has_position())
+
+    holes = lookup(_missed_polls(positions, model), listed, ["trip_id"])
+    by_track = materialize(_match_by_track(located, holes, model), "track-matches")
+
+    unmatched = located.join(by_track, "msg_id", "left_anti")
+    probes = materialize(_probes(unmatched, model.max_path_offset_m), "probes")
+    waypoints = _waypoints(stop_times, stops, model.max_path_offset_m)
+    visited = lookup(waypoints, probes.select("cell").distinct(), ["cell"], "left_semi")
+    passes = _passes(visited, listed, _service_dates(calendars, probes), model)
+    by_timetable = _match_by_timetable(probes, _while_silent(passes, positions, model), model)
+
+    matches = by_timetable.unionByName(by_track, allowMissingColumns=True)
+    return unnamed.join(lookup(matches, listed, ["trip_id"]), "msg_id", "left").select(
+        "msg_id", "poll_epoch", "route_id", *_MATCH[1:], "delay_seconds"
+    )
+
+
+def _route_key() -> Column:
+    """A row's route as a join key that forgives misspelling. The empty key means any route."""
+    return F.coalesce(F.concat(F.lit("route "), fold_id(F.col("route_id"))), F.lit(""))
+
+
+def _under_route_keys(rows: DataFrame) -> DataFrame:
+    """Offer each row to the positions that name its route and to those that name none."""
+    keys = F.array_distinct(F.array(_route_key(), F.lit("")))
+    return rows.withColumn("route_key", F.explode(keys))
+
+
+def _missed_polls(positions: DataFrame, model: MatchModel) -> DataFrame:
+    """Where each trip probably was at the polls that are missing in or just beyond its track."""
+    run, epoch, step = tracks.along_run(), F.col("poll_epoch"), F.col("step")
+    neighbours = tracks.fixes(positions).withColumns(
+        {"since": epoch - F.lag(epoch).over(run), "next": F.lead("fix").over(run)}
     )
-    running = lookup(
-        candidates, _service_dates(calendars, unnamed), ["service_id", "service_date"], "left_semi"
+    until = F.col("next.poll_epoch") - epoch
+    resumes = until <= model.max_hole_seconds
+    polls = F.greatest(F.round(until / model.poll_seconds).cast("int"), F.lit(1))
+    first = F.when(F.col("since") <= model.max_hole_seconds, 0).otherwise(-_POLLS_PAST_END)
+    last = F.when(resumes, polls - 1).otherwise(_POLLS_PAST_END)
+    share = F.when(resumes & (step > 0), step / polls)
+    here, there = (
+        cartesian(F.col(f"{fix}.latitude"), F.col(f"{fix}.longitude")) for fix in ("fix", "next")
     )
-    sightings = tracks.fixes(positions).select("trip_id", "poll_epoch", "latitude", "longitude")
-    around = model.sighting_seconds
-    priced = asof_join(running, sightings, ["trip_id"], "poll_epoch", "sighting", around, around)
-    match = ["trip_id", "route_id", "service_date", "offset_m", "delay_seconds"]
-    per_trip = first_per_key(
-        priced.select("msg_id", _cost(model).alias("cost"), *match), ["msg_id", "trip_id"], ["cost"]
+    place = {a: here[a] + F.coalesce(share * (there[a] - here[a]), F.lit(0.0)) for a in AXES}
+    return (
+        neighbours.withColumn("step", F.explode(F.sequence(first, last)))
+        .where(step != 0)
+        .withColumns({**place, "due": epoch + F.coalesce(share * until, step * model.poll_seconds)})
+        .withColumns(geographic(*map(F.col, AXES)))
+        .select("trip_id", "due", "latitude", "longitude")
     )
-    best = per_trip.groupBy("msg_id").agg(
-        F.min(F.struct("cost", *match)).alias("best"), F.sum(F.exp(-F.col("cost"))).alias("total")
+
+
+def _match_by_track(located: DataFrame, holes: DataFrame, model: MatchModel) -> DataFrame:
+    due, polled = (period_number(F.col(t), _POLL_DRIFT_SECONDS) for t in ("due", "poll_epoch"))
+    sites = _under_route_keys(holes).withColumns({"site_id": F.col("trip_id"), "moment": due})
+    points = located.withColumn("moment", F.explode(F.sequence(polled - 1, polled + 1)))
+    keys = ["moment", "route_key"]
+    nearest = nearest_site(
+        points.withColumn("point_id", F.struct("msg_id", "poll_epoch")),
+        materialize(lookup(sites, points.select(*keys).distinct(), keys, "left_semi"), "holes"),
+        model.max_track_offset_m,
+        keys=keys,
     )
-    return unnamed.join(best, "msg_id", "left").select(
-        "msg_id",
-        "poll_epoch",
-        *(f"best.{name}" for name in match),
-        F.try_divide(F.exp(-F.col("best.cost")), F.col("total")).alias("confidence"),
+    return nearest.where(present("site_id")).select(
+        "point_id.msg_id",
+        F.col("site_id").alias("trip_id"),
+        service_date(F.col("point_id.poll_epoch")).alias("service_date"),
+        F.lit("track").alias("matched_by"),
+        F.col("distance_m").alias("offset_m"),
     )
 
 
-def _service_dates(calendars: DataFrame, positions: DataFrame) -> DataFrame:
-    """The services of every date whose trips could have been under way at one of the positions."""
-    day = utc_date(F.col("poll_epoch"))
-    first, last = positions.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return calendars.select("service_id", F.col("start_date").alias("service_date")).limit(0)
-    return timetable.service_dates(calendars, first - _LONGEST_TRIP, last + timedelta(days=1))
+def _change(name: str) -> Column:
+    return F.col("next")[name] - F.col("here")[name]
 
 
-def _path_pieces(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each hop, as ``here`` and ``next``, once per piece, with the piece's middle and its time."""
-    places = timetable.stop_places(stops)
+def _on_hop(name: str, share: Column) -> Column:
+    return F.col("here")[name] + share * _change(name)
+
+
+def _waypoints(stop_times: DataFrame, stops: DataFrame, spacing_m: float) -> DataFrame:
+    """Points along each hop, from ``here`` to ``next``, with their ``cell`` and timetable time."""
     call = [*AXES, "arrival_seconds"]
     located = lookup(
         timetable.completed_times(stop_times).where(present("arrival_seconds")),
-        places.withColumns(cartesian(F.col("latitude"), F.col("longitude"))),
+        with_axes(timetable.stop_places(stops)),
         ["stop_id"],
         "inner",
     ).select("trip_id", "stop_sequence", "line_no", *call)
     hops = timetable.with_next_call(materialize(located, "located-calls"), *call)
     length = F.sqrt(sum_of(F.pow(_change(axis), 2) for axis in AXES))
-    duration = _change("arrival_seconds")
-    pieces = F.floor(F.greatest(length / _PIECE_M, duration / _PIECE_SECONDS)) + 1
     middle = (F.col("piece") - 0.5) / F.col("pieces")
     return (
         hops.select("trip_id", F.struct(*call).alias("here"), "next")
-        .where((duration >= 0) & (length <= _FASTEST_HOP * (duration + MINUTE)))
-        .withColumn("pieces", pieces)
+        .where((_change("arrival_seconds") >= 0) & (length <= _LONGEST_STRAIGHT_M))
+        .withColumn("pieces", F.floor(length / spacing_m) + 1)
         .withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
-        .select("trip_id", "here", "next", *(_on_hop(name, middle).alias(name) for name in call))
+        .withColumns({name: _on_hop(name, middle) for name in call})
+        .select("trip_id", "here", "next", "arrival_seconds", own_cell(spacing_m).alias("cell"))
     )
 
 
-def _change(name: str) -> Column:
-    return F.col("next")[name] - F.col("here")[name]
+def _probes(located: DataFrame, spacing_m: float) -> DataFrame:
+    """Each position once for every ``cell`` that can hold a waypoint of a path so near to it."""
+    reach = (spacing_m**2 + (spacing_m / 2) ** 2) ** 0.5
+    return with_cells_in_reach(with_axes(located), reach, spacing_m)
 
 
-def _on_hop(name: str, share: Column) -> Column:
-    return F.col("here")[name] + share * _change(name)
+def _service_dates(calendars: DataFrame, positions: DataFrame) -> DataFrame:
+    """The services of every date whose trips could have been under way at one of the positions."""
+    day = utc_date(F.col("poll_epoch"))
+    first, last = positions.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return calendars.select("service_id", F.col("start_date").alias("service_date")).limit(0)
+    return timetable.service_dates(calendars, first - _LONGEST_TRIP, last + timedelta(days=1))
 
 
-def _passing_trips(positions: DataFrame, pieces: DataFrame, model: MatchModel) -> DataFrame:
-    """Each position with each hop that passes it closely enough, on whichever date that implies."""
-    reach = model.max_offset_m + _PIECE_M / 2
-    epoch, margin = F.col("poll_epoch"), _PIECE_SECONDS // 2
-    slots_per_day = F.lit(DAY // _SLOT_SECONDS)
-    slots = F.sequence(
-        period_number(epoch - model.max_late_seconds - margin, _SLOT_SECONDS),
-        period_number(epoch + model.max_early_seconds + margin, _SLOT_SECONDS),
-    )
-    located = positions.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
-    probes = with_cells_in_reach(located, reach, 2 * reach).withColumn(
-        "slot", F.explode(F.transform(slots, lambda slot: F.pmod(slot, slots_per_day)))
+def _passes(
+    waypoints: DataFrame, listed: DataFrame, service_dates: DataFrame, model: MatchModel
+) -> DataFrame:
+    """When a trip was ``due`` at each waypoint on each of its dates, to the nearest poll."""
+    due = midnight_epoch(F.col("service_date")) + F.col("arrival_seconds")
+    polls = period_number(due + model.poll_seconds / 2, model.poll_seconds)
+    of_trips = lookup(waypoints, listed, ["trip_id"], "inner")
+    on_dates = lookup(of_trips, service_dates, ["service_id"], "inner")
+    return on_dates.withColumn("due", polls * model.poll_seconds)
+
+
+def _while_silent(passes: DataFrame, positions: DataFrame, model: MatchModel) -> DataFrame:
+    """The passes of trips that were not reporting under their own name at the time."""
+    reporting = positions.select(
+        "trip_id", period_number(F.col("poll_epoch"), _SILENCE_SECONDS).alias("period")
     )
-    placed = pieces.select(
-        "trip_id",
-        "here",
-        "next",
-        own_cell(2 * reach).alias("cell"),
-        F.pmod(period_number(F.col("arrival_seconds"), _SLOT_SECONDS), slots_per_day).alias("slot"),
+    expected = period_number(F.col("due") + model.typical_late_seconds, _SILENCE_SECONDS)
+    timed = passes.withColumn("period", expected)
+    return lookup(timed, reporting.distinct(), reporting.columns, "left_anti")
+
+
+def _match_by_timetable(probes: DataFrame, passes: DataFrame, model: MatchModel) -> DataFrame:
+    spot = ["cell", "route_key"]
+    details = ["trip_id", "service_date", "here", "next"]
+    offers = _under_route_keys(passes).select(*spot, "due", *details)
+    wanted = lookup(offers, probes.select(*spot).distinct(), spot, "left_semi")
+    nearest = asof_join(
+        probes.withColumn("due", F.col("poll_epoch")),
+        first_per_key(wanted, [*spot, "due"], ["trip_id"]),
+        spot,
+        "due",
+        "pass",
+        before=model.max_late_seconds,
+        after=model.max_early_seconds,
     )
     projection = F.try_divide(
         sum_of((F.col(axis) - F.col("here")[axis]) * _change(axis) for axis in AXES),
         sum_of(F.pow(_change(axis), 2) for axis in AXES),
     )
-    share = F.col("share")
-    offset = F.sqrt(sum_of(F.pow(F.col(axis) - _on_hop(axis, share), 2) for axis in AXES))
-    implied_midnight = epoch - F.round(_on_hop("arrival_seconds", share)).cast("long")
-    delay = F.pmod(implied_midnight + DAY // 2, F.lit(DAY)) - DAY // 2
-    return (
-        probes.join(placed, ["cell", "slot"])
-        .withColumn("share", F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0)))
-        .select(
-            *positions.columns,
-            "trip_id",
-            utc_date(implied_midnight + DAY // 2).alias("service_date"),
-            offset.alias("offset_m"),
-            delay.cast("int").alias("delay_seconds"),
-        )
-        .where(F.col("offset_m") <= model.max_offset_m)
-        .where(F.col("delay_seconds").between(-model.max_early_seconds, model.max_late_seconds))
-    )
-
-
-def _cost(model: MatchModel) -> Column:
-    delay, sighting = F.col("delay_seconds"), F.col("sighting")
+    share, offset, delay = F.col("share"), F.col("offset_m"), F.col("delay_seconds")
+    due = midnight_epoch(F.col("service_date")) + F.round(_on_hop("arrival_seconds", share))
+    fit = {
+        "offset_m": F.sqrt(sum_of(F.pow(F.col(a) - _on_hop(a, share), 2) for a in AXES)),
+        "delay_seconds": (F.col("poll_epoch") - due).cast("int"),
+        "matched_by": F.lit("timetable"),
+    }
     timing = F.greatest(delay / model.typical_late_seconds, -delay / model.typical_early_seconds)
-    other_route = fold_id(F.col("hint")) != fold_id(F.col("route_id"))
-    # A trip that reported at this very poll, or too far away just before or after, is another bus.
-    elsewhere = F.when(sighting["poll_epoch"] == F.col("poll_epoch"), True).otherwise(
-        tracks.is_out_of_reach(sighting)
-    )
-    return (
-        F.col("offset_m") / model.typical_offset_m
-        + timing
-        + F.when(other_route, model.other_route_cost).otherwise(0.0)
-        + F.when(sighting.isNull(), model.unsighted_cost)
-        .when(elsewhere, model.sighted_elsewhere_cost)
-        .otherwise(0.0)
+    candidates = (
+        nearest.select("msg_id", "poll_epoch", *AXES, "pass.*")
+        .withColumn("share", F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0)))
+        .withColumns(fit)
+        .where(offset <= model.max_path_offset_m)
+        .select(*_MATCH, delay, (offset / model.typical_offset_m + timing).alias("misfit"))
     )
+    return first_per_key(candidates, ["msg_id"], ["misfit"]).drop("misfit")

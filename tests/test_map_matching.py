@@ -69,21 +69,63 @@ def test_a_shape_crosses_the_180th_meridian_and_ignores_spikes_and_half_runs(tab
     assert eastwards[[0, -1]] == pytest.approx([179.98, 180.02], abs=1e-4)
 
 
-def test_withheld_trip_ids_are_recovered(spark, sample_dir):
-    positions = read_table(spark, sample_dir, "vehicle_positions")
-    timetable = read_tables(spark, sample_dir, "trips", "stop_times", "stops", "calendars")
-    draw = F.pmod(F.xxhash64("trip_id", "poll_epoch"), F.lit(20))
-    blinded = positions.withColumns(
-        {"trip_id": F.when(draw > 1, F.col("trip_id")), "route_id": F.when(draw > 0, F.col("route_id"))}
-    )
+def test_vehicles_that_share_a_trip_id_draw_no_line_between_their_towns(table):
+    rows = [
+        {
+            "trip_id": "shared",
+            "poll_epoch": MIDNIGHT + 40_000 + 30 * poll,
+            "latitude": 10 + 40 * (poll // 2 % 2) + 0.002 * poll,
+            "longitude": 8.0,
+        }
+        for poll in range(40)
+    ]
+    trips = table("trips", [{"trip_id": "shared", "route_id": "A"}])
+    shape = rows_of(route_shapes(table("vehicle_positions", rows), trips), "latitude")
+    assert {round(latitude) for (latitude,) in shape} == {10, 50}
+    assert len(shape) < 100
+
+
+def withheld_and_guessed(spark, data_dir: str, *unit: str) -> tuple[int, int, int]:
+    """Blind a tenth of the units; count their positions, the guesses and the right guesses."""
+    positions = read_table(spark, data_dir, "vehicle_positions")
+    timetable = read_tables(spark, data_dir, "trips", "stop_times", "stops", "calendars")
+    draw = F.pmod(F.xxhash64(*unit), F.lit(20))
+    kept = {"trip_id": draw > 1, "route_id": draw > 0}
+    blinded = positions.withColumns({name: F.when(kept[name], F.col(name)) for name in kept})
     listed = positions.join(timetable[0], "trip_id", "left_semi")
     truth = dict(rows_of(listed, "msg_id", "trip_id"))
     matched = rows_of(match_trips(blinded, *timetable), "msg_id", "trip_id")
     guesses = [(guess, truth[msg_id]) for msg_id, guess in matched if msg_id in truth]
-    right = sum(guess == actual for guess, actual in guesses)
-    assert len(guesses) > 500
-    assert right >= 0.88 * len(guesses)
-    assert right >= 0.97 * sum(guess is not None for guess, _ in guesses)
+    guessed = sum(guess is not None for guess, _ in guesses)
+    return len(guesses), guessed, sum(guess == actual for guess, actual in guesses)
+
+
+def test_trip_ids_withheld_at_single_polls_are_recovered(spark, sample_dir):
+    withheld, guessed, right = withheld_and_guessed(spark, sample_dir, "trip_id", "poll_epoch")
+    assert withheld > 500
+    assert right >= 0.95 * withheld
+    assert right >= 0.97 * guessed
+
+
+def test_trip_ids_withheld_throughout_are_recovered(spark, sample_dir):
+    withheld, guessed, right = withheld_and_guessed(spark, sample_dir, "trip_id")
+    assert withheld > 500
+    assert right >= 0.8 * withheld
+    assert right >= 0.85 * guessed
+
+
+def test_a_hole_in_a_track_is_filled_across_the_180th_meridian(table):
+    def position(second: int, longitude: float, trip: str | None = None, **fields) -> dict:
+        place = {"latitude": -16.8, "longitude": longitude}
+        return {"trip_id": trip, "poll_epoch": MIDNIGHT + 40_000 + second, **place, **fields}
+
+    positions = [position(32, 180.0), position(32, 179.9), position(32, 180.0, route_id="other")]
+    positions += [position(0, 179.99, "holed"), position(60, -179.99, "holed")]
+    positions += [position(second, 180.0, "complete") for second in (0, 30, 60)]
+    timetable = [table(name, []) for name in ("trips", "stop_times", "stops", "calendars")]
+    matched = match_trips(table("vehicle_positions", positions), *timetable)
+    found = rows_of(matched, "msg_id", "trip_id", "matched_by")
+    assert_rows(found, [(1, "holed", "track"), (2, None, None), (3, None, None)])
 
 
 def test_matching_respects_time_calendar_and_the_trips_own_positions(table):
