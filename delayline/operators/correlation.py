@@ -10,13 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayline.operators.joins import lookup
+from delayline.operators.joins import lookup, spread
 from delayline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ENTRIES = "group string, one string, other string, day_count long, correlation double"
 
+# A variance below this share of the sum of squares that it came from has lost too many digits.
+_LEAST_VARIANCE_SHARE = 1e-3
+
 
 def correlation_matrix(points: DataFrame, min_days: int, tile_series: int = 256) -> DataFrame:
     """Pearson correlations from rows of ``group``, ``series``, ``day`` and ``value``.
@@ -32,13 +35,17 @@ def correlation_matrix(points: DataFrame, min_days: int, tile_series: int = 256)
         F.collect_list(F.struct("day", "value")).alias("points")
     )
     sizes = series.groupBy("group").agg(F.ceil(F.count("*") / tile_series).alias("tiles"))
-    return (
+    meeting = ["group", "low", "high"]
+    dealt = (
         lookup(series, sizes, ["group"], "inner")
         .where(F.size("points") >= min_days)
         .withColumn("tile", F.pmod(F.xxhash64("series"), F.col("tiles")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .groupBy("group", "low", "high")
+    )
+    return (
+        spread(dealt, meeting)
+        .groupBy(*meeting)
         .applyInArrow(correlate, _ENTRIES)
         .select(
             "group",
@@ -65,7 +72,11 @@ def _correlate_tiles(series: pa.Table, min_days: int) -> pa.Table:
     if low == high:
         wanted = np.triu(wanted, 1)
     one, other = np.nonzero(wanted)
-    correlation = np.concatenate([_pearson(own, values[row]) for own, row in zip(values, wanted)])
+    matrix = _pearson_from_sums(values, known)
+    doubtful = wanted & np.isnan(matrix)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        matrix[row, doubtful[row]] = _pearson(values[row], values[doubtful[row]])
+    correlation = matrix[one, other]
     return pa.table(
         {
             "group": series["group"].take(one),
@@ -77,6 +88,17 @@ def _correlate_tiles(series: pa.Table, min_days: int) -> pa.Table:
     )
 
 
+def _pearson_from_sums(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """All correlations by matrix products; NaN where a series hardly varies on the shared days."""
+    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    days = np.maximum(known @ known.T, 1)
+    sums, squares = centred @ known.T, (centred * centred) @ known.T
+    variance = squares - sums * sums / days
+    variance[variance <= _LEAST_VARIANCE_SHARE * squares] = np.nan
+    covariance = centred @ centred.T - sums * sums.T / days
+    return np.clip(covariance / np.sqrt(variance * variance.T), -1, 1)
+
+
 def _pearson(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Correlate one series with each of ``others``, centring both on the days that they share."""
     shared = ~np.isnan(own) & ~np.isnan(others)

@@ -1,10 +1,13 @@
-"""Choosing rows within groups. Each task discards its losers before anything is shuffled."""
+"""Reducing groups. Each task does its share of the work before anything is shuffled."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from delayline.schemas import record
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,7 +24,9 @@ def _extreme(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_row"))
+    # This aggregate sorts its input. A leading hash sorts faster than ids with a common prefix.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    chosen = groups.agg(choose(F.struct(*order, *others)).alias("_row"))
     return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
@@ -37,16 +42,21 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeated rows within each Arrow batch, without a shuffle.
+def bundle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the rows of each Arrow batch that share ``keys``; the other columns become lists.
 
-    A stream's ``dropDuplicates`` has no partial step, and would send a flood of copies of one row
-    to a single task.
+    Stream joins and ``dropDuplicates`` have no partial step: they send every row of a key to one
+    task and to its state store. Bundling first shrinks a dominant key by up to the size of a
+    batch, which also bounds the lists. It needs neither a shuffle nor state.
     """
+    others = [name for name in rows.columns if name not in keys]
+    lists = {name: ArrayType(rows.schema[name].dataType) for name in others}
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(list(keys), use_threads=False)
+            merged = groups.aggregate([(name, "list") for name in others])
+            ordered = merged.select([*keys, *(f"{name}_list" for name in others)])
+            yield from ordered.rename_columns([*keys, *others]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return rows.mapInArrow(merge, record(rows.select(*keys).schema, **lists))

@@ -49,8 +49,13 @@ def tiled_join(
     one_tile = F.pmod(F.xxhash64(*right.columns), count)
     copied = lookup(left, crowded, keys).withColumn("_tile", every_tile).drop("_tiles")
     dealt = lookup(right, crowded, keys).withColumn("_tile", one_tile).drop("_tiles")
-    # An explicit partition count keeps adaptive execution from merging the small tiles again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_tile"]
-    spread = copied.repartition(tasks, *tile).join(dealt.repartition(tasks, *tile), tile)
-    return spread.drop("_tile")
+    return spread(copied, tile).join(spread(dealt, tile), tile).drop("_tile")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy although its input is small.
+
+    Adaptive execution would merge such partitions into one task, unless their number is explicit.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from delayline.functions.times import HOUR, period_number, utc_date
 from delayline.operators.ordered import Ordering, following, previous, scan
+from delayline.sources.scratch import materialize
 
 _FEED = ["feed_id", "feed_type"]
 
@@ -15,7 +16,7 @@ def _poll_order() -> Ordering:
 
 def _fingerprint(entities: Column) -> Column:
     """A digest that equal entity lists share, so that the lists themselves are never shuffled."""
-    unsigned_zeros = F.regexp_replace(F.to_json(entities), r'(?<=[a-z]":)-(?=0\.0[,}])', "")
+    unsigned_zeros = F.regexp_replace(F.to_json(entities), r'-(?=0\.0[,}])(?<=[a-z]":-)', "")
     return F.unhex(F.sha2(unsigned_zeros, 256))
 
 
@@ -32,6 +33,8 @@ def daily_health(polls: DataFrame) -> DataFrame:
         F.array_size("entity").alias("entities"),
         _fingerprint(F.col("entity")).alias("content"),
     )
+    # Stored, because the scan reads its input twice and fingerprints are costly.
+    summaries = materialize(summaries, "poll-summaries")
     frozen = (F.col("entities") > 0) & (F.col("content") == F.col("previous_content"))
     return (
         scan(summaries, _poll_order(), previous_content=previous("content"))

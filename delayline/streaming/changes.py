@@ -57,10 +57,12 @@ class ChangeLog:
 
     def __call__(self, predictions: DataFrame, batch_id: int) -> None:
         known = self.remembered(predictions.sparkSession, batch_id - 1)
-        with cached(self._unseen(predictions.distinct(), known)) as fresh:
+        with cached(self._unseen(predictions, known)) as fresh:
             order = Ordering(VISIT_KEY, _ORDER, [F.col("poll_epoch")]).fitted_to(fresh)
+            # A copy repeats the delay before it and so is no change. Only a flood needs removing.
+            thinned = fresh.distinct() if order.blocks else fresh
             changes = (
-                scan(fresh, order, previous_delay=previous("delay_seconds"))
+                scan(thinned, order, previous_delay=previous("delay_seconds"))
                 .withColumn("previous_delay", F.coalesce("previous_delay", "last.delay_seconds"))
                 .where(~F.col("delay_seconds").eqNullSafe(F.col("previous_delay")))
                 .select(*CHANGE.names)

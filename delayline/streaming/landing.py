@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from delayline import schemas
 from delayline.functions.times import EpochUnit, utc_date
-from delayline.operators.groups import thin_copies
+from delayline.operators.groups import bundle
 from delayline.plans import feeds
 from delayline.plans.events import with_event_time
 from delayline.plans.quality import with_outcome
@@ -106,7 +106,8 @@ def start_deduplication(
     Events are remembered until the watermark passes them, and older ones are dropped, so
     ``lateness`` should cover the slowest delivery.
     """
-    events = with_event_time(thin_copies(trip_updates.select(*DISTINCT_EVENT.names)))
+    identity = DISTINCT_EVENT.names
+    events = with_event_time(bundle(trip_updates.select(*identity), identity))
     distinct = events.withWatermark("event_time", lateness).dropDuplicates().drop("event_time")
     with runtime.without_idle_batches(trip_updates.sparkSession):
         return runtime.append_by_date(distinct, "poll_epoch", destination, checkpoint, every)

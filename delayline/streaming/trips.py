@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delayline import schemas
 from delayline.functions.columns import present
 from delayline.functions.times import period_number
+from delayline.operators.groups import bundle
 from delayline.plans.events import with_event_time
 from delayline.streaming import runtime
 from delayline.streaming.runtime import LATENESS, Stream
@@ -57,32 +58,34 @@ def start_position_predictions(
 ) -> StreamingQuery:
     """Store each position with every prediction that its trip made at most so long before it.
 
-    The join key includes a slot of time as long as the tolerance. A row is thus compared only
-    with its own few seconds of the trip, and a busy trip id is spread over all tasks.
+    The rows of a trip and poll pass through the join and its state as one bundle. The join key
+    includes a slot of time as long as the tolerance, so a bundle is compared only with its own few
+    seconds of the trip, and a busy trip id is spread over all tasks.
     """
     epoch, width = F.col("poll_epoch"), max_age_seconds + 1
+    poll = ["trip_id", "poll_epoch"]
+    place = ["position_id", "latitude", "longitude"]
+    prediction = ["update_id", "stop_id", "delay_seconds"]
+    located = vehicle_positions.where(present("trip_id", "latitude", "longitude"))
+    delayed = trip_updates.where(present("trip_id", "delay_seconds"))
     slots = F.sequence(period_number(epoch - max_age_seconds, width), period_number(epoch, width))
     positions = (
-        vehicle_positions.where(present("trip_id", "latitude", "longitude"))
+        bundle(located.withColumnRenamed("msg_id", "position_id").select(*poll, *place), poll)
         .select(
-            F.col("msg_id").alias("position_id"),
             "trip_id",
             F.explode(slots).alias("slot"),
             F.timestamp_seconds(epoch).alias("position_time"),
-            "latitude",
-            "longitude",
+            *place,
         )
         .withWatermark("position_time", lateness)
     )
     updates = (
-        trip_updates.where(present("trip_id", "delay_seconds"))
+        bundle(delayed.withColumnRenamed("msg_id", "update_id").select(*poll, *prediction), poll)
         .select(
-            F.col("msg_id").alias("update_id"),
             F.col("trip_id").alias("update_trip_id"),
             period_number(epoch, width).alias("update_slot"),
             F.timestamp_seconds(epoch).alias("update_time"),
-            "stop_id",
-            "delay_seconds",
+            *prediction,
         )
         .withWatermark("update_time", lateness)
     )
@@ -95,6 +98,8 @@ def start_position_predictions(
     pairs = (
         positions.join(updates, matches)
         .withColumn("position_epoch", F.unix_seconds("position_time"))
+        .select("trip_id", "position_epoch", *prediction, F.inline(F.arrays_zip(*place)))
+        .select("trip_id", "position_epoch", *place, F.inline(F.arrays_zip(*prediction)))
         .select(*POSITION_PREDICTION.names)
     )
     with runtime.without_idle_batches(pairs.sparkSession):

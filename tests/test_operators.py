@@ -12,6 +12,7 @@ from delayline.operators import ordered, quantiles, spatial
 from delayline.operators.asof import asof_join
 from delayline.operators.components import connected_components
 from delayline.operators.correlation import correlation_matrix
+from delayline.operators.groups import bundle
 from delayline.operators.joins import lookup, tiled_join
 from delayline.operators.journeys import earliest_arrivals
 from delayline.operators.pagerank import pagerank
@@ -93,6 +94,14 @@ def test_tiled_join_spreads_a_crowded_key(frame):
     assert len({task for key, _, _, task in found if key == 0}) > 1
 
 
+def test_bundles_keep_every_row_and_stay_within_a_batch(frame, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    rows = [("busy", n % 3 or None) for n in range(95)] + [(None, 1), (None, 1), ("rare", None)]
+    bundles = rows_of(bundle(frame("key string, value int", rows).coalesce(1), ["key"]))
+    assert_rows([(key, value) for key, values in bundles for value in values], rows)
+    assert len(bundles) == 12 and max(len(values) for _, values in bundles) == 10
+
+
 @pytest.mark.parametrize("before, after", [(10, 0), (4, 7), (0, 0)])
 def test_asof_join(frame, chance, before, after):
     records = {(chance.choice("ab"), chance.randint(-60, 60)) for _ in range(20)}
@@ -187,6 +196,20 @@ def test_nearest_site(frame, chance, crowd):
     assert sorted(rows_of(found)) == expected
 
 
+def test_nearest_site_of_the_same_key_from_a_single_spot(frame):
+    points = places_frame(frame, "point_id", [(45.0, 7.0)] * 30)
+    sites = places_frame(frame, "site_id", [(45 + 1e-5 * n, 7.0) for n in range(40)])
+    found = spatial.nearest_site(
+        points.withColumn("line", F.col("point_id") % 3),
+        sites.withColumn("line", F.col("site_id") % 2),
+        radius_m=200,
+        crowd=4,
+        keys=["line"],
+    )
+    expected = [(n, [0, 1, None][n % 3]) for n in range(30)]
+    assert_rows(rows_of(found, "point_id", "site_id"), expected)
+
+
 @pytest.mark.parametrize("crowd", [25, spatial.CROWD])
 def test_clusters(frame, chance, crowd):
     places = scattered(chance, 250)
