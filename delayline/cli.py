@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
-from delayline.jobs import derived, end_to_end, ingest, rollups, timetable, upkeep
+from delayline.jobs import derived, end_to_end, health, ingest, rollups, timetable, upkeep
 from delayline.models import forecast, trip_runs, weekly_patterns
 from delayline.plans import reports
 from delayline.queries import named_queries
 from delayline.session import build_session
+from delayline.sources.feed_files import follow_feed_files, read_feed_files
 from delayline.sources.scratch import discard_scratch
 from delayline.sources.tables import stream_parquet
 from delayline.sources.timetable_files import FILE_NAMES, read_timetable_file
@@ -40,9 +41,11 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "arrivals": derived.build_arrivals,
         "tracks": derived.clean_tracks,
         "activity": derived.sketch_activity,
+        "health": health.check_health,
     },
     "stream": {
         "ingest": landing.start_ingest,
+        "ingest-binary": landing.start_binary_ingest,
         "minute-delays": route_windows.start_minute_delays,
         "land": landing.start_landing,
         "dedupe": landing.start_deduplication,
@@ -81,7 +84,24 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "query": named_queries(),
 }
 
+_GROUP_HELP = {
+    "job": "batch jobs that publish messages or write tables",
+    "stream": "streaming jobs; without --every they work off the backlog and stop",
+    "warehouse": "upkeep of the daily table",
+    "report": "the standing reports over the warehouse",
+    "model": "training, scoring and forecasting",
+    "query": "any named analysis or job, run over a dataset folder",
+}
+
+_ADDRESS_HELP = """
+A TOPIC is kafka://host:port/name, a folder of JSON lines or, for reading, an archive whose name
+ends in .parquet. A TABLE is a Parquet path or table:DATABASE.NAME. --daily and --hourly take the
+warehouse folder, timetable tables also take their GTFS file, and --feed-blobs also takes
+files:FOLDER for saved feed messages.
+"""
+
 _CATALOG_PREFIX = "table:"
+_FEED_FILES_PREFIX = "files:"
 _SHOWN_ROWS = 20
 
 
@@ -135,20 +155,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="delayline", description="Transit delay analytics.")
     groups = parser.add_subparsers(required=True)
     for group, functions in COMMANDS.items():
-        commands = groups.add_parser(group).add_subparsers(required=True, metavar="COMMAND")
+        members = groups.add_parser(group, help=_GROUP_HELP[group])
+        commands = members.add_subparsers(required=True, metavar="COMMAND")
         for name, function in functions.items():
-            text = inspect.getdoc(function)
-            command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-            for parameter in inspect.signature(function).parameters.values():
+            text, signature = inspect.getdoc(function), inspect.signature(function)
+            command = commands.add_parser(
+                name, help=text.splitlines()[0], description=text, epilog=_ADDRESS_HELP
+            )
+            for parameter in signature.parameters.values():
                 _add_option(command, parameter)
-            if inspect.signature(function).return_annotation is DataFrame:
+            if signature.return_annotation is DataFrame:
                 command.add_argument("--output", metavar="FOLDER", help="save as Parquet")
             command.set_defaults(function=function)
     return parser
 
 
 def _read_input(spark: SparkSession, table: str, address: str) -> DataFrame:
-    """A catalog table, a warehouse's table, a timetable file, or else Parquet."""
+    """A catalog table, a warehouse's table, a timetable file, feed files, or else Parquet."""
+    if address.startswith(_FEED_FILES_PREFIX):
+        return read_feed_files(spark, address.removeprefix(_FEED_FILES_PREFIX))
     if address.startswith(_CATALOG_PREFIX):
         return spark.table(address.removeprefix(_CATALOG_PREFIX))
     if table == "daily":
@@ -162,13 +187,20 @@ def _read_input(spark: SparkSession, table: str, address: str) -> DataFrame:
     return spark.read.schema(schema).parquet(address).select(*schema.names)
 
 
+def _follow_input(spark: SparkSession, table: str, address: str) -> Stream:
+    """A stream of feed files, or else of Parquet."""
+    if address.startswith(_FEED_FILES_PREFIX):
+        return follow_feed_files(spark, address.removeprefix(_FEED_FILES_PREFIX))
+    return stream_parquet(spark, address, schemas.TABLES[table])
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
     kind = _parameter_type(parameter)
     if kind is SparkSession:
         return spark
     value = getattr(options, parameter.name)
     if kind == Stream:
-        return stream_parquet(spark, value, schemas.TABLES[parameter.name])
+        return _follow_input(spark, parameter.name, value)
     if kind is DataFrame and value is not None:
         return _read_input(spark, parameter.name, value)
     return value
@@ -194,6 +226,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         run(spark, options)
+    except health.StaleDataError as stale:
+        sys.exit(str(stale))
     finally:
         discard_scratch(spark)
         spark.stop()

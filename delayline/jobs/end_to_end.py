@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 
 from delayline import schemas
-from delayline.functions.columns import present
 from delayline.jobs.ingest import ingest_polls
-from delayline.jobs.rollups import replay_minutes
 from delayline.plans import rollups
-from delayline.sources.payloads import decode_events, decode_minute_delays
+from delayline.sources.payloads import decode_events, decode_minute_delays, encode_minute_delays
 from delayline.sources.scratch import scratch_path
 from delayline.sources.topics import FolderTopic
 from delayline.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -27,7 +25,8 @@ def feeds_to_warehouse(
     delay_topic = FolderTopic(scratch_path(spark, "minute-delays"))
 
     ingest_polls(feed_polls, "trip_updates", event_topic)
-    replay_minutes(decode_events(event_topic.read(spark)).where(present("poll_epoch")), delay_topic)
+    minutes = rollups.all_minute_delays(decode_events(event_topic.read(spark)))
+    delay_topic.publish(encode_minute_delays(minutes))
     route_days = rollups.daily_delays(decode_minute_delays(delay_topic.read(spark)))
     warehouse.daily.replace_partitions(rollups.with_listed_names(route_days, routes))
     return spark.table(warehouse.register(spark, database)).select(*schemas.DAILY.names)

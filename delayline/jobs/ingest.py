@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from delayline.functions.times import utc_date
 from delayline.plans import feeds
-from delayline.sources.feed_wire import feed_entities
+from delayline.sources.feed_wire import with_entities
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import encode_events
 from delayline.sources.scratch import materialize
@@ -37,12 +37,8 @@ def ingest_blobs(
     A body that is malformed anywhere, such as an error page or a cut-off download, gives no events
     and is added to the ``quarantine`` table. Failed and empty fetches have nothing to set aside.
     """
-    decoded = materialize(
-        feed_blobs.where(F.length("body") > 0)
-        .withColumn("entity", feed_entities(F.col("body")))
-        .withColumn("body", F.when(F.col("entity").isNull(), F.col("body"))),
-        "decoded-feeds",
-    )
+    unreadable_body = F.when(F.col("entity").isNull(), F.col("body"))
+    decoded = materialize(with_entities(feed_blobs).withColumn("body", unreadable_body), "feeds")
     malformed = (
         decoded.where(F.col("body").isNotNull())
         .drop("entity")

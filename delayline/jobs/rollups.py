@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from delayline.functions.times import utc_today
 from delayline.operators.joins import lookup
 from delayline.plans import rollups
-from delayline.plans.events import has_route_delay, with_event_time
 from delayline.sources.payloads import decode_minute_delays, encode_minute_delays, minute_delays_on
 from delayline.sources.scratch import materialize
 from delayline.sources.timetable_files import read_timetable_file
@@ -23,12 +22,14 @@ def run_nightly(
     warehouse: Warehouse,
     run_date: date | None = None,
     append: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Average one UTC date's minute delays per route, name the routes and store the date.
 
     The date defaults to yesterday. Names come from the routes file in the ``timetable`` folder
     and are null if there is none. A rerun replaces its own date and touches no other, unless
-    ``append`` asks for the rows to be added again. Returns the stored rows of the date.
+    ``append`` asks for the rows to be added again. With a ``database``, the date is registered
+    there. Returns the stored rows of the date.
     """
     run_date = run_date or utc_today() - timedelta(days=1)
     # A window is published after it ends; a day's margin covers a broker whose clock is wrong.
@@ -40,6 +41,8 @@ def run_nightly(
         warehouse.daily.append(named)
     else:
         warehouse.daily.replace_partition(run_date, named)
+    if database:
+        warehouse.register(spark, database)
     return warehouse.daily.read(spark, [run_date])
 
 
@@ -77,6 +80,6 @@ def build_hourly(spark: SparkSession, source: MessageSource, warehouse: Warehous
 
 def replay_minutes(trip_updates: DataFrame, destination: Topic) -> DataFrame:
     """Recompute all minute delays from archived events, late ones included, and publish them."""
-    windows = rollups.minute_delays(with_event_time(trip_updates).where(has_route_delay()))
+    windows = materialize(rollups.all_minute_delays(trip_updates), "minute-delays")
     destination.publish(encode_minute_delays(windows))
-    return windows.drop("window")
+    return windows

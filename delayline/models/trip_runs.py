@@ -2,7 +2,7 @@
 
 Both are linear models over the calendar and the track record of the run's route and trip. There
 can be millions of routes and trips, so their records are a table that is joined, not coefficients.
-A saved model is a folder with that table and the fitted Spark ML model.
+A saved model is a folder with that table, the fitted Spark ML model and its held-out scores.
 """
 
 import logging
@@ -11,7 +11,6 @@ from datetime import date
 from typing import Literal
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from delayline.functions.delays import ON_TIME_SECONDS
 from delayline.models import features
+from delayline.operators.ordered import Ordering, scan, sum_before
 from delayline.plans.runs import trip_runs
 from delayline.sources import files
 from delayline.sources.scratch import cached, materialize
@@ -140,10 +140,20 @@ def end_delay_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def area_under_roc(predictions: DataFrame) -> float:
-    """How well ``late_probability`` ranks late runs above punctual ones; 0.5 is chance."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", numBins=0)
-    return evaluator.evaluate(predictions.withColumn("label", F.col("is_late").cast("double")))
+def area_under_roc(predictions: DataFrame) -> DataFrame:
+    """The chance that a late run has a higher ``late_probability`` than a punctual one.
+
+    Ties count half, so guessing gives 0.5. The result is null unless both kinds of run occur.
+    """
+    late, punctual = F.col("late"), F.col("punctual")
+    counts = predictions.groupBy("late_probability").agg(
+        F.count_if("is_late").alias("late"), F.count_if(~F.col("is_late")).alias("punctual")
+    )
+    order = Ordering([], ["late_probability"], [F.floor(F.col("late_probability") * 100)])
+    outranked = F.sum(late * (F.col("punctual_below") + punctual / 2))
+    return scan(counts, order, punctual_below=sum_before("punctual")).agg(
+        F.try_divide(outranked, F.sum(late).cast("double") * F.sum(punctual)).alias("roc_area")
+    )
 
 
 def _train_and_test(
@@ -155,17 +165,25 @@ def _train_and_test(
     return materialize(model.predict(runs.where(is_test)), "predictions")
 
 
+def _report(scores: DataFrame, destination: str) -> None:
+    """Log one row of held-out scores, and keep it beside the model."""
+    path = files.join(destination, "evaluation")
+    scores.write.json(path)
+    stored = scores.sparkSession.read.schema(scores.schema).json(path)
+    log.info("Held-out scores of %s: %s", destination, stored.first().asDict())
+
+
 def train_end_delay(trip_updates: DataFrame, destination: str, test_from: date) -> DataFrame:
     """Train and save the end-delay model; return its predictions for the held-out dates."""
     predictions = _train_and_test(EndDelayModel(destination), trip_updates, test_from)
-    log.info("Test RMSE: model %s s, baseline %s s", *end_delay_errors(predictions).first())
+    _report(end_delay_errors(predictions), destination)
     return predictions
 
 
 def train_late_runs(trip_updates: DataFrame, destination: str, test_from: date) -> DataFrame:
     """Train and save the late-run classifier; return its predictions for the held-out dates."""
     predictions = _train_and_test(LateRunModel(destination), trip_updates, test_from)
-    log.info("Test area under the ROC curve: %.3f", area_under_roc(predictions))
+    _report(area_under_roc(predictions), destination)
     return predictions
 
 

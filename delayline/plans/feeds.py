@@ -26,41 +26,46 @@ def _members(polls: DataFrame, feed_type: FeedType, member: str) -> DataFrame:
     )
 
 
-def _trip_ids(trip: str) -> list[Column]:
-    return [blank_to_null(F.col(trip)[name]).alias(name) for name in ("route_id", "trip_id")]
+def _trip_ids(trip: Column) -> list[Column]:
+    return [blank_to_null(trip[name]).alias(name) for name in ("route_id", "trip_id")]
 
 
-def trip_update_events(
-    polls: DataFrame, keep_zero_delay: bool = False, poll_key: str = "poll_id"
-) -> DataFrame:
+def _prediction(update: Column, keep_zero_delay: bool) -> list[Column]:
+    return [
+        blank_to_null(update["stop_id"]).alias("stop_id"),
+        stop_delay(update, keep_zero_delay).alias("delay_seconds"),
+    ]
+
+
+def _readings(position: Column) -> list[Column]:
+    """What a present position leaves out is 0, the format's default."""
+    default = F.when(position.isNotNull(), 0.0)
+    names = schemas.POSITION.names
+    return [F.coalesce(position[name].cast("double"), default).alias(name) for name in names]
+
+
+def trip_update_events(polls: DataFrame, keep_zero_delay: bool = False) -> DataFrame:
     """One event per predicted stop, and one without stop or delay for a trip that lists none."""
     return (
         _members(polls, "trip_updates", "trip_update")
         .withColumn("update", F.explode_outer("trip_update.stop_time_update"))
         .select(
-            poll_key,
+            "poll_id",
             F.lit(TRIP_UPDATE).alias("event_type"),
-            *_trip_ids("trip_update.trip"),
-            blank_to_null(F.col("update.stop_id")).alias("stop_id"),
-            stop_delay(F.col("update"), keep_zero_delay).alias("delay_seconds"),
+            *_trip_ids(F.col("trip_update.trip")),
+            *_prediction(F.col("update"), keep_zero_delay),
             "poll_epoch",
         )
     )
 
 
-def vehicle_position_events(polls: DataFrame, poll_key: str = "poll_id") -> DataFrame:
-    """One event per vehicle. What a present position leaves out is 0, the format's default."""
-    position = F.col("vehicle.position")
-    readings = [
-        F.when(position.isNotNull(), F.coalesce(position[name].cast("double"), F.lit(0.0)))
-        .alias(name)
-        for name in schemas.POSITION.names
-    ]
+def vehicle_position_events(polls: DataFrame) -> DataFrame:
+    """One event per vehicle, with its position as the feed gave it, valid or not."""
     return _members(polls, "vehicle_positions", "vehicle").select(
-        poll_key,
+        "poll_id",
         F.lit(VEHICLE_POSITION).alias("event_type"),
-        *_trip_ids("vehicle.trip"),
-        *readings,
+        *_trip_ids(F.col("vehicle.trip")),
+        *_readings(F.col("vehicle.position")),
         "poll_epoch",
     )
 
@@ -68,12 +73,22 @@ def vehicle_position_events(polls: DataFrame, poll_key: str = "poll_id") -> Data
 def all_events(
     polls: DataFrame, keep_zero_delay: bool = False, poll_key: str = "poll_id"
 ) -> DataFrame:
-    """The events of both feed types in one table; the other kind's columns are null."""
-    details = [*schemas.PREDICTION.names, *schemas.POSITION.names]
+    """The events of both feed types, in one pass. The other kind's columns are null."""
+    trip_update = F.when(F.col("feed_type") == "trip_updates", F.col("member.trip_update"))
+    vehicle = F.when(F.col("feed_type") == "vehicle_positions", F.col("member.vehicle"))
+    kind = F.when(trip_update.isNotNull(), TRIP_UPDATE).when(vehicle.isNotNull(), VEHICLE_POSITION)
     return (
-        trip_update_events(polls, keep_zero_delay, poll_key)
-        .unionByName(vehicle_position_events(polls, poll_key), allowMissingColumns=True)
-        .select(poll_key, *schemas.EVENT_IDS.names, *details, "poll_epoch")
+        polls.withColumn("member", F.explode("entity"))
+        .where(kind.isNotNull())
+        .withColumn("update", F.explode_outer(trip_update["stop_time_update"]))
+        .select(
+            poll_key,
+            kind.alias("event_type"),
+            *_trip_ids(F.coalesce(trip_update["trip"], vehicle["trip"])),
+            *_prediction(F.col("update"), keep_zero_delay),
+            *_readings(vehicle["position"]),
+            "poll_epoch",
+        )
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delayline import schemas
 from delayline.functions.times import MINUTE, local_date, period_number, utc_hour
-from delayline.plans.events import route_delays
+from delayline.plans.events import has_route_delay, route_delays, with_event_time
 from delayline.plans.timetable import first_listing
 
 
@@ -38,6 +38,11 @@ def minute_delays(events: DataFrame) -> DataFrame:
     return route_windows(events, F.window("event_time", "1 minute"))
 
 
+def all_minute_delays(events: DataFrame) -> DataFrame:
+    """The minute delays of a complete batch of events, in which nothing is late or still open."""
+    return minute_delays(with_event_time(events).where(has_route_delay())).drop("window")
+
+
 def _mean_of_windows(windows: DataFrame, *keys: Column | str) -> DataFrame:
     return windows.groupBy(*keys, "route_id").agg(
         F.avg("avg_delay_seconds").alias("avg_delay_seconds"),

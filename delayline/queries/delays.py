@@ -9,36 +9,60 @@ from delayline.sources.tables import read_table, read_tables
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact delay percentiles per route and day."""
+    """Exact delay percentiles per route and day.
+
+    A tolerable mean can hide a bad tail. Each percentile is a delay that occurred, by the
+    nearest-rank rule.
+    """
     return distributions.daily_percentiles(read_table(spark, data_dir, "trip_updates"))
 
 
 def worst_stops_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stops at which each route is latest."""
+    """The five stops at which each route is latest.
+
+    They show where along a line to intervene. Stops that the timetable lacks stay, without a name.
+    """
     return distributions.worst_stops(*read_tables(spark, data_dir, "trip_updates", "stops"))
 
 
 def geo_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay by map cell and hour of day."""
+    """Delay by map cell and hour of day.
+
+    Cells measure a hundredth of a degree, and an event lies where its stop does.
+    """
     return distributions.map_heatmap(*read_tables(spark, data_dir, "trip_updates", "stops"))
 
 
 def route_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of a hundred events per route, with weights."""
+    """A repeatable sample of a hundred events per route, with weights.
+
+    It is small enough for a notebook yet shows the quiet routes too; ``sample_weight`` restores
+    their true shares.
+    """
     return distributions.stratified_sample(read_table(spark, data_dir, "trip_updates"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delay percentiles per route and hour of day."""
+    """Estimated delay percentiles per route and hour of day.
+
+    Each group keeps a small sketch, so the whole archive takes one pass. Ranks are off by at most a
+    thousandth.
+    """
     return sketches.hourly_quantiles(read_table(spark, data_dir, "trip_updates"))
 
 
 def approx_active_trips_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of reporting trips and stops, per day and trailing week."""
+    """Estimated numbers of reporting trips and stops, per day and trailing week.
+
+    A drop means that part of a feed has gone quiet. Weeks are merged from stored daily sketches.
+    """
     events = read_table(spark, data_dir, "trip_updates")
     return sketch_activity(events, scratch_path(spark, "activity"))
 
 
 def approx_heavy_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes behind at least half a percent of a day's late events."""
+    """The routes behind at least half a percent of a day's late events.
+
+    Fixing these few does the most good. They are found with a fixed-size sketch per day.
+    """
     return sketches.heavy_late_routes(read_table(spark, data_dir, "trip_updates"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.plans import history
+from delayline.queries import defaults
 from delayline.sources.tables import read_table
 
 
@@ -13,33 +14,54 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's mean delay over the past 7 and 30 days, as of every date."""
+    """Each route's mean delay over the past 7 and 30 days, as of every date.
+
+    The spans are those of the standing reports. Dates without a value are skipped, and the counts
+    say how many had one.
+    """
     return history.rolling_means(_days(spark, data_dir))
 
 
 def weekly_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly league table of delay, with each route's place a week earlier."""
+    """The weekly league table of delay, with each route's place a week earlier.
+
+    Weeks start on Monday, rank 1 is the latest route, and equal means share a rank.
+    """
     return history.weekly_ranks(_days(spark, data_dir))
 
 
 def late_route_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes that were late on three or more days running."""
+    """Routes that were late on three or more days running.
+
+    A streak points to a lasting cause such as roadworks. A date without a value ends it.
+    """
     return history.late_streaks(_days(spark, data_dir))
 
 
 def route_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a route was far from its level of the previous thirty."""
+    """Days on which a route was far from its level of the previous thirty.
+
+    Far means over three standard deviations, so a route that is always late is not flagged for it.
+    """
     return history.anomalies(_days(spark, data_dir))
 
 
 def route_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the daily delays of an agency's routes move together."""
+    """How closely the daily delays of an agency's routes move together.
+
+    Routes that have their bad days together probably share a cause. Two routes need thirty dates in
+    common.
+    """
     routes = read_table(spark, data_dir, "routes")
     return history.agency_correlations(_days(spark, data_dir), routes)
 
 
 def route_delay_trend_fit(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 5)
+    spark: SparkSession, data_dir: str, as_of: date = defaults.HISTORY_END
 ) -> DataFrame:
-    """How fast each route is getting better or worse."""
+    """How fast each route is getting better or worse.
+
+    The slope of a least-squares line is given in seconds per day, with the line's value on
+    ``as_of``.
+    """
     return history.trend_lines(_days(spark, data_dir), as_of)

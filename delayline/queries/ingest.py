@@ -11,29 +11,48 @@ from delayline.sources.tables import read_table, read_tables
 
 
 def ingest_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one event for each stop that a polled trip-update feed predicts."""
+    """Publish one event for each stop that a polled trip-update feed predicts.
+
+    Flat JSON lets every consumer ignore the nested feed format. A stop's delay is that of its
+    arrival, else of its departure, and 0 is read as unknown.
+    """
     polls = read_table(spark, data_dir, "feed_polls")
     return ingest_polls(polls, "trip_updates", scratch_topic(spark))
 
 
 def ingest_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one event for each vehicle in a polled position feed."""
+    """Publish one event for each vehicle in a polled position feed.
+
+    Coordinates pass through unchecked, so that the topic is a faithful record; the track jobs judge
+    them later.
+    """
     polls = read_table(spark, data_dir, "feed_polls")
     return ingest_polls(polls, "vehicle_positions", scratch_topic(spark))
 
 
 def ingest_binary_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the events in undecoded feed messages, setting malformed ones aside."""
+    """Publish the events in undecoded feed messages, setting malformed ones aside.
+
+    An error page or a cut-off download costs only its own poll, and is kept in a quarantine table
+    for inspection.
+    """
     blobs = read_table(spark, data_dir, "feed_blobs")
     return ingest_blobs(blobs, scratch_topic(spark), scratch_path(spark, "quarantine"))
 
 
 def minute_delays_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish every route's minute delays from the archive, counting late events too."""
+    """Republish every route's minute delays from the archive, counting late events too.
+
+    This repairs the minute topic after an outage of the stream, in the format that the nightly job
+    reads.
+    """
     return replay_minutes(read_table(spark, data_dir, "trip_updates"), scratch_topic(spark))
 
 
 def feed_to_daily_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take polled feeds through every stage to the registered daily table."""
+    """Take polled feeds through every stage to the registered daily table.
+
+    Use it to rebuild a warehouse from a capture, or to prove that the stages fit together.
+    """
     polls, routes = read_tables(spark, data_dir, "feed_polls", "routes")
     return feeds_to_warehouse(polls, routes, scratch_warehouse(spark), scratch_database())

@@ -8,41 +8,58 @@ from delayline.models.factors import delay_factors
 from delayline.models.forecast import forecast_routes
 from delayline.models.trip_runs import train_end_delay, train_late_runs
 from delayline.models.weekly_patterns import cluster_routes
+from delayline.queries import defaults
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table
 
-_TEST_FROM = date(2024, 3, 11)
-
 
 def trip_end_delay_model(
-    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = defaults.FIRST_TEST_RUN_DATE
 ) -> DataFrame:
-    """How late each run was predicted to end when it first reported."""
+    """How late each run was predicted to end when it first reported.
+
+    The model is saved and scored against the naive guess that a delay stays as it starts.
+    """
     events = read_table(spark, data_dir, "trip_updates")
     return train_end_delay(events, scratch_path(spark, "model"), test_from)
 
 
 def late_trip_classifier(
-    spark: SparkSession, data_dir: str, test_from: date = _TEST_FROM
+    spark: SparkSession, data_dir: str, test_from: date = defaults.FIRST_TEST_RUN_DATE
 ) -> DataFrame:
-    """The chance of running late that each run had before it reported a delay."""
+    """The chance of running late that each run had before it reported a delay.
+
+    It rests on the time of day and on the record of the trip and its route, so it can warn before
+    departure.
+    """
     events = read_table(spark, data_dir, "trip_updates")
     return train_late_runs(events, scratch_path(spark, "model"), test_from)
 
 
 def delay_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds of delay owed to peaks, weekends and each minute under way."""
+    """The seconds of delay owed to peaks, weekends and each minute under way.
+
+    One least-squares fit over all predictions separates effects that a plain comparison of means
+    would mix.
+    """
     return delay_factors(read_table(spark, data_dir, "trip_updates"))
 
 
 def route_delay_forecast(
-    spark: SparkSession, data_dir: str, last_day: date = date(2024, 2, 27)
+    spark: SparkSession, data_dir: str, last_day: date = defaults.LAST_FORECAST_TRAINING_DATE
 ) -> DataFrame:
-    """Each route's forecast and actual delay for the week after a date."""
+    """Each route's forecast and actual delay for the week after a date.
+
+    Only earlier dates inform the forecast. Routes with under 28 days of history get none.
+    """
     return forecast_routes(read_table(spark, data_dir, "route_delay_history"), last_day)
 
 
 def route_weekday_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes in four groups by the shape of their week."""
+    """Routes in four groups by the shape of their week.
+
+    Each route's overall level is removed first, so commuter and weekend routes group together
+    however late they are.
+    """
     history = read_table(spark, data_dir, "route_delay_history")
     return cluster_routes(history, scratch_path(spark, "weekly-patterns"))

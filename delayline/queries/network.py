@@ -7,28 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from delayline.functions.times import HOUR
 from delayline.plans import network
 from delayline.plans.timetable import running_trips
+from delayline.queries import defaults
 from delayline.sources.tables import read_table, read_tables
 
 
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate networks in the timetable, and their sizes."""
+    """The separate networks in the timetable, and their sizes.
+
+    Delay can't spread from one to another, and a tiny one is often a line whose stop ids are wrong.
+    """
     return network.separate_networks(read_table(spark, data_dir, "stop_times"))
 
 
 def delay_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts of late stops that lie within 500 metres of one another."""
+    """Districts of late stops that lie within 500 metres of one another.
+
+    Many late stops side by side suggest a cause in the street rather than in one route.
+    """
     return network.hotspots(*read_tables(spark, data_dir, "trip_updates", "stops"))
 
 
 def stop_importance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each stop is, beside how late it is."""
+    """How central each stop is, beside how late it is.
+
+    Lateness at a central stop reaches the most journeys. Centrality is PageRank over the
+    timetable's hops.
+    """
     return network.stop_importance(*read_tables(spark, data_dir, "stop_times", "trip_updates"))
 
 
 def earliest_arrival_from_stations(
-    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 12), leave_seconds: int = 7 * HOUR
+    spark: SparkSession, data_dir: str, day: date = defaults.WORKDAY, leave_seconds: int = 7 * HOUR
 ) -> DataFrame:
-    """How early each stop can be reached by leaving any station in the morning."""
+    """How early each stop can be reached by leaving any station in the morning.
+
+    It measures the access that the timetable promises. Any number of changes is allowed, but no
+    walking.
+    """
     stops, stop_times = read_tables(spark, data_dir, "stops", "stop_times")
     running = running_trips(*read_tables(spark, data_dir, "trips", "calendars"), day, day)
     return network.reach_from_stations(stops, running, stop_times, leave_seconds)

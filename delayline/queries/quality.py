@@ -1,70 +1,128 @@
 """Checks of feeds, topics, the timetable and the warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.jobs.timetable import export_timetable, load_timetable
-from delayline.plans import feed_health, feeds, quality, rollups, upkeep
+from delayline.plans import feed_health, feeds, freshness, quality, rollups, upkeep
+from delayline.queries import defaults
 from delayline.queries.places import archive, archived_windows
 from delayline.sources.payloads import decode_events
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table
 
 
+def stage_freshness(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.HEALTH_CHECK_AT
+) -> DataFrame:
+    """How far the feeds, both topics and the warehouse trail the clock.
+
+    The first stage that is not healthy is where the flow of data has stopped.
+    """
+    return freshness.stage_lags(
+        read_table(spark, data_dir, "feed_polls"),
+        decode_events(archive(data_dir, "event_messages").read(spark)),
+        archived_windows(spark, data_dir),
+        read_table(spark, data_dir, "route_delay_history"),
+        now,
+    )
+
+
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's failed, empty and frozen polls per day, and how old its data got."""
+    """Each feed's failed, empty and frozen polls per day, and how old its data got.
+
+    A frozen feed still answers but repeats itself, which makes stale delays look current.
+    """
     return feed_health.daily_health(read_table(spark, data_dir, "feed_polls"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each feed could not be fetched, and when it came back."""
+    """When each feed could not be fetched, and when it came back.
+
+    Missing delays during these stretches say nothing about the service. An outage that still lasts
+    has no ``recovered_epoch``.
+    """
     return feed_health.outages(read_table(spark, data_dir, "feed_polls"))
 
 
 def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's raw messages are usable, and what is wrong with the others."""
+    """How many of each day's raw messages are usable, and what is wrong with the others.
+
+    The stream skips bad messages quietly, so this is where a broken producer shows. Each message
+    counts under its first defect.
+    """
     messages = archive(data_dir, "event_messages").read(spark)
     return quality.daily_message_quality(decode_events(messages))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events the stream's watermark costs, and what a longer wait would save."""
+    """How many events the stream's watermark costs, and what a longer wait would save.
+
+    Events are replayed in order of arrival against waits of 30 seconds, 2 minutes and 10 minutes.
+    """
     return quality.watermark_losses(read_table(spark, data_dir, "trip_updates"))
 
 
 def republished_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route minutes that were published repeatedly and so weigh more in the nightly mean."""
+    """Route minutes that were published repeatedly and so weigh more in the nightly mean.
+
+    ``is_conflict`` marks those whose messages disagree about the mean.
+    """
     return quality.repeated_windows(archived_windows(spark, data_dir))
 
 
 def zero_delay_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each route's mean shifts because zero delays are taken as missing."""
+    """How each route's mean shifts because zero delays are taken as missing.
+
+    Use it to decide whether a feed should be ingested with ``keep_zero_delay``.
+    """
     return feeds.zero_delay_effect(read_table(spark, data_dir, "feed_polls"))
 
 
 def weighted_daily_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route-day's mean of minute means against its mean over events."""
+    """Each route-day's mean of minute means against its mean over events.
+
+    The warehouse stores the former. The two part where a route's busy minutes differ from its quiet
+    ones.
+    """
     return rollups.daily_weighting(read_table(spark, data_dir, "trip_updates"))
 
 
 def unknown_realtime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes, trips and stops that report but are not in the timetable."""
+    """Routes, trips and stops that report but are not in the timetable.
+
+    They point to an outdated timetable or a sloppy feed. Where only case or outer spaces differ,
+    the listed id is suggested.
+    """
     listings = {kind: read_table(spark, data_dir, f"{kind}s") for kind in ("route", "trip", "stop")}
     return quality.unknown_ids(read_table(spark, data_dir, "trip_updates"), listings)
 
 
 def timetable_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty line that loading the timetable from its CSV files finds."""
+    """Every faulty line that loading the timetable from its CSV files finds.
+
+    Missing and repeated keys, dangling references, impossible coordinates and invalid times would
+    otherwise fail silently in joins.
+    """
     folder = scratch_path(spark, "timetable")
     export_timetable(spark, data_dir, folder)
     return load_timetable(spark, folder, scratch_path(spark, "release"), multi_line=True)
 
 
 def warehouse_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each route's daily history."""
+    """The gaps in each route's daily history.
+
+    They are the work list for a backfill. ``empty_days`` counts the dates on which the whole table
+    has nothing.
+    """
     return upkeep.route_gaps(read_table(spark, data_dir, "route_delay_history"))
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which dates of the warehouse disagree with the minute topic and need a rerun."""
+    """Which dates of the warehouse disagree with the minute topic and need a rerun.
+
+    Each date's routes are counted as matching, stale, missing or extra.
+    """
     expected = rollups.daily_delays(archived_windows(spark, data_dir))
     return upkeep.reconcile(read_table(spark, data_dir, "route_delay_history"), expected)

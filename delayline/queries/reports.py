@@ -5,48 +5,71 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.plans import reports, rollups
+from delayline.queries import defaults
 from delayline.queries.places import archived_windows
 from delayline.sources.tables import read_table, read_tables
 
 
 def daily_delays_last_7_days(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 3, 5)
+    spark: SparkSession, data_dir: str, today: date = defaults.HISTORY_END
 ) -> DataFrame:
-    """Each route's daily delay over the past week, newest and worst first."""
+    """Each route's daily delay over the past week, newest and worst first.
+
+    The week is ``today`` and the seven dates before it. Rows are shown as stored.
+    """
     return reports.recent_delays(read_table(spark, data_dir, "route_delay_history"), today)
 
 
 def top_delayed_routes_30_days(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 3, 5)
+    spark: SparkSession, data_dir: str, today: date = defaults.HISTORY_END
 ) -> DataFrame:
-    """The five routes that were latest on average over the past thirty days."""
+    """The five routes that were latest on average over the past thirty days.
+
+    Every stored day weighs the same, and equal means are ranked by route id.
+    """
     return reports.most_delayed_routes(read_table(spark, data_dir, "route_delay_history"), today)
 
 
 def on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of routes within a minute of their timetable, by date."""
+    """The share of routes within a minute of their timetable, by date.
+
+    Early routes are on time; a route without a mean is not.
+    """
     return reports.on_time_by_date(read_table(spark, data_dir, "route_delay_history"))
 
 
 def average_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean delay of the whole network, by date."""
+    """The mean delay of the whole network, by date.
+
+    Every route weighs the same, however busy. Dates without rows are not filled in.
+    """
     return reports.network_delay_by_date(read_table(spark, data_dir, "route_delay_history"))
 
 
 def route_hour_heatmap(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 3, 13)
+    spark: SparkSession, data_dir: str, today: date = defaults.LAST_DATE
 ) -> DataFrame:
-    """Delay by route and hour of day over the past week."""
+    """Delay by route and hour of day over the past week.
+
+    It separates routes that suffer in the peaks from those that are late all day. Hours are UTC.
+    """
     return reports.hour_heatmap(rollups.hourly_delays(archived_windows(spark, data_dir)), today)
 
 
 def agency_mode_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly delay and punctuality by agency and mode, with totals."""
+    """Monthly delay and punctuality by agency and mode, with totals.
+
+    ``grain`` tells the rows of one mode from the totals of an agency and of the network.
+    """
     return reports.monthly_scorecard(*read_tables(spark, data_dir, "route_delay_history", "routes"))
 
 
 def local_day_route_delay(
-    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+    spark: SparkSession, data_dir: str, zone: str = defaults.LOCAL_ZONE
 ) -> DataFrame:
-    """Daily route delay by the calendar of a local time zone."""
+    """Daily route delay by the calendar of a local time zone.
+
+    UTC midnight can fall in an agency's evening peak. Days on which the clocks change have their
+    true length.
+    """
     return rollups.local_daily_delays(archived_windows(spark, data_dir), zone)

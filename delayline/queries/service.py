@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from delayline.jobs.derived import build_arrivals
 from delayline.plans import operations, timetable, visits
 from delayline.plans.runs import trip_runs
+from delayline.queries import defaults
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table, read_tables
 
-_FIRST_DATE, _LAST_DATE = date(2024, 3, 4), date(2024, 3, 13)
-
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.stop_visits(read_table(spark, data_dir, "trip_updates"))
@@ -22,60 +21,101 @@ def _timed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call's time in seconds, with untimed stops interpolated."""
+    """Every call's time in seconds, with untimed stops interpolated.
+
+    Many timetables time only their main stops. ``time_source`` tells given times from estimated and
+    unknown ones.
+    """
     return timetable.completed_times(read_table(spark, data_dir, "stop_times"))
 
 
 def scheduled_service_daily(
-    spark: SparkSession, data_dir: str, first: date = _FIRST_DATE, last: date = _LAST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first: date = defaults.FIRST_DATE,
+    last: date = defaults.LAST_DATE,
 ) -> DataFrame:
-    """Planned trips, service time and peak vehicles per route and day."""
+    """Planned trips, service time and peak vehicles per route and day.
+
+    This is the supply against which delays and coverage are judged.
+    """
     trips, calendars, stop_times = read_tables(spark, data_dir, "trips", "calendars", "stop_times")
     running = timetable.running_trips(trips, calendars, first, last)
     return timetable.scheduled_service(running, stop_times)
 
 
 def realtime_coverage(
-    spark: SparkSession, data_dir: str, first: date = _FIRST_DATE, last: date = _LAST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first: date = defaults.FIRST_DATE,
+    last: date = defaults.LAST_DATE,
 ) -> DataFrame:
-    """The share of planned trips that reported, per route and day."""
+    """The share of planned trips that reported, per route and day.
+
+    A route's delay figures are only as good as this share. Routes that never report are listed too.
+    """
     trips, calendars, events = read_tables(spark, data_dir, "trips", "calendars", "trip_updates")
     return timetable.coverage(timetable.running_trips(trips, calendars, first, last), events)
 
 
 def observed_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled and observed arrival of every stop visit."""
+    """The scheduled and observed arrival of every stop visit.
+
+    The last prediction for a stop stands for the arrival. The table is stored by service date,
+    which starts at 03:00 UTC.
+    """
     events, stop_times = read_tables(spark, data_dir, "trip_updates", "stop_times")
     return build_arrivals(events, stop_times, scratch_path(spark, "arrivals"))
 
 
 def route_punctuality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time performance per route and day, by stop visits."""
+    """On-time performance per route and day, by stop visits.
+
+    Each arrival counts once, which is nearer to what passengers meet than a threshold on a daily
+    mean.
+    """
     return visits.punctuality(_visits(spark, data_dir))
 
 
 def prediction_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How wrong each route's predictions are, by minutes ahead."""
+    """How wrong each route's predictions are, by minutes ahead.
+
+    The yardstick is the last prediction for the same stop. A negative mean error is optimism.
+    """
     return visits.prediction_errors(read_table(spark, data_dir, "trip_updates"))
 
 
 def headway_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed and planned headways at each stop, and how often vehicles bunch."""
+    """Observed and planned headways at each stop, and how often vehicles bunch.
+
+    On frequent lines even gaps matter more than punctuality. A gap under a quarter of the planned
+    one is a bunch.
+    """
     return operations.headways(_timed_visits(spark, data_dir), read_table(spark, data_dir, "trips"))
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that vehicles lose between neighbouring stops."""
+    """The time that vehicles lose between neighbouring stops.
+
+    Delay at a stop is mostly inherited; its growth shows where it is made.
+    """
     stop_times = read_table(spark, data_dir, "stop_times")
     return operations.segment_gains(_visits(spark, data_dir), stop_times)
 
 
 def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned connections between routes, and how many were missed."""
+    """Planned connections between routes, and how many were missed.
+
+    A connection leaves 1 to 15 minutes for changing at one stop, and is missed if under a minute
+    remained.
+    """
     return operations.transfers(_timed_visits(spark, data_dir))
 
 
 def block_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip on which each delay that a vehicle carried over began."""
+    """The trip on which each delay that a vehicle carried over began.
+
+    Long chains show where layovers are too short for a vehicle to recover.
+    """
     events, trips = read_tables(spark, data_dir, "trip_updates", "trips")
     return operations.knock_on_delays(trip_runs(events), trips)

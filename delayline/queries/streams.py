@@ -1,12 +1,13 @@
 """Streaming jobs, each run over a table as one backlog."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
+from delayline.queries import defaults
 from delayline.queries.places import archive, scratch_topic, scratch_warehouse
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import decode_events
@@ -28,15 +29,37 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "trip_updates")
 
 
-def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that continuous ingest publishes, as a reader of the topic gets them."""
-    polls, topic = stream_table(spark, data_dir, "feed_polls"), scratch_topic(spark)
-    finish(landing.start_ingest(polls, topic, scratch_path(spark, "checkpoint")))
+def _published(start: Callable[..., StreamingQuery], polls: DataFrame) -> DataFrame:
+    """Run an ingest job; return the events as a reader of its topic gets them."""
+    spark = polls.sparkSession
+    topic = scratch_topic(spark)
+    finish(start(polls, topic, scratch_path(spark, "checkpoint")))
     return decode_events(topic.read(spark)).drop(*schemas.MESSAGE.names, "is_broken", "event_time")
 
 
+def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events of both feed types continuously, from decoded polls.
+
+    The checkpoint records which polls are done, so a restart neither skips nor repeats one.
+    """
+    return _published(landing.start_ingest, stream_table(spark, data_dir, "feed_polls"))
+
+
+def stream_ingest_binary_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events of both feed types continuously, from binary feed messages.
+
+    This is the first job of a live installation: all that has to run outside Spark is a loop that
+    saves each fetch.
+    """
+    return _published(landing.start_binary_ingest, stream_table(spark, data_dir, "feed_blobs"))
+
+
 def route_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each route's mean delay for every minute that the raw event topic closes."""
+    """Publish each route's mean delay for every minute that the raw event topic closes.
+
+    A minute closes when any event is seen that lies 30 seconds past its end, so the newest one
+    stays open. Unreadable messages are counted and skipped.
+    """
     source, sink = archive(data_dir, "event_messages"), scratch_topic(spark)
     checkpoint = scratch_path(spark, "checkpoint")
     finish(route_windows.start_minute_delays(spark, source, sink, checkpoint, start="earliest"))
@@ -44,35 +67,52 @@ def route_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_late_events(
-    spark: SparkSession,
-    data_dir: str,
-    stop_at: datetime = datetime(2024, 3, 8, 23, 57, 30, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, stop_at: datetime = defaults.RESTART_AT
 ) -> DataFrame:
-    """Minute delays from a stream that is stopped once and resumed from its checkpoint."""
+    """Minute delays from a stream that is stopped once and resumed from its checkpoint.
+
+    It shows what a restart at that moment costs: open minutes carry over, and events for closed
+    ones are dropped. ``run_no`` says which run published a minute.
+    """
     events = read_table(spark, data_dir, "trip_updates")
     return replay_with_restarts(events, scratch_path(spark, "restart"), [stop_at])
 
 
 def stream_split_event_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each raw message in the table of its kind, or in quarantine."""
+    """Land each raw message in the table of its kind, or in quarantine.
+
+    Later jobs can then read typed, dated Parquet instead of parsing JSON. Returns every message
+    with its ``outcome``.
+    """
     source = archive(data_dir, "event_messages")
     return landing.read_landed(spark, _run(spark, landing.start_landing, spark, source))
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on each observation once, dropping re-sent and twice-stored copies."""
+    """Pass on each observation once, dropping re-sent and twice-stored copies.
+
+    Copies would weigh twice in every mean. Events are equal if their content and poll are, whatever
+    their message ids.
+    """
     events = _run(spark, landing.start_deduplication, _updates(spark, data_dir))
     return PartitionedTable(events, landing.DISTINCT_EVENT).read(spark)
 
 
 def stream_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on only the predictions that change a stop's delay."""
+    """Pass on only the predictions that change a stop's delay.
+
+    A feed restates every coming stop twice a minute; passenger displays need only the news. Each
+    row carries the delay that it replaces.
+    """
     log = _run(spark, changes.start_prediction_changes, _updates(spark, data_dir))
     return PartitionedTable(log, changes.CHANGE).read(spark)
 
 
 def stream_sliding_route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's delay and on-time rate over 15 minutes, every 5 minutes."""
+    """Each route's delay and on-time rate over 15 minutes, every 5 minutes.
+
+    Single minutes are too jumpy for a control-room display, and overlapping windows smooth them.
+    """
     windows = _run(spark, route_windows.start_sliding_delays, _updates(spark, data_dir))
     return spark.read.parquet(windows).select(
         "window_start",
@@ -86,30 +126,48 @@ def stream_sliding_route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most delayed routes of each hour, as it closes."""
+    """The five most delayed routes of each hour, as it closes.
+
+    It tells dispatchers where to look first. Equal means are ranked by route id.
+    """
     routes = read_table(spark, data_dir, "routes")
     rankings = _run(spark, route_windows.start_hourly_ranking, _updates(spark, data_dir), routes)
     return PartitionedTable(rankings, route_windows.HOURLY_RANKING).read(spark)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert whenever a route stays over five minutes late for three minutes."""
+    """One alert whenever a route stays over five minutes late for three minutes.
+
+    Waiting for the third minute filters out blips, and a long disruption alerts only once.
+    """
     return spark.read.parquet(_run(spark, route_windows.start_alerts, _updates(spark, data_dir)))
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each run of a trip, once it has been silent for ten minutes."""
+    """A summary of each run of a trip, once it has been silent for ten minutes.
+
+    Feeds don't say when a trip has ended, so silence has to. Runs that may still go on are held
+    back.
+    """
     return spark.read.parquet(_run(spark, trips.start_trip_sessions, _updates(spark, data_dir)))
 
 
 def stream_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest predicted delay of every trip at every stop."""
+    """The newest predicted delay of every trip at every stop.
+
+    This is the table behind a stop display. A prediction that arrives late never displaces a more
+    recent one.
+    """
     board = _run(spark, upserts.start_departure_board, _updates(spark, data_dir))
     return upserts.departure_board(board).read(spark).drop("msg_id", "shard")
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table as the minute topic keeps it current, with the windows behind each mean."""
+    """The daily table as the minute topic keeps it current, with the windows behind each mean.
+
+    Reports can then show today before the nightly job has run. Of a window that is published again,
+    the last message counts.
+    """
     source, routes = archive(data_dir, "delay_messages"), read_table(spark, data_dir, "routes")
     warehouse, checkpoint = scratch_warehouse(spark), scratch_path(spark, "checkpoint")
     finish(upserts.start_daily_upsert(spark, source, routes, warehouse, checkpoint))
@@ -117,7 +175,11 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_positions_with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live position with its trip's current stop predictions, for a delay map."""
+    """Each live position with its trip's current stop predictions, for a delay map.
+
+    The two feeds are polled at different seconds, so current means made in the 30 seconds up to the
+    position.
+    """
     positions = stream_table(spark, data_dir, "vehicle_positions")
     pairs = _run(spark, trips.start_position_predictions, positions, _updates(spark, data_dir))
     return PartitionedTable(pairs, trips.POSITION_PREDICTION).read(spark)

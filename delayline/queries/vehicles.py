@@ -15,44 +15,73 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every position, as the sound ones are stored as tracks."""
+    """The verdict on every position, as the sound ones are stored as tracks.
+
+    Positions without a trip or a valid place, repeats within a poll and sudden spikes go to a
+    quarantine table.
+    """
     outputs = scratch_path(spark, "tracks"), scratch_path(spark, "quarantine")
     judged = clean_tracks(_positions(spark, data_dir), *outputs)
     return judged.select("msg_id", "trip_id", "poll_epoch", "verdict")
 
 
 def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far and how fast each run of a trip went."""
+    """How far and how fast each run of a trip went.
+
+    Both are measured between positions, since reported speeds are unreliable.
+    """
     return tracks.run_distances(_positions(spark, data_dir))
 
 
 def position_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest stop within 200 metres of each position."""
+    """The nearest stop within 200 metres of each position.
+
+    It ties positions to the network without relying on trip ids. The search is exact everywhere on
+    the globe.
+    """
     return tracks.nearest_stops(_positions(spark, data_dir), read_table(spark, data_dir, "stops"))
 
 
 def position_latest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay that each position's trip had last reported."""
+    """The delay that each position's trip had last reported.
+
+    It lets an archived track be coloured by delay. Reports more than five minutes old don't count.
+    """
     events = read_table(spark, data_dir, "trip_updates")
     return tracks.latest_delays(_positions(spark, data_dir), events)
 
 
 def vehicle_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when vehicles stood for two minutes or more."""
+    """Where and when vehicles stood for two minutes or more.
+
+    They reveal blockages and long dwells. Steps of up to 30 metres are taken as receiver noise.
+    """
     return tracks.standstills(_positions(spark, data_dir))
 
 
 def speed_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle speed by map cell and hour of day."""
+    """Vehicle speed by map cell and hour of day.
+
+    Slow cells mark congestion. The exact median is given too, because standing vehicles drag the
+    mean down.
+    """
     return tracks.speed_map(_positions(spark, data_dir))
 
 
 def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's paths as lines on the map, learned from positions."""
+    """Each route's paths as lines on the map, learned from positions.
+
+    Delays can then be drawn along the streets although the timetable has no shapes. There is one
+    path per direction and destination.
+    """
     return route_shapes(_positions(spark, data_dir), read_table(spark, data_dir, "trips"))
 
 
 def recover_missing_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest scheduled trip of each position that names none."""
+    """The likeliest scheduled trip of each position that names none.
+
+    Such positions are otherwise lost to every analysis by trip. They are matched with holes in
+    other tracks first, then with the timetable.
+    """
     timetable = read_tables(spark, data_dir, "trips", "stop_times", "stops", "calendars")
     return match_trips(_positions(spark, data_dir), *timetable)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delayline.jobs import rollups, upkeep
 from delayline.operators.joins import lookup
+from delayline.queries import defaults
 from delayline.queries.places import archive, scratch_database, scratch_warehouse
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table, read_tables
@@ -26,25 +27,36 @@ def _timetable_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def nightly_route_delay(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 12)
+    spark: SparkSession, data_dir: str, run_date: date = defaults.WORKDAY
 ) -> DataFrame:
-    """The nightly job: one date's mean delay per route, with route names."""
+    """The nightly job: one date's mean delay per route, with route names.
+
+    Every minute weighs the same. Routes that the timetable lacks stay, without names, and one
+    listed under two names gets a row for each.
+    """
     source, timetable = archive(data_dir, "delay_messages"), _timetable_folder(spark, data_dir)
     return rollups.run_nightly(spark, source, timetable, scratch_warehouse(spark), run_date)
 
 
 def nightly_without_route_file(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 13)
+    spark: SparkSession, data_dir: str, run_date: date = defaults.LAST_DATE
 ) -> DataFrame:
-    """The nightly job with an empty timetable folder: the same columns, but no names."""
+    """The nightly job with an empty timetable folder: the same columns, but no names.
+
+    The routes file is optional, and readers should never meet a table whose layout depends on it.
+    """
     source, timetable = archive(data_dir, "delay_messages"), scratch_path(spark, "timetable")
     return rollups.run_nightly(spark, source, timetable, scratch_warehouse(spark), run_date)
 
 
 def nightly_rerun_replace_date(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 5), runs: int = 2
+    spark: SparkSession, data_dir: str, run_date: date = defaults.HISTORY_END, runs: int = 2
 ) -> DataFrame:
-    """The whole warehouse after the nightly job is rerun for a date that it already holds."""
+    """The whole warehouse after the nightly job is rerun for a date that it already holds.
+
+    The date's old rows are replaced as a whole and no other date is touched, so any number of
+    ``runs`` is safe.
+    """
     source, timetable = archive(data_dir, "delay_messages"), _timetable_folder(spark, data_dir)
     warehouse = _loaded_warehouse(spark, data_dir)
     for _ in range(runs):
@@ -53,7 +65,11 @@ def nightly_rerun_replace_date(
 
 
 def backfill_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole warehouse after a backfill, each row marked as kept, updated or inserted."""
+    """The whole warehouse after a backfill, each row marked as kept, updated or inserted.
+
+    One pass catches up on all missed nights. Route-days that the topic no longer holds are left as
+    they were.
+    """
     source, routes = archive(data_dir, "delay_messages"), read_table(spark, data_dir, "routes")
     warehouse = _loaded_warehouse(spark, data_dir)
     outcomes = rollups.backfill(spark, source, routes, warehouse, scratch_database())
@@ -62,31 +78,48 @@ def backfill_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table: mean delay per route, date and hour."""
+    """The hourly table: mean delay per route, date and hour.
+
+    The daily table can't show rush hours; this one feeds the heatmap.
+    """
     source = archive(data_dir, "delay_messages")
     return rollups.build_hourly(spark, source, scratch_warehouse(spark))
 
 
 def warehouse_table_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the daily table in the catalog, and count its rows and partitions."""
+    """Register the daily table in the catalog, and count its rows and partitions.
+
+    SQL users and dashboards can then query it by name. The counts confirm that all date folders
+    were found.
+    """
     return upkeep.register_table(spark, _loaded_warehouse(spark, data_dir), scratch_database())
 
 
 def warehouse_dedupe_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo appended reruns: the latest row of each route and date, in few files."""
+    """Undo appended reruns: the latest row of each route and date, in few files.
+
+    Repeated route-days would count twice in every report. ``rows_removed`` says how many each kept
+    row displaced.
+    """
     history = read_table(spark, data_dir, "route_delay_history")
     return upkeep.compact(spark, scratch_warehouse(spark), history)
 
 
 def warehouse_fill_route_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add route names to the rows that were stored without them."""
+    """Add route names to the rows that were stored without them.
+
+    A row that has a name keeps it, since routes get renamed and history should not.
+    """
     history, routes = read_tables(spark, data_dir, "route_delay_history", "routes")
     return upkeep.fill_names(spark, routes, scratch_warehouse(spark), history)
 
 
 def warehouse_retention(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 3, 5), keep_days: int = 90
+    spark: SparkSession, data_dir: str, today: date = defaults.HISTORY_END, keep_days: int = 90
 ) -> DataFrame:
-    """Recent rows by day and expired ones by month, after retention is applied."""
+    """Recent rows by day and expired ones by month, after retention is applied.
+
+    The daily table stops growing, while the monthly archive keeps long-term trends answerable.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     return upkeep.apply_retention(spark, warehouse, today, keep_days, scratch_database())

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -168,6 +168,7 @@ def decode_bodies(bodies: pa.Array) -> pa.Array:
     return entities.take(pa.array(np.arange(len(bodies)), mask=unusable))
 
 
-def feed_entities(body: Column) -> Column:
-    """``decode_bodies`` as a column expression."""
-    return F.arrow_udf(decode_bodies, schemas.FEED_ENTITIES)(body)
+def with_entities(feed_blobs: DataFrame) -> DataFrame:
+    """The fetches that have a body, with its ``entity`` list; that is null if it is malformed."""
+    decode = F.arrow_udf(decode_bodies, schemas.FEED_ENTITIES)
+    return feed_blobs.where(F.length("body") > 0).withColumn("entity", decode("body"))

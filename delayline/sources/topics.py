@@ -99,8 +99,8 @@ class KafkaTopic(Topic):
         start: StartPosition | datetime,
     ) -> DataFrame:
         # A topic may have few partitions, or one that holds most messages; split them by offset.
-        split = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return self.to_messages(split.options(**self.read_options(start)).load())
+        split = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.to_messages(split.format("kafka").options(**self.read_options(start)).load())
 
     def publish(self, messages: DataFrame) -> None:
         values = messages.select(F.col("payload").alias("value"))

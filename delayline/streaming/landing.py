@@ -14,6 +14,7 @@ from delayline.plans import feeds
 from delayline.plans.events import with_event_time
 from delayline.plans.quality import with_outcome
 from delayline.session import side_by_side
+from delayline.sources.feed_wire import with_entities
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import TRIP_UPDATE, VEHICLE_POSITION, decode_events, encode_events
 from delayline.sources.scratch import cached
@@ -43,6 +44,23 @@ def start_ingest(
     return runtime.start(feed_polls.sparkSession, writer, checkpoint, every)
 
 
+def start_binary_ingest(
+    feed_blobs: Stream,
+    destination: Topic,
+    checkpoint: str,
+    every: str | None = None,
+    keep_zero_delay: bool = False,
+) -> StreamingQuery:
+    """Publish the events of both feed types as binary feed messages arrive.
+
+    A malformed message gives no events and is counted as rejected. It stays in the source, where
+    the batch ingest can find and quarantine it.
+    """
+    decoded = runtime.counting_rejects(with_entities(feed_blobs), F.col("entity").isNull())
+    polls = decoded.withColumnRenamed("blob_id", "poll_id")
+    return start_ingest(polls, destination, checkpoint, every, keep_zero_delay)
+
+
 def land_batch(classified: DataFrame, batch_id: int, destination: str) -> None:
     """Write one micro-batch to the three tables. Writing it again changes none of them."""
     outcome = F.col("outcome")

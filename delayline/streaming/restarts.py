@@ -29,8 +29,10 @@ def replay_with_restarts(
     passed = [(F.col("received_at") >= stop).cast("int") for stop in stops]
     run_of_event = sum_of([F.lit(1), *passed])
     for run_no in range(1, len(stops) + 2):
-        trip_updates.where(run_of_event == run_no).write.mode("append").parquet(inbox)
-        minutes = closed_minutes(stream_parquet(spark, inbox, trip_updates.schema))
+        arrived = trip_updates.where(run_of_event == run_no)
+        delivered = arrived.select("route_id", "delay_seconds", "poll_epoch")
+        delivered.write.mode("append").parquet(inbox)
+        minutes = closed_minutes(stream_parquet(spark, inbox, delivered.schema))
         labelled = minutes.drop("window").withColumn("run_no", F.lit(run_no))
         report = runtime.finish(runtime.append_to_table(labelled, sink, checkpoint, every=None))
         log.info("Run %d dropped %d late rows.", run_no, report.late_rows)

@@ -47,8 +47,14 @@ def start_minute_delays(
     lateness: str = LATENESS,
     epoch_unit: EpochUnit = "s",
 ) -> StreamingQuery:
-    """Publish each route's mean delay per minute from the raw event topic."""
-    events = decode_events(source.follow(spark, start, checkpoint), epoch_unit)
+    """Publish each route's mean delay per minute from the raw event topic.
+
+    A minute is published once, when an event arrives that is ``lateness`` past its end. Later
+    events for it are dropped and counted, as are messages without a readable timestamp.
+    """
+    decoded = decode_events(source.follow(spark, start, checkpoint), epoch_unit)
+    needed = decoded.select("route_id", "delay_seconds", "poll_epoch")
+    events = runtime.counting_rejects(needed, F.col("poll_epoch").isNull())
     messages = encode_minute_delays(closed_minutes(events, lateness))
     return runtime.start(spark, sink.stream_writer(messages), checkpoint, every)
 

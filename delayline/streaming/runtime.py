@@ -14,6 +14,7 @@ from typing import Annotated
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from delayline.functions.times import utc_date
 from delayline.session import default_settings
@@ -44,6 +45,7 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     ),
 }
 _PROGRESS_POLL_SECONDS = 10
+_REJECTS = "rejects"
 
 
 def watermarked(events: Stream, keep: Column, lateness: str = LATENESS) -> Stream:
@@ -57,6 +59,11 @@ def watermarked(events: Stream, keep: Column, lateness: str = LATENESS) -> Strea
     return timed.where(keep | time.isNull())
 
 
+def counting_rejects(rows: Stream, is_unusable: Column) -> Stream:
+    """The same rows, with the unusable ones counted in each micro-batch's progress report."""
+    return rows.observe(_REJECTS, F.count_if(is_unusable).alias("rows"))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -112,37 +119,40 @@ def append_by_date(
     return for_each_batch(rows, append, checkpoint, every)
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamReport:
-    """What one run of a stream read and dropped.
+    """What one run of a stream read, could not use, and dropped for being late.
 
     ``late_rows`` are counted where they meet the state: in an aggregation, the late events of one
     task, window and key have been merged into one row by then.
     """
 
-    input_rows: int
-    late_rows: int
-    watermark: str | None
+    input_rows: int = 0
+    rejected_rows: int = 0
+    late_rows: int = 0
+    watermark: str | None = None
+    last_batch: int = -1
+
+    def add(self, batch: StreamingQueryProgress) -> None:
+        """Count a micro-batch, and warn if it left rows out."""
+        late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        rejected = batch.observedMetrics.get(_REJECTS, {"rows": 0})["rows"]
+        if late or rejected:
+            log.warning("Batch %d: %d late and %d unusable rows.", batch.batchId, late, rejected)
+        self.input_rows += batch.numInputRows
+        self.rejected_rows += rejected
+        self.late_rows += late
+        self.watermark, self.last_batch = batch.eventTime.get("watermark"), batch.batchId
 
 
 def finish(query: StreamingQuery) -> StreamReport:
-    """Wait for a stream to end, logging every micro-batch that drops late rows."""
-    report, reported = StreamReport(0, 0, None), -1
-    ended = False
+    """Wait for a stream to end, logging every micro-batch that leaves rows out."""
+    report, ended = StreamReport(), False
     while not ended:
         ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-        for progress in query.recentProgress:
-            is_idle = "addBatch" not in progress.durationMs
-            if is_idle or progress.batchId <= reported:
-                continue
-            reported = progress.batchId
-            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if late:
-                log.warning("Batch %d dropped %d rows behind the watermark.", reported, late)
-            report = StreamReport(
-                report.input_rows + progress.numInputRows,
-                report.late_rows + late,
-                progress.eventTime.get("watermark"),
-            )
+        for batch in query.recentProgress:
+            has_run = "addBatch" in batch.durationMs
+            if has_run and batch.batchId > report.last_batch:
+                report.add(batch)
     log.info("Stream %s ended: %s", query.id, report)
     return report

@@ -1,13 +1,16 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 
 from delayline import cli
+from delayline.jobs.health import StaleDataError
 from delayline.queries.statements import statement
+from tests import wire
 from tests.comparing import assert_matches_sql, rows_of
-from tests.datasets import MIDNIGHT
+from tests.datasets import MIDNIGHT, at, write_dataset
 
 PARSER = cli.build_parser()
 
@@ -58,3 +61,44 @@ def test_a_named_query_with_a_parameter(spark, command, awkward_dir, tmp_path):
     )
     sql = statement("local_day_route_delay").replace("America/New_York", "Asia/Tokyo")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/days"), awkward_dir, sql)
+
+
+def test_from_feed_files_through_landed_tables_to_a_second_stream(spark, command, tmp_path):
+    feed = tmp_path / "feeds/town/trip_updates"
+    feed.mkdir(parents=True)
+    stages = {
+        "ingest-binary": f"--feed-blobs files:{tmp_path}/feeds --destination {tmp_path}/events",
+        "land": f"--source {tmp_path}/events --destination {tmp_path}/landed",
+        "departure-board": (
+            f"--trip-updates {tmp_path}/landed/trip_updates.parquet --destination {tmp_path}/board"
+        ),
+    }
+    for second, delay in ((0, 40), (86400, 70)):
+        update = {"stop_id": "s", "arrival": {"delay": delay}}
+        entity = {"trip_update": {"trip": {"trip_id": "t"}, "stop_time_update": [update]}}
+        (feed / f"{MIDNIGHT + second}.pb").write_bytes(wire.encode_feed([entity]))
+        for name, options in stages.items():
+            command(f"stream {name} {options} --checkpoint {tmp_path}/checkpoints/{name}")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/board"), "delay_seconds") == [(delay,)]
+
+
+def test_the_health_check_fails_for_the_stages_that_stalled(command, tmp_path):
+    def message(**fields) -> list[dict]:
+        return [{"received_at": at(1), "payload": json.dumps(fields)}]
+
+    tables = {
+        "feed_polls": [{"poll_epoch": MIDNIGHT, "entity": []}, {"poll_epoch": MIDNIGHT + 200}],
+        "event_messages": message(timestamp=MIDNIGHT) + message(timestamp=MIDNIGHT + 10**6),
+        "delay_messages": message(window_start=str(at(-60))),
+        "route_delay_history": [{"event_date": date(2024, 3, 3)}],
+    }
+    data = write_dataset(tmp_path, tables)
+    history = f"--route-delay-history {data}/route_delay_history.parquet"
+    command(f"warehouse load {history} --warehouse {data}/warehouse")
+    check = (
+        f"job health --feed-polls {data}/feed_polls.parquet --daily {data}/warehouse"
+        f" --event-topic {data}/event_messages.parquet --minute-topic {data}/delay_messages.parquet"
+    )
+    command(f"{check} --now 2024-03-04T00:02:00")
+    with pytest.raises(StaleDataError, match="in: feeds, event_topic$"):
+        command(f"{check} --now 2024-03-04T00:04:00")

@@ -61,7 +61,8 @@ def test_weeks_come_from_stored_sketches(table, tmp_path):
 
     one_day(0, ["a", ""])
     one_day(6, ["a", "b"])
-    found = rows_of(one_day(7, ["b"]).orderBy("event_date"), "trips_day", "trips_week", "stops_week")
+    weeks = one_day(7, ["b"]).orderBy("event_date")
+    found = rows_of(weeks, "trips_day", "trips_week", "stops_week")
     assert found == [(2, 2, 0), (2, 3, 0), (1, 2, 0)]
 
 

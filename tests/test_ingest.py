@@ -1,6 +1,8 @@
 """From feed messages, decoded or binary, to published events. The broken bodies are made up."""
 
 import json
+import math
+import os
 import random
 
 import pyarrow as pa
@@ -9,8 +11,12 @@ import pytest
 from delayline.jobs.ingest import ingest_blobs, ingest_polls
 from delayline.plans import feeds
 from delayline.queries.ingest import ingest_binary_feeds
+from delayline.queries.streams import stream_ingest_binary_feeds
+from delayline.sources.feed_files import follow_feed_files, read_feed_files
 from delayline.sources.feed_wire import decode_bodies
 from delayline.sources.topics import FolderTopic
+from delayline.streaming.landing import start_binary_ingest
+from delayline.streaming.runtime import finish
 from tests import wire
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import MIDNIGHT, read_rows
@@ -99,6 +105,39 @@ def test_binary_feeds_give_the_events_of_their_plain_decoding(spark, table, data
     assert expected
     assert_rows(ingest_binary_feeds(spark, data_dir), expected)
 
+    def as_json(value):
+        return None if isinstance(value, float) and not math.isfinite(value) else value
+
+    streamed = [tuple(map(as_json, event)) for _, *event in expected]
+    assert_rows(stream_ingest_binary_feeds(spark, data_dir), streamed)
+
+
+def test_feed_files_are_described_by_their_paths(spark, tmp_path):
+    feed = tmp_path / "town" / "trip_updates"
+    feed.mkdir(parents=True)
+    for name in (f"{MIDNIGHT}.pb", "latest.pb", "unfinished.part"):
+        (feed / name).write_bytes(b"body")
+        os.utime(feed / name, (MIDNIGHT + 30, MIDNIGHT + 30))
+    blobs = read_feed_files(spark, str(tmp_path))
+    expected = [("town", "trip_updates", MIDNIGHT + second, b"body") for second in (0, 30)]
+    assert_rows(blobs.drop("blob_id"), expected)
+    assert len(set(rows_of(blobs, "blob_id"))) == 2
+
+
+def test_each_feed_file_is_published_once_across_restarts(spark, tmp_path):
+    feed, topic = tmp_path / "feeds/town/vehicle_positions", FolderTopic(str(tmp_path / "topic"))
+    feed.mkdir(parents=True)
+
+    def rejected_after(second: int, body: bytes) -> int:
+        (feed / f"{MIDNIGHT + second}.pb").write_bytes(body)
+        blobs = follow_feed_files(spark, str(tmp_path / "feeds"))
+        return finish(start_binary_ingest(blobs, topic, str(tmp_path / "checkpoint"))).rejected_rows
+
+    sound = wire.encode_feed(ENTITIES)
+    assert list(map(rejected_after, (0, 30, 60), (sound, b"<html>", sound))) == [0, 1, 0]
+    times = sorted(message["timestamp"] - MIDNIGHT for message in published(spark, topic))
+    assert times == [0, 0, 60, 60]
+
 
 def in_trip(*parts: bytes) -> bytes:
     """A feed with one vehicle whose trip is sent in several parts."""

@@ -37,13 +37,14 @@ def test_late_runs_rank_above_punctual_ones(spark, sample_dir):
     is_late, chance = columns(result, "is_late", "late_probability")
     area = np.mean(np.sign(chance[is_late == 1][:, None] - chance[is_late == 0]) + 1) / 2
     assert area >= 0.68
-    assert trip_runs.area_under_roc(result) == pytest.approx(area)
+    assert_rows(trip_runs.area_under_roc(result), [(area,)])
 
 
 def run_events(day: int, trip: str, route: str | None, *delays: int) -> list[dict]:
     start = MIDNIGHT + day * 86400 + 8 * 3600
+    ids = {"trip_id": trip, "route_id": route}
     return [
-        {"trip_id": trip, "route_id": route, "poll_epoch": start + 30 * poll, "delay_seconds": delay}
+        {**ids, "poll_epoch": start + 30 * poll, "delay_seconds": delay}
         for poll, delay in enumerate(delays)
     ]
 
@@ -77,6 +78,7 @@ def test_a_saved_model_scores_alike(spark, awkward_dir, tmp_path, kind, train):
     events = read_table(spark, awkward_dir, "trip_updates")
     held_out = rows_of(train(events, str(tmp_path), TEST_FROM))
     assert held_out and np.isfinite([row[-1] for row in held_out]).all()
+    assert spark.read.json(str(tmp_path / "evaluation")).count() == 1
     scored = trip_runs.score_runs(events, kind, str(tmp_path))
     assert_rows(scored.where(F.col("service_date") >= TEST_FROM), held_out)
 
@@ -109,7 +111,8 @@ def test_factors_when_terms_are_absent_or_coincide(table):
 
 def test_forecast_beats_the_route_mean_without_seeing_the_future(spark, sample_dir):
     last_day = date(2024, 2, 27)
-    past = read_table(spark, sample_dir, "route_delay_history").where(F.col("event_date") <= last_day)
+    history = read_table(spark, sample_dir, "route_delay_history")
+    past = history.where(F.col("event_date") <= last_day)
     means = past.groupBy("route_id").agg(F.avg("avg_delay_seconds").alias("mean"))
     result = models.route_delay_forecast(spark, sample_dir)
     guess, mean, actual = columns(
@@ -137,7 +140,8 @@ def test_forecast_covers_unseen_weekdays_and_skips_short_histories(table):
 
 def test_weekly_groups_explain_most_of_the_spread(spark, sample_dir, tmp_path):
     history = read_table(spark, sample_dir, "route_delay_history")
-    days = history.toArrow().to_pandas().groupby(["route_id", "event_date"]).avg_delay_seconds.mean()
+    rows = history.toArrow().to_pandas()
+    days = rows.groupby(["route_id", "event_date"]).avg_delay_seconds.mean()
     weekdays = days.groupby(lambda key: (key[0], key[1].weekday())).mean().dropna().to_dict()
     weeks = {
         route: np.array([weekdays[route, day] for day in range(7)])

@@ -78,7 +78,8 @@ def test_earliest_arrivals(spark, data_dir):
             legs = pairwise(call for call in timed if None not in call)
             hops += [(a[1], a[2], b[1], b[0]) for a, b in legs if b[0] >= a[2]]
     stops = read_rows(data_dir, "stops")
-    starts = {line["stop_id"]: 25200 for line in stops if line["stop_id"] and line["parent_station"]}
+    platforms = [line["stop_id"] for line in stops if line["stop_id"] and line["parent_station"]]
+    starts = dict.fromkeys(platforms, 25200)
     expected = brute_force.earliest_arrivals(hops, starts)
     assert len(expected) > len(starts)
     assert_rows(network.earliest_arrival_from_stations(spark, data_dir), expected.items())

@@ -16,7 +16,9 @@ def plan(spark, sample_dir):
     return explain
 
 
-@pytest.mark.parametrize("name", ["event_quality_daily", "republished_windows", "route_hour_heatmap"])
+@pytest.mark.parametrize(
+    "name", ["event_quality_daily", "republished_windows", "route_hour_heatmap"]
+)
 def test_json_is_parsed_once(plan, name):
     assert plan(name).count("from_json") == 1
 

@@ -3,6 +3,7 @@
 import pytest
 
 from delayline.operators.ordered import TASK_ROWS_SETTING
+from delayline.plans.freshness import MAX_LAG_SECONDS
 from delayline.queries import named_queries
 from delayline.queries.statements import stated_queries, statement
 from tests.comparing import assert_matches_sql, assert_rows
@@ -15,6 +16,10 @@ ORDERED = {
     "route_hour_heatmap",
     "top_delayed_routes_30_days",
 }
+ROWS_WITHOUT_INPUT = {
+    "stage_freshness": [(stage, 0, None, None, False) for stage in MAX_LAG_SECONDS],
+    "warehouse_table_init": [("Table created successfully", 0, 0)],
+}
 
 
 @pytest.mark.parametrize("name", stated_queries())
@@ -42,5 +47,4 @@ def test_query_matches_when_groups_count_as_oversized(spark, awkward_dir, settin
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(spark, empty_dir, name):
-    expected = [("Table created successfully", 0, 0)] if name == "warehouse_table_init" else []
-    assert_rows(QUERIES[name](spark, empty_dir), expected)
+    assert_rows(QUERIES[name](spark, empty_dir), ROWS_WITHOUT_INPUT.get(name, []))

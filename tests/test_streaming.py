@@ -97,7 +97,8 @@ def run_minutes(rig: Rig, lines: list[str], **options) -> tuple[StreamReport, li
 def test_minutes_close_once_across_restarts(rig):
     first, second = (at(0), at(60), "A", 20.0), (at(60), at(120), "A", -7.0)
     lines = [message(0, 10), "not json", message(30, 20), message(89, -7)]
-    assert run_minutes(rig, lines, start="earliest")[1] == []
+    report, published = run_minutes(rig, lines, start="earliest")
+    assert (published, report.rejected_rows) == ([], 1)
 
     _, published = run_minutes(rig, [message(59, 30), message(90, None)])
     assert_rows(published, [first])
