@@ -4,14 +4,16 @@ import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from delayline.functions.columns import present
 from delayline.plans.freshness import stage_lags
 from delayline.sources.payloads import decode_events, decode_minute_delays
 from delayline.sources.topics import MessageSource
 
 log = logging.getLogger(__name__)
 
-# Topics that can seek are read only this far back.
+# Sources that can seek are read only this far back.
 _LOOK_BACK = timedelta(hours=1)
 
 
@@ -20,7 +22,7 @@ class StaleDataError(RuntimeError):
 
 
 def check_health(
-    feed_polls: DataFrame,
+    feed_blobs: DataFrame,
     event_topic: MessageSource,
     minute_topic: MessageSource,
     daily: DataFrame,
@@ -28,9 +30,11 @@ def check_health(
 ) -> None:
     """Log how current each stage is, and fail if any is stale, so that a scheduler raises alarm."""
     spark, now = daily.sparkSession, now or datetime.now(UTC)
-    events = decode_events(event_topic.read(spark, now - _LOOK_BACK))
-    windows = decode_minute_delays(minute_topic.read(spark, now - _LOOK_BACK))
-    one_row_per_stage = stage_lags(feed_polls, events, windows, daily, now).collect()
+    since = now - _LOOK_BACK
+    fetched = feed_blobs.where((F.col("poll_epoch") >= int(since.timestamp())) & present("body"))
+    events = decode_events(event_topic.read(spark, since))
+    windows = decode_minute_delays(minute_topic.read(spark, since))
+    one_row_per_stage = stage_lags(fetched, events, windows, daily, now).collect()
     for row in one_row_per_stage:
         log.info("%s is %s seconds behind.", row.stage, row.lag_seconds)
     stale = [row.stage for row in one_row_per_stage if not row.is_healthy]

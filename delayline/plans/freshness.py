@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayline.functions.columns import present
 from delayline.functions.times import DAY, HOUR, MINUTE, midnight_epoch
 
 # How far each stage may trail the clock. A date is due in the warehouse two hours after it ends.
@@ -24,7 +23,7 @@ MAX_LAG_SECONDS = {
 
 
 def stage_lags(
-    polls: DataFrame,
+    successful_polls: DataFrame,
     events: DataFrame,
     windows: DataFrame,
     daily: DataFrame,
@@ -39,7 +38,7 @@ def stage_lags(
     clock, epoch = int(now.timestamp()), F.col("poll_epoch")
     arrived = F.col("received_at") <= F.timestamp_seconds(F.lit(clock))
     stages = {
-        "feeds": (polls.where(present("entity")), epoch),
+        "feeds": (successful_polls, epoch),
         "event_topic": (events.where(arrived), epoch),
         "minute_topic": (windows.where(arrived), F.unix_seconds("window_start") + MINUTE),
         "warehouse": (daily, midnight_epoch(F.col("event_date")) + DAY),

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delayline.functions.columns import present
 from delayline.jobs.timetable import export_timetable, load_timetable
 from delayline.plans import feed_health, feeds, freshness, quality, rollups, upkeep
 from delayline.queries import defaults
@@ -21,7 +22,7 @@ def stage_freshness(
     The first stage that is not healthy is where the flow of data has stopped.
     """
     return freshness.stage_lags(
-        read_table(spark, data_dir, "feed_polls"),
+        read_table(spark, data_dir, "feed_polls").where(present("entity")),
         decode_events(archive(data_dir, "event_messages").read(spark)),
         archived_windows(spark, data_dir),
         read_table(spark, data_dir, "route_delay_history"),

@@ -23,8 +23,10 @@ def follow_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    feed_id, feed_type, name = (F.regexp_extract("path", _LAYOUT, part) for part in (1, 2, 3))
-    polled = F.coalesce(name.try_cast("long"), F.unix_seconds("modificationTime"))
+    # Columns that derive from file metadata let a filter skip files without opening them.
+    path, saved = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    feed_id, feed_type, name = (F.regexp_extract(path, _LAYOUT, part) for part in (1, 2, 3))
+    polled = F.coalesce(name.try_cast("long"), F.unix_seconds(saved))
     found = reader.load(
         folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.pb"
     )

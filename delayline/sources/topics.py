@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from delayline import schemas
 from delayline.sources import files
+from delayline.sources.checkpoints import is_first_run, require_own_output
 from delayline.sources.tables import on_all_cores, stream_parquet
 
 StartPosition = Literal["earliest", "latest"]
@@ -44,8 +45,8 @@ class Topic(MessageSource):
         """Append a batch of messages."""
 
     @abstractmethod
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """An unstarted writer that appends a stream of messages."""
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """An unstarted writer that appends the messages of the stream with this checkpoint."""
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class KafkaTopic(Topic):
         values = messages.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self.write_options()).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         values = messages.select(F.col("payload").alias("value"))
         return values.writeStream.format("kafka").options(**self.write_options())
 
@@ -127,7 +128,8 @@ class FolderTopic(Topic):
         )
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return self._to_messages(spark.read.text(self.path))
+        messages = self._to_messages(spark.read.text(self.path))
+        return messages.where(F.col("received_at") >= since) if since else messages
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         reader = spark.readStream
@@ -140,7 +142,8 @@ class FolderTopic(Topic):
             raise ValueError(f"A stream writes {self.path}; its readers would not see a batch.")
         messages.select("payload").write.mode("append").text(self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        require_own_output(messages.sparkSession, checkpoint, self.path)
         return messages.select("payload").writeStream.format("text").option("path", self.path)
 
 
@@ -163,8 +166,7 @@ def _files_from(stream: DataFrame, start: StartPosition, checkpoint: str) -> Dat
     """Skip the files that were there before a checkpoint's first run, if that began at "latest"."""
     spark = stream.sparkSession
     marker = files.join(checkpoint, "_started")
-    first_run = not files.exists(spark, files.join(checkpoint, "offsets"))
-    if not (files.exists(spark, marker) or (first_run and start == "latest")):
+    if not (files.exists(spark, marker) or (start == "latest" and is_first_run(spark, checkpoint))):
         return stream
     started = F.timestamp_millis(F.lit(files.mark(spark, marker)))
     return stream.where(F.col("_metadata.file_modification_time") >= started)

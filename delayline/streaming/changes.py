@@ -100,4 +100,4 @@ def start_prediction_changes(
         .select(*PREDICTION.names)
     )
     change_log = ChangeLog(destination, checkpoint, open_days)
-    return runtime.for_each_batch(predictions, change_log, checkpoint, every)
+    return runtime.for_each_batch(predictions, change_log, checkpoint, every, [destination])

@@ -40,7 +40,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Publish the events of both feed types as decoded polls arrive."""
     messages = encode_events(feeds.all_events(feed_polls, keep_zero_delay))
-    writer = destination.stream_writer(messages)
+    writer = destination.stream_writer(messages, checkpoint)
     return runtime.start(feed_polls.sparkSession, writer, checkpoint, every)
 
 
@@ -95,7 +95,8 @@ def start_landing(
     """
     classified = with_outcome(decode_events(source.follow(spark, start, checkpoint), epoch_unit))
     land = partial(land_batch, destination=destination)
-    return runtime.for_each_batch(classified, land, checkpoint, every)
+    tables = [table_path(destination, name) for name in (*EVENT_TABLES.values(), QUARANTINE_TABLE)]
+    return runtime.for_each_batch(classified, land, checkpoint, every, tables)
 
 
 def read_landed(spark: SparkSession, destination: str) -> DataFrame:

@@ -56,7 +56,7 @@ def start_minute_delays(
     needed = decoded.select("route_id", "delay_seconds", "poll_epoch")
     events = runtime.counting_rejects(needed, F.col("poll_epoch").isNull())
     messages = encode_minute_delays(closed_minutes(events, lateness))
-    return runtime.start(spark, sink.stream_writer(messages), checkpoint, every)
+    return runtime.start(spark, sink.stream_writer(messages, checkpoint), checkpoint, every)
 
 
 def start_sliding_delays(
@@ -101,7 +101,7 @@ def start_hourly_ranking(
 
     events = _route_events(trip_updates, lateness)
     hourly = rollups.route_windows(events, F.window("event_time", "1 hour"))
-    return runtime.for_each_batch(hourly, rank, checkpoint, every)
+    return runtime.for_each_batch(hourly, rank, checkpoint, every, [destination])
 
 
 def delay_alerts(minutes: DataFrame, threshold: float, run_minutes: int) -> DataFrame:

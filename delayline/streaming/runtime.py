@@ -6,7 +6,7 @@ belong to its checkpoint: a new checkpoint needs new outputs.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Annotated
@@ -19,7 +19,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from delayline.functions.times import utc_date
 from delayline.session import default_settings
 from delayline.sources import files
-from delayline.sources.partitioned import PartitionedTable, write_partitions
+from delayline.sources.checkpoints import require_own_output
+from delayline.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -86,21 +87,43 @@ def append_to_table(
     rows: Stream, destination: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once."""
+    require_own_output(rows.sparkSession, checkpoint, destination)
     writer = rows.writeStream.format("parquet").option("path", destination)
     return start(rows.sparkSession, writer, checkpoint, every)
 
 
 def for_each_batch(
-    rows: Stream, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    rows: Stream,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
+    appends_to: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number. After a stop it may get one again."""
+    """Call ``handle`` with each micro-batch and its number. After a stop it may get one again.
+
+    ``appends_to`` names the tables for which the handler calls ``append_batch``.
+    """
+    for table in appends_to:
+        require_own_output(rows.sparkSession, checkpoint, table)
     return start(rows.sparkSession, rows.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> PartitionedTable:
-    """Add a micro-batch to a table in partitions of its own, which a replay overwrites."""
-    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    return write_partitions(numbered, path, *partition_by, "batch_id")
+    """Add a micro-batch to a table in partitions of its own.
+
+    A replay overwrites them if the first attempt was cut short. Otherwise it leaves them alone,
+    since a stream that follows the table would take rewritten files for new rows.
+    """
+    spark, numbered = rows.sparkSession, rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    table = PartitionedTable(path, numbered.schema, (*partition_by, "batch_id"))
+    receipt = files.join(path, "_batches", str(batch_id))
+    if files.exists(spark, receipt):
+        # Stateful operators save their state only when the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.replace_partitions(numbered)
+        files.mark(spark, receipt)
+    return table
 
 
 def append_by_date(
@@ -116,7 +139,7 @@ def append_by_date(
         dated = batch.withColumn("event_date", utc_date(F.col(epoch)))
         append_batch(dated, batch_id, destination, "event_date")
 
-    return for_each_batch(rows, append, checkpoint, every)
+    return for_each_batch(rows, append, checkpoint, every, [destination])
 
 
 @dataclass

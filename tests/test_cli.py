@@ -87,7 +87,7 @@ def test_the_health_check_fails_for_the_stages_that_stalled(command, tmp_path):
         return [{"received_at": at(1), "payload": json.dumps(fields)}]
 
     tables = {
-        "feed_polls": [{"poll_epoch": MIDNIGHT, "entity": []}, {"poll_epoch": MIDNIGHT + 200}],
+        "feed_blobs": [{"poll_epoch": MIDNIGHT, "body": b""}, {"poll_epoch": MIDNIGHT + 200}],
         "event_messages": message(timestamp=MIDNIGHT) + message(timestamp=MIDNIGHT + 10**6),
         "delay_messages": message(window_start=str(at(-60))),
         "route_delay_history": [{"event_date": date(2024, 3, 3)}],
@@ -96,7 +96,7 @@ def test_the_health_check_fails_for_the_stages_that_stalled(command, tmp_path):
     history = f"--route-delay-history {data}/route_delay_history.parquet"
     command(f"warehouse load {history} --warehouse {data}/warehouse")
     check = (
-        f"job health --feed-polls {data}/feed_polls.parquet --daily {data}/warehouse"
+        f"job health --feed-blobs {data}/feed_blobs.parquet --daily {data}/warehouse"
         f" --event-topic {data}/event_messages.parquet --minute-topic {data}/delay_messages.parquet"
     )
     command(f"{check} --now 2024-03-04T00:02:00")

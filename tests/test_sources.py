@@ -1,5 +1,6 @@
 """Topics, payloads, timetable files and the scratch folder. The broken payloads are made up."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -43,6 +44,13 @@ def test_minute_delays_survive_a_topic(spark, frame, tmp_path):
     assert_rows(found, [(at(-60), date(2024, 3, 3), 'a "\n', 1 / 3)])
 
 
+def test_a_folder_topic_does_not_open_files_from_before_the_start(spark, tmp_path):
+    (tmp_path / "new.json").write_text("{}")
+    (tmp_path / "old.json.gz").write_text("made up: unpacking this file would fail")
+    os.utime(tmp_path / "old.json.gz", (MIDNIGHT - 1, MIDNIGHT - 1))
+    assert rows_of(FolderTopic(str(tmp_path)).read(spark, since=at(0)), "payload") == [("{}",)]
+
+
 def test_a_batch_is_not_published_where_readers_would_miss_it(frame, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="stream"):

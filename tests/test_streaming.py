@@ -237,11 +237,22 @@ def test_landing_repeats_nothing_after_a_stop(spark, rig):
         finish(landing.start_landing(spark, source, rig.output, rig.checkpoint))
 
     run(message(0, 1), "ping")
+    (complete,) = Path(rig.output, "trip_updates.parquet").rglob("*.parquet")
     rig.forget_last_commit()
+    Path(rig.output, f"{landing.QUARANTINE_TABLE}.parquet/_batches/0").unlink()
     run(message(0, 2), message(DAY, 3), "{}")
+    assert complete.exists()
     landed = read_table(spark, rig.output, "trip_updates")
     assert_rows(rows_of(landed, "delay_seconds"), [(1,), (2,), (3,)])
     assert len(list(Path(rig.output, "trip_updates.parquet").glob("event_date=*"))) == 2
     quarantined = spark.read.parquet(f"{rig.output}/{landing.QUARANTINE_TABLE}.parquet")
     found = rows_of(quarantined, "payload", "outcome")
     assert_rows(found, [("ping", "broken"), ("{}", "bad_timestamp")])
+
+
+@pytest.mark.parametrize("start", [trips.start_trip_sessions, landing.start_deduplication])
+def test_a_new_checkpoint_may_not_append_to_an_old_output(rig, start):
+    rig.run(start, [update(0, 1)])
+    rig.checkpoint += "-new"
+    with pytest.raises(ValueError, match="not written from"):
+        rig.run(start, [update(30, 1)])
