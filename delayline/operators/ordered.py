@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The session setting for the largest group that one task may sort whole.
 TASK_ROWS_SETTING = "spark.delayline.maxGroupRows"
 _DEFAULT_TASK_ROWS = "500000"
+# Up to this many oversized groups are picked out by a filter; beyond it, all groups get blocks.
+_MOST_LISTED_GROUPS = 1000
 
 _BEFORE, _ROW, _AFTER = -1, 0, 1
 
@@ -31,19 +33,14 @@ class Ordering:
     order: Sequence[str]
     blocks: Sequence[Column] = ()
 
-    def fitted_to(self, rows: DataFrame) -> "Ordering":
-        """Count the groups, and drop the blocks if each group fits a task.
-
-        This pays when ordinary groups are so short that blocks would hardly summarise them.
-        """
-        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
-        oversized = rows.groupBy(*self.keys).count().where(F.col("count") > task_rows)
-        return replace(self, blocks=()) if oversized.isEmpty() else self
-
 
 @dataclass(frozen=True)
 class Step:
-    """One column for ``scan`` to compute from the column ``source``."""
+    """One column for ``scan`` to compute from the column ``source``.
+
+    ``within_block`` is the window function, and ``summary`` the aggregate by which a block appears
+    to the others. ``margin`` is the end of a block at which the others are put.
+    """
 
     source: str
     within_block: Callable[[str, WindowSpec], Column]
@@ -113,6 +110,27 @@ def scan(rows: DataFrame, ordering: Ordering, **steps: Step) -> DataFrame:
     return scanned.drop(*blocks, *inputs)
 
 
+def by_group_size(
+    rows: DataFrame, ordering: Ordering, plan: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Apply a ``plan`` of scans, with blocks only for the groups that don't fit a task.
+
+    This costs a count of the groups. It pays when ordinary ones are so short that blocks would
+    hardly summarise them: they get a plain window, and only the oversized ones extra shuffles.
+    """
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
+    group = F.xxhash64(*ordering.keys)
+    too_large = rows.groupBy(group).count().where(F.col("count") > task_rows)
+    oversized = [name for name, _ in too_large.take(_MOST_LISTED_GROUPS + 1)]
+    if len(oversized) > _MOST_LISTED_GROUPS:
+        return plan(rows, ordering)
+    in_one_piece = replace(ordering, blocks=())
+    if not oversized:
+        return plan(rows, in_one_piece)
+    ordinary = plan(rows.where(~group.isin(oversized)), in_one_piece)
+    return ordinary.unionByName(plan(rows.where(group.isin(oversized)), ordering))
+
+
 def _input(name: str) -> str:
     return f"_input_{name}"
 

@@ -1,5 +1,7 @@
 """What delays do to the service: bunching, slow stretches, broken connections and knock-on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from delayline.functions.columns import present
 from delayline.functions.delays import ON_TIME_SECONDS
 from delayline.functions.times import HOUR, period_number
 from delayline.operators.joins import lookup, tiled_join
-from delayline.operators.ordered import Ordering, previous, scan
+from delayline.operators.ordered import Ordering, by_group_size, previous, scan
 from delayline.plans.timetable import calls, first_listing, with_next_call
 from delayline.plans.visits import VISIT_KEY
 from delayline.sources.scratch import materialize
@@ -36,12 +38,12 @@ def headways(
         [*line_stop, "service_date"],
         ["observed", "trip_id"],
         [period_number(F.col("observed"), HOUR), F.col("observed")],
-    ).fitted_to(passes)
+    )
     planned = F.abs(F.col("scheduled") - F.col("ahead_scheduled"))
     actual = F.col("observed") - F.col("ahead_observed")
     ahead = {"ahead_scheduled": previous("scheduled"), "ahead_observed": previous("observed")}
     return (
-        scan(passes, order, **ahead)
+        by_group_size(passes, order, partial(scan, **ahead))
         .where(planned.between(1, max_planned_seconds))
         .groupBy(*line_stop)
         .agg(
@@ -60,7 +62,9 @@ def segment_gains(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     trip_stop = ["trip_id", "stop_id"]
     served_twice = calls(stop_times).groupBy(*trip_stop).count().where(F.col("count") > 1)
-    delays = visits.join(served_twice, trip_stop, "left_anti").select(*VISIT_KEY, "delay_seconds")
+    # Stored, because both ends of a segment need the visits and the events should be read once.
+    stored = materialize(visits.select(*VISIT_KEY, "delay_seconds"), "visits")
+    delays = stored.join(served_twice, trip_stop, "left_anti")
     segments = with_next_call(calls(stop_times), "stop_id").select(
         *trip_stop, F.col("next.stop_id").alias("to_stop_id")
     )
@@ -130,9 +134,12 @@ def knock_on_delays(
     """
     blocks = first_listing(trips, "trip_id", "block_id").where(present("block_id"))
     duties = materialize(runs.join(blocks, "trip_id"), "block-runs")
-    order = Ordering(
-        ["block_id", "service_date"], ["first_epoch", "trip_id"], [F.col("first_epoch")]
-    ).fitted_to(duties)
+    vehicle_day = ["block_id", "service_date"]
+    order = Ordering(vehicle_day, ["first_epoch", "trip_id"], [F.col("first_epoch")])
+    return by_group_size(duties, order, partial(_trace_origins, threshold=threshold))
+
+
+def _trace_origins(duties: DataFrame, order: Ordering, threshold: float) -> DataFrame:
     inherits = (F.col("previous_end_delay") > threshold) & (F.col("start_delay") > threshold)
     before = {"previous_trip_id": previous("trip_id"), "previous_end_delay": previous("end_delay")}
     linked = (

@@ -4,6 +4,7 @@ The files are unchecked. Where an id is listed more than once, its first line co
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from delayline.functions.geo import is_valid_position
 from delayline.functions.times import service_date, timetable_seconds
 from delayline.operators.groups import first_per_key
 from delayline.operators.joins import lookup
-from delayline.operators.ordered import Ordering, following, previous, scan, sum_before
+from delayline.operators.ordered import (
+    Ordering,
+    by_group_size,
+    following,
+    previous,
+    scan,
+    sum_before,
+)
 
 
 def first_listing(lines: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -37,17 +45,16 @@ def calls(stop_times: DataFrame) -> DataFrame:
     return stop_times.where(present("trip_id", "stop_id", "stop_sequence"))
 
 
-def call_order(trip_calls: DataFrame) -> Ordering:
-    """The order of each trip's calls. It has blocks only if some trip id is too large to sort."""
+def _call_order() -> Ordering:
     sequence, line = F.col("stop_sequence"), F.col("line_no")
     blocks = [F.shiftright(sequence, 14), F.struct(sequence, F.shiftright(line, 18))]
-    return Ordering(["trip_id"], ["stop_sequence", "line_no"], blocks).fitted_to(trip_calls)
+    return Ordering(["trip_id"], ["stop_sequence", "line_no"], blocks)
 
 
 def with_next_call(trip_calls: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``next`` with the ``columns`` of the following call; drop each trip's last."""
     packed = trip_calls.withColumn("call", F.struct(*columns))
-    paired = scan(packed, call_order(trip_calls), next=following("call"))
+    paired = by_group_size(packed, _call_order(), partial(scan, next=following("call")))
     return paired.where(present("next")).drop("call")
 
 
@@ -78,7 +85,10 @@ def completed_times(stop_times: DataFrame) -> DataFrame:
     lines = stop_times.where(present("trip_id", "stop_sequence")).withColumns(
         {"given": given, "one": F.lit(1)}
     )
-    order = call_order(lines)
+    return by_group_size(lines, _call_order(), _interpolate)
+
+
+def _interpolate(lines: DataFrame, order: Ordering) -> DataFrame:
     timed = F.when(present("given"), F.struct("place", "given"))
     numbered = scan(lines, order, place=sum_before("one")).withColumn("timed", timed)
     rise = (F.col("after.given") - F.col("before.given")) * (F.col("place") - F.col("before.place"))

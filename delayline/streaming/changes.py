@@ -14,7 +14,7 @@ from delayline.functions.columns import present
 from delayline.functions.times import service_date
 from delayline.operators.groups import last_per_key
 from delayline.operators.joins import lookup
-from delayline.operators.ordered import Ordering, previous, scan
+from delayline.operators.ordered import Ordering, by_group_size, previous, scan
 from delayline.plans.visits import VISIT_KEY
 from delayline.sources import files
 from delayline.sources.partitioned import PartitionedTable
@@ -35,6 +35,12 @@ CHANGE = schemas.record(PREDICTION, previous_delay=schemas.INT)
 _ORDER = ["poll_epoch", "msg_id"]
 
 
+def _with_previous_delay(predictions: DataFrame, order: Ordering) -> DataFrame:
+    # A copy repeats the delay before it and so is no change. Only a flood of them needs removing.
+    thinned = predictions.distinct() if order.blocks else predictions
+    return scan(thinned, order, previous_delay=previous("delay_seconds"))
+
+
 class ChangeLog:
     """Handles the micro-batches of one stream.
 
@@ -58,11 +64,9 @@ class ChangeLog:
     def __call__(self, predictions: DataFrame, batch_id: int) -> None:
         known = self.remembered(predictions.sparkSession, batch_id - 1)
         with cached(self._unseen(predictions, known)) as fresh:
-            order = Ordering(VISIT_KEY, _ORDER, [F.col("poll_epoch")]).fitted_to(fresh)
-            # A copy repeats the delay before it and so is no change. Only a flood needs removing.
-            thinned = fresh.distinct() if order.blocks else fresh
+            order = Ordering(VISIT_KEY, _ORDER, [F.col("poll_epoch")])
             changes = (
-                scan(thinned, order, previous_delay=previous("delay_seconds"))
+                by_group_size(fresh, order, _with_previous_delay)
                 .withColumn("previous_delay", F.coalesce("previous_delay", "last.delay_seconds"))
                 .where(~F.col("delay_seconds").eqNullSafe(F.col("previous_delay")))
                 .select(*CHANGE.names)

@@ -52,12 +52,21 @@ def test_scans_cross_block_boundaries(frame, chance, block_sizes):
     assert_rows(scanned, expected)
 
 
-def test_blocks_are_kept_only_for_oversized_groups(frame, settings):
-    rows = frame("key int, place int", [(1, 1), (1, 2), (1, 3), (2, 1)])
-    ordering = ordered.Ordering(["key"], ["place"], [F.col("place")])
-    for limit, blocks in (("3", 0), ("2", 1)):
-        settings({ordered.TASK_ROWS_SETTING: limit})
-        assert len(ordering.fitted_to(rows).blocks) == blocks
+@pytest.mark.parametrize(
+    "limit, most_listed, with_blocks", [(3, 9, set()), (2, 9, {1, None}), (2, 1, {1, 2, None})]
+)
+def test_blocks_are_kept_only_for_oversized_groups(
+    frame, settings, monkeypatch, limit, most_listed, with_blocks
+):
+    settings({ordered.TASK_ROWS_SETTING: str(limit)})
+    monkeypatch.setattr(ordered, "_MOST_LISTED_GROUPS", most_listed)
+    rows = [(key, place) for key, size in ((1, 3), (2, 1), (None, 3)) for place in range(size)]
+    labelled = ordered.by_group_size(
+        frame("key int, place int", rows),
+        ordered.Ordering(["key"], ["place"], [F.col("place")]),
+        lambda part, ordering: part.withColumn("has_blocks", F.lit(bool(ordering.blocks))),
+    )
+    assert_rows(labelled, [(key, place, key in with_blocks) for key, place in rows])
 
 
 @pytest.mark.parametrize("nulls_match, null_name", [(False, None), (True, "none")])
