@@ -33,6 +33,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "ingest-binary": ingest.ingest_blobs,
         "nightly": rollups.run_nightly,
         "hourly": rollups.build_hourly,
+        "rebuild-hourly": rollups.rebuild_hourly,
         "backfill": rollups.backfill,
         "replay": rollups.replay_minutes,
         "end-to-end": end_to_end.feeds_to_warehouse,

@@ -15,6 +15,16 @@ from delayline.sources.topics import MessageSource, Topic
 from delayline.sources.warehouse import ROUTE_DAY, Warehouse
 
 
+def _yesterday() -> date:
+    return utc_today() - timedelta(days=1)
+
+
+def _windows_on(spark: SparkSession, source: MessageSource, day: date) -> DataFrame:
+    # A window is published after it ends; a day's margin covers a broker whose clock is wrong.
+    since = datetime.combine(day - timedelta(days=1), time.min, UTC)
+    return minute_delays_on(source.read(spark, since), day)
+
+
 def run_nightly(
     spark: SparkSession,
     source: MessageSource,
@@ -31,10 +41,10 @@ def run_nightly(
     ``append`` asks for the rows to be added again. With a ``database``, the date is registered
     there. Returns the stored rows of the date.
     """
-    run_date = run_date or utc_today() - timedelta(days=1)
-    # A window is published after it ends; a day's margin covers a broker whose clock is wrong.
-    since = datetime.combine(run_date - timedelta(days=1), time.min, UTC)
-    windows = minute_delays_on(source.read(spark, since), run_date)
+    run_date = run_date or _yesterday()
+    if run_date < (warehouse.horizon(spark) or date.min):
+        raise ValueError(f"{run_date} has expired into the monthly archive and is no longer read.")
+    windows = _windows_on(spark, source, run_date)
     routes = read_timetable_file(spark, timetable, "routes", multi_line=True)
     named = rollups.with_listed_names(rollups.daily_delays(windows), routes)
     if append:
@@ -71,8 +81,21 @@ def backfill(
     return outcomes
 
 
-def build_hourly(spark: SparkSession, source: MessageSource, warehouse: Warehouse) -> DataFrame:
-    """Store each route's hourly mean delay, replacing every date that the topic holds."""
+def build_hourly(
+    spark: SparkSession, source: MessageSource, warehouse: Warehouse, run_date: date | None = None
+) -> DataFrame:
+    """Store and return each route's hourly mean delays of one UTC date, by default yesterday."""
+    run_date = run_date or _yesterday()
+    hours = rollups.hourly_delays(_windows_on(spark, source, run_date))
+    warehouse.hourly.replace_partition(run_date, hours)
+    return warehouse.hourly.read(spark, [run_date])
+
+
+def rebuild_hourly(spark: SparkSession, source: MessageSource, warehouse: Warehouse) -> DataFrame:
+    """Store each route's hourly mean delays, replacing every date that the source holds.
+
+    The source should be an archive: a topic that expires messages has only part of its oldest date.
+    """
     hours = rollups.hourly_delays(decode_minute_delays(source.read(spark)))
     warehouse.hourly.replace_partitions(hours)
     return warehouse.hourly.read(spark)

@@ -9,6 +9,7 @@ from delayline import schemas
 from delayline.plans.timetable_checks import with_problems
 from delayline.session import side_by_side
 from delayline.sources import files
+from delayline.sources.scratch import cached
 from delayline.sources.tables import read_table, table_path
 from delayline.sources.timetable_files import read_timetable_file, write_timetable_file
 
@@ -28,11 +29,11 @@ def load_timetable(
         return read_timetable_file(spark, timetable, table, multi_line)
 
     def load(table: str) -> DataFrame:
-        checked = with_problems(lines, table)
-        checked.where(F.size("problems") > 0).write.parquet(table_path(quarantine, table))
+        is_faulty = F.size("problems") > 0
+        with cached(with_problems(lines, table)) as checked:
+            checked.where(is_faulty).write.parquet(table_path(quarantine, table))
+            checked.where(~is_faulty).drop("problems").write.parquet(table_path(destination, table))
         faulty = spark.read.schema(checked.schema).parquet(table_path(quarantine, table))
-        faultless = lines[table].join(faulty, "line_no", "left_anti")
-        faultless.write.parquet(table_path(destination, table))
         return faulty.select(
             F.lit(table).alias("table_name"), "line_no", F.explode("problems").alias("problem")
         )

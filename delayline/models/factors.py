@@ -1,16 +1,15 @@
 """How many seconds of delay the peaks, the weekend and time under way each add."""
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayline import schemas
-from delayline.functions.times import MINUTE
+from delayline.functions.columns import present
+from delayline.functions.times import MINUTE, midnight_epoch, service_date
 from delayline.models.features import calendar_terms, plausible
-from delayline.plans.runs import RUN_KEY, trip_reports
+from delayline.plans.runs import RUN_KEY
 from delayline.sources.tables import empty_frame
 
 _FACTORS = schemas.record(term=schemas.TEXT, coefficient=schemas.DOUBLE, example_count=schemas.LONG)
@@ -19,33 +18,51 @@ _FACTORS = schemas.record(term=schemas.TEXT, coefficient=schemas.DOUBLE, example
 def delay_factors(events: DataFrame) -> DataFrame:
     """The ordinary least squares coefficient of each term, with every prediction an example.
 
-    The predictions of one poll share their terms, so they enter as one weighted row. Spark sums
-    the normal equations in one pass, and only those thirty numbers are solved locally.
+    Within a stretch of a run only the time varies, so its predictions enter through their count,
+    means and co-moments. Spark sums the normal equations from those, and only these few numbers
+    are solved locally.
     """
-    epoch = F.col("poll_epoch")
-    terms = {
-        "intercept": F.lit(1.0),
-        **calendar_terms(epoch),
-        "minutes_under_way": (epoch - F.min(epoch).over(Window.partitionBy(*RUN_KEY))) / MINUTE,
-    }
-    products = [F.col("predictions") * F.col(a) * F.col(b) for a, b in product(terms, terms)]
-    count, gram, moments = (
-        trip_reports(plausible(events))
-        .withColumns(terms)
+    epoch, second = F.col("poll_epoch"), F.col("second")
+    flags = {"intercept": F.lit(1.0), **calendar_terms(epoch)}
+    terms = [*flags, "minutes_under_way"]
+    run_start = F.min("first_second").over(Window.partitionBy(*RUN_KEY))
+    stretches = (
+        plausible(events)
+        .where(present("trip_id"))
+        .withColumns({**flags, "service_date": service_date(epoch)})
+        .withColumn("second", epoch - midnight_epoch(F.col("service_date")))
+        .groupBy(*RUN_KEY, *flags)
         .agg(
-            F.sum("predictions"),
-            F.array(*map(F.sum, products)),
-            F.array(*(F.sum(F.col(term) * F.col("delay_sum")) for term in terms)),
+            F.count("*").alias("examples"),
+            F.min(second).alias("first_second"),
+            F.avg(second).alias("mean_second"),
+            F.avg("delay_seconds").alias("delay"),
+            F.var_pop(second / MINUTE).alias("time_variance"),
+            F.covar_pop(second / MINUTE, "delay_seconds").alias("time_covariance"),
         )
-        .first()
+        .withColumn("minutes_under_way", (F.col("mean_second") - run_start) / MINUTE)
     )
+    count, gram, moments = stretches.agg(
+        F.sum("examples"),
+        F.array(*(F.array(*(_product_sum(a, b) for b in terms)) for a in terms)),
+        F.array(*(_product_sum(term, "delay") for term in terms)),
+    ).first()
     if not count:
         return empty_frame(events.sparkSession, _FACTORS)
-    coefficients = _solve(np.reshape(gram, (len(terms), -1)), np.array(moments))
-    table = pa.table([list(terms), coefficients, [count] * len(terms)], names=_FACTORS.names)
+    coefficients = _solve(np.array(gram), np.array(moments))
+    table = pa.table([terms, coefficients, [count] * len(terms)], names=_FACTORS.names)
     return events.sparkSession.createDataFrame(table)
 
 
+def _product_sum(one: str, other: str) -> Column:
+    """Aggregate over stretches: the sum of the product of two variables over all examples."""
+    within_stretch = {
+        ("minutes_under_way", "minutes_under_way"): F.col("time_variance"),
+        ("minutes_under_way", "delay"): F.col("time_covariance"),
+    }.get((one, other), 0)
+    return F.sum(F.col("examples") * (F.col(one) * F.col(other) + within_stretch))
+
+
 def _solve(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Solve the normal equations, also if a term never occurs or merely repeats others."""
     scale = np.sqrt(np.diag(gram))

@@ -111,16 +111,21 @@ def scan(rows: DataFrame, ordering: Ordering, **steps: Step) -> DataFrame:
 
 
 def by_group_size(
-    rows: DataFrame, ordering: Ordering, plan: Callable[[DataFrame, Ordering], DataFrame]
+    rows: DataFrame,
+    ordering: Ordering,
+    plan: Callable[[DataFrame, Ordering], DataFrame],
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a ``plan`` of scans, with blocks only for the groups that don't fit a task.
 
     This costs a count of the groups. It pays when ordinary ones are so short that blocks would
     hardly summarise them: they get a plain window, and only the oversized ones extra shuffles.
+    ``count_in`` can be a table that is cheaper to count and whose groups are no smaller.
     """
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
     group = F.xxhash64(*ordering.keys)
-    too_large = rows.groupBy(group).count().where(F.col("count") > task_rows)
+    counted = rows if count_in is None else count_in
+    too_large = counted.groupBy(group).count().where(F.col("count") > task_rows)
     oversized = [name for name, _ in too_large.take(_MOST_LISTED_GROUPS + 1)]
     if len(oversized) > _MOST_LISTED_GROUPS:
         return plan(rows, ordering)

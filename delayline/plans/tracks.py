@@ -4,6 +4,9 @@ A fix is the one position that counts for a trip at a poll. Reported speeds are
 movement is measured between fixes.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from delayline.functions.geo import distance_m, is_valid_position, map_cell
 from delayline.functions.times import DAY, period_number, service_date, utc_hour
 from delayline.operators.asof import asof_join
 from delayline.operators.joins import lookup
-from delayline.operators.ordered import Ordering, following, previous, scan
+from delayline.operators.ordered import Ordering, by_group_size, following, previous, scan
 from delayline.operators.quantiles import median, ranked_histogram
 from delayline.operators.spatial import nearest_site
 from delayline.plans.runs import RUN_KEY, trip_reports
@@ -59,8 +62,12 @@ def along_run() -> WindowSpec:
     return Window.partitionBy(*RUN_KEY).orderBy("poll_epoch")
 
 
-def _along_trip() -> Ordering:
-    return Ordering(["trip_id"], ["poll_epoch"], [period_number(F.col("poll_epoch"), DAY)])
+def _along_trips(
+    positions: DataFrame, plan: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Apply a plan of scans to each trip's fixes in time order, over all dates."""
+    order = Ordering(["trip_id"], ["poll_epoch"], [period_number(F.col("poll_epoch"), DAY)])
+    return by_group_size(fixes(positions), order, plan, positions.where(present("trip_id")))
 
 
 def with_verdict(positions: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def with_verdict(positions: DataFrame) -> DataFrame:
     A spike is a fix that is out of reach of both its neighbours.
     """
     is_spike = is_out_of_reach(F.col("before")) & is_out_of_reach(F.col("after"))
-    judged = scan(fixes(positions), _along_trip(), before=previous("fix"), after=following("fix"))
+    judged = _along_trips(positions, partial(scan, before=previous("fix"), after=following("fix")))
     poll = ["trip_id", "poll_epoch"]
     verdict = (
         F.when(F.col("trip_id").isNull(), "no_trip")
@@ -108,13 +115,18 @@ def standstills(
     """Stretches of at least ``min_seconds`` in which each fix is near and soon after the last."""
     gap = F.col("poll_epoch") - F.col("before.poll_epoch")
     stayed = (gap <= max_gap_seconds) & (metres_to(F.col("before")) <= max_step_m)
-    marked = scan(fixes(positions), _along_trip(), before=previous("fix")).select(
-        "trip_id", "poll_epoch", F.when(stayed, None).otherwise(F.col("fix")).alias("arrival")
-    )
+    arrival = F.when(stayed, None).otherwise(F.col("fix"))
+
+    def stretches(trip_fixes: DataFrame, order: Ordering) -> DataFrame:
+        marked = scan(trip_fixes, order, before=previous("fix")).withColumn("arrival", arrival)
+        return (
+            scan(marked, order, last_arrival=previous("arrival"))
+            .groupBy("trip_id", F.coalesce("arrival", "last_arrival").alias("start"))
+            .agg(F.max("poll_epoch").alias("end_epoch"), F.count("*").alias("fix_count"))
+        )
+
     return (
-        scan(marked, _along_trip(), last_arrival=previous("arrival"))
-        .groupBy("trip_id", F.coalesce("arrival", "last_arrival").alias("start"))
-        .agg(F.max("poll_epoch").alias("end_epoch"), F.count("*").alias("fix_count"))
+        _along_trips(positions, stretches)
         .where(F.col("end_epoch") - F.col("start.poll_epoch") >= min_seconds)
         .select(
             "trip_id",

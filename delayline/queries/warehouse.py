@@ -83,7 +83,7 @@ def route_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily table can't show rush hours; this one feeds the heatmap.
     """
     source = archive(data_dir, "delay_messages")
-    return rollups.build_hourly(spark, source, scratch_warehouse(spark))
+    return rollups.rebuild_hourly(spark, source, scratch_warehouse(spark))
 
 
 def warehouse_table_init(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,12 @@ def test_query_matches_its_statement(spark, data_dir, name):
     "name",
     [
         "block_knock_on_delay",
+        "clean_vehicle_tracks",
         "complete_stop_times",
         "headway_bunching",
         "segment_delay_gain",
         "stream_prediction_changes",
+        "vehicle_standstills",
     ],
 )
 def test_query_matches_when_groups_count_as_oversized(spark, awkward_dir, settings, name):

@@ -190,6 +190,13 @@ def test_retention_archives_each_row_once(spark, frame, warehouse):
     assert files_of(warehouse, WEDNESDAY) == untouched
 
 
+def test_nightly_refuses_a_date_that_has_expired(spark, frame, topic, warehouse, tmp_path):
+    upkeep.load_history(frame(schemas.DAILY, nameless((MONDAY, "A", 1.0))), warehouse)
+    upkeep.apply_retention(spark, warehouse, TUESDAY, 0)
+    with pytest.raises(ValueError, match="expired"):
+        rollups.run_nightly(spark, topic((MONDAY, "A", 7)), str(tmp_path), warehouse, MONDAY)
+
+
 def test_a_sawtooth_day_averages_to_zero_also_after_a_stop(table, warehouse, monkeypatch):
     def poll(minute: int) -> dict:
         update = {"stop_id": "s", "arrival": {"delay": minute % 15 - 7}}
