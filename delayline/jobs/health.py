@@ -36,7 +36,8 @@ def check_health(
     windows = decode_minute_delays(minute_topic.read(spark, since))
     one_row_per_stage = stage_lags(fetched, events, windows, daily, now).collect()
     for row in one_row_per_stage:
-        log.info("%s is %s seconds behind.", row.stage, row.lag_seconds)
+        state = f"{row.lag_seconds} seconds behind" if row.row_count else "nothing recent"
+        log.info("%s: %s", row.stage, state)
     stale = [row.stage for row in one_row_per_stage if not row.is_healthy]
     if stale:
         raise StaleDataError(f"No recent data in: {', '.join(stale)}")

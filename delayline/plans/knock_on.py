@@ -1,4 +1,4 @@
-"""What delays do to the service: bunching, slow stretches, broken connections and knock-on."""
+"""How one trip's delay reaches others: through passengers' connections and through the vehicle."""
 
 from functools import partial
 
@@ -7,81 +7,13 @@ from pyspark.sql import functions as F
 
 from delayline.functions.columns import present
 from delayline.functions.delays import ON_TIME_SECONDS
-from delayline.functions.times import HOUR, period_number
-from delayline.operators.joins import lookup, tiled_join
+from delayline.functions.times import period_number
+from delayline.operators.joins import tiled_join
 from delayline.operators.ordered import Ordering, by_group_size, previous, scan
-from delayline.plans.timetable import calls, first_listing, with_next_call
-from delayline.plans.visits import VISIT_KEY
+from delayline.plans.timetable import first_listing
 from delayline.sources.scratch import materialize
 
 
-def headways(
-    timed_visits: DataFrame,
-    trips: DataFrame,
-    max_planned_seconds: int = 1800,
-    bunched_share: float = 0.25,
-) -> DataFrame:
-    """Observed against planned gaps between successive vehicles of a route at each stop.
-
-    Two vehicles are bunched if their gap is under ``bunched_share`` of the planned one. Gaps
-    planned longer than ``max_planned_seconds`` are breaks in service, not headways.
-    """
-    line_stop = ["route_id", "direction_id", "stop_id"]
-    directions = first_listing(trips, "trip_id", "direction_id")
-    passes = materialize(
-        lookup(timed_visits.where(present("scheduled")), directions, ["trip_id"]).select(
-            *line_stop, "service_date", "trip_id", "scheduled", "observed"
-        ),
-        "stop-passes",
-    )
-    order = Ordering(
-        [*line_stop, "service_date"],
-        ["observed", "trip_id"],
-        [period_number(F.col("observed"), HOUR), F.col("observed")],
-    )
-    planned = F.abs(F.col("scheduled") - F.col("ahead_scheduled"))
-    actual = F.col("observed") - F.col("ahead_observed")
-    ahead = {"ahead_scheduled": previous("scheduled"), "ahead_observed": previous("observed")}
-    return (
-        by_group_size(passes, order, partial(scan, **ahead))
-        .where(planned.between(1, max_planned_seconds))
-        .groupBy(*line_stop)
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.count_if(actual < bunched_share * planned).alias("bunched_count"),
-            F.avg(actual).alias("avg_headway"),
-            F.avg(planned).alias("avg_planned_headway"),
-        )
-    )
-
-
-def segment_gains(visits: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The delay that vehicles gain between each two neighbouring stops.
-
-    A stop that a trip serves twice is left out, since its visit could be about either call.
-    """
-    trip_stop = ["trip_id", "stop_id"]
-    served_twice = calls(stop_times).groupBy(*trip_stop).count().where(F.col("count") > 1)
-    # Stored, because both ends of a segment need the visits and the events should be read once.
-    stored = materialize(visits.select(*VISIT_KEY, "delay_seconds"), "visits")
-    delays = stored.join(served_twice, trip_stop, "left_anti")
-    segments = with_next_call(calls(stop_times), "stop_id").select(
-        *trip_stop, F.col("next.stop_id").alias("to_stop_id")
-    )
-    at_end = delays.withColumnsRenamed({"stop_id": "to_stop_id", "delay_seconds": "end_delay"})
-    gain = F.col("end_delay").cast("long") - F.col("delay_seconds")
-    return (
-        lookup(segments, delays, trip_stop, "inner")
-        .join(at_end, ["trip_id", "to_stop_id", "service_date"])
-        .groupBy(F.col("stop_id").alias("from_stop_id"), "to_stop_id")
-        .agg(
-            F.count("*").alias("passage_count"),
-            F.avg(gain).alias("avg_gain_seconds"),
-            F.max(gain).alias("max_gain_seconds"),
-        )
-    )
-
-
 def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int = 900) -> DataFrame:
     """Planned connections between routes at each stop, and how many of them delays broke.
 

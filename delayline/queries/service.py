@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.jobs.derived import build_arrivals
-from delayline.plans import operations, timetable, visits
+from delayline.plans import headways, knock_on, segments, timetable, visits
 from delayline.plans.runs import trip_runs
 from delayline.queries import defaults
 from delayline.sources.scratch import scratch_path
@@ -20,6 +20,11 @@ def _timed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.with_times(_visits(spark, data_dir), read_table(spark, data_dir, "stop_times"))
 
 
+def _passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = read_table(spark, data_dir, "trips")
+    return headways.successive_passes(_timed_visits(spark, data_dir), trips)
+
+
 def complete_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's time in seconds, with untimed stops interpolated.
 
@@ -91,7 +96,15 @@ def headway_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     On frequent lines even gaps matter more than punctuality. A gap under a quarter of the planned
     one is a bunch.
     """
-    return operations.headways(_timed_visits(spark, data_dir), read_table(spark, data_dir, "trips"))
+    return headways.bunching(_passes(spark, data_dir))
+
+
+def route_excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer than planned passengers waited, per route and day.
+
+    It is the usual measure for frequent lines: if every bus is equally late, nobody waits longer.
+    """
+    return headways.excess_wait(_passes(spark, data_dir))
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +112,16 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Delay at a stop is mostly inherited; its growth shows where it is made.
     """
+    return segments.delay_gains(_visits(spark, data_dir), read_table(spark, data_dir, "stop_times"))
+
+
+def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running time that 85 percent of vehicles would keep, between each two stops.
+
+    Set against the planned time, it tells schedulers where to add slack and where to take it out.
+    """
     stop_times = read_table(spark, data_dir, "stop_times")
-    return operations.segment_gains(_visits(spark, data_dir), stop_times)
+    return segments.running_times(_timed_visits(spark, data_dir), stop_times)
 
 
 def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +130,7 @@ def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     A connection leaves 1 to 15 minutes for changing at one stop, and is missed if under a minute
     remained.
     """
-    return operations.transfers(_timed_visits(spark, data_dir))
+    return knock_on.transfers(_timed_visits(spark, data_dir))
 
 
 def block_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +139,4 @@ def block_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     Long chains show where layovers are too short for a vehicle to recover.
     """
     events, trips = read_tables(spark, data_dir, "trip_updates", "trips")
-    return operations.knock_on_delays(trip_runs(events), trips)
+    return knock_on.knock_on_delays(trip_runs(events), trips)

@@ -1,15 +1,5 @@
-WITH pairs AS (
-    SELECT route_id, direction_id, stop_id, observed - lag(observed) OVER passing AS headway,
-           abs(scheduled - lag(scheduled) OVER passing) AS planned
-    FROM {{timed_visits}}
-    LEFT JOIN (SELECT trip_id, direction_id FROM {{first_trips}}) USING (trip_id)
-    WHERE scheduled IS NOT NULL
-    WINDOW passing AS (
-        PARTITION BY service_date, route_id, direction_id, stop_id ORDER BY observed, trip_id)
-)
 SELECT route_id, direction_id, stop_id, count(*) AS pair_count,
        count(*) FILTER (4 * headway < planned) AS bunched_count,
        avg(headway) AS avg_headway, avg(planned) AS avg_planned_headway
-FROM pairs
-WHERE planned BETWEEN 1 AND 1800
+FROM {{successive_passes}}
 GROUP BY ALL

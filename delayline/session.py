@@ -5,6 +5,7 @@ session gives the same rows.
 """
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -67,13 +70,17 @@ def _set_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
-    applied = _set_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    """Apply those of ``settings`` that the session leaves unset, for the length of the block.
+
+    Threads take turns, so that one stream never starts with the settings meant for another.
+    """
+    with _SETTINGS_LOCK:
+        applied = _set_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def side_by_side(

@@ -31,8 +31,9 @@ _application_folders: dict[str, OwnFolder] = {}
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="delayline-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts until this process ends."""
+    return tempfile.TemporaryDirectory(prefix="delayline-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _local_folder()
+    return _local_folder().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -30,7 +30,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder or file, ``max_files`` per micro-batch or all that are new."""
-    reader = spark.readStream.schema(schema)
+    # Partition folders that appear after the start would otherwise add columns and end the stream.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if files.is_file(spark, path):

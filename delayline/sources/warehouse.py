@@ -12,18 +12,20 @@ from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.tables import empty_frame
 
 DAILY_TABLE = "route_delay_daily"
+HOURLY_TABLE = "route_delay_hourly"
 DEFAULT_DATABASE = "transit"
 ROUTE_DAY = ["event_date", "route_id"]
 
+_ARCHIVE = "route_delay_monthly"
 _ARCHIVE_PREFIX = "before-"
 
-_CREATE_DAILY_TABLE = """
+_CREATE_TABLE = """
 CREATE TABLE IF NOT EXISTS {name} ({columns})
 USING PARQUET
 OPTIONS (compression 'snappy')
 PARTITIONED BY (event_date)
 LOCATION {location}
-COMMENT 'Mean delay of each route on each UTC date'
+COMMENT {comment}
 TBLPROPERTIES ('parquet.compression' = 'snappy')
 """
 
@@ -45,7 +47,7 @@ class Warehouse:
     @property
     def hourly(self) -> PartitionedTable:
         """One row per route, date and hour."""
-        return PartitionedTable(self._path("route_delay_hourly"), schemas.HOURLY)
+        return PartitionedTable(self._path(HOURLY_TABLE), schemas.HOURLY)
 
     def read_daily(self, spark: SparkSession) -> DataFrame:
         """The daily rows that have not expired into the monthly archive."""
@@ -55,12 +57,12 @@ class Warehouse:
 
     def archive_path(self, cutoff: date) -> str:
         """Where a retention run keeps the monthly sums of the dates that it expires."""
-        return self._path("route_delay_monthly", f"{_ARCHIVE_PREFIX}{cutoff}")
+        return self._path(_ARCHIVE, f"{_ARCHIVE_PREFIX}{cutoff}")
 
     def _cutoffs(self, spark: SparkSession) -> list[date]:
         cutoffs = [
             date.fromisoformat(name.removeprefix(_ARCHIVE_PREFIX))
-            for name in files.children(spark, self._path("route_delay_monthly"))
+            for name in files.children(spark, self._path(_ARCHIVE))
             if name.startswith(_ARCHIVE_PREFIX)
         ]
         return [day for day in cutoffs if files.is_complete(spark, self.archive_path(day))]
@@ -80,20 +82,17 @@ class Warehouse:
         """Show the unexpired daily rows as an external catalog table; return its full name.
 
         The database and the table are created if absent, and the partitions are brought in line
-        with the date folders, so this can follow every write.
+        with the date folders, so this can follow every write. The hourly table is registered
+        beside it once it has a date.
         """
-        name = f"{_identifier(database)}.{DAILY_TABLE}"
-        location = files.qualified(spark, self.daily.path)
-        files.make_folder(spark, location)
+        schema = _identifier(database)
         home = _literal(files.qualified(spark, files.join(self.root, "databases", database)))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {home}")
-        spark.sql(
-            _CREATE_DAILY_TABLE.format(
-                name=name, columns=schemas.DAILY.toDDL(), location=_literal(location)
-            )
-        )
-        _require_location(spark, name, location)
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {home}")
+        name = f"{schema}.{DAILY_TABLE}"
+        _register(spark, name, self.daily, "Mean delay by route and UTC date")
+        if self.hourly.partitions(spark):
+            hourly_name = f"{schema}.{HOURLY_TABLE}"
+            _register(spark, hourly_name, self.hourly, "Mean delay by route and UTC hour")
         expired = [f"PARTITION (event_date = '{day}')" for day in self.expired_dates(spark)]
         if expired:
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(expired)}")
@@ -107,6 +106,15 @@ class Warehouse:
         return [day for day in self.daily.partitions(spark) if day < horizon.isoformat()]
 
 
+def _register(spark: SparkSession, name: str, table: PartitionedTable, comment: str) -> None:
+    location = files.qualified(spark, table.path)
+    files.make_folder(spark, location)
+    literals = {"location": _literal(location), "comment": _literal(comment)}
+    spark.sql(_CREATE_TABLE.format(name=name, columns=table.schema.toDDL(), **literals))
+    _require_location(spark, name, location)
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

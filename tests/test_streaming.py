@@ -14,7 +14,7 @@ from delayline.sources.tables import read_table, stream_parquet
 from delayline.sources.topics import FolderTopic, MessageArchive
 from delayline.sources.warehouse import Warehouse
 from delayline.streaming import changes, landing, route_windows, trips, upserts
-from delayline.streaming.runtime import StreamReport, finish
+from delayline.streaming.runtime import StreamReport, append_batch, finish
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import MIDNIGHT, arrow_table, at
 
@@ -256,3 +256,16 @@ def test_a_new_checkpoint_may_not_append_to_an_old_output(rig, start):
     rig.checkpoint += "-new"
     with pytest.raises(ValueError, match="not written from"):
         rig.run(start, [update(30, 1)])
+
+
+def test_a_running_stream_follows_a_table_that_was_empty_at_its_start(rig, table):
+    updates = rig.deliver("trip_updates", [])
+    query = trips.start_trip_sessions(updates, rig.output, rig.checkpoint, every="100 milliseconds")
+    try:
+        for batch_id, event in enumerate([update(0, 10), tick(9000)]):
+            append_batch(table("trip_updates", [event]), batch_id, str(rig.folder / "trip_updates"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert finish(query).input_rows == 2
+    assert_rows(rig.rows("trip_id", "event_count"), [("t", 1)])

@@ -133,6 +133,14 @@ def test_registering_again_finds_new_dates_and_prunes(spark, frame, warehouse):
     assert_rows(recent, [(WEDNESDAY, None, None)])
 
 
+def test_the_hourly_table_can_be_queried_by_name(spark, topic, warehouse):
+    rollups.build_hourly(spark, topic((MONDAY, "A", 10), (MONDAY, "A", 20)), warehouse, MONDAY)
+    database = scratch_database()
+    warehouse.register(spark, database)
+    hourly = spark.table(f"{database}.route_delay_hourly")
+    assert_rows(reports.hour_heatmap(hourly, MONDAY), [("A", 23, 15.0, 1)])
+
+
 def test_a_table_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_path):
     database = scratch_database()
     warehouse.register(spark, database)
