@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
-from delayline.jobs import derived, end_to_end, health, ingest, rollups, timetable, upkeep
+from delayline.jobs import archive, derived, end_to_end, health, ingest, rollups, timetable, upkeep
 from delayline.models import forecast, trip_runs, weekly_patterns
 from delayline.plans import reports
 from delayline.queries import named_queries
 from delayline.session import build_session
 from delayline.sources.feed_files import follow_feed_files, read_feed_files
 from delayline.sources.scratch import discard_scratch
-from delayline.sources.tables import stream_parquet
+from delayline.sources.tables import read_parquet, stream_parquet
 from delayline.sources.timetable_files import FILE_NAMES, read_timetable_file
 from delayline.sources.topics import MessageSource, Topic, open_source, open_topic
 from delayline.sources.warehouse import Warehouse
@@ -42,6 +42,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "arrivals": derived.build_arrivals,
         "tracks": derived.clean_tracks,
         "activity": derived.sketch_activity,
+        "archive": archive.archive_day,
         "health": health.check_health,
     },
     "stream": {
@@ -184,8 +185,7 @@ def _read_input(spark: SparkSession, table: str, address: str) -> DataFrame:
     folder, _, file_name = address.rpartition("/")
     if file_name == FILE_NAMES.get(table):
         return read_timetable_file(spark, folder or ".", table)
-    schema = schemas.TABLES[table]
-    return spark.read.schema(schema).parquet(address).select(*schema.names)
+    return read_parquet(spark, address, schemas.TABLES[table])
 
 
 def _follow_input(spark: SparkSession, table: str, address: str) -> Stream:

@@ -1,6 +1,6 @@
 """Dates, hours and instants. None of these depends on the session's time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal
 
 from pyspark.sql import Column
@@ -31,6 +31,16 @@ def utc_today() -> date:
     return datetime.now(UTC).date()
 
 
+def utc_yesterday() -> date:
+    """The last UTC date that is over, for which daily jobs run by default."""
+    return utc_today() - timedelta(days=1)
+
+
+def utc_midnight(day: date) -> datetime:
+    """The instant at which a UTC date begins."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def period_number(epoch: Column, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between 1970 and ``epoch``."""
     return F.floor(epoch / seconds)

@@ -1,11 +1,11 @@
 """From the minute-delay topic to the warehouse: the nightly job and its relatives."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayline.functions.times import utc_today
+from delayline.functions.times import utc_midnight, utc_yesterday
 from delayline.operators.joins import lookup
 from delayline.plans import rollups
 from delayline.sources.payloads import decode_minute_delays, encode_minute_delays, minute_delays_on
@@ -15,13 +15,9 @@ from delayline.sources.topics import MessageSource, Topic
 from delayline.sources.warehouse import ROUTE_DAY, Warehouse
 
 
-def _yesterday() -> date:
-    return utc_today() - timedelta(days=1)
-
-
 def _windows_on(spark: SparkSession, source: MessageSource, day: date) -> DataFrame:
     # A window is published after it ends; a day's margin covers a broker whose clock is wrong.
-    since = datetime.combine(day - timedelta(days=1), time.min, UTC)
+    since = utc_midnight(day - timedelta(days=1))
     return minute_delays_on(source.read(spark, since), day)
 
 
@@ -41,7 +37,7 @@ def run_nightly(
     ``append`` asks for the rows to be added again. With a ``database``, the date is registered
     there. Returns the stored rows of the date.
     """
-    run_date = run_date or _yesterday()
+    run_date = run_date or utc_yesterday()
     if run_date < (warehouse.horizon(spark) or date.min):
         raise ValueError(f"{run_date} has expired into the monthly archive and is no longer read.")
     windows = _windows_on(spark, source, run_date)
@@ -85,7 +81,7 @@ def build_hourly(
     spark: SparkSession, source: MessageSource, warehouse: Warehouse, run_date: date | None = None
 ) -> DataFrame:
     """Store and return each route's hourly mean delays of one UTC date, by default yesterday."""
-    run_date = run_date or _yesterday()
+    run_date = run_date or utc_yesterday()
     hours = rollups.hourly_delays(_windows_on(spark, source, run_date))
     warehouse.hourly.replace_partition(run_date, hours)
     return warehouse.hourly.read(spark, [run_date])

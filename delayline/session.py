@@ -47,6 +47,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def local_shuffle_width(spark: SparkSession) -> dict[str, str]:
+    """The setting for one shuffle partition per core on a single machine; none on a cluster."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 def build_session(
     name: str = "delayline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -55,8 +61,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_unset(spark, _DEFAULTS)
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        _set_unset(spark, {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores})
+        _set_unset(spark, {**_LOCAL_DEFAULTS, **local_shuffle_width(spark)})
         files.skip_local_checksums(spark)
     return spark
 

@@ -26,6 +26,11 @@ def on_all_cores(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder or file with exactly these columns, however it is partitioned."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
@@ -47,7 +52,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a dataset folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from delayline import schemas
 from delayline.sources import files
 from delayline.sources.checkpoints import is_first_run, require_own_output
-from delayline.sources.tables import on_all_cores, stream_parquet
+from delayline.sources.tables import on_all_cores, read_parquet, stream_parquet
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -155,7 +155,7 @@ class MessageArchive(MessageSource):
     max_files: int | None = None
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return on_all_cores(spark.read.schema(schemas.MESSAGE).parquet(self.path), "msg_id")
+        return on_all_cores(read_parquet(spark, self.path, schemas.MESSAGE), "msg_id")
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         stream = stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files)

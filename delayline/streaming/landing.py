@@ -16,14 +16,13 @@ from delayline.plans.quality import with_outcome
 from delayline.session import side_by_side
 from delayline.sources.feed_wire import with_entities
 from delayline.sources.partitioned import PartitionedTable
-from delayline.sources.payloads import TRIP_UPDATE, VEHICLE_POSITION, decode_events, encode_events
+from delayline.sources.payloads import EVENT_TABLES, decode_events, encode_events
 from delayline.sources.scratch import cached
 from delayline.sources.tables import table_path
 from delayline.sources.topics import MessageSource, StartPosition, Topic
 from delayline.streaming import runtime
 from delayline.streaming.runtime import Stream
 
-EVENT_TABLES = {TRIP_UPDATE: "trip_updates", VEHICLE_POSITION: "vehicle_positions"}
 QUARANTINE_TABLE = "quarantined_messages"
 QUARANTINE = schemas.record(schemas.MESSAGE, outcome=schemas.TEXT)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from delayline.functions.times import utc_date
-from delayline.session import default_settings
+from delayline.session import default_settings, local_shuffle_width
 from delayline.sources import files
 from delayline.sources.checkpoints import require_own_output
 from delayline.sources.partitioned import PartitionedTable
@@ -71,7 +71,7 @@ def start(
     """Start a writer with the library's state settings, unless the session has its own."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     for_disk = _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
-    with default_settings(spark, {**_STATE_SETTINGS, **for_disk}):
+    with default_settings(spark, {**_STATE_SETTINGS, **for_disk, **local_shuffle_width(spark)}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
