@@ -1,7 +1,6 @@
 """Tables derived from the event archive.
 
-Each job replaces the one ``run_date``, or without it all dates that its input covers. The date
-becomes a range of ``poll_epoch``, by which the scan skips the rest of the archive.
+Each job replaces the one ``run_date``, or without it all dates that its input covers.
 """
 
 from datetime import date
@@ -9,25 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayline.functions.times import DAY, SERVICE_DAY_START, midnight_epoch, utc_date
+from delayline.functions.times import DAY, SERVICE_DAY_START, utc_date
 from delayline.plans import sketches, tracks, visits
+from delayline.plans.events import polled_on
 from delayline.sources.partitioned import write_partitions
 from delayline.sources.scratch import materialize
 
 
-def _polled(events: DataFrame, day: date | None, start: int = 0, end: int = DAY) -> DataFrame:
-    """The events from ``start`` until before ``end`` seconds after a date's midnight, or all."""
-    if day is None:
-        return events
-    midnight = midnight_epoch(F.lit(day))
-    return events.where(F.col("poll_epoch").between(midnight + start, midnight + end - 1))
-
-
 def build_arrivals(
     trip_updates: DataFrame, stop_times: DataFrame, destination: str, run_date: date | None = None
 ) -> DataFrame:
     """Store scheduled and observed stop arrivals by service date; return the table."""
-    events = _polled(trip_updates, run_date, SERVICE_DAY_START, SERVICE_DAY_START + DAY)
+    events = polled_on(trip_updates, run_date, start=SERVICE_DAY_START)
     arrivals = visits.arrivals(visits.with_times(visits.stop_visits(events), stop_times))
     return write_partitions(arrivals, destination, "service_date").read(arrivals.sparkSession)
 
@@ -39,8 +31,8 @@ def clean_tracks(
 
     A single date is judged with the days before and after it, since spikes depend on neighbours.
     """
-    around = tracks.with_verdict(_polled(vehicle_positions, run_date, -DAY, 2 * DAY))
-    dated = _polled(around, run_date).withColumn("event_date", utc_date(F.col("poll_epoch")))
+    around = tracks.with_verdict(polled_on(vehicle_positions, run_date, start=-DAY, days=3))
+    dated = polled_on(around, run_date).withColumn("event_date", utc_date(F.col("poll_epoch")))
     judged = materialize(dated, "judged-positions")
     sound = F.col("verdict") == "ok"
     write_partitions(judged.where(sound).drop("verdict"), destination, "event_date")
@@ -56,6 +48,6 @@ def sketch_activity(
     The weekly figures come from the stored sketches alone, so a daily run needs only its own
     day's events.
     """
-    daily = sketches.daily_activity_sketches(_polled(trip_updates, run_date))
+    daily = sketches.daily_activity_sketches(polled_on(trip_updates, run_date))
     stored = write_partitions(daily, destination, "event_date")
     return sketches.weekly_activity(stored.read(daily.sparkSession))

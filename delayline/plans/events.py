@@ -1,10 +1,12 @@
 """Which events take part in delay statistics, and when they happened."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import present
-from delayline.functions.times import utc_date, utc_hour
+from delayline.functions.times import DAY, midnight_epoch, utc_date, utc_hour
 
 
 def has_route_delay() -> Column:
@@ -20,6 +22,17 @@ def route_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def polled_on(events: DataFrame, day: date | None, start: int = 0, days: int = 1) -> DataFrame:
+    """The events of so many ``days`` from ``start`` seconds after a date's midnight, or else all.
+
+    This is a plain range of ``poll_epoch``, by which the scan skips the rest of an archive.
+    """
+    if day is None:
+        return events
+    first = midnight_epoch(F.lit(day)) + start
+    return events.where(F.col("poll_epoch").between(first, first + days * DAY - 1))
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add the poll's instant as ``event_time``, for windows and watermarks."""
     return events.withColumn("event_time", F.timestamp_seconds("poll_epoch"))

@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delayline.functions.times import SERVICE_DAY_START
 from delayline.jobs.derived import build_arrivals
 from delayline.plans import headways, knock_on, segments, timetable, visits
+from delayline.plans.events import polled_on
 from delayline.plans.runs import trip_runs
 from delayline.queries import defaults
 from delayline.sources.scratch import scratch_path
@@ -60,7 +62,8 @@ def realtime_coverage(
     A route's delay figures are only as good as this share. Routes that never report are listed too.
     """
     trips, calendars, events = read_tables(spark, data_dir, "trips", "calendars", "trip_updates")
-    return timetable.coverage(timetable.running_trips(trips, calendars, first, last), events)
+    in_range = polled_on(events, first, start=SERVICE_DAY_START, days=(last - first).days + 1)
+    return timetable.coverage(timetable.running_trips(trips, calendars, first, last), in_range)
 
 
 def observed_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from delayline.queries import named_queries
+from tests.datasets import MIDNIGHT
 
 
 @pytest.fixture
@@ -29,6 +30,10 @@ def test_date_filters_and_column_choice_reach_the_scan(plan):
     assert "route_long_name" not in text and "TakeOrderedAndProject" in text
 
 
+def test_a_range_of_service_dates_reaches_the_event_scan(plan):
+    assert f"GreaterThanOrEqual(poll_epoch,{MIDNIGHT + 3 * 3600})" in plan("realtime_coverage")
+
+
 def test_unused_parts_of_feed_messages_are_not_read(plan):
     (read,) = re.findall("ReadSchema: .*", plan("zero_delay_bias"))
     assert "latitude" not in read
