@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited.
 
 Word n-grams of the items that are rare in the corpus serve as seeds. A join on them pairs passages
-with items, and Smith-Waterman alignment scores each pair. Case and punctuation are ignored.
+with items, and Smith-Waterman alignment scores each pair. Case and punctuation are ignored. Only
+the documents that have seeds are shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayline.llm.frames import private_name, settle, with_fields, with_own_columns
+from delayline.llm.sieve import Sieve, build_sieve
 from delayline.llm.text import (
     Words,
     as_lists,
@@ -29,8 +31,6 @@ from delayline.operators.joins import lookup
 # Points of an alignment for an equal word, a replaced word, and an inserted or deleted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_SIEVE_SHIFTS = (40, 46, 52, 58)
-_MOST_SIEVE_WORDS = 1 << 22
 _COPY = pa.struct(
     {"candidate": pa.int32(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
@@ -91,8 +91,11 @@ def with_benchmark_copies(
 
     aligned = F.arrow_udf(align, "array<struct<candidate:int,score:double,start:long,end:long>>")
     found = aligned(valid_text, F.col(pairs).words, F.col(pairs).cells)
-    paired = lookup(docs.withColumn(row, row_key), candidates.toDF(row, pairs), [row])
-    return with_fields(paired, F.struct(F.transform(found, named).alias("copies"))).drop(row, pairs)
+    is_suspect = build_sieve(candidates, F.col("row")).passes(row_key)
+    suspects = docs.where(is_suspect).withColumn(row, row_key)
+    paired = lookup(suspects, candidates.toDF(row, pairs), [row])
+    judged = with_fields(paired, F.struct(F.transform(found, named).alias("copies")))
+    return judged.drop(row, pairs).union(docs.where(~is_suspect).withColumn("copies", F.array()))
 
 
 def drop_contaminated(
@@ -170,33 +173,15 @@ def _seeds(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _occurrences(texts: DataFrame, grams: DataFrame, overlap: Overlap) -> DataFrame:
     """Every ``row`` and word ``position`` at which one of ``grams`` occurs, and a few others."""
-    find = partial(_sift, sieve=_sieve(grams), size=overlap.seed_words)
+    find = partial(_sift, sieve=build_sieve(grams, F.col("gram")), size=overlap.seed_words)
     return texts.mapInArrow(find, "row bigint, position bigint, gram bigint")
 
 
-def _sieve(grams: DataFrame) -> np.ndarray:
-    """A Bloom filter of at most 32 MB, which keeps nearly all other n-grams out of the shuffle.
-
-    A huge benchmark only makes it let more through, and the join that follows is exact.
-    """
-    sieve = np.zeros(min(1 << (4 * grams.count()).bit_length(), _MOST_SIEVE_WORDS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {at}) & 63))" for at in _SIEVE_SHIFTS)
-    slot = F.col("gram").bitwiseAND(len(sieve) - 1).alias("slot")
-    filled = grams.groupBy(slot).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
-
-
-def _sift(
-    batches: Iterator[pa.RecordBatch], sieve: np.ndarray, size: int
-) -> Iterator[pa.RecordBatch]:
+def _sift(batches: Iterator[pa.RecordBatch], sieve: Sieve, size: int) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, "text"):
         hashes, offsets = _words(batch["text"])[0].grams(size)
         grams = hashes.view(np.int64)
-        slots = sieve.take(grams & (len(sieve) - 1))
-        passed = np.flatnonzero(slots != 0)
-        for shift in _SIEVE_SHIFTS:
-            passed = passed.compress(slots[passed] >> (grams[passed] >> shift & 63) & 1)
+        passed = sieve.passing(grams)
         text = np.searchsorted(offsets, passed, "right") - 1
         columns = [batch["row"].take(text), passed - offsets[text], grams[passed]]
         yield pa.record_batch(columns, ["row", "position", "gram"])
