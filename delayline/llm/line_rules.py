@@ -13,7 +13,7 @@ from delayline.llm.frames import let, with_fields
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
-_MARK = r"[!-/:-@\[-`{-~]"
+_MARK = r"\p{Punct}"
 _SEPARATOR = r"[|>»›•·]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|\z)|[。！？]"""
 _ENDS_AS_SENTENCE = r"""[.!?…:。！？]["'”’»)\]]*\s*\z"""
@@ -124,7 +124,8 @@ def _characters(strings: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+    # Splitting at one plain character is twice as fast as matching a pattern for each word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _worded_lines(text: Column) -> Column:

@@ -73,5 +73,5 @@ def test_a_document_goes_only_if_it_loses_too_much(documents):
 def test_filtering_computes_everything_once_without_python_or_a_shuffle(spark, sample_dir):
     kept = clean_lines(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept")
     plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
-    assert plan.count("split(") == 1
+    assert plan.count("array_remove(") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
