@@ -1,12 +1,17 @@
 """As-of joins: match each row with the record of its key that is closest in time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayline.functions.times import period_number
+from delayline.functions.columns import present
+from delayline.functions.times import HOUR, period_number
+from delayline.operators.groups import first_per_key
 from delayline.operators.joins import lookup
+from delayline.operators.ordered import Ordering, by_group_size, following, previous, scan
+from delayline.sources.scratch import materialize
 
 
 def asof_join(
@@ -17,13 +22,15 @@ def asof_join(
     name: str,
     before: int,
     after: int = 0,
+    cost: Callable[[Column], Column] = F.abs,
 ) -> DataFrame:
     """Add the closest record as the struct ``name``; null if none is in the tolerance.
 
     A record matches from ``before`` seconds before a row's ``time`` to ``after`` seconds after
-    it, and the earlier of two equally close ones wins. There must be at most one record per key
-    and second. Time is cut into slots as long as the tolerance, so a slot's list of records is
-    bounded and a busy key is spread over many slots.
+    it. The closest has the least ``cost``, a function of the record's time minus the row's; of two
+    equally close ones it is the earlier. There must be at most one record per key and second. Time
+    is cut into slots as long as the tolerance, so a slot's list of records is bounded and a busy
+    key is spread over many slots.
     """
     width = max(before + after, 1)
     at = F.col(time)
@@ -36,8 +43,40 @@ def asof_join(
     )
     near = F.filter("_records", lambda found: (found[time] - at).between(-before, after))
     ranked = F.transform(
-        near, lambda found: F.struct(F.abs(found[time] - at), found[time], found.alias("record"))
+        near, lambda found: F.struct(cost(found[time] - at), found[time], found.alias("record"))
     )
     return lookup(
         rows.withColumn("_slot", period_number(at, width)), slotted, [*keys, "_slot"]
     ).select(*rows.columns, F.array_min(ranked)["record"].alias(name))
+
+
+def nearest_join(
+    rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, tie: str, name: str
+) -> DataFrame:
+    """Add the closest record of the key, however far away, as the struct ``name``.
+
+    Of equally close records the one with the least ``tie`` wins, and rows whose key has no record
+    are left out. Rows and records are sorted together, so each row looks at two records.
+    """
+    fields = [column for column in records.columns if column not in keys]
+    marks = first_per_key(records, [*keys, time], [tie]).select(
+        *keys, time, F.struct(*fields).alias(name), F.lit(-1).alias("_share")
+    )
+    # Rows follow the record of their second, in shares that let a crowded second be cut up.
+    dealt = rows.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(1024)))
+    merged = materialize(dealt.unionByName(marks, allowMissingColumns=True), "timeline")
+    place = [time, "_share"]
+    order = Ordering(keys, place, [period_number(F.col(time), HOUR), *map(F.col, place)])
+    neighbours = {"_before": previous(name), "_after": following(name)}
+
+    def offer(record: Column) -> Column:
+        apart = F.abs(record[time] - F.col(time)).alias("apart")
+        ranked = F.struct(apart, record[tie].alias("tie"), record.alias(name))
+        return F.when(record.isNotNull(), ranked)
+
+    return (
+        by_group_size(merged, order, partial(scan, **neighbours))
+        .where(F.col("_share") >= 0)
+        .select(*rows.columns, F.least(*map(offer, map(F.col, neighbours)))[name].alias(name))
+        .where(present(name))
+    )

@@ -5,22 +5,23 @@ positions with its trips. A position that names a route is matched only with tri
 
 1. By track. A vehicle that loses its trip id for a few polls leaves a hole in that trip's track.
    The position goes to the trip that missed this poll and was then closest to it.
-2. By timetable, for vehicles that stay unnamed for longer. Each map cell around the position names
-   the silent trip that was due there closest in time, and the one that fits best wins.
+2. By timetable, for vehicles that stay unnamed for longer. Each distinct hop between two stops that
+   passes the position names the silent trip that fits it best in time, and the best of those wins.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import fold_id, present, sum_of
-from delayline.functions.geo import cartesian, geographic
+from delayline.functions.geo import EARTH_RADIUS_M, cartesian, geographic
 from delayline.functions.times import MINUTE, midnight_epoch, period_number, service_date, utc_date
 from delayline.operators.asof import asof_join
 from delayline.operators.groups import first_per_key
-from delayline.operators.joins import lookup
+from delayline.operators.joins import lookup, tiled_join
 from delayline.operators.spatial import AXES, nearest_site, own_cell, with_axes, with_cells_in_reach
 from delayline.plans import timetable, tracks
 from delayline.sources.scratch import materialize
@@ -31,12 +32,17 @@ _POLL_DRIFT_SECONDS = 5
 _POLLS_PAST_END = 2
 # A trip is silent during a period of this length if no position names it.
 _SILENCE_SECONDS = 5 * MINUTE
-# Between stops further apart than this, the straight line says nothing about the vehicle's path.
-_LONGEST_STRAIGHT_M = 20_000.0
+# A hop that would need more waypoints than this goes on a grid that is so many times coarser.
+_WAYPOINTS_PER_HOP = 128
+_COARSENING = 16
 # Timetable times stay below 100 hours, so a trip ends at most this long after its service date.
 _LONGEST_TRIP = timedelta(days=5)
 
 _MATCH = ["msg_id", "trip_id", "service_date", "matched_by", "offset_m"]
+_GRID_CELL = ["level", "cell"]
+# A piece of a hop with its running time. All trips that share these differ only in when they start.
+_STRETCH = ["here", "next", "seconds", "piece", "pieces"]
+_WAY = ["stretch", "route_key"]
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,10 @@ class MatchModel:
     typical_early_seconds: float = 40.0
     typical_late_seconds: float = 150.0
 
+    def timing_misfit(self, delay: Column) -> Column:
+        """How unusual a delay is. Vehicles are far more often late than early."""
+        return F.greatest(delay / self.typical_late_seconds, -delay / self.typical_early_seconds)
+
 
 def match_trips(
     positions: DataFrame,
@@ -80,11 +90,8 @@ def match_trips(
     by_track = materialize(_match_by_track(located, holes, model), "track-matches")
 
     unmatched = located.join(by_track, "msg_id", "left_anti")
-    probes = materialize(_probes(unmatched, model.max_path_offset_m), "probes")
-    waypoints = _waypoints(stop_times, stops, model.max_path_offset_m)
-    visited = lookup(waypoints, probes.select("cell").distinct(), ["cell"], "left_semi")
-    passes = _passes(visited, listed, _service_dates(calendars, probes), model)
-    by_timetable = _match_by_timetable(probes, _while_silent(passes, positions, model), model)
+    hops = materialize(_hops(stop_times, stops, listed, model), "hops")
+    by_timetable = _match_by_timetable(unmatched, hops, calendars, positions, model)
 
     matches = by_timetable.unionByName(by_track, allowMissingColumns=True)
     return unnamed.join(lookup(matches, listed, ["trip_id"]), "msg_id", "left").select(
@@ -148,16 +155,25 @@ def _match_by_track(located: DataFrame, holes: DataFrame, model: MatchModel) ->
     )
 
 
-def _change(name: str) -> Column:
-    return F.col("next")[name] - F.col("here")[name]
+def _change(axis: str) -> Column:
+    return F.col("next")[axis] - F.col("here")[axis]
+
+
+def _length(vector: list[Column]) -> Column:
+    return F.sqrt(sum_of(F.pow(part, 2) for part in vector))
 
 
-def _on_hop(name: str, share: Column) -> Column:
-    return F.col("here")[name] + share * _change(name)
+def _on_hop(share: Column) -> dict[str, Column]:
+    """The point on the ground above the straight line, which a long hop has deep below it."""
+    chord = [F.col("here")[axis] + share * _change(axis) for axis in AXES]
+    lift = F.try_divide(F.lit(EARTH_RADIUS_M), _length(chord))
+    return {axis: part * lift for axis, part in zip(AXES, chord)}
 
 
-def _waypoints(stop_times: DataFrame, stops: DataFrame, spacing_m: float) -> DataFrame:
-    """Points along each hop, from ``here`` to ``next``, with their ``cell`` and timetable time."""
+def _hops(
+    stop_times: DataFrame, stops: DataFrame, listed: DataFrame, model: MatchModel
+) -> DataFrame:
+    """Each hop of each listed trip, with the ``level`` of its grid and its ``pieces`` there."""
     call = [*AXES, "arrival_seconds"]
     located = lookup(
         timetable.completed_times(stop_times).where(present("arrival_seconds")),
@@ -165,23 +181,66 @@ def _waypoints(stop_times: DataFrame, stops: DataFrame, spacing_m: float) -> Dat
         ["stop_id"],
         "inner",
     ).select("trip_id", "stop_sequence", "line_no", *call)
-    hops = timetable.with_next_call(materialize(located, "located-calls"), *call)
-    length = F.sqrt(sum_of(F.pow(_change(axis), 2) for axis in AXES))
-    middle = (F.col("piece") - 0.5) / F.col("pieces")
+    hops = timetable.with_next_call(materialize(located, "located-calls"), *call).select(
+        "trip_id",
+        F.struct(*AXES).alias("here"),
+        F.col("next").dropFields("arrival_seconds").alias("next"),
+        F.col("arrival_seconds").alias("departs"),
+        (F.col("next.arrival_seconds") - F.col("arrival_seconds")).alias("seconds"),
+    )
+    finest = _length([_change(axis) for axis in AXES]) / model.max_path_offset_m
+    excess = F.greatest(finest / _WAYPOINTS_PER_HOP, F.lit(1.0))
+    return (
+        lookup(hops.where(F.col("seconds") >= 0), listed, ["trip_id"], "inner")
+        .withColumn("level", F.ceil(F.log(float(_COARSENING), excess)))
+        .withColumn("pieces", F.floor(finest / F.pow(_COARSENING, "level")) + 1)
+    )
+
+
+def _middle() -> Column:
+    return (F.col("piece") - 0.5) / F.col("pieces")
+
+
+def _waypoints(hops: DataFrame, spacings: dict[int, float]) -> DataFrame:
+    """Each piece of each hop, with the ``cell`` of its middle."""
+    cells = (F.when(F.col("level") == level, own_cell(side)) for level, side in spacings.items())
     return (
-        hops.select("trip_id", F.struct(*call).alias("here"), "next")
-        .where((_change("arrival_seconds") >= 0) & (length <= _LONGEST_STRAIGHT_M))
-        .withColumn("pieces", F.floor(length / spacing_m) + 1)
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
-        .withColumns({name: _on_hop(name, middle) for name in call})
-        .select("trip_id", "here", "next", "arrival_seconds", own_cell(spacing_m).alias("cell"))
+        hops.withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
+        .withColumns(_on_hop(_middle()))
+        .withColumns({"cell": F.coalesce(*cells), "stretch": F.xxhash64(*_STRETCH)})
+        .drop(*AXES)
     )
 
 
-def _probes(located: DataFrame, spacing_m: float) -> DataFrame:
-    """Each position once for every ``cell`` that can hold a waypoint of a path so near to it."""
-    reach = (spacing_m**2 + (spacing_m / 2) ** 2) ** 0.5
-    return with_cells_in_reach(with_axes(located), reach, spacing_m)
+def _probes(located: DataFrame, spacings: dict[int, float], offset_m: float) -> DataFrame:
+    """Each position once for every cell that can hold a waypoint of a path so near to it."""
+
+    def on_level(level: int, side: float) -> DataFrame:
+        reach = (offset_m**2 + (side / 2) ** 2) ** 0.5
+        cells = with_cells_in_reach(with_axes(located), reach, side)
+        return cells.withColumn("level", F.lit(level).cast("long"))
+
+    return reduce(DataFrame.unionByName, map(on_level, spacings, spacings.values()))
+
+
+def _sightings(probes: DataFrame, waypoints: DataFrame, model: MatchModel) -> DataFrame:
+    """Each position with each stretch beside it, and the ``start`` of the hop that it implies."""
+    spot = [*_GRID_CELL, "route_key"]
+    stretches = waypoints.select(*spot, "stretch", *_STRETCH).distinct()
+    projection = F.try_divide(
+        sum_of((F.col(axis) - F.col("here")[axis]) * _change(axis) for axis in AXES),
+        sum_of(F.pow(_change(axis), 2) for axis in AXES),
+    )
+    share = F.col("share")
+    offset = _length([F.col(axis) - foot for axis, foot in _on_hop(share).items()])
+    start = F.col("poll_epoch") - F.round(share * F.col("seconds")).cast("long")
+    return (
+        tiled_join(probes, stretches, spot)
+        .withColumn("share", F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0)))
+        .where(F.col("piece") == F.least(F.floor(share * F.col("pieces")) + 1, F.col("pieces")))
+        .select("msg_id", "poll_epoch", *_WAY, offset.alias("offset_m"), start.alias("start"))
+        .where(F.col("offset_m") <= model.max_path_offset_m)
+    )
 
 
 def _service_dates(calendars: DataFrame, positions: DataFrame) -> DataFrame:
@@ -193,58 +252,60 @@ def _service_dates(calendars: DataFrame, positions: DataFrame) -> DataFrame:
     return timetable.service_dates(calendars, first - _LONGEST_TRIP, last + timedelta(days=1))
 
 
-def _passes(
-    waypoints: DataFrame, listed: DataFrame, service_dates: DataFrame, model: MatchModel
+def _silent_passes(
+    waypoints: DataFrame, service_dates: DataFrame, positions: DataFrame, model: MatchModel
 ) -> DataFrame:
-    """When a trip was ``due`` at each waypoint on each of its dates, to the nearest poll."""
-    due = midnight_epoch(F.col("service_date")) + F.col("arrival_seconds")
-    polls = period_number(due + model.poll_seconds / 2, model.poll_seconds)
-    of_trips = lookup(waypoints, listed, ["trip_id"], "inner")
-    on_dates = lookup(of_trips, service_dates, ["service_id"], "inner")
-    return on_dates.withColumn("due", polls * model.poll_seconds)
-
-
-def _while_silent(passes: DataFrame, positions: DataFrame, model: MatchModel) -> DataFrame:
-    """The passes of trips that were not reporting under their own name at the time."""
+    """Each dated ``start`` on a stretch by a trip that was not reporting at the time."""
     reporting = positions.select(
         "trip_id", period_number(F.col("poll_epoch"), _SILENCE_SECONDS).alias("period")
     )
-    expected = period_number(F.col("due") + model.typical_late_seconds, _SILENCE_SECONDS)
-    timed = passes.withColumn("period", expected)
-    return lookup(timed, reporting.distinct(), reporting.columns, "left_anti")
-
-
-def _match_by_timetable(probes: DataFrame, passes: DataFrame, model: MatchModel) -> DataFrame:
-    spot = ["cell", "route_key"]
-    details = ["trip_id", "service_date", "here", "next"]
-    offers = _under_route_keys(passes).select(*spot, "due", *details)
-    wanted = lookup(offers, probes.select(*spot).distinct(), spot, "left_semi")
-    nearest = asof_join(
-        probes.withColumn("due", F.col("poll_epoch")),
-        first_per_key(wanted, [*spot, "due"], ["trip_id"]),
-        spot,
-        "due",
+    expected = F.col("start") + _middle() * F.col("seconds") + model.typical_late_seconds
+    passes = (
+        lookup(waypoints, service_dates, ["service_id"], "inner")
+        .withColumn("start", midnight_epoch(F.col("service_date")) + F.col("departs"))
+        .withColumn("period", period_number(expected, _SILENCE_SECONDS))
+    )
+    silent = lookup(passes, reporting.distinct(), reporting.columns, "left_anti")
+    return silent.select(*_WAY, "start", "trip_id", "service_date")
+
+
+def _match_by_timetable(
+    located: DataFrame,
+    hops: DataFrame,
+    calendars: DataFrame,
+    positions: DataFrame,
+    model: MatchModel,
+) -> DataFrame:
+    levels = {0, *(level for (level,) in hops.select("level").distinct().collect())}
+    spacings = {level: model.max_path_offset_m * _COARSENING**level for level in levels}
+    probes = materialize(_probes(located, spacings, model.max_path_offset_m), "probes")
+    spots = probes.select(*_GRID_CELL, "route_key").distinct()
+    offered = _under_route_keys(_waypoints(hops, spacings))
+    waypoints = materialize(lookup(offered, spots, spots.columns, "left_semi"), "waypoints")
+    sightings = materialize(_sightings(probes, waypoints, model), "sightings")
+
+    seen = lookup(waypoints, sightings.select(*_WAY).distinct(), _WAY, "left_semi")
+    passes = _silent_passes(seen, _service_dates(calendars, sightings), positions, model)
+    fitted = asof_join(
+        sightings,
+        # Trips that start a stretch in the same second fit every position equally well.
+        first_per_key(passes, [*_WAY, "start"], ["trip_id"]),
+        _WAY,
+        "start",
         "pass",
         before=model.max_late_seconds,
         after=model.max_early_seconds,
+        cost=lambda early: model.timing_misfit(-early),
     )
-    projection = F.try_divide(
-        sum_of((F.col(axis) - F.col("here")[axis]) * _change(axis) for axis in AXES),
-        sum_of(F.pow(_change(axis), 2) for axis in AXES),
-    )
-    share, offset, delay = F.col("share"), F.col("offset_m"), F.col("delay_seconds")
-    due = midnight_epoch(F.col("service_date")) + F.round(_on_hop("arrival_seconds", share))
-    fit = {
-        "offset_m": F.sqrt(sum_of(F.pow(F.col(a) - _on_hop(a, share), 2) for a in AXES)),
-        "delay_seconds": (F.col("poll_epoch") - due).cast("int"),
-        "matched_by": F.lit("timetable"),
-    }
-    timing = F.greatest(delay / model.typical_late_seconds, -delay / model.typical_early_seconds)
-    candidates = (
-        nearest.select("msg_id", "poll_epoch", *AXES, "pass.*")
-        .withColumn("share", F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0)))
-        .withColumns(fit)
-        .where(offset <= model.max_path_offset_m)
-        .select(*_MATCH, delay, (offset / model.typical_offset_m + timing).alias("misfit"))
+    delay = (F.col("start") - F.col("pass.start")).cast("int")
+    misfit = F.col("offset_m") / model.typical_offset_m + model.timing_misfit(delay)
+    candidates = fitted.where(present("pass")).select(
+        "msg_id",
+        "pass.trip_id",
+        "pass.service_date",
+        F.lit("timetable").alias("matched_by"),
+        "offset_m",
+        delay.alias("delay_seconds"),
+        misfit.alias("misfit"),
     )
     return first_per_key(candidates, ["msg_id"], ["misfit"]).drop("misfit")

@@ -85,6 +85,22 @@ def test_vehicles_that_share_a_trip_id_draw_no_line_between_their_towns(table):
     assert len(shape) < 100
 
 
+def test_a_sparse_run_is_drawn_at_the_spacing_asked_for(table):
+    rows = [
+        {
+            "trip_id": "t",
+            "poll_epoch": MIDNIGHT + 40_000 + 120 * poll,
+            "latitude": 50 + 4000 * poll / METRES_PER_DEGREE,
+            "longitude": 8.0,
+        }
+        for poll in range(11)
+    ]
+    trips = table("trips", [{"trip_id": "t", "route_id": "A"}])
+    shape = route_shapes(table("vehicle_positions", rows), trips).orderBy("point_no")
+    steps = np.diff(np.ravel(rows_of(shape, "latitude"))) * METRES_PER_DEGREE
+    assert len(steps) >= 400 and steps == pytest.approx(100, abs=1)
+
+
 def withheld_and_guessed(spark, data_dir: str, *unit: str) -> tuple[int, int, int]:
     """Blind a tenth of the units; count their positions, the guesses and the right guesses."""
     positions = read_table(spark, data_dir, "vehicle_positions")
@@ -168,6 +184,40 @@ def test_matching_respects_time_calendar_and_the_trips_own_positions(table):
     )
 
 
+def match_on_one_hop(table, length_m: int, departures: list[int], sightings: list[tuple]):
+    """Match (share of the way, minute) on a northbound hop that takes 20 minutes from 08:00 on."""
+
+    def latitude(share: float) -> float:
+        return 50 + share * length_m / METRES_PER_DEGREE
+
+    positions = [
+        {"latitude": latitude(share), "longitude": 8.0, "poll_epoch": MIDNIGHT + 28_800 + 60 * m}
+        for share, m in sightings
+    ]
+    trips = [{"trip_id": str(m), "route_id": "A", "service_id": "daily"} for m in departures]
+    stop_times = [
+        {"trip_id": str(m), "stop_id": str(n), "stop_sequence": n, "arrival_time": f"8:{due:02}:00"}
+        for m in departures
+        for n, due in enumerate([m, m + 20])
+    ]
+    stops = [{"stop_id": str(n), "stop_lat": latitude(n), "stop_lon": 8.0} for n in (0, 1)]
+    march = {"start_date": date(2024, 3, 1), "end_date": date(2024, 3, 31)}
+    calendars = [{"service_id": "daily", **dict.fromkeys(schemas.WEEKDAYS, 1), **march}]
+    names = ("vehicle_positions", "trips", "stop_times", "stops", "calendars")
+    matched = match_trips(*map(table, names, (positions, trips, stop_times, stops, calendars)))
+    return rows_of(matched.orderBy("msg_id"), "trip_id", "delay_seconds")
+
+
+@pytest.mark.parametrize("length_m", [22_000, 400_000])
+def test_a_vehicle_on_a_long_hop_is_matched(table, length_m):
+    assert match_on_one_hop(table, length_m, [0], [(0, 0), (0.5, 10)]) == [("0", 0), ("0", 0)]
+
+
+def test_a_late_bus_is_not_taken_for_the_next_one_running_early(table):
+    found = match_on_one_hop(table, 4000, [0, 10, 20], [(0.5, 16), (0.5, 19)])
+    assert found == [("0", 360), ("10", -60)]
+
+
 def test_awkward_rows(spark, awkward_dir):
     positions = read_rows(awkward_dir, "vehicle_positions")
     unnamed = {(row["msg_id"],) for row in positions if row["trip_id"] is None}

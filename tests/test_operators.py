@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delayline.operators import ordered, quantiles, spatial
-from delayline.operators.asof import asof_join
+from delayline.operators.asof import asof_join, nearest_join
 from delayline.operators.components import connected_components
 from delayline.operators.correlation import correlation_matrix
 from delayline.operators.groups import bundle
@@ -128,6 +128,27 @@ def test_asof_join(frame, chance, before, after):
     assert_rows(found, [(*row, closest(*row)) for row in rows])
 
 
+@pytest.mark.parametrize("task_rows", ["1", "1000"])
+def test_nearest_join(frame, chance, settings, task_rows):
+    settings({ordered.TASK_ROWS_SETTING: task_rows})
+    records = [(chance.choice("ab"), 1000 * chance.randint(-9, 9), 99 - n) for n in range(20)]
+    rows = [(key, time) for key in "aabc" for time in range(-12_000, 12_000, 500)]
+    joined = nearest_join(
+        frame("key string, time long", rows),
+        frame("key string, time long, id int", records),
+        ["key"],
+        "time",
+        "id",
+        "found",
+    )
+    expected = [
+        (key, time, min((abs(t - time), n) for k, t, n in records if k == key)[1])
+        for key, time in rows
+        if key != "c"
+    ]
+    assert_rows(joined.select("key", "time", "found.id"), expected)
+
+
 def test_exact_quantiles(frame, chance):
     groups = {n: sorted(chance.randint(-20, 20) for _ in range(n)) for n in (1, 2, 10, 100, 101)}
     rows = frame("size int, value int", [(n, v) for n, values in groups.items() for v in values])
