@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from delayline import schemas
 from delayline.functions.times import utc_date, utc_midnight, utc_yesterday
 from delayline.plans.quality import with_outcome
-from delayline.sources.feed_wire import with_entities
+from delayline.sources.feed_wire import as_polls
 from delayline.sources.partitioned import write_partitions
 from delayline.sources.payloads import EVENT_TABLES, decode_events
 from delayline.sources.scratch import cached
@@ -44,7 +44,7 @@ def archive_day(
 
     if feed_blobs is not None:
         blobs = store("feed_blobs", feed_blobs.where(utc_date(F.col("poll_epoch")) == day))
-        store("feed_polls", _decoded(blobs))
+        store("feed_polls", as_polls(blobs))
     if event_topic:
         messages = store("event_messages", _received_on(spark, event_topic, day))
         with cached(with_outcome(decode_events(messages)).drop("payload")) as events:
@@ -53,18 +53,11 @@ def archive_day(
     if minute_topic:
         store("delay_messages", _received_on(spark, minute_topic, day))
     if warehouse:
-        store("route_delay_history", warehouse.daily.read(spark, [day], written_at=True))
+        daily = warehouse.daily.read(spark, [day], written_at=True)
+        store("route_delay_history", daily.where(warehouse.is_live(spark)))
 
 
 def _received_on(spark: SparkSession, topic: MessageSource, day: date) -> DataFrame:
     start, end = utc_midnight(day), utc_midnight(day + timedelta(days=1))
     received = F.col("received_at")
     return topic.read(spark, start).where((received >= start) & (received < end))
-
-
-def _decoded(blobs: DataFrame) -> DataFrame:
-    """Every fetch as a poll. An empty body is an empty message, and a malformed one a failure."""
-    bodiless = blobs.where(F.coalesce(F.length("body"), F.lit(0)) == 0)
-    no_entities = F.when(F.col("body").isNotNull(), F.array().cast(schemas.FEED_ENTITIES))
-    polls = with_entities(blobs).unionByName(bodiless.withColumn("entity", no_entities))
-    return polls.withColumnRenamed("blob_id", "poll_id")

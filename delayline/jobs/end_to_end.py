@@ -18,7 +18,7 @@ def feeds_to_warehouse(
 
     The stages exchange the same JSON messages as the separate jobs do. Each run has its own
     hand-over folders and replaces the dates it covers, so a run that stopped can simply be
-    repeated.
+    repeated. Dates that have expired into the monthly archive are left as they are.
     """
     spark = feed_polls.sparkSession
     event_topic = FolderTopic(scratch_path(spark, "events"))
@@ -28,5 +28,6 @@ def feeds_to_warehouse(
     minutes = rollups.all_minute_delays(decode_events(event_topic.read(spark)))
     delay_topic.publish(encode_minute_delays(minutes))
     route_days = rollups.daily_delays(decode_minute_delays(delay_topic.read(spark)))
-    warehouse.daily.replace_partitions(rollups.with_listed_names(route_days, routes))
+    live = route_days.where(warehouse.is_live(spark))
+    warehouse.daily.replace_partitions(rollups.with_listed_names(live, routes))
     return spark.table(warehouse.register(spark, database)).select(*schemas.DAILY.names)

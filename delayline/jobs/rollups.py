@@ -62,16 +62,19 @@ def backfill(
     """Compute every date in the topic and upsert the route-days into the warehouse.
 
     The topic may hold only part of a date, so stored routes that it lacks are kept. With a
-    ``database``, new dates are registered there. Returns each written route-day with its
-    ``outcome``, "updated" or "inserted".
+    ``database``, new dates are registered there. Returns each route-day with its ``outcome``:
+    "updated", "inserted", or "expired" if it was not written because its date is in the archive.
     """
     route_days = rollups.daily_delays(decode_minute_delays(source.read(spark)))
     fresh = materialize(rollups.with_first_names(route_days, routes), "route-days")
-    stored = warehouse.daily.read_for_update(spark, warehouse.daily.partitions_of(fresh))
-    known = stored.select(*ROUTE_DAY, F.lit("updated").alias("outcome")).distinct()
-    outcomes = lookup(fresh.select(*ROUTE_DAY), known, ROUTE_DAY, nulls_match=True)
-    outcomes = materialize(outcomes.fillna({"outcome": "inserted"}), "outcomes")
-    warehouse.daily.upsert(fresh, ROUTE_DAY)
+    is_live = warehouse.is_live(spark)
+    live = fresh.where(is_live)
+    stored = warehouse.daily.read_for_update(spark, warehouse.daily.partitions_of(live))
+    known = stored.select(*ROUTE_DAY, F.lit(True).alias("is_stored")).distinct()
+    outcome = F.when(~is_live, "expired").when(F.col("is_stored"), "updated").otherwise("inserted")
+    outcomes = lookup(fresh, known, ROUTE_DAY, nulls_match=True)
+    outcomes = materialize(outcomes.select(*ROUTE_DAY, outcome.alias("outcome")), "outcomes")
+    warehouse.daily.upsert(live, ROUTE_DAY)
     if database:
         warehouse.register(spark, database)
     return outcomes

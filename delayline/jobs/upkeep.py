@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from delayline.functions.times import utc_today
 from delayline.plans import reports, upkeep
+from delayline.sources import files
 from delayline.sources.scratch import materialize
-from delayline.sources.warehouse import DEFAULT_DATABASE, Warehouse
+from delayline.sources.warehouse import (
+    DEFAULT_DATABASE,
+    Warehouse,
+    run_catalog_script,
+    table_name,
+    warn_if_transient,
+)
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +24,13 @@ _SAMPLE_ROWS = 5
 
 
 def load_history(route_delay_history: DataFrame, warehouse: Warehouse) -> None:
-    """Load an export of daily rows into the warehouse, replacing the dates that it holds."""
+    """Load an export of daily rows into the warehouse, replacing the dates that it holds.
+
+    An export with dates that have expired into the monthly archive is refused.
+    """
+    spark = route_delay_history.sparkSession
+    if warehouse.horizon(spark) and route_delay_history.where(~warehouse.is_live(spark)).take(1):
+        raise ValueError(f"The dates before {warehouse.horizon(spark)} have expired.")
     warehouse.daily.replace_partitions(route_delay_history)
 
 
@@ -36,6 +49,41 @@ def register_table(
     )
 
 
+def save_catalog_script(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    database: str = DEFAULT_DATABASE,
+    destination: str | None = None,
+) -> None:
+    """Save the SQL that registers the daily table in any catalog, or print it."""
+    warn_if_transient(spark)
+    script = warehouse.catalog_script(spark, database)
+    if destination:
+        files.write_text(spark, destination, script)
+    else:
+        print(script, end="")
+
+
+def restore_table(spark: SparkSession, script: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Run a saved script; return the daily table's columns as the catalog then has them.
+
+    ``value_count`` is the number of non-null values that are read through the table's name.
+    """
+    run_catalog_script(spark, files.read_text(spark, script))
+    described = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(column.isPartition).alias("is_partition"),
+            F.count(column.name).alias("value_count"),
+        )
+        for number, column in enumerate(spark.catalog.listColumns(table_name(database)), 1)
+    ]
+    columns = spark.table(table_name(database)).agg(F.array(*described).alias("columns"))
+    return columns.select(F.inline("columns"))
+
+
 def inspect_table(spark: SparkSession, warehouse: Warehouse, rows: int = _SAMPLE_ROWS) -> DataFrame:
     """Log the daily table's numbers of records and files; return its first and last rows."""
     daily = warehouse.read_daily(spark)
@@ -55,7 +103,8 @@ def compact(
     written = route_delay_history
     if written is None:
         written = warehouse.daily.read_for_update(spark, written_at=True)
-    latest = materialize(upkeep.latest_route_days(written), "latest-rows")
+    live = written.where(warehouse.is_live(spark))
+    latest = materialize(upkeep.latest_route_days(live), "latest-rows")
     warehouse.daily.rewrite_partitions(latest)
     return latest
 
@@ -74,7 +123,8 @@ def fill_names(
     daily = route_delay_history
     if daily is None:
         daily = warehouse.daily.read_for_update(spark)
-    named = materialize(upkeep.fill_missing_names(daily, routes), "named-rows")
+    live = daily.where(warehouse.is_live(spark))
+    named = materialize(upkeep.fill_missing_names(live, routes), "named-rows")
     warehouse.daily.rewrite_partitions(named)
     return named
 
@@ -89,8 +139,9 @@ def apply_retention(
     """Fold the dates older than ``keep_days`` into the monthly archive; return both tiers.
 
     Completing the archive is what expires the dates, so no row is ever lost or counted twice.
-    They leave the warehouse's reads at once and, given a ``database``, the catalog table. Their
-    folders are logged, not deleted: reclaiming storage is left to its lifecycle rules.
+    From then on no job reads or writes them and, given a ``database``, the catalog table lacks
+    them. The library deletes no stored data. The expired folders are listed in the table's file
+    ``_EXPIRED`` for the storage's own tools, and until then a plain read of the folder has them.
     """
     cutoff = (today or utc_today()) - timedelta(keep_days)
     horizon = warehouse.horizon(spark) or date.min
@@ -100,8 +151,11 @@ def apply_retention(
     if expiring:
         sums = upkeep.monthly_sums(warehouse.daily.read(spark, expiring))
         sums.write.mode("overwrite").parquet(warehouse.archive_path(cutoff))
-        for day in expiring:
-            log.info("Archived and no longer read: %s", warehouse.daily.partition_path(day))
+    if warehouse.horizon(spark):
+        folders = [warehouse.daily.partition_path(day) for day in warehouse.expired_dates(spark)]
+        listing = files.join(warehouse.daily.path, "_EXPIRED")
+        files.write_text(spark, listing, "".join(f"{folder}\n" for folder in folders))
+        log.info("%d archived folders can be deleted, as listed in %s.", len(folders), listing)
     if database:
         warehouse.register(spark, database)
     return upkeep.retention_tiers(warehouse.read_daily(spark), warehouse.read_archive(spark))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from delayline.jobs.end_to_end import feeds_to_warehouse
 from delayline.jobs.ingest import ingest_blobs, ingest_polls
 from delayline.jobs.rollups import replay_minutes
-from delayline.queries.places import scratch_database, scratch_topic, scratch_warehouse
-from delayline.sources.scratch import scratch_path
+from delayline.queries.places import scratch_topic, scratch_warehouse
+from delayline.sources.scratch import scratch_database, scratch_path
 from delayline.sources.tables import read_table, read_tables
 
 

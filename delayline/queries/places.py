@@ -1,14 +1,13 @@
 """Where the queries that run jobs read their topics and put their outputs."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.sources.payloads import decode_minute_delays
 from delayline.sources.scratch import scratch_path
-from delayline.sources.tables import table_path
+from delayline.sources.tables import read_table, table_path
+from delayline.sources.timetable_files import write_timetable_file
 from delayline.sources.topics import FolderTopic, MessageArchive
-from delayline.sources.warehouse import DEFAULT_DATABASE, Warehouse
+from delayline.sources.warehouse import Warehouse
 
 
 def archive(data_dir: str, table: str) -> MessageArchive:
@@ -21,6 +20,14 @@ def archived_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_minute_delays(archive(data_dir, "delay_messages").read(spark))
 
 
+def timetable_folder(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Some of a dataset's timetable tables, as the CSV files that jobs read."""
+    folder = scratch_path(spark, "timetable")
+    for table in tables:
+        write_timetable_file(read_table(spark, data_dir, table), folder, table)
+    return folder
+
+
 def scratch_topic(spark: SparkSession) -> FolderTopic:
     """A new, empty topic."""
     return FolderTopic(scratch_path(spark, "topic"))
@@ -29,8 +36,3 @@ def scratch_topic(spark: SparkSession) -> FolderTopic:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse."""
     return Warehouse(scratch_path(spark, "warehouse"))
-
-
-def scratch_database() -> str:
-    """An unused database name, so that a scratch warehouse never displaces a real table."""
-    return f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from delayline.jobs import rollups, upkeep
 from delayline.operators.joins import lookup
 from delayline.queries import defaults
-from delayline.queries.places import archive, scratch_database, scratch_warehouse
-from delayline.sources.scratch import scratch_path
+from delayline.queries.places import archive, scratch_warehouse, timetable_folder
+from delayline.sources.scratch import scratch_database, scratch_path
 from delayline.sources.tables import read_table, read_tables
-from delayline.sources.timetable_files import write_timetable_file
 from delayline.sources.warehouse import ROUTE_DAY, Warehouse
 
 
@@ -20,12 +19,6 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _timetable_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "timetable")
-    write_timetable_file(read_table(spark, data_dir, "routes"), folder, "routes")
-    return folder
-
-
 def nightly_route_delay(
     spark: SparkSession, data_dir: str, run_date: date = defaults.WORKDAY
 ) -> DataFrame:
@@ -34,7 +27,8 @@ def nightly_route_delay(
     Every minute weighs the same. Routes that the timetable lacks stay, without names, and one
     listed under two names gets a row for each.
     """
-    source, timetable = archive(data_dir, "delay_messages"), _timetable_folder(spark, data_dir)
+    source = archive(data_dir, "delay_messages")
+    timetable = timetable_folder(spark, data_dir, "routes")
     return rollups.run_nightly(spark, source, timetable, scratch_warehouse(spark), run_date)
 
 
@@ -57,7 +51,8 @@ def nightly_rerun_replace_date(
     The date's old rows are replaced as a whole and no other date is touched, so any number of
     ``runs`` is safe.
     """
-    source, timetable = archive(data_dir, "delay_messages"), _timetable_folder(spark, data_dir)
+    source = archive(data_dir, "delay_messages")
+    timetable = timetable_folder(spark, data_dir, "routes")
     warehouse = _loaded_warehouse(spark, data_dir)
     for _ in range(runs):
         rollups.run_nightly(spark, source, timetable, warehouse, run_date)
@@ -95,6 +90,17 @@ def warehouse_table_init(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.register_table(spark, _loaded_warehouse(spark, data_dir), scratch_database())
 
 
+def warehouse_catalog_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table's columns, after a saved SQL script alone has registered it.
+
+    Without a metastore a registration ends with its session. The script outlives it, needs none of
+    this library, and also finds dates that were added after it was written.
+    """
+    database, script = scratch_database(), scratch_path(spark, "script")
+    upkeep.save_catalog_script(spark, _loaded_warehouse(spark, data_dir), database, script)
+    return upkeep.restore_table(spark, script, database)
+
+
 def warehouse_dedupe_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo appended reruns: the latest row of each route and date, in few files.
 

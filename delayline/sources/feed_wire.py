@@ -172,3 +172,11 @@ def with_entities(feed_blobs: DataFrame) -> DataFrame:
     """The fetches that have a body, with its ``entity`` list; that is null if it is malformed."""
     decode = F.arrow_udf(decode_bodies, schemas.FEED_ENTITIES)
     return feed_blobs.where(F.length("body") > 0).withColumn("entity", decode("body"))
+
+
+def as_polls(feed_blobs: DataFrame) -> DataFrame:
+    """Every fetch as a poll. An empty body is an empty message, and a malformed one a failure."""
+    bodiless = feed_blobs.where(F.coalesce(F.length("body"), F.lit(0)) == 0)
+    no_entities = F.when(F.col("body").isNotNull(), F.array().cast(schemas.FEED_ENTITIES))
+    polls = with_entities(feed_blobs).unionByName(bodiless.withColumn("entity", no_entities))
+    return polls.withColumnRenamed("blob_id", "poll_id")

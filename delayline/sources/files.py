@@ -1,5 +1,7 @@
 """File system questions, asked through Hadoop so that object stores work like local folders."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -67,3 +69,23 @@ def mark(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     system.createNewFile(location)
     return system.getFileStatus(location).getModificationTime()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Save a short text as the file ``path``."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

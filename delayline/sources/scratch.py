@@ -28,6 +28,7 @@ class OwnFolder:
 
 
 _application_folders: dict[str, OwnFolder] = {}
+_databases: list[str] = []
 
 
 @cache
@@ -54,6 +55,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, _application_folders[application].path, label).path
 
 
+def scratch_database() -> str:
+    """An unused database name, so that a scratch warehouse never displaces a real table."""
+    _databases.append(f"delayline_{uuid.uuid4().hex}")
+    return _databases[-1]
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
@@ -76,6 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch tables. DataFrames that read them become unusable."""
+    while _databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
     folder = _application_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
         folder.remove()

@@ -1,9 +1,11 @@
 """The warehouse folder: daily and hourly route delays, the monthly archive, and the catalog."""
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayline import schemas
@@ -11,6 +13,8 @@ from delayline.sources import files
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
 DAILY_TABLE = "route_delay_daily"
 HOURLY_TABLE = "route_delay_hourly"
 DEFAULT_DATABASE = "transit"
@@ -19,15 +23,19 @@ ROUTE_DAY = ["event_date", "route_id"]
 _ARCHIVE = "route_delay_monthly"
 _ARCHIVE_PREFIX = "before-"
 
-_CREATE_TABLE = """
+_COMMENTS = {
+    DAILY_TABLE: "Mean delay by route and UTC date",
+    HOURLY_TABLE: "Mean delay by route and UTC hour",
+}
+_STATEMENT_END = ";\n"
+_CREATE_TABLE = """\
 CREATE TABLE IF NOT EXISTS {name} ({columns})
 USING PARQUET
 OPTIONS (compression 'snappy')
 PARTITIONED BY (event_date)
 LOCATION {location}
 COMMENT {comment}
-TBLPROPERTIES ('parquet.compression' = 'snappy')
-"""
+TBLPROPERTIES ('parquet.compression' = 'snappy')"""
 
 
 @dataclass(frozen=True)
@@ -51,9 +59,12 @@ class Warehouse:
 
     def read_daily(self, spark: SparkSession) -> DataFrame:
         """The daily rows that have not expired into the monthly archive."""
-        rows = self.daily.read(spark)
+        return self.daily.read(spark).where(self.is_live(spark))
+
+    def is_live(self, spark: SparkSession) -> Column:
+        """Whether a row's date has not expired. All that reads or writes daily rows must ask."""
         horizon = self.horizon(spark)
-        return rows.where(F.col("event_date") >= horizon) if horizon else rows
+        return F.col("event_date") >= horizon if horizon else F.lit(True)
 
     def archive_path(self, cutoff: date) -> str:
         """Where a retention run keeps the monthly sums of the dates that it expires."""
@@ -85,34 +96,96 @@ class Warehouse:
         with the date folders, so this can follow every write. The hourly table is registered
         beside it once it has a date.
         """
-        schema = _identifier(database)
-        home = _literal(files.qualified(spark, files.join(self.root, "databases", database)))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {home}")
-        name = f"{schema}.{DAILY_TABLE}"
-        _register(spark, name, self.daily, "Mean delay by route and UTC date")
-        if self.hourly.partitions(spark):
-            hourly_name = f"{schema}.{HOURLY_TABLE}"
-            _register(spark, hourly_name, self.hourly, "Mean delay by route and UTC hour")
-        expired = [f"PARTITION (event_date = '{day}')" for day in self.expired_dates(spark)]
+        warn_if_transient(spark)
+        spark.sql(self._create_database(spark, database))
+        name = _declare(spark, database, DAILY_TABLE, self.daily)
+        expired = self.expired_dates(spark)
         if expired:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(expired)}")
+            # A repair would add the expired folders too, if only until they are dropped again.
+            live = sorted(set(self.daily.partitions(spark)) - set(expired))
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partitions(expired, ', ')}")
+            spark.sql(f"MSCK REPAIR TABLE {name} DROP PARTITIONS")
+            if live:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_partitions(live, ' ')}")
+        else:
+            spark.sql(_repair(name))
+        if self.hourly.partitions(spark):
+            spark.sql(_repair(_declare(spark, database, HOURLY_TABLE, self.hourly)))
         return name
 
+    def catalog_script(self, spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
+        """Plain SQL that declares the daily table with whatever dates it has when the SQL is run.
+
+        Running it again does no harm. The dates that have expired so far are named and left out,
+        so it should be saved anew after each retention run.
+        """
+        name, expired = table_name(database), self.expired_dates(spark)
+        files.make_folder(spark, self.daily.path)
+        statements = [
+            self._create_database(spark, database),
+            _create_table(spark, database, DAILY_TABLE, self.daily),
+            _repair(name),
+        ]
+        if expired:
+            statements.append(f"ALTER TABLE {name} DROP IF EXISTS {_partitions(expired, ', ')}")
+        return "\n".join(statement + _STATEMENT_END for statement in statements)
+
     def expired_dates(self, spark: SparkSession) -> list[str]:
-        """The archived dates whose folders still exist. Nothing reads them any more."""
+        """The archived dates whose folders still exist. The library no longer reads them."""
         horizon = self.horizon(spark)
         if horizon is None:
             return []
         return [day for day in self.daily.partitions(spark) if day < horizon.isoformat()]
 
+    def _create_database(self, spark: SparkSession, database: str) -> str:
+        home = _literal(files.qualified(spark, files.join(self.root, "databases", database)))
+        return f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {home}"
+
+
+def table_name(database: str, table: str = DAILY_TABLE) -> str:
+    """The name by which SQL finds a table of the warehouse."""
+    return f"{_identifier(database)}.{table}"
+
+
+def run_catalog_script(spark: SparkSession, script: str) -> None:
+    """Run the text of ``Warehouse.catalog_script``, as any SQL client could."""
+    warn_if_transient(spark)
+    for statement in filter(str.strip, script.split(_STATEMENT_END)):
+        spark.sql(statement)
+
+
+def warn_if_transient(spark: SparkSession) -> None:
+    """Say so if what is registered now will be gone when the session ends."""
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and spark.catalog.currentCatalog() == "spark_catalog":
+        log.warning(
+            "This session's catalog is in memory, so its tables end with the session. Use a"
+            " metastore, or run the SQL from `delayline warehouse script` in each session."
+        )
+
+
+def _create_table(spark: SparkSession, database: str, name: str, table: PartitionedTable) -> str:
+    return _CREATE_TABLE.format(
+        name=table_name(database, name),
+        columns=table.schema.toDDL(),
+        location=_literal(files.qualified(spark, table.path)),
+        comment=_literal(_COMMENTS[name]),
+    )
+
+
+def _declare(spark: SparkSession, database: str, name: str, table: PartitionedTable) -> str:
+    files.make_folder(spark, table.path)
+    spark.sql(_create_table(spark, database, name, table))
+    _require_location(spark, table_name(database, name), files.qualified(spark, table.path))
+    return table_name(database, name)
+
+
+def _repair(name: str) -> str:
+    return f"MSCK REPAIR TABLE {name} SYNC PARTITIONS"
+
 
-def _register(spark: SparkSession, name: str, table: PartitionedTable, comment: str) -> None:
-    location = files.qualified(spark, table.path)
-    files.make_folder(spark, location)
-    literals = {"location": _literal(location), "comment": _literal(comment)}
-    spark.sql(_CREATE_TABLE.format(name=name, columns=table.schema.toDDL(), **literals))
-    _require_location(spark, name, location)
-    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+def _partitions(days: Iterable[str], separator: str) -> str:
+    return separator.join(f"PARTITION (event_date = {_literal(day)})" for day in days)
 
 
 def _identifier(name: str) -> str:
@@ -120,7 +193,7 @@ def _identifier(name: str) -> str:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
 
 def _require_location(spark: SparkSession, table: str, location: str) -> None:

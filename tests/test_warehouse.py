@@ -12,8 +12,8 @@ from delayline import schemas
 from delayline.functions.times import utc_today
 from delayline.jobs import end_to_end, rollups, upkeep
 from delayline.plans import reports
-from delayline.queries.places import scratch_database
 from delayline.sources.partitioned import PartitionedTable, write_partitions
+from delayline.sources.scratch import scratch_database
 from delayline.sources.topics import FolderTopic
 from delayline.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, rows_of
@@ -205,6 +205,54 @@ def test_nightly_refuses_a_date_that_has_expired(spark, frame, topic, warehouse,
         rollups.run_nightly(spark, topic((MONDAY, "A", 7)), str(tmp_path), warehouse, MONDAY)
 
 
+def test_no_job_touches_or_shows_an_expired_date(
+    spark, frame, table, topic, warehouse, monkeypatch
+):
+    history = frame(schemas.DAILY, nameless((MONDAY, "A", 1.0), (TUESDAY, "A", 2.0)))
+    upkeep.load_history(history, warehouse)
+    upkeep.apply_retention(spark, warehouse, TUESDAY, 0)
+    expired_files, routes = files_of(warehouse, MONDAY), table("routes", [])
+    listed = Path(warehouse.daily.path, "_EXPIRED").read_text()
+    assert listed.splitlines() == [warehouse.daily.partition_path(MONDAY)]
+
+    for result in (upkeep.compact(spark, warehouse), upkeep.fill_names(spark, routes, warehouse)):
+        assert rows_of(result, "event_date") == [(TUESDAY,)]
+    source = topic((MONDAY, "B", 5), (TUESDAY, "B", 6))
+    outcomes = rollups.backfill(spark, source, routes, warehouse)
+    assert_rows(outcomes, [(MONDAY, "B", "expired"), (TUESDAY, "B", "inserted")])
+    with pytest.raises(ValueError, match="expired"):
+        upkeep.load_history(history, warehouse)
+    assert files_of(warehouse, MONDAY) == expired_files
+
+    database, run_sql, ever_registered = scratch_database(), spark.sql, set()
+
+    def run_and_look(statement: str):
+        result, name = run_sql(statement), f"{database}.route_delay_daily"
+        if spark.catalog.tableExists(name):
+            ever_registered.update(rows_of(run_sql(f"SHOW PARTITIONS {name}")))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    warehouse.register(spark, database)
+    assert ever_registered == {(f"event_date={TUESDAY}",)}
+
+
+def test_a_saved_script_restores_the_table_with_later_dates(
+    spark, frame, warehouse, tmp_path, caplog
+):
+    database, script = scratch_database(), str(tmp_path / "catalog.sql")
+    upkeep.load_history(frame(schemas.DAILY, nameless((MONDAY, "A", 1.0))), warehouse)
+    upkeep.save_catalog_script(spark, warehouse, database, script)
+    assert "end with the session" in caplog.text and not spark.catalog.databaseExists(database)
+
+    upkeep.load_history(frame(schemas.DAILY, nameless((TUESDAY, None, 2.0))), warehouse)
+    untouched = files_of(warehouse, MONDAY)
+    for _ in range(2):
+        restored = upkeep.restore_table(spark, script, database)
+        assert rows_of(restored, "value_count") == [(1,), (0,), (0,), (2,), (2,)]
+    assert files_of(warehouse, MONDAY) == untouched
+
+
 def test_a_sawtooth_day_averages_to_zero_also_after_a_stop(table, warehouse, monkeypatch):
     def poll(minute: int) -> dict:
         update = {"stop_id": "s", "arrival": {"delay": minute % 15 - 7}}
