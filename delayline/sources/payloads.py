@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from delayline import schemas
 from delayline.functions.columns import any_of
@@ -18,6 +18,7 @@ TRIP_UPDATE = "trip_update"
 VEHICLE_POSITION = "vehicle_position"
 EVENT_TABLES = {TRIP_UPDATE: "trip_updates", VEHICLE_POSITION: "vehicle_positions"}
 
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITTEN_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
@@ -27,16 +28,25 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _with_quoted_ids(payload: Column, schema: StructType) -> Column:
+    """Numbers in text fields as strings. The JSON reader would turn the route 1e1 into 10.0."""
+    names = "|".join(field.name for field in schema if field.dataType == schemas.TEXT)
+    return F.regexp_replace(payload, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
 def _decode(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the payload's fields and ``is_broken``."""
-    # The JSON reader stops after the first value and would accept trailing garbage. Inside an
-    # envelope it reaches ``complete`` only if the payload ends where its object ends.
-    wrapped = F.concat(F.lit('{"body":'), F.col("payload"), F.lit(',"complete":true}'))
-    envelope = schemas.record(body=schema, complete=BooleanType())
+    # The JSON reader stops after the first value and would accept trailing garbage. So the payload
+    # is read as the first of two list elements. The second holds its hash, which it can't imitate.
+    payload, seal = _with_quoted_ids(F.col("payload"), schema), F.xxhash64("payload")
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    envelope = ArrayType(schemas.record(schema, _seal=schemas.LONG))
+    is_sealed = (F.size("_read") == 2) & (F.get("_read", 1)["_seal"] == seal)
     return (
         messages.withColumn("_read", _evaluated_once(F.from_json(wrapped, envelope, _STRICT_JSON)))
-        .withColumn("_read", F.when(F.col("_read.complete"), F.col("_read.body")))
+        .withColumn("_read", F.when(is_sealed, F.get("_read", 0)))
         .select(*messages.columns, "_read.*", F.col("_read").isNull().alias("is_broken"))
+        .drop("_seal")
     )
 
 

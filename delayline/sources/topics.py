@@ -5,20 +5,25 @@ column, so a job neither knows nor cares which kind it is given.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Literal
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from delayline import schemas
+from delayline.session import ship_with_tasks
 from delayline.sources import files
 from delayline.sources.checkpoints import is_first_run, require_own_output
-from delayline.sources.tables import on_all_cores, read_parquet, stream_parquet
+from delayline.sources.tables import on_all_cores, stream_parquet
+
+ship_with_tasks(__name__)
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -114,22 +119,28 @@ class KafkaTopic(Topic):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A folder of text files with one message per line. Stream writes are exactly once."""
+    """A folder of text files with one message per line. Stream writes are exactly once.
+
+    Message ids rise with the lines of a file, from a hash of its name.
+    """
 
     path: str
     max_files: int | None = None
 
     @staticmethod
     def _to_messages(lines: DataFrame) -> DataFrame:
+        # A split has fewer lines than twice its bytes, so its ids stay below the next split's.
+        file_id = F.shiftright(F.xxhash64("_metadata.file_name"), 1)
+        number = F.arrow_udf(_count_up, schemas.LONG).asNondeterministic()
         return lines.select(
-            F.xxhash64("_metadata.file_name", "value").alias("msg_id"),
+            number(file_id + 2 * F.col("_metadata.file_block_start")).alias("msg_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("payload"),
         )
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        messages = self._to_messages(spark.read.text(self.path))
-        return messages.where(F.col("received_at") >= since) if since else messages
+        lines, written = spark.read.text(self.path), F.col("_metadata.file_modification_time")
+        return self._to_messages(lines.where(written >= since) if since else lines)
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         reader = spark.readStream
@@ -149,19 +160,40 @@ class FolderTopic(Topic):
 
 @dataclass(frozen=True)
 class MessageArchive(MessageSource):
-    """Messages saved as Parquet with their original ids and arrival times."""
+    """Messages saved as Parquet with their original ids and arrival times.
+
+    With ``seek``, a read trusts those times and skips what arrived before ``since``, without
+    opening the folders of earlier archive dates.
+    """
 
     path: str
     max_files: int | None = None
+    seek: bool = False
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return on_all_cores(read_parquet(spark, self.path, schemas.MESSAGE), "msg_id")
+        messages = spark.read.schema(schemas.MESSAGE).parquet(self.path)
+        if self.seek and since:
+            messages = messages.where(F.col("received_at") >= since)
+            if "archive_date" in messages.columns:
+                messages = messages.where(F.col("archive_date") >= since.astimezone(UTC).date())
+        return on_all_cores(messages.select(*schemas.MESSAGE.names), "msg_id")
 
     def follow(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         stream = stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files)
         return _files_from(stream, start, checkpoint)
 
 
+def _count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each run of equal numbers in a task, turned into consecutive ones from that number on."""
+    current, counted = None, 0
+    for batch in batches:
+        firsts, places = batch.to_numpy(), np.arange(len(batch))
+        is_new = np.append(firsts[0] != current, firsts[1:] != firsts[:-1])
+        offsets = places - np.maximum.accumulate(np.where(is_new, places, -counted))
+        current, counted = firsts[-1], offsets[-1] + 1
+        yield pa.array(firsts + offsets)
+
+
 def _files_from(stream: DataFrame, start: StartPosition, checkpoint: str) -> DataFrame:
     """Skip the files that were there before a checkpoint's first run, if that began at "latest"."""
     spark = stream.sparkSession
@@ -181,8 +213,8 @@ def open_topic(address: str) -> Topic:
 
 
 def open_source(address: str) -> MessageSource:
-    """Like ``open_topic``, except that a path ending in ``.parquet`` is an archive."""
-    topic = open_topic(address)
-    if isinstance(topic, FolderTopic) and address.rstrip("/").endswith(".parquet"):
-        return MessageArchive(address)
+    """Like ``open_topic``, except that ``NAME.parquet`` or ``NAME.parquet?seek`` is an archive."""
+    topic, path = open_topic(address), address.removesuffix("?seek")
+    if isinstance(topic, FolderTopic) and path.rstrip("/").endswith(".parquet"):
+        return MessageArchive(path, seek=path != address)
     return topic

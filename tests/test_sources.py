@@ -4,12 +4,14 @@ import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 
 from delayline import schemas
 from delayline.jobs.timetable import export_timetable, load_timetable
 from delayline.sources import payloads, scratch
+from delayline.sources.partitioned import write_partitions
 from delayline.sources.tables import read_table
 from delayline.sources.timetable_files import read_timetable_file
 from delayline.sources.topics import FolderTopic, KafkaTopic, MessageArchive, open_source
@@ -21,6 +23,7 @@ def test_only_one_json_object_is_a_payload(table):
     whole = '{"route_id": "A"}'
     broken = [None, "", "ping", "null", "5", whole[:-1], f"[{whole}]", whole * 2, whole + " x"]
     broken += [whole + "}", "{'route_id': 'A'}", '{"route_id": "A", "speed": NaN}']
+    broken += [whole + tail for tail in (',"x":1', ',"complete":true} junk', ",{}", "]", ",")]
     texts = [whole, f" {whole}\n", "{}", *broken]
     decoded = payloads.decode_events(table("event_messages", [{"payload": t} for t in texts]))
     expected = [(False, "A"), (False, "A"), (False, None)] + [(True, None)] * len(broken)
@@ -35,6 +38,36 @@ def test_a_mistyped_number_leaves_the_other_fields(table, delay):
     assert fields == [("7", "true", None, None)]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(table):
+    text = r'{"route_id":1e1, "trip_id" : 1.50, "event_type":"\"stop_id\":1e1,", "stop_id":-0}'
+    decoded = payloads.decode_events(table("event_messages", [{"payload": text}]))
+    fields = rows_of(decoded, "route_id", "trip_id", "event_type", "stop_id")
+    assert fields == [("1e1", "1.50", '"stop_id":1e1,', "-0")]
+
+
+def test_folder_messages_are_numbered_in_line_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    lines = [str(n % 3) for n in range(300)]
+    (tmp_path / "messages.json").write_text("\n".join(lines))
+    messages = FolderTopic(str(tmp_path)).read(spark)
+    by_id = dict(rows_of(messages, "msg_id", "payload"))
+    assert [by_id[msg_id] for msg_id in sorted(by_id)] == lines
+    without_ids = messages.where("payload = '1'").select("payload")
+    assert "Python" not in without_ids._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_archive_that_may_seek_does_not_open_earlier_dates(spark, frame, tmp_path):
+    path = str(tmp_path / "messages.parquet")
+    rows = [(day, at(86400 * day), "{}", date(2024, 3, 4 + day)) for day in (0, 1)]
+    dated = frame(schemas.record(schemas.MESSAGE, archive_date=schemas.DATE), rows)
+    write_partitions(dated, path, "archive_date")
+    assert open_source(path).read(spark, since=at(86400)).count() == 2
+    (earlier,) = Path(path, "archive_date=2024-03-04").glob("*.parquet")
+    earlier.write_text("made up: reading this file would fail")
+    assert_rows(open_source(f"{path}?seek").read(spark, since=at(86400)), [rows[1][:3]])
+
+
 def test_minute_delays_survive_a_topic(spark, frame, tmp_path):
     topic = FolderTopic(str(tmp_path))
     windows = frame(schemas.MINUTE_DELAY, [(at(-60), at(0), 'a "\n', 1 / 3)])
@@ -82,6 +115,61 @@ def test_kafka_records_become_messages_in_offset_order(frame):
     assert_rows(KafkaTopic.to_messages(records), [(7, at(1), "é"), (2**48 + 7, at(2), None)])
 
 
+class Connector:
+    """Stands in for one of Spark's readers or writers, and notes what it is told."""
+
+    def __init__(self, records=None):
+        self.records, self.told = records, {}
+
+    def format(self, name: str):
+        return self.options(format=name)
+
+    def option(self, key: str, value):
+        return self.options(**{key: value})
+
+    def options(self, **options):
+        self.told |= options
+        return self
+
+    def load(self):
+        return self.records
+
+    def save(self) -> None:
+        self.options(saved=True)
+
+
+def test_kafka_is_read_and_followed_through_the_connector(frame):
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    batch, stream = (Connector(frame(schema, [(0, n, at(n), b"{}")])) for n in (1, 2))
+    context = SimpleNamespace(defaultParallelism=12)
+    session = SimpleNamespace(read=batch, readStream=stream, sparkContext=context)
+    topic = open_source("kafka://a:9092/delays?kafka.group.id=night")
+    assert_rows(topic.read(session), [(1, at(1), "{}")])
+    assert_rows(topic.follow(session, "latest", "unused"), [(2, at(2), "{}")])
+    shared = {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "a:9092",
+        "kafka.group.id": "night",
+        "subscribe": "delays",
+        "minPartitions": 12,
+    }
+    assert batch.told == {**shared, "startingOffsets": "earliest"}
+    assert stream.told == {**shared, "startingOffsets": "latest"}
+
+
+def test_kafka_is_written_through_the_connector(frame):
+    batch, stream, messages = Connector(), Connector(), MagicMock()
+    messages.select.return_value = SimpleNamespace(write=batch, writeStream=stream)
+    topic = KafkaTopic("a:9092", "delays")
+    topic.publish(messages)
+    assert topic.stream_writer(messages, "unused") is stream
+    assert stream.told == {"format": "kafka", **topic.write_options()}
+    assert batch.told == {**stream.told, "saved": True}
+    for call in messages.select.call_args_list:
+        values = frame("payload string, other int", [("{}", 1)]).select(*call.args)
+        assert (values.columns, rows_of(values)) == (["value"], [("{}",)])
+
+
 def test_timetable_columns_are_found_by_header(spark, tmp_path):
     lines = ["﻿route_long_name,route_color, route_id", '" Mill, ""Quay"" ",red,01', ",,1e1"]
     (tmp_path / "routes.txt").write_text("\r\n".join(lines), encoding="utf-8")
