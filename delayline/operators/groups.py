@@ -42,19 +42,20 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def bundle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bundle(rows: DataFrame, keys: Sequence[str], max_rows: int = 10_000) -> DataFrame:
     """Merge the rows of each Arrow batch that share ``keys``; the other columns become lists.
 
     Stream joins and ``dropDuplicates`` have no partial step: they send every row of a key to one
-    task and to its state store. Bundling first shrinks a dominant key by up to the size of a
-    batch, which also bounds the lists. It needs neither a shuffle nor state.
+    task and to its state store. Bundling first shrinks a dominant key by a factor of up to
+    ``max_rows``, which also bounds the lists. It needs neither a shuffle nor state.
     """
     others = [name for name in rows.columns if name not in keys]
     lists = {name: ArrayType(rows.schema[name].dataType) for name in others}
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(list(keys), use_threads=False)
+        parts = (b.slice(at, max_rows) for b in batches for at in range(0, len(b), max_rows))
+        for part in parts:
+            groups = pa.table(part).group_by(list(keys), use_threads=False)
             merged = groups.aggregate([(name, "list") for name in others])
             ordered = merged.select([*keys, *(f"{name}_list" for name in others)])
             yield from ordered.rename_columns([*keys, *others]).to_batches()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -104,7 +105,8 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A feed restates every coming stop twice a minute; passenger displays need only the news. Each
     row carries the delay that it replaces.
     """
-    log = _run(spark, changes.start_prediction_changes, _updates(spark, data_dir))
+    start = partial(changes.start_prediction_changes, flush=True)
+    log = _run(spark, start, _updates(spark, data_dir))
     return PartitionedTable(log, changes.CHANGE).read(spark)
 
 
@@ -159,7 +161,7 @@ def stream_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
     recent one.
     """
     board = _run(spark, upserts.start_departure_board, _updates(spark, data_dir))
-    return upserts.departure_board(board).read(spark).drop("msg_id", "shard")
+    return upserts.read_departure_board(spark, board)
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a stream's checkpoint folder says about its earlier runs."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from delayline.sources import files
@@ -10,6 +12,15 @@ def is_first_run(spark: SparkSession, checkpoint: str) -> bool:
     return not files.exists(spark, files.join(checkpoint, "offsets"))
 
 
+def watermark_millis(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
+    """The watermark under which a micro-batch ran, unless its record has been cleared away."""
+    path = files.join(checkpoint, "offsets", str(batch_id))
+    if not files.exists(spark, path):
+        return None
+    _version, metadata, *_offsets = files.read_text(spark, path).splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 def require_own_output(spark: SparkSession, checkpoint: str, folder: str) -> None:
     """Refuse to let a new stream append to a folder that already has content.
 

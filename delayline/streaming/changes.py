@@ -1,22 +1,25 @@
 """A change log of predictions: a stop's delay is passed on only when it differs from the last.
 
-The memory between micro-batches is a table of each stop's last prediction, written once per batch
-beside the checkpoint. That keeps the work in ordinary joins and windows, which can split a
-dominant key, where a stateful function would have to sort all its rows in one task.
+The memory between micro-batches lies in tables beside the checkpoint: each stop's last logged
+prediction, and the few rows that still wait for stragglers. That keeps the work in ordinary joins
+and windows, which can split a dominant key, where a stateful function would sort it in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
 from delayline.functions.columns import present
 from delayline.functions.times import service_date
-from delayline.operators.groups import last_per_key
 from delayline.operators.joins import lookup
 from delayline.operators.ordered import Ordering, by_group_size, previous, scan
-from delayline.plans.visits import VISIT_KEY
 from delayline.sources import files
+from delayline.sources.keyed import KeyedTable
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.scratch import cached
 from delayline.streaming import runtime
@@ -32,7 +35,16 @@ PREDICTION = schemas.record(
 )
 CHANGE = schemas.record(PREDICTION, previous_delay=schemas.INT)
 
+_KEY = ["service_date", "trip_id", "stop_id"]
 _ORDER = ["poll_epoch", "msg_id"]
+_TOO_LATE = ("closed_date", "out_of_order")
+_LONG_AGO = date(1970, 1, 1)
+
+
+def late_predictions(destination: str) -> PartitionedTable:
+    """The rows that came too late for a log, with the reason as their ``status``."""
+    path = files.join(destination, "_set_aside", "late")
+    return PartitionedTable(path, schemas.record(PREDICTION, status=schemas.TEXT))
 
 
 def _with_previous_delay(predictions: DataFrame, order: Ordering) -> DataFrame:
@@ -41,50 +53,112 @@ def _with_previous_delay(predictions: DataFrame, order: Ordering) -> DataFrame:
     return scan(thinned, order, previous_delay=previous("delay_seconds"))
 
 
+@dataclass(frozen=True)
+class _Calendar:
+    """The median service date of the last batch, and the first date that is still open."""
+
+    typical: date = _LONG_AGO
+    first_open: date = _LONG_AGO
+
+    def after(self, rows_by_date: dict[date, int], open_days: int) -> "_Calendar":
+        """A date counts as reached once two batches in a row lie mostly on or after it."""
+        if not rows_by_date:
+            return self
+        days, half = sorted(rows_by_date), sum(rows_by_date.values()) / 2
+        totals = accumulate(rows_by_date[day] for day in days)
+        typical = next(day for day, total in zip(days, totals) if total >= half)
+        reached = min(typical, self.typical)
+        return _Calendar(typical, max(self.first_open, reached - timedelta(open_days)))
+
+
 class ChangeLog:
     """Handles the micro-batches of one stream.
 
-    Batches write their memory to two slots in turn. A batch that is replayed after a stop thus
-    finds its predecessor's memory intact and gives the same changes again.
+    A batch never overwrites what its predecessor left: the waiting rows and the calendar go to two
+    slots in turn. A batch that is replayed after a stop thus gives the same changes again.
     """
 
-    def __init__(self, destination: str, checkpoint: str, open_days: int):
-        self._destination = destination
-        self._open_days = open_days
-        self._memory = PartitionedTable(
-            files.join(checkpoint, "last_predictions"),
-            schemas.record(PREDICTION, slot=schemas.INT),
-            ("slot",),
-        )
+    def __init__(self, destination: str, checkpoint: str, open_days: int, lateness: int | None):
+        self._destination, self._checkpoint = destination, checkpoint
+        self._open_days, self._lateness = open_days, lateness
+        self._last = KeyedTable(files.join(checkpoint, "logged"), PREDICTION, _KEY, _ORDER)
+        slotted = schemas.record(PREDICTION, slot=schemas.INT)
+        self._waiting = PartitionedTable(files.join(checkpoint, "waiting"), slotted, ("slot",))
 
     def remembered(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The last prediction of each trip, stop and open service date after a batch."""
-        return self._memory.read(spark, [batch_id % 2] if batch_id >= 0 else []).drop("slot")
-
-    def __call__(self, predictions: DataFrame, batch_id: int) -> None:
-        known = self.remembered(predictions.sparkSession, batch_id - 1)
-        with cached(self._unseen(predictions, known)) as fresh:
-            order = Ordering(VISIT_KEY, _ORDER, [F.col("poll_epoch")])
-            changes = (
-                by_group_size(fresh, order, _with_previous_delay)
-                .withColumn("previous_delay", F.coalesce("previous_delay", "last.delay_seconds"))
-                .where(~F.col("delay_seconds").eqNullSafe(F.col("previous_delay")))
-                .select(*CHANGE.names)
-            )
-            runtime.append_batch(changes, batch_id, self._destination, "service_date")
-            seen = known.unionByName(fresh.drop("last"))
-            latest = last_per_key(self._still_open(seen, seen), VISIT_KEY, _ORDER)
-            self._memory.replace_partitions(latest.withColumn("slot", F.lit(batch_id % 2)))
-
-    def _unseen(self, predictions: DataFrame, known: DataFrame) -> DataFrame:
-        """The predictions newer than their stop's ``last`` one; a log has no place for others."""
-        last = known.select(*VISIT_KEY, F.struct(*_ORDER, "delay_seconds").alias("last"))
-        is_newer = F.col("last").isNull() | (F.struct(*_ORDER, "delay_seconds") > F.col("last"))
-        return lookup(self._still_open(predictions, known), last, VISIT_KEY).where(is_newer)
-
-    def _still_open(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
-        first_open = seen.agg(F.date_sub(F.max("service_date"), self._open_days)).first()[0]
-        return rows.where(F.col("service_date") >= first_open) if first_open else rows
+        """The last logged prediction of each trip, stop and open service date after a batch."""
+        is_open = F.col("service_date") >= self._calendar(spark, batch_id).first_open
+        return self._last.newest(self._last.versions(spark, before=batch_id + 1).where(is_open))
+
+    def __call__(self, predictions: DataFrame, batch_id: int) -> int:
+        """Log what is due; return the number of rows that came too late."""
+        spark, status = predictions.sparkSession, F.col("status")
+        with cached(predictions):
+            days = predictions.groupBy("service_date").agg(F.count("*"), F.max("poll_epoch"))
+            summary = days.collect()
+            counts = {day: rows for day, rows, _ in summary}
+            calendar = self._calendar(spark, batch_id - 1).after(counts, self._open_days)
+            is_open = F.col("service_date") >= calendar.first_open
+            is_due = ~is_open | self._is_overtaken({day: newest for day, _, newest in summary})
+            with cached(self._with_status(predictions, batch_id, is_due)) as rows:
+                self._log(rows.where(status == "due"), batch_id)
+                waiting = rows.where(status == "waiting").withColumn("slot", F.lit(batch_id % 2))
+                self._waiting.replace_partition(batch_id % 2, waiting)
+                late_rows = self._set_aside(rows.where(status.isin(*_TOO_LATE)), batch_id)
+                self._last.upsert(rows.where(status == "due"), batch_id, keep=is_open)
+        dates = f"{calendar.typical} {calendar.first_open}"
+        files.write_text(spark, self._calendar_path(batch_id), dates)
+        return late_rows
+
+    def _calendar_path(self, batch_id: int) -> str:
+        return files.join(self._checkpoint, "calendar", str(batch_id % 2))
+
+    def _calendar(self, spark: SparkSession, batch_id: int) -> _Calendar:
+        if batch_id < 0:
+            return _Calendar()
+        dates = files.read_text(spark, self._calendar_path(batch_id)).split()
+        return _Calendar(*map(date.fromisoformat, dates))
+
+    def _is_overtaken(self, newest_polls: dict[date, int]) -> Column:
+        """Whether a poll of the row's service date or the next lies over the lateness ahead."""
+        if self._lateness is None:
+            return F.lit(True)
+        polls = F.map_from_arrays(
+            F.lit(list(newest_polls)).cast("array<date>"),
+            F.lit(list(newest_polls.values())).cast("array<bigint>"),
+        )
+        fronts = (F.try_element_at(polls, F.date_add("service_date", days)) for days in (0, 1))
+        return F.col("poll_epoch") < F.greatest(*fronts) - self._lateness
+
+    def _with_status(self, predictions: DataFrame, batch_id: int, is_due: Column) -> DataFrame:
+        """The new and the waiting rows, with their stop's ``last`` logged row and a ``status``."""
+        spark, before = predictions.sparkSession, batch_id - 1
+        waiting = self._waiting.read(spark, [before % 2] if batch_id else []).drop("slot")
+        own = F.struct(*_ORDER, "delay_seconds")
+        last = self.remembered(spark, before).select(*_KEY, own.alias("last"))
+        status = (
+            F.when(F.col("service_date") < self._calendar(spark, before).first_open, "closed_date")
+            .when(own < F.col("last"), "out_of_order")
+            .when(own == F.col("last"), "copy")
+            .when(is_due, "due")
+            .otherwise("waiting")
+        )
+        return lookup(predictions.unionByName(waiting), last, _KEY).withColumn("status", status)
+
+    def _log(self, due: DataFrame, batch_id: int) -> None:
+        changes = (
+            by_group_size(due, Ordering(_KEY, _ORDER, [F.col("poll_epoch")]), _with_previous_delay)
+            .withColumn("previous_delay", F.coalesce("previous_delay", "last.delay_seconds"))
+            .where(~F.col("delay_seconds").eqNullSafe(F.col("previous_delay")))
+            .select(*CHANGE.names)
+        )
+        runtime.append_batch(changes, batch_id, self._destination, "service_date")
+
+    def _set_aside(self, late: DataFrame, batch_id: int) -> int:
+        count, table = late.count(), late_predictions(self._destination)
+        if count:
+            runtime.append_batch(late.select(*table.schema.names), batch_id, table.path)
+        return count
 
 
 def start_prediction_changes(
@@ -93,15 +167,22 @@ def start_prediction_changes(
     checkpoint: str,
     every: str | None = None,
     open_days: int = 2,
+    lateness_seconds: int = 30,
+    flush: bool = False,
 ) -> StreamingQuery:
     """Store the first prediction for each stop visit, and each one that changes the delay.
 
-    A service date is forgotten once one more than ``open_days`` later has been seen.
+    A row waits until a poll more than ``lateness_seconds`` newer arrives, so that much disorder
+    does not change the log. With ``flush`` nothing waits, which suits input that is complete.
+
+    A service date is closed and forgotten once two batches in a row lie mostly more than
+    ``open_days`` later, so a stray row with a wrong clock closes nothing. Rows for closed dates,
+    and rows older than what their stop has logged, are counted and kept in ``late_predictions``.
     """
     predictions = (
         trip_updates.where(present("trip_id", "stop_id", "delay_seconds"))
         .withColumn("service_date", service_date(F.col("poll_epoch")))
         .select(*PREDICTION.names)
     )
-    change_log = ChangeLog(destination, checkpoint, open_days)
+    change_log = ChangeLog(destination, checkpoint, open_days, None if flush else lateness_seconds)
     return runtime.for_each_batch(predictions, change_log, checkpoint, every, [destination])

@@ -8,7 +8,7 @@ belong to its checkpoint: a new checkpoint needs new outputs.
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Annotated
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from delayline.functions.times import utc_date
 from delayline.session import default_settings, local_shuffle_width
 from delayline.sources import files
-from delayline.sources.checkpoints import require_own_output
+from delayline.sources.checkpoints import require_own_output, watermark_millis
 from delayline.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,31 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 }
 _PROGRESS_POLL_SECONDS = 10
 _REJECTS = "rejects"
+_WINDOW_ENDS = "window_ends"
+# Events are counted exactly while a micro-batch spans at most this many windows.
+_COUNTED_WINDOWS = 1_000_000
+
+
+@dataclass
+class _Run:
+    """What ``finish`` needs to know about a started stream, beyond Spark's progress reports."""
+
+    spark: SparkSession
+    checkpoint: str
+    late_by_batch: dict[int, int] = field(default_factory=dict)
+
+    def late_rows(self, batch: StreamingQueryProgress) -> int:
+        merged = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        if merged and _WINDOW_ENDS in batch.observedMetrics:
+            # A batch judges lateness by the watermark under which its predecessor ran.
+            closed = watermark_millis(self.spark, self.checkpoint, batch.batchId - 1)
+            if closed is not None:
+                ends = batch.observedMetrics[_WINDOW_ENDS]["events"]
+                return sum(end["count"] for end in ends if end["item"] * 1000 <= closed)
+        return merged + self.late_by_batch.pop(batch.batchId, 0)
+
+
+_runs: dict[str, _Run] = {}
 
 
 def watermarked(events: Stream, keep: Column, lateness: str = LATENESS) -> Stream:
@@ -65,6 +90,16 @@ def counting_rejects(rows: Stream, is_unusable: Column) -> Stream:
     return rows.observe(_REJECTS, F.count_if(is_unusable).alias("rows"))
 
 
+def counting_late(events: Stream, window_seconds: int) -> Stream:
+    """The same events, counted per tumbling window so that ``finish`` can tell how many were late.
+
+    Spark's own count comes after each task has merged its events of a window and key into one row.
+    """
+    end = f"(unix_seconds(event_time) div {window_seconds:d} + 1) * {window_seconds:d}"
+    counts = F.expr(f"approx_top_k({end}, {_COUNTED_WINDOWS}, {_COUNTED_WINDOWS})")
+    return events.observe(_WINDOW_ENDS, counts.alias("events"))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -72,7 +107,9 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     for_disk = _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
     with default_settings(spark, {**_STATE_SETTINGS, **for_disk, **local_shuffle_width(spark)}):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    _runs[query.runId] = _Run(spark, checkpoint)
+    return query
 
 
 def without_idle_batches(spark: SparkSession) -> AbstractContextManager:
@@ -94,18 +131,28 @@ def append_to_table(
 
 def for_each_batch(
     rows: Stream,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], int | None],
     checkpoint: str,
     every: str | None,
     appends_to: Sequence[str] = (),
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number. After a stop it may get one again.
 
-    ``appends_to`` names the tables for which the handler calls ``append_batch``.
+    The handler may return how many rows it found too late. ``appends_to`` names the tables in which
+    it files rows under the numbers of their batches.
     """
+    late_by_batch = {}
+
+    def handle_and_count(batch: DataFrame, batch_id: int) -> None:
+        if late_rows := handle(batch, batch_id):
+            late_by_batch[batch_id] = late_rows
+
     for table in appends_to:
         require_own_output(rows.sparkSession, checkpoint, table)
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(handle), checkpoint, every)
+    writer = rows.writeStream.foreachBatch(handle_and_count)
+    query = start(rows.sparkSession, writer, checkpoint, every)
+    _runs[query.runId].late_by_batch = late_by_batch
+    return query
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> PartitionedTable:
@@ -146,8 +193,8 @@ def append_by_date(
 class StreamReport:
     """What one run of a stream read, could not use, and dropped for being late.
 
-    ``late_rows`` are counted where they meet the state: in an aggregation, the late events of one
-    task, window and key have been merged into one row by then.
+    ``late_rows`` counts single events, except under sliding and session windows. There it counts
+    the partial results, one per task, window and key, that came too late.
     """
 
     input_rows: int = 0
@@ -156,9 +203,8 @@ class StreamReport:
     watermark: str | None = None
     last_batch: int = -1
 
-    def add(self, batch: StreamingQueryProgress) -> None:
+    def add(self, batch: StreamingQueryProgress, late: int) -> None:
         """Count a micro-batch, and warn if it left rows out."""
-        late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
         rejected = batch.observedMetrics.get(_REJECTS, {"rows": 0})["rows"]
         if late or rejected:
             log.warning("Batch %d: %d late and %d unusable rows.", batch.batchId, late, rejected)
@@ -169,13 +215,13 @@ class StreamReport:
 
 
 def finish(query: StreamingQuery) -> StreamReport:
-    """Wait for a stream to end, logging every micro-batch that leaves rows out."""
-    report, ended = StreamReport(), False
+    """Wait for a stream from ``start`` to end, logging every micro-batch that leaves rows out."""
+    run, report, ended = _runs[query.runId], StreamReport(), False
     while not ended:
         ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
         for batch in query.recentProgress:
             has_run = "addBatch" in batch.durationMs
             if has_run and batch.batchId > report.last_batch:
-                report.add(batch)
+                report.add(batch, run.late_rows(batch))
     log.info("Stream %s ended: %s", query.id, report)
     return report

@@ -22,6 +22,9 @@ POSITION_PREDICTION = schemas.record(
     delay_seconds=schemas.INT,
 )
 
+# One task turns two matched bundles into at most the square of this many rows.
+_BUNDLE_ROWS = 2_000
+
 
 def start_trip_sessions(
     trip_updates: Stream,
@@ -55,24 +58,31 @@ def start_position_predictions(
     every: str | None = None,
     max_age_seconds: int = 29,
     lateness: str = "10 minutes",
+    salts: int = 2,
 ) -> StreamingQuery:
     """Store each position with every prediction that its trip made at most so long before it.
 
     The rows of a trip and poll pass through the join and its state as one bundle. The join key
     includes a slot of time as long as the tolerance, so a bundle is compared only with its own few
-    seconds of the trip, and a busy trip id is spread over all tasks.
+    seconds of the trip, and a busy trip id is spread over all tasks. Within a slot the bundles of
+    predictions are dealt to ``salts`` keys, each of which gets the positions; that number must stay
+    the same for a checkpoint. Matched bundles are spread again before they become pairs of rows.
     """
     epoch, width = F.col("poll_epoch"), max_age_seconds + 1
     poll = ["trip_id", "poll_epoch"]
     place = ["position_id", "latitude", "longitude"]
     prediction = ["update_id", "stop_id", "delay_seconds"]
     located = vehicle_positions.where(present("trip_id", "latitude", "longitude"))
+    located = located.withColumnRenamed("msg_id", "position_id")
     delayed = trip_updates.where(present("trip_id", "delay_seconds"))
+    delayed = delayed.withColumnRenamed("msg_id", "update_id")
     slots = F.sequence(period_number(epoch - max_age_seconds, width), period_number(epoch, width))
     positions = (
-        bundle(located.withColumnRenamed("msg_id", "position_id").select(*poll, *place), poll)
+        bundle(located.select(*poll, *place), poll, _BUNDLE_ROWS)
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .select(
             "trip_id",
+            "salt",
             F.explode(slots).alias("slot"),
             F.timestamp_seconds(epoch).alias("position_time"),
             *place,
@@ -80,9 +90,10 @@ def start_position_predictions(
         .withWatermark("position_time", lateness)
     )
     updates = (
-        bundle(delayed.withColumnRenamed("msg_id", "update_id").select(*poll, *prediction), poll)
+        bundle(delayed.select(*poll, *prediction), poll, _BUNDLE_ROWS)
         .select(
             F.col("trip_id").alias("update_trip_id"),
+            F.pmod(F.hash("update_id"), F.lit(salts)).alias("update_salt"),
             period_number(epoch, width).alias("update_slot"),
             F.timestamp_seconds(epoch).alias("update_time"),
             *prediction,
@@ -93,10 +104,12 @@ def start_position_predictions(
     matches = [
         F.col("trip_id") == F.col("update_trip_id"),
         F.col("slot") == F.col("update_slot"),
+        F.col("salt") == F.col("update_salt"),
         F.col("update_time").between(oldest, F.col("position_time")),
     ]
     pairs = (
         positions.join(updates, matches)
+        .repartition("position_id", "update_id")
         .withColumn("position_epoch", F.unix_seconds("position_time"))
         .select("trip_id", "position_epoch", *prediction, F.inline(F.arrays_zip(*place)))
         .select("trip_id", "position_epoch", *place, F.inline(F.arrays_zip(*prediction)))

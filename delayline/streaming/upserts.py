@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
 from delayline.functions.columns import present
-from delayline.operators.groups import last_per_key
+from delayline.functions.times import HOUR, period_number
 from delayline.operators.joins import lookup
 from delayline.plans import rollups
 from delayline.sources import files
+from delayline.sources.keyed import KeyedTable
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import decode_minute_delays
 from delayline.sources.scratch import cached
@@ -29,40 +30,42 @@ _BOARD = schemas.record(
     delay_seconds=schemas.INT,
     poll_epoch=schemas.LONG,
     msg_id=schemas.LONG,
-    shard=schemas.LONG,
+)
+_ROUTE_HOUR = schemas.record(hour=schemas.LONG, event_date=schemas.DATE, route_id=schemas.TEXT)
+_WINDOW = schemas.record(
+    _ROUTE_HOUR,
+    window_start=schemas.TIMESTAMP,
+    avg_delay_seconds=schemas.DOUBLE,
+    received_at=schemas.TIMESTAMP,
+    msg_id=schemas.LONG,
+)
+_HOUR_TOTAL = schemas.record(
+    _ROUTE_HOUR, delay_sum=schemas.DOUBLE, window_count=schemas.LONG, batch_id=schemas.LONG
 )
 
 
-def departure_board(path: str) -> PartitionedTable:
-    """The table of newest predictions, sharded by stop so that a batch rewrites only part."""
-    return PartitionedTable(path, _BOARD, ("shard",))
+def departure_board(path: str) -> KeyedTable:
+    """The table of newest predictions."""
+    return KeyedTable(path, _BOARD, ["stop_id", "trip_id"], ["poll_epoch", "msg_id"])
 
 
-def update_board(events: DataFrame, board: PartitionedTable, shards: int) -> None:
-    """Merge events into the board. ``shards`` must stay the same for the life of the table."""
-    key, order = ["stop_id", "trip_id"], ["poll_epoch", "msg_id"]
-    predictions = (
-        events.where(present(*key, "delay_seconds"))
-        .withColumn("shard", F.pmod(F.xxhash64("stop_id"), F.lit(shards)))
-        .select(*_BOARD.names)
-    )
-    with cached(last_per_key(predictions, key, order)) as newest:
-        stored = board.read_for_update(events.sparkSession, board.partitions_of(newest))
-        board.rewrite_partitions(last_per_key(stored.unionByName(newest), key, order))
+def read_departure_board(spark: SparkSession, board: str, stop_id: str | None = None) -> DataFrame:
+    """The newest prediction of every trip, at all stops of a stored board or at one."""
+    rows = departure_board(board).read(spark).drop("msg_id")
+    return rows if stop_id is None else rows.where(F.col("stop_id") == stop_id)
 
 
 def start_departure_board(
-    trip_updates: Stream,
-    destination: str,
-    checkpoint: str,
-    every: str | None = None,
-    shards: int = 16,
+    trip_updates: Stream, destination: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest predicted delay of every trip at every stop."""
     board = departure_board(destination)
-    return runtime.for_each_batch(
-        trip_updates, lambda events, _: update_board(events, board, shards), checkpoint, every
-    )
+
+    def update(predictions: DataFrame, batch_id: int) -> None:
+        board.upsert(predictions, batch_id)
+
+    predictions = trip_updates.where(present(*board.keys, "delay_seconds")).select(*_BOARD.names)
+    return runtime.for_each_batch(predictions, update, checkpoint, every, [destination])
 
 
 def live_daily(warehouse: Warehouse) -> PartitionedTable:
@@ -74,25 +77,51 @@ def live_daily(warehouse: Warehouse) -> PartitionedTable:
     return PartitionedTable(warehouse.daily.path, schema)
 
 
-def update_daily(
-    windows: DataFrame, batch_id: int, window_log: str, routes: DataFrame, warehouse: Warehouse
-) -> None:
-    """Log a micro-batch of minute delays, and recompute the route-days that it touches.
+class DailyUpsert:
+    """Handles the micro-batches of one stream of minute delays.
 
-    A mean can't take a value back, so a window that is published again needs the day's other
-    windows. They are read from the log, of which only the touched dates are opened.
+    A window that is published again must replace its earlier value, and subtracting that would let
+    rounding errors pile up. So each touched hour of a route is summed again from its windows, and
+    each touched day from its hours: at most 60 and 24 rows, however much has been stored.
     """
-    with cached(windows):
-        log = runtime.append_batch(windows, batch_id, window_log, "event_date")
-        logged = log.read(windows.sparkSession, log.partitions_of(windows))
-    touched = logged.where(F.col("batch_id") == batch_id).select(*ROUTE_DAY).distinct()
-    current = last_per_key(
-        lookup(logged, touched, ROUTE_DAY, "left_semi"),
-        ["window_start", "route_id"],
-        ["received_at", "msg_id"],
-    )
-    with cached(rollups.with_first_names(rollups.daily_delays(current), routes)) as changed:
-        live_daily(warehouse).upsert(changed, ROUTE_DAY)
+
+    def __init__(self, routes: DataFrame, warehouse: Warehouse, checkpoint: str):
+        self._routes, self._warehouse = routes, warehouse
+        window_key, arrival = [*_ROUTE_HOUR.names, "window_start"], ["received_at", "msg_id"]
+        self._windows = KeyedTable(files.join(checkpoint, "windows"), _WINDOW, window_key, arrival)
+        self._hours = KeyedTable(
+            files.join(checkpoint, "hours"), _HOUR_TOTAL, _ROUTE_HOUR.names, ["batch_id"]
+        )
+
+    def __call__(self, windows: DataFrame, batch_id: int) -> int:
+        """Update the daily table; return how many windows were for dates that have expired."""
+        is_live = self._warehouse.is_live(windows.sparkSession)
+        hour = period_number(F.unix_seconds("window_start"), HOUR)
+        new_windows = self._windows.upsert(windows.withColumn("hour", hour), batch_id)
+        hours = (
+            _touched(self._windows, new_windows.where(is_live), _ROUTE_HOUR.names)
+            .groupBy(*_ROUTE_HOUR.names)
+            .agg(F.sum("avg_delay_seconds").alias("delay_sum"), F.count("*").alias("window_count"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        days = (
+            _touched(self._hours, self._hours.upsert(hours, batch_id), ROUTE_DAY)
+            .groupBy(*ROUTE_DAY)
+            .agg(
+                (F.sum("delay_sum") / F.sum("window_count")).alias("avg_delay_seconds"),
+                F.sum("window_count").alias("window_count"),
+            )
+        )
+        with cached(rollups.with_first_names(days, self._routes)) as changed:
+            live_daily(self._warehouse).upsert(changed, ROUTE_DAY)
+        return new_windows.where(~is_live).count()
+
+
+def _touched(table: KeyedTable, news: DataFrame, group: list[str]) -> DataFrame:
+    """The current rows of the groups that have news. The first column, a time, bounds the scan."""
+    times = [time for (time,) in news.select(group[0]).distinct().collect()]
+    stored = table.versions(news.sparkSession).where(F.col(group[0]).isin(times))
+    return table.newest(lookup(stored, news.select(*group).distinct(), group, "left_semi"))
 
 
 def start_daily_upsert(
@@ -104,12 +133,11 @@ def start_daily_upsert(
     start: StartPosition = "earliest",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the daily table current from the minute topic; a republished window counts once."""
+    """Keep the daily table current from the minute topic; a republished window counts once.
+
+    Windows of dates that have expired into the monthly archive are reported as late.
+    """
     windows = decode_minute_delays(source.follow(spark, start, checkpoint))
-    window_log = files.join(checkpoint, "windows")
-    return runtime.for_each_batch(
-        windows.where(present("route_id", "avg_delay_seconds")),
-        lambda batch, batch_id: update_daily(batch, batch_id, window_log, routes, warehouse),
-        checkpoint,
-        every,
-    )
+    usable = windows.where(present("route_id", "avg_delay_seconds"))
+    update = DailyUpsert(routes, warehouse, checkpoint)
+    return runtime.for_each_batch(usable, update, checkpoint, every)

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from delayline import schemas
+from delayline.sources.keyed import KeyedTable
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.tables import read_table, stream_parquet
 from delayline.sources.topics import FolderTopic, MessageArchive
@@ -109,6 +111,14 @@ def test_minutes_close_once_across_restarts(rig):
     assert (report.input_rows, report.late_rows) == (2, 1)
 
 
+def test_every_late_event_is_counted_also_when_its_batch_is_replayed(rig):
+    run_minutes(rig, [message(0, 1), message(100, 1)], start="earliest")
+    lines = [message(10, 5)] * 1000 + [message(10, None), message(60, 5), message(61, 5)]
+    assert run_minutes(rig, lines)[0].late_rows == 1000
+    rig.forget_last_commit()
+    assert run_minutes(rig, [message(59, 5)] * 7)[0].late_rows == 1007
+
+
 def test_starting_at_the_newest_message_skips_the_backlog(rig):
     assert run_minutes(rig, [message(0, 1), message(500, 1)], start="latest")[1] == []
     _, published = run_minutes(rig, [message(0, 5), message(90, 1)], start="latest")
@@ -182,19 +192,32 @@ def test_positions_meet_predictions_of_other_runs(rig):
     assert rig.state_rows(joinSide="right") == 1
 
 
-def test_changes_continue_across_restarts_and_old_dates_are_forgotten(spark, rig):
-    def logged() -> list[tuple]:
-        log = PartitionedTable(rig.output, changes.CHANGE).read(spark)
-        return rows_of(log, "delay_seconds", "previous_delay")
+def logged_changes(rig: Rig) -> list[tuple]:
+    log = PartitionedTable(rig.output, changes.CHANGE).read(rig.spark)
+    return rows_of(log, "delay_seconds", "previous_delay")
 
+
+def test_changes_tolerate_disorder_and_a_wrong_clock_and_count_the_rest(spark, rig):
     start = changes.start_prediction_changes
-    rig.run(start, [update(NOON + 30, 7), update(NOON, 5), update(NOON, 5)])
-    rig.run(start, [update(NOON + 10, 99), update(NOON + 60, 7), update(NOON + 90, 5)])
+    rig.run(start, [update(NOON + 40, 7), update(NOON, 5), update(NOON, 5)])
+    rig.run(start, [update(NOON + 365 * DAY, 1)])
+    assert rig.run(start, [update(NOON + 10, 6), update(NOON + 90, 7)]).late_rows == 0
     rig.forget_last_commit()
-    rig.run(start, [update(NOON + 3 * DAY, 5)])
-    rig.run(start, [update(NOON + 120, 8)])
-    assert_rows(logged(), [(5, None), (7, 5), (5, 7), (5, None)])
-    memory = changes.ChangeLog(rig.output, rig.checkpoint, 2).remembered(spark, batch_id=3)
+    report = rig.run(start, [update(NOON + 20, 99), update(NOON + 95, 5), update(NOON + 200, 4)])
+    assert_rows(logged_changes(rig), [(5, None), (6, 5), (7, 6), (5, 7)])
+    late = changes.late_predictions(rig.output).read(spark)
+    assert report.late_rows == 1
+    assert rows_of(late, "delay_seconds", "status") == [(99, "out_of_order")]
+
+
+def test_changes_of_finished_dates_are_logged_and_then_forgotten(spark, rig):
+    start = changes.start_prediction_changes
+    rig.run(start, [update(NOON, 5)])
+    rig.run(start, [update(NOON + 3 * DAY, 6)])
+    rig.run(start, [update(NOON + 3 * DAY + 60, 7)])
+    assert rig.run(start, [update(NOON + 120, 8)], flush=True).late_rows == 1
+    assert_rows(logged_changes(rig), [(5, None), (6, None), (7, 6)])
+    memory = changes.ChangeLog(rig.output, rig.checkpoint, 2, None).remembered(spark, batch_id=3)
     assert rows_of(memory, "service_date") == [(date(2024, 3, 7),)]
 
 
@@ -204,7 +227,7 @@ def test_the_board_keeps_the_newest_prediction(rig):
     rig.run(start, [update(30, 9), update(0, 4, stop_id="x", msg_id=1, route_id=None)])
     rig.forget_last_commit()
     rig.run(start, [])
-    board = rig.rows("stop_id", "trip_id", "route_id", "delay_seconds")
+    board = upserts.read_departure_board(rig.spark, rig.output).drop("poll_epoch")
     assert_rows(board, [("s", "t", "A", 1), ("x", "t", None, 4), ("s", "u", "A", 3)])
 
 
@@ -230,6 +253,56 @@ def test_a_republished_window_replaces_its_value_in_the_daily_table(spark, rig,
     assert_rows(warehouse.read_daily(spark), rows_of(live, *schemas.DAILY.names))
 
 
+def parquet_rows(folder: Path) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
+
+
+def test_small_batches_leave_a_large_keyed_table_alone(spark, tmp_path):
+    def versions(keys: range, version: int):
+        return spark.range(keys.start, keys.stop, 1, 1).withColumn("version", F.lit(version))
+
+    table = KeyedTable(str(tmp_path), versions(range(1), 0).schema, ["id"], ["version"])
+    table.upsert(versions(range(100_000), 0), 0)
+    large = {path: path.read_bytes() for path in parquet_rows(tmp_path)}
+    for path in large:
+        path.write_bytes(b"made up: reading this file would fail".ljust(len(large[path])))
+    for batch_id in (*range(1, 11), 10):
+        table.upsert(versions(range(batch_id, batch_id + 2), batch_id), batch_id)
+    for path, content in large.items():
+        path.write_bytes(content)
+    assert sorted(n for path, n in parquet_rows(tmp_path).items() if path not in large) == [2, 2, 9]
+    assert_rows(table.read(spark).where("version > 0"), [(n, min(n, 10)) for n in range(1, 12)])
+    assert table.read(spark).count() == 100_000
+
+
+def test_a_small_batch_writes_little_however_much_the_streams_remember(spark, table, tmp_path):
+    def rows(count: int, start: int = 0):
+        number, route = F.col("id"), (F.col("id") % 10).cast("string")
+        minute = F.floor(number % 10_000 / 10)
+        return spark.range(start, start + count).select(
+            number.alias("msg_id"),
+            *(F.lit(date(2024, 3, 4)).alias(name) for name in ("event_date", "service_date")),
+            *(route.alias(name) for name in ("route_id", "stop_id")),
+            (number % 10_000).cast("string").alias("trip_id"),
+            F.timestamp_seconds(MIDNIGHT + 60 * minute).alias("window_start"),
+            F.timestamp_seconds(number).alias("received_at"),
+            (MIDNIGHT + NOON + number).alias("poll_epoch"),
+            number.cast("int").alias("delay_seconds"),
+            number.cast("double").alias("avg_delay_seconds"),
+        )
+
+    warehouse = Warehouse(str(tmp_path / "warehouse"))
+    daily = upserts.DailyUpsert(table("routes", []), warehouse, str(tmp_path / "daily"))
+    log = changes.ChangeLog(str(tmp_path / "log"), str(tmp_path / "changes"), 2, None)
+    for handle, columns in ((daily, ["*"]), (log, changes.PREDICTION.names)):
+        handle(rows(10_000).select(*columns), 0)
+        before = parquet_rows(tmp_path)
+        handle(rows(1, start=10_000).select(*columns), 1)
+        assert sum(n for path, n in parquet_rows(tmp_path).items() if path not in before) <= 12
+    republished = warehouse.read_daily(spark).where("route_id = '0'")
+    assert rows_of(republished, "avg_delay_seconds") == [(5005.0,)]
+
+
 def test_landing_repeats_nothing_after_a_stop(spark, rig):
     def run(*texts: str) -> None:
         rig.deliver("event_messages", [{"received_at": at(0), "payload": text} for text in texts])
