@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from delayline.functions.times import utc_date
 from delayline.plans import feeds
+from delayline.plans.call_delays import measured_delays
 from delayline.sources.feed_wire import with_entities
 from delayline.sources.partitioned import PartitionedTable
-from delayline.sources.payloads import encode_events
+from delayline.sources.payloads import TRIP_UPDATE, encode_events
 from delayline.sources.scratch import materialize
+from delayline.sources.timetable_files import read_timetable_file
 from delayline.sources.topics import Topic
 
 
@@ -48,3 +50,20 @@ def ingest_blobs(
     events = feeds.all_events(decoded, keep_zero_delay, poll_key="blob_id")
     destination.publish(encode_events(events))
     return events
+
+
+def publish_position_delays(
+    vehicle_positions: DataFrame, timetable: str, destination: Topic, multi_line: bool = False
+) -> DataFrame:
+    """Publish the stop delays that positions show as trip-update events, and return the delays.
+
+    Agencies whose feed has only positions then reach the minute stream and all that follows it.
+    """
+    stop_times, stops, trips = (
+        read_timetable_file(vehicle_positions.sparkSession, timetable, table, multi_line)
+        for table in ("stop_times", "stops", "trips")
+    )
+    delays = materialize(measured_delays(vehicle_positions, stop_times, stops, trips), "delays")
+    as_event = {"event_type": F.lit(TRIP_UPDATE), "poll_epoch": F.col("observed_epoch")}
+    destination.publish(encode_events(delays.withColumns(as_event)))
+    return delays

@@ -13,30 +13,29 @@ from delayline.plans.timetable import first_listing
 from delayline.sources.scratch import materialize
 
 _LINE_STOP = ["route_id", "direction_id", "stop_id"]
+_STOP_DAY = [*_LINE_STOP, "service_date"]
 
 
-def successive_passes(
-    timed_visits: DataFrame, trips: DataFrame, max_planned_seconds: int = 30 * MINUTE
-) -> DataFrame:
-    """Each visit with its observed ``headway`` behind the vehicle ahead, and the ``planned`` one.
+def stop_passes(timed_visits: DataFrame, trips: DataFrame) -> DataFrame:
+    """The visits that have a scheduled time, with the direction of their trip."""
+    directions = first_listing(trips, "trip_id", "direction_id")
+    passes = lookup(timed_visits.where(present("scheduled")), directions, ["trip_id"])
+    return materialize(passes.select(*_STOP_DAY, "trip_id", "scheduled", "observed"), "stop-passes")
+
+
+def _in_order_of(time: str, *keys: str) -> Ordering:
+    blocks = [period_number(F.col(time), HOUR), F.col(time)]
+    return Ordering([*_STOP_DAY, *keys], [time, "trip_id"], blocks)
+
+
+def successive_passes(passes: DataFrame, max_planned_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Each pass with its observed ``headway`` behind the vehicle ahead, and the ``planned`` one.
 
     Gaps planned longer than ``max_planned_seconds`` are breaks in service, not headways.
     """
-    directions = first_listing(trips, "trip_id", "direction_id")
-    passes = materialize(
-        lookup(timed_visits.where(present("scheduled")), directions, ["trip_id"]).select(
-            *_LINE_STOP, "service_date", "trip_id", "scheduled", "observed"
-        ),
-        "stop-passes",
-    )
-    order = Ordering(
-        [*_LINE_STOP, "service_date"],
-        ["observed", "trip_id"],
-        [period_number(F.col("observed"), HOUR), F.col("observed")],
-    )
     ahead = {"ahead_scheduled": previous("scheduled"), "ahead_observed": previous("observed")}
     return (
-        by_group_size(passes, order, partial(scan, **ahead))
+        by_group_size(passes, _in_order_of("observed"), partial(scan, **ahead))
         .select(
             "service_date",
             *_LINE_STOP,
@@ -57,23 +56,43 @@ def bunching(passes: DataFrame, bunched_share: float = 0.25) -> DataFrame:
     )
 
 
-def excess_wait(passes: DataFrame, max_headway_seconds: int = 2 * HOUR) -> DataFrame:
+def excess_wait(
+    passes: DataFrame, max_planned_seconds: int = 30 * MINUTE, suspect_seconds: int = 2 * HOUR
+) -> DataFrame:
     """Per route and service date, the mean wait of passengers who turn up at random.
 
-    More of them arrive in a long gap and each waits longer, so gaps count by their square. One
-    wrong clock would then swamp the rest, which is why impossibly long gaps are left out.
+    More of them arrive in a long gap and each waits longer, so gaps count by their square. Planned
+    gaps lie between the passes in scheduled order and actual ones in observed order, since
+    passengers take whichever vehicle comes. A planned gap over ``max_planned_seconds`` is a break,
+    and each spell of service between breaks is measured on its own. Every actual gap counts; those
+    over ``suspect_seconds``, which a wrong clock may have caused, are also counted apart.
     """
 
+    def with_spells(rows: DataFrame, order: Ordering) -> DataFrame:
+        gap = F.col("scheduled") - F.col("due_before")
+        planned = (
+            scan(rows, order, due_before=previous("scheduled"))
+            .withColumn("planned", F.when(gap <= max_planned_seconds, gap))
+            .withColumn("opens", F.when(F.col("planned").isNull(), F.col("scheduled")))
+        )
+        spell = F.coalesce("opens", "opened")
+        return scan(planned, order, opened=previous("opens")).withColumn("spell", spell)
+
     def mean_wait(gap: str) -> Column:
         return F.try_divide(F.sum(F.pow(gap, 2)), 2 * F.sum(gap))
 
+    spells = by_group_size(passes, _in_order_of("scheduled"), with_spells)
+    ahead = partial(scan, ahead=previous("observed"))
     return (
-        passes.where(F.col("headway") <= max_headway_seconds)
+        by_group_size(materialize(spells, "spells"), _in_order_of("observed", "spell"), ahead)
+        .withColumn("headway", F.col("observed") - F.col("ahead"))
         .groupBy("service_date", "route_id")
         .agg(
-            F.count("*").alias("headway_count"),
+            F.count("headway").alias("headway_count"),
             mean_wait("planned").alias("planned_wait_seconds"),
             mean_wait("headway").alias("actual_wait_seconds"),
             (mean_wait("headway") - mean_wait("planned")).alias("excess_wait_seconds"),
+            F.count_if(F.col("headway") > suspect_seconds).alias("suspect_gap_count"),
         )
+        .where(F.col("headway_count") > 0)
     )

@@ -2,58 +2,104 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import present
 from delayline.functions.delays import ON_TIME_SECONDS
-from delayline.functions.times import period_number
-from delayline.operators.joins import tiled_join
-from delayline.operators.ordered import Ordering, by_group_size, previous, scan
+from delayline.operators.joins import lookup, tiled_join
+from delayline.operators.ordered import Ordering, by_group_size, previous, scan, sum_before
 from delayline.plans.timetable import first_listing
 from delayline.sources.scratch import materialize
 
+# Onward visits are summed per second, and per span of this many seconds.
+_SPAN_SECONDS = 30
+_STOP_DAY = ["stop_id", "service_date"]
+_SPAN = [*_STOP_DAY, "to_route_id", "length", "start"]
+_ROUTE_PAIR = ["stop_id", "from_route_id", "to_route_id"]
+
 
 def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int = 900) -> DataFrame:
     """Planned connections between routes at each stop, and how many of them delays broke.
 
     A connection leaves ``min_seconds`` to ``max_seconds`` for the change, and it is missed if less
-    than ``min_seconds`` remained. Visits that agree in their times are counted first, and only
-    those in the same band of the day meet, so a busy stop never pairs all its visits.
+    than ``min_seconds`` remained. Visits are never paired. A route's visits are summed per span of
+    scheduled time, and a feeder meets under a hundred spans of each route, however many visits they
+    hold. Usually it catches all of a span or none; otherwise a running count tells how many.
     """
-    stop_day = ["stop_id", "service_date"]
-    vehicle = ["route_id", "scheduled", "observed"]
-    counted = materialize(
-        timed_visits.where(present("scheduled")).groupBy(*stop_day, *vehicle).count(), "stop-calls"
+    vehicles = timed_visits.where(present("scheduled"))
+    visits = materialize(
+        vehicles.groupBy(*_STOP_DAY, "route_id", "scheduled", "observed").count(), "stop-calls"
+    ).withColumn("length", F.explode(F.lit([1, _SPAN_SECONDS])))
+    onward = visits.withColumnRenamed("route_id", "to_route_id").withColumn(
+        "start", F.col("scheduled") - F.col("scheduled") % F.col("length")
     )
-    width = max_seconds - min_seconds + 1
-    scheduled = F.col("scheduled")
-    onward_bands = F.sequence(
-        period_number(scheduled + min_seconds, width), period_number(scheduled + max_seconds, width)
+    ready, connections = F.col("observed") + min_seconds, F.col("count") * F.col("visits")
+    is_split = (ready > F.col("earliest")) & (ready <= F.col("latest"))
+    split = F.when(is_split, F.struct(*_SPAN, ready.alias("time"))).alias("split")
+    meetings = materialize(
+        _feeders_with_spans(visits, onward, min_seconds, max_seconds)
+        .groupBy(*_ROUTE_PAIR, split)
+        .agg(
+            F.sum("count").alias("feeders"),
+            F.sum(connections).alias("connections"),
+            F.sum(F.when(ready > F.col("latest"), connections).otherwise(0)).alias("missed"),
+        ),
+        "meetings",
     )
-    details = F.struct(*vehicle, "count")
-    feeders = counted.select(
-        *stop_day, F.explode(onward_bands).alias("band"), details.alias("feeder")
+    return (
+        meetings.unionByName(_missed_within_spans(meetings, onward), allowMissingColumns=True)
+        .groupBy(*_ROUTE_PAIR)
+        .agg(F.sum("connections").alias("connection_count"), F.sum("missed").alias("missed_count"))
     )
-    onward = counted.select(
-        *stop_day, period_number(scheduled, width).alias("band"), details.alias("onward")
+
+
+def _feeders_with_spans(
+    visits: DataFrame, onward: DataFrame, min_seconds: int, max_seconds: int
+) -> DataFrame:
+    """Each visit with the spans of other routes that together make up its time for changing.
+
+    Those are the long spans that lie wholly within it, and single seconds at its two ends.
+    """
+    spans = onward.groupBy(*_SPAN).agg(
+        F.sum("count").alias("visits"),
+        F.min("observed").alias("earliest"),
+        F.max("observed").alias("latest"),
     )
-    planned_wait = F.col("onward.scheduled") - F.col("feeder.scheduled")
-    missed = F.col("onward.observed") - F.col("feeder.observed") < min_seconds
-    connections = F.col("feeder.count") * F.col("onward.count")
+    start, length = F.col("start"), F.col("length")
+    opens, closes = (F.col("scheduled") + wait for wait in (min_seconds, max_seconds))
+
+    def band(time: Column) -> Column:
+        return F.floor(time / (length * _SPAN_SECONDS))
+
+    def fits(first: Column, seconds: Column | int) -> Column:
+        return (first >= opens) & (first + seconds - 1 <= closes)
+
+    ends = F.array_distinct(F.array(band(opens), band(closes)))
+    bands = F.when(length == 1, ends).otherwise(F.sequence(band(opens), band(closes)))
+    feeders = visits.withColumns({"from_route_id": F.col("route_id"), "band": F.explode(bands)})
+    is_covered = (length == 1) & fits(start - start % _SPAN_SECONDS, _SPAN_SECONDS)
     return (
-        tiled_join(feeders, onward, [*stop_day, "band"])
-        .where(planned_wait.between(min_seconds, max_seconds))
-        .where(F.col("feeder.route_id") != F.col("onward.route_id"))
-        .groupBy(
-            "stop_id",
-            F.col("feeder.route_id").alias("from_route_id"),
-            F.col("onward.route_id").alias("to_route_id"),
-        )
-        .agg(
-            F.sum(connections).alias("connection_count"),
-            F.sum(F.when(missed, connections).otherwise(0)).alias("missed_count"),
-        )
+        tiled_join(feeders, spans.withColumn("band", band(start)), [*_STOP_DAY, "length", "band"])
+        .where(fits(start, length) & ~is_covered)
+        .where(F.col("from_route_id") != F.col("to_route_id"))
+    )
+
+
+def _missed_within_spans(meetings: DataFrame, onward: DataFrame) -> DataFrame:
+    """For the feeders that were ready amid a span's visits, the connections that had left."""
+    questions = meetings.where(present("split")).select(
+        "split.*", "from_route_id", "feeders", F.lit(0).alias("count")
+    )
+    asked = lookup(onward, questions.select(*_SPAN).distinct(), _SPAN, "left_semi")
+    departures = asked.select(*_SPAN, F.col("observed").alias("time"), "count")
+    timeline = questions.unionByName(departures, allowMissingColumns=True)
+    # A question has a count of 0, so it comes before the departures of its own second.
+    order = Ordering(_SPAN, ["time", "count"], [F.col("time")])
+    return (
+        by_group_size(timeline, order, partial(scan, gone=sum_before("count")))
+        .where(present("feeders"))
+        .select(*_ROUTE_PAIR, (F.col("gone") * F.col("feeders")).alias("missed"))
     )
 
 

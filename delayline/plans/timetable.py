@@ -19,6 +19,7 @@ from delayline.operators.ordered import (
     Ordering,
     by_group_size,
     following,
+    group_total,
     previous,
     scan,
     sum_before,
@@ -58,6 +59,14 @@ def with_next_call(trip_calls: DataFrame, *columns: str) -> DataFrame:
     return paired.where(present("next")).drop("call")
 
 
+def with_call_numbers(trip_calls: DataFrame, *columns: str) -> DataFrame:
+    """Each call's line and ``columns``, its ``call_no`` from 0, and its trip's ``call_count``."""
+    order = _call_order()
+    counted = trip_calls.select(*order.keys, *order.order, *columns, F.lit(1).alias("one"))
+    number = partial(scan, call_no=sum_before("one"), call_count=group_total("one"))
+    return by_group_size(counted, order, number).drop("one", "stop_sequence")
+
+
 def service_dates(calendars: DataFrame, first: date, last: date) -> DataFrame:
     """Each ``service_id`` with each ``service_date`` of the range on which it runs."""
     start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))

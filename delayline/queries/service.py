@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delayline.functions.times import SERVICE_DAY_START
 from delayline.jobs.derived import build_arrivals
-from delayline.plans import headways, knock_on, segments, timetable, visits
+from delayline.plans import call_delays, headways, knock_on, segments, timetable, visits
 from delayline.plans.events import polled_on
 from delayline.plans.runs import trip_runs
 from delayline.queries import defaults
@@ -24,7 +24,7 @@ def _timed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passes(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_table(spark, data_dir, "trips")
-    return headways.successive_passes(_timed_visits(spark, data_dir), trips)
+    return headways.stop_passes(_timed_visits(spark, data_dir), trips)
 
 
 def complete_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,16 @@ def observed_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_arrivals(events, stop_times, scratch_path(spark, "arrivals"))
 
 
+def propagate_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected arrivals at all of a trip's remaining stops, as of each poll.
+
+    Feeds predict only the next few stops, but passengers further down the line want a time too.
+    Each reported delay is carried along the timetable until the next stop that has its own.
+    """
+    events, stop_times = read_tables(spark, data_dir, "trip_updates", "stop_times")
+    return call_delays.propagated_delays(events, stop_times)
+
+
 def route_punctuality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time performance per route and day, by stop visits.
 
@@ -99,7 +109,7 @@ def headway_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     On frequent lines even gaps matter more than punctuality. A gap under a quarter of the planned
     one is a bunch.
     """
-    return headways.bunching(_passes(spark, data_dir))
+    return headways.bunching(headways.successive_passes(_passes(spark, data_dir)))
 
 
 def route_excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from delayline.jobs.derived import clean_tracks
+from delayline.jobs.ingest import publish_position_delays
 from delayline.plans import tracks
 from delayline.plans.shapes import route_shapes
 from delayline.plans.trip_matching import match_trips
+from delayline.queries.places import scratch_topic, timetable_folder
 from delayline.sources.scratch import scratch_path
 from delayline.sources.tables import read_table, read_tables
 
@@ -51,6 +53,17 @@ def position_latest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.latest_delays(_positions(spark, data_dir), events)
 
 
+def delays_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure stop delays from where vehicles were, and publish them as delay events.
+
+    Feeds that have positions but no predictions would otherwise be missing from every delay report.
+    A vehicle is at a stop while it is within 50 metres of it.
+    """
+    timetable = timetable_folder(spark, data_dir, "stop_times", "stops", "trips")
+    positions, topic = _positions(spark, data_dir), scratch_topic(spark)
+    return publish_position_delays(positions, timetable, topic, multi_line=True)
+
+
 def vehicle_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when vehicles stood for two minutes or more.
 
