@@ -1,24 +1,31 @@
 """Earliest arrivals over timed hops, with any number of changes.
 
-The hops are cut into blocks of bounded size. Each pass follows journeys as far as they go inside
-every block that has news, and hands improved arrival times to the other blocks that serve those
-stops. Passes are as many as the times a best journey changes block, not as many as its hops.
+The hops are cut into blocks of bounded size, and each block is indexed once as arrays of integers.
+Each pass follows journeys as far as they go inside every block that has news, and hands improved
+arrival times to the other blocks that serve those stops. Passes are as many as the times a best
+journey changes block, not as many as its hops, and a pass stores only what it improved.
 """
 
-from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayline.operators.groups import first_per_key
-from delayline.operators.joins import lookup
+from delayline.operators.joins import lookup, spread
 from delayline.session import ship_with_tasks
 from delayline.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_ARRIVALS = "stop_id string, arrival_seconds int, found_in long"
+# A departure is its stop's number above its time. They are sorted, and the other two follow them.
+_BLOCK = (
+    "block long, stops array<string>, departures array<long>, targets array<int>,"
+    " arrivals array<int>"
+)
+_OFFER = "stop_id string, arrival_seconds int, found_in long"
+_NEVER = 2**31 - 1
 
 
 def earliest_arrivals(hops: DataFrame, starts: DataFrame, block_hops: int = 250_000) -> DataFrame:
@@ -27,60 +34,83 @@ def earliest_arrivals(hops: DataFrame, starts: DataFrame, block_hops: int = 250_
     ``starts`` has the same two columns. A hop of ``trip_id`` leaves ``stop_id`` at ``departs``
     and reaches ``next_stop_id`` at ``arrives``; whoever is there by then can take it.
     """
-    # Sorting by trip keeps a trip, and usually an agency, within few blocks.
-    hops = materialize(
-        hops.orderBy("trip_id", "departs", "stop_id").select(
-            "stop_id",
-            "departs",
-            "next_stop_id",
-            "arrives",
-            F.expr(f"monotonically_increasing_id() div {block_hops}").alias("block"),
-        ),
-        "hops",
-    )
-    served = hops.select("stop_id", "block").distinct()
-    best = first_per_key(starts, ["stop_id"], ["arrival_seconds"]).withColumns(
-        {"found_in": F.lit(-1).cast("long"), "is_new": F.lit(True)}
-    )
+    nowhere = F.lit(-1).cast("long")
+    improved = materialize(_earliest(starts.withColumn("found_in", nowhere)), "arrivals")
+    (first_start,) = improved.agg(F.min("arrival_seconds")).first()
+    blocks = materialize(_blocks(hops.where(F.col("departs") >= first_start), block_hops), "hops")
+    served = blocks.select("block", F.posexplode("stops").alias("stop", "stop_id"))
+    history = improved
     while True:
-        news = materialize(
-            lookup(served, best.where("is_new"), ["stop_id"], "inner")
+        news = (
+            lookup(served, improved, ["stop_id"], "inner")
             .where(F.col("block") != F.col("found_in"))
-            .select("block", "stop_id", "arrival_seconds"),
-            "arrival-news",
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("stop", "arrival_seconds")).alias("news"))
         )
         if news.isEmpty():
-            return best.select("stop_id", "arrival_seconds")
-        active = lookup(hops, news.select("block").distinct(), ["block"], "left_semi")
-        blocks = active.groupBy("block").cogroup(news.groupBy("block"))
-        offers = blocks.applyInArrow(_ride, _ARRIVALS).withColumn("is_new", F.lit(True))
-        known = best.withColumn("is_new", F.lit(False))
-        best = materialize(
-            first_per_key(known.unionByName(offers), ["stop_id"], ["arrival_seconds", "is_new"]),
-            "arrivals",
-        )
+            return _earliest(history).drop("found_in")
+        offers = spread(blocks.join(news, "block"), ["block"]).mapInArrow(_ride_blocks, _OFFER)
+        known = history.select("stop_id", "arrival_seconds").toDF("known", "by")
+        is_known = (F.col("stop_id") == F.col("known")) & (F.col("by") <= F.col("arrival_seconds"))
+        improved = materialize(_earliest(offers).join(known, is_known, "left_anti"), "arrivals")
+        history = history.unionByName(improved)
 
 
-def _ride(hops: pa.Table, news: pa.Table) -> pa.Table:
-    """Earliest arrivals within one block. No hop needs taking twice, so the work is linear."""
-    untaken = defaultdict(list)
-    ordered = hops.sort_by("departs").select(["stop_id", "departs", "next_stop_id", "arrives"])
-    for stop, *hop in zip(*(column.to_numpy().tolist() for column in ordered.columns)):
-        untaken[stop].append(hop)
-    best = dict(zip(news["stop_id"].to_pylist(), news["arrival_seconds"].to_pylist()))
-    improved = list(best)
-    while improved:
-        stop = improved.pop()
-        leaving = untaken[stop]
-        while leaving and leaving[-1][0] >= best[stop]:
-            _, next_stop, arrives = leaving.pop()
-            if next_stop not in best or arrives < best[next_stop]:
-                best[next_stop] = arrives
-                improved.append(next_stop)
-    return pa.table(
-        {
-            "stop_id": pa.array(best.keys(), pa.string()),
-            "arrival_seconds": pa.array(best.values(), pa.int32()),
-            "found_in": pa.repeat(news["block"][0], len(best)),
-        }
+def _earliest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("stop_id").agg(
+        F.min("arrival_seconds").alias("arrival_seconds"),
+        F.min_by("found_in", "arrival_seconds").alias("found_in"),
     )
+
+
+def _blocks(hops: DataFrame, block_hops: int) -> DataFrame:
+    # Sorting by trip keeps a trip, and usually an agency, within few blocks.
+    hop = ["trip_id", "departs", "stop_id", "arrives", "next_stop_id"]
+    block = F.expr(f"monotonically_increasing_id() div {block_hops}")
+    numbered = hops.select(*hop).orderBy(*hop).withColumn("block", block).drop("trip_id")
+    return numbered.groupBy("block").applyInArrow(_index_block, _BLOCK)
+
+
+def _index_block(hops: pa.Table) -> pa.Table:
+    ends = pa.concat_arrays([*hops["stop_id"].chunks, *hops["next_stop_id"].chunks])
+    stops = ends.dictionary_encode()
+    origins, targets = stops.indices.to_numpy().reshape(2, -1)
+    departures = (origins.astype(np.int64) << 32) + hops["departs"].to_numpy()
+    order = np.argsort(departures)
+    arrays = {
+        "stops": stops.dictionary,
+        "departures": departures[order],
+        "targets": targets[order],
+        "arrivals": hops["arrives"].to_numpy()[order],
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    return pa.table({"block": hops["block"][:1], **lists})
+
+
+def _ride_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        stops, news = block["stops"].values, block["news"].values
+        best = np.full(len(stops), _NEVER, np.int32)
+        best[news.field("stop").to_numpy()] = news.field("arrival_seconds").to_numpy()
+        hops = (block[name].values.to_numpy() for name in ("departures", "targets", "arrivals"))
+        reached = _ride(best.copy(), *hops)
+        better = np.flatnonzero(reached < best)
+        columns = [stops.take(better), reached[better], pa.repeat(block["block"], len(better))]
+        yield pa.record_batch(columns, ["stop_id", "arrival_seconds", "found_in"])
+
+
+def _ride(
+    best: np.ndarray, departures: np.ndarray, targets: np.ndarray, arrivals: np.ndarray
+) -> np.ndarray:
+    """Improve ``best`` as far as the hops allow. None needs taking twice, so the work is linear."""
+    taken_from = np.searchsorted(departures, np.arange(1, len(best) + 1) << 32)
+    frontier = np.flatnonzero(best < _NEVER)
+    while frontier.size:
+        first = np.searchsorted(departures, (frontier << 32) + best[frontier])
+        counts = taken_from[frontier] - first
+        taken_from[frontier] = first
+        hops = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+        gaining = hops[arrivals[hops] < best[targets[hops]]]
+        np.minimum.at(best, targets[gaining], arrivals[gaining])
+        frontier = np.unique(targets[gaining]).astype(np.int64)
+    return best
