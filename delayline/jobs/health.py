@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import present
+from delayline.functions.times import HOUR
 from delayline.plans.freshness import stage_lags
-from delayline.sources.payloads import decode_events, decode_minute_delays
+from delayline.sources.scratch import cached
 from delayline.sources.topics import MessageSource
 
 log = logging.getLogger(__name__)
 
-# Sources that can seek are read only this far back.
-_LOOK_BACK = timedelta(hours=1)
+_NAMED_FEEDS = 20
 
 
 class StaleDataError(RuntimeError):
-    """Some stage has stopped delivering."""
+    """Some stage or feed has stopped delivering."""
 
 
 def check_health(
@@ -27,17 +27,25 @@ def check_health(
     minute_topic: MessageSource,
     daily: DataFrame,
     now: datetime | None = None,
+    look_back_seconds: int = HOUR,
 ) -> None:
-    """Log how current each stage is, and fail if any is stale, so that a scheduler raises alarm."""
+    """Log how current each stage is, and fail if any is stale, so that a scheduler raises alarm.
+
+    A single feed that answers with nothing but error pages fails the check too.
+    """
     spark, now = daily.sparkSession, now or datetime.now(UTC)
-    since = now - _LOOK_BACK
-    fetched = feed_blobs.where((F.col("poll_epoch") >= int(since.timestamp())) & present("body"))
-    events = decode_events(event_topic.read(spark, since))
-    windows = decode_minute_delays(minute_topic.read(spark, since))
-    one_row_per_stage = stage_lags(fetched, events, windows, daily, now).collect()
-    for row in one_row_per_stage:
+    since = now - timedelta(seconds=look_back_seconds)
+    messages = (topic.read(spark, since) for topic in (event_topic, minute_topic))
+    with cached(stage_lags(feed_blobs, *messages, daily, now, look_back_seconds)) as lags:
+        stages = lags.where(~present("feed_id")).collect()
+        dead = lags.where(present("feed_id") & ~F.col("is_healthy"))
+        dead_count, named = dead.count(), dead.orderBy("feed_id", "feed_type").take(_NAMED_FEEDS)
+    for row in stages:
         state = f"{row.lag_seconds} seconds behind" if row.row_count else "nothing recent"
         log.info("%s: %s", row.stage, state)
-    stale = [row.stage for row in one_row_per_stage if not row.is_healthy]
+    stale = [row.stage for row in stages if not row.is_healthy]
+    stale += [f"feed {row.feed_id}/{row.feed_type}" for row in named]
+    if dead_count > len(named):
+        stale.append(f"{dead_count - len(named)} more feeds")
     if stale:
         raise StaleDataError(f"No recent data in: {', '.join(stale)}")

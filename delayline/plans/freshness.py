@@ -1,17 +1,21 @@
 """Whether data still flows: how long ago each stage last produced something usable.
 
 A service can answer a ping while it delivers nothing, so health is read from the data itself. The
-first stage that is stale is the one to look at.
+first stage that is stale is the one to look at. Only recent rows are read and parsed, so the check
+is cheap enough to run every few minutes.
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delayline.functions.columns import present
 from delayline.functions.times import DAY, HOUR, MINUTE, midnight_epoch
+from delayline.sources.feed_wire import as_polls
+from delayline.sources.payloads import decode_events, decode_minute_delays
 
 # How far each stage may trail the clock. A date is due in the warehouse two hours after it ends.
 MAX_LAG_SECONDS = {
@@ -20,38 +24,57 @@ MAX_LAG_SECONDS = {
     "minute_topic": 5 * MINUTE,
     "warehouse": DAY + 2 * HOUR,
 }
+_FEED = ["feed_id", "feed_type"]
 
 
 def stage_lags(
-    successful_polls: DataFrame,
-    events: DataFrame,
-    windows: DataFrame,
+    fetches: DataFrame,
+    event_messages: DataFrame,
+    delay_messages: DataFrame,
     daily: DataFrame,
     now: datetime,
+    look_back_seconds: int = HOUR,
+    look_back_days: int = 3,
     max_lag_seconds: Mapping[str, int] = MAX_LAG_SECONDS,
 ) -> DataFrame:
-    """Per stage: its usable rows, the time up to which they reach, and whether that is recent.
+    """Per stage, and per feed: its usable rows, the time that they reach, and if that is recent.
 
-    Rows that lie or arrived after ``now`` are left out, so that a wrong clock can't hide a stall
-    and a past moment can be examined. A stage without any rows is not healthy.
+    Messages and ``fetches``, decoded or binary, count from ``look_back_seconds`` before ``now``,
+    and warehouse dates from ``look_back_days`` before it. Every feed polled in those days is
+    expected to deliver. Rows that lie or arrived after ``now`` are left out, so that a wrong clock
+    can't hide a stall and a past moment can be examined. Whatever has no rows is not healthy.
     """
     clock, epoch = int(now.timestamp()), F.col("poll_epoch")
-    arrived = F.col("received_at") <= F.timestamp_seconds(F.lit(clock))
-    stages = {
-        "feeds": (successful_polls, epoch),
-        "event_topic": (events.where(arrived), epoch),
-        "minute_topic": (windows.where(arrived), F.unix_seconds("window_start") + MINUTE),
-        "warehouse": (daily, midnight_epoch(F.col("event_date")) + DAY),
-    }
-
-    def check(stage: str, rows: DataFrame, reaches: Column) -> DataFrame:
-        lag = clock - F.max(reaches)
-        return rows.where(reaches <= clock).agg(
+    since = clock - look_back_seconds
+    arrived = F.col("received_at").between(*(F.timestamp_seconds(F.lit(t)) for t in (since, clock)))
+    first_date = now.astimezone(UTC).date() - timedelta(look_back_days)
+
+    recent = fetches.where(epoch.between(since, clock))
+    polls = as_polls(recent) if "body" in recent.columns else recent
+    delivered = polls.where(present("entity")).select(*_FEED, "poll_epoch")
+    expected = fetches.where(epoch.between(clock - look_back_days * DAY, clock)).select(*_FEED)
+    by_feed = delivered.unionByName(expected, allowMissingColumns=True)
+    windows = decode_minute_delays(delay_messages.where(arrived))
+    dates = daily.where(F.col("event_date") >= first_date)
+
+    def check(stage: str, rows: DataFrame, reaches: Column, *keys: str) -> DataFrame:
+        reached = F.when(reaches <= clock, reaches)
+        lag = clock - F.max(reached)
+        return rows.groupBy(*keys).agg(
+            *(F.lit(None).cast("string").alias(key) for key in _FEED if key not in keys),
             F.lit(stage).alias("stage"),
-            F.count("*").alias("row_count"),
-            F.timestamp_seconds(F.max(reaches)).alias("current_to"),
+            F.count(reached).alias("row_count"),
+            F.timestamp_seconds(F.max(reached)).alias("current_to"),
             lag.alias("lag_seconds"),
             F.coalesce(lag <= max_lag_seconds[stage], F.lit(False)).alias("is_healthy"),
         )
 
-    return reduce(DataFrame.unionByName, (check(stage, *data) for stage, data in stages.items()))
+    checks = [
+        check("feeds", delivered, epoch),
+        check("feeds", by_feed, epoch, *_FEED),
+        check("event_topic", decode_events(event_messages.where(arrived)), epoch),
+        check("minute_topic", windows, F.unix_seconds("window_start") + MINUTE),
+        check("warehouse", dates, midnight_epoch(F.col("event_date")) + DAY),
+    ]
+    figures = ["row_count", "current_to", "lag_seconds", "is_healthy"]
+    return reduce(DataFrame.unionByName, checks).select("stage", *_FEED, *figures)

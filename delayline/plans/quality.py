@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.functions.columns import fold_id, present
-from delayline.functions.times import MINUTE, period_number, utc_date
+from delayline.functions.times import DAY, MINUTE, period_number, utc_date
 from delayline.operators.joins import lookup
 from delayline.operators.ordered import Ordering, max_before, scan
 from delayline.plans.events import has_route_delay
 from delayline.sources.payloads import TRIP_UPDATE, VEHICLE_POSITION
+from delayline.sources.scratch import materialize
 
 _GRADES = ("broken", "bad_timestamp", "no_route", "no_delay", "usable")
 _MICROSECONDS = 1_000_000
@@ -59,11 +60,13 @@ def watermark_losses(events: DataFrame, waits: Sequence[int] = (30, 120, 600)) -
     An event's front is the newest poll that arrived before it. Events that arrive together are
     scanned oldest poll first, so none of them can put another behind the front.
     """
-    arrivals = events.groupBy("received_at", "poll_epoch").agg(
-        F.count_if(has_route_delay()).alias("events")
-    )
-    received_minute = period_number(F.unix_seconds("received_at"), MINUTE)
-    order = Ordering([], ["received_at", "poll_epoch"], [received_minute])
+    arrival = ["received_at", "poll_epoch"]
+    usable = F.count_if(has_route_delay()).alias("events")
+    arrivals = materialize(events.groupBy(*arrival).agg(usable), "arrivals")
+    # Blocks down to a tenth of a second also cut up the burst in which a backlog arrives.
+    millis = F.unix_millis("received_at")
+    blocks = [period_number(millis, length) for length in (1000 * DAY, 1000 * MINUTE, 100)]
+    order = Ordering([], arrival, blocks)
     epoch, front = F.col("poll_epoch"), F.col("front")
     closed = (period_number(epoch, MINUTE) + 1) * MINUTE <= front - F.col("wait_seconds")
     return (

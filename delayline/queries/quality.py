@@ -4,30 +4,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delayline.functions.columns import present
+from delayline.functions.times import HOUR
 from delayline.jobs.timetable import export_timetable, load_timetable
 from delayline.plans import feed_health, feeds, freshness, quality, rollups, upkeep
 from delayline.queries import defaults
 from delayline.queries.places import archive, archived_windows
 from delayline.sources.payloads import decode_events
 from delayline.sources.scratch import scratch_path
-from delayline.sources.tables import read_table
+from delayline.sources.tables import read_table, read_tables
 
 
 def stage_freshness(
-    spark: SparkSession, data_dir: str, now: datetime = defaults.HEALTH_CHECK_AT
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = defaults.HEALTH_CHECK_AT,
+    look_back_seconds: int = HOUR,
 ) -> DataFrame:
-    """How far the feeds, both topics and the warehouse trail the clock.
+    """How far each feed, both topics and the warehouse trail the clock.
 
-    The first stage that is not healthy is where the flow of data has stopped.
+    The first stage that is not healthy is where the flow of data has stopped. Every feed also has a
+    row of its own, so that a live one can't hide a dead one.
     """
-    return freshness.stage_lags(
-        read_table(spark, data_dir, "feed_polls").where(present("entity")),
-        decode_events(archive(data_dir, "event_messages").read(spark)),
-        archived_windows(spark, data_dir),
-        read_table(spark, data_dir, "route_delay_history"),
-        now,
-    )
+    tables = ("feed_polls", "event_messages", "delay_messages", "route_delay_history")
+    return freshness.stage_lags(*read_tables(spark, data_dir, *tables), now, look_back_seconds)
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

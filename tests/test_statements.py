@@ -17,7 +17,14 @@ ORDERED = {
     "top_delayed_routes_30_days",
 }
 ROWS_WITHOUT_INPUT = {
-    "stage_freshness": [(stage, 0, None, None, False) for stage in MAX_LAG_SECONDS],
+    "stage_freshness": [(stage, None, None, 0, None, None, False) for stage in MAX_LAG_SECONDS],
+    "warehouse_catalog_script": [
+        (1, "route_id", "string", False, 0),
+        (2, "route_short_name", "string", False, 0),
+        (3, "route_long_name", "string", False, 0),
+        (4, "avg_delay_seconds", "double", False, 0),
+        (5, "event_date", "date", True, 0),
+    ],
     "warehouse_table_init": [("Table created successfully", 0, 0)],
 }
 
@@ -36,7 +43,11 @@ def test_query_matches_its_statement(spark, data_dir, name):
         "block_knock_on_delay",
         "clean_vehicle_tracks",
         "complete_stop_times",
+        "delays_from_positions",
         "headway_bunching",
+        "missed_transfers",
+        "propagate_stop_delays",
+        "route_excess_wait",
         "segment_delay_gain",
         "stream_prediction_changes",
         "vehicle_standstills",
