@@ -31,6 +31,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "job": {
         "ingest": ingest.ingest_polls,
         "ingest-binary": ingest.ingest_blobs,
+        "position-delays": ingest.publish_position_delays,
         "nightly": rollups.run_nightly,
         "hourly": rollups.build_hourly,
         "rebuild-hourly": rollups.rebuild_hourly,
@@ -63,6 +64,8 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "warehouse": {
         "load": upkeep.load_history,
         "register": upkeep.register_table,
+        "script": upkeep.save_catalog_script,
+        "restore": upkeep.restore_table,
         "inspect": upkeep.inspect_table,
         "compact": upkeep.compact,
         "fill-names": upkeep.fill_names,
@@ -75,6 +78,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "trend": reports.network_delay_by_date,
         "heatmap": reports.hour_heatmap,
         "scorecard": reports.monthly_scorecard,
+        "departure-board": upserts.read_departure_board,
     },
     "model": {
         "train-end-delay": trip_runs.train_end_delay,
@@ -97,9 +101,9 @@ _GROUP_HELP = {
 
 _ADDRESS_HELP = """
 A TOPIC is kafka://host:port/name, a folder of JSON lines or, for reading, an archive whose name
-ends in .parquet. A TABLE is a Parquet path or table:DATABASE.NAME. --daily and --hourly take the
-warehouse folder, timetable tables also take their GTFS file, and --feed-blobs also takes
-files:FOLDER for saved feed messages.
+ends in .parquet; add ?seek to let daily jobs skip its earlier dates. A TABLE is a Parquet path or
+table:DATABASE.NAME. --daily and --hourly take the warehouse folder, timetable tables also take
+their GTFS file, and --feed-blobs also takes files:FOLDER for saved feed messages.
 """
 
 _CATALOG_PREFIX = "table:"
@@ -145,7 +149,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         option = {"choices": get_args(kind)}
     else:
         option = dict(zip(("type", "metavar"), _OPTION_TYPES[kind]))
-    if parameter.default is parameter.empty:
+    # The dates that named queries default to suit only the sample dataset.
+    if parameter.default is parameter.empty or isinstance(parameter.default, date):
         option["required"] = True
     elif parameter.default is not None:
         option.update(default=parameter.default, help="default: %(default)s")

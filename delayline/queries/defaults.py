@@ -1,6 +1,7 @@
 """Default parameters of the named queries, which suit a capture of 4 to 13 March 2024.
 
-Each query takes other values as arguments. Jobs and reports default to the current date instead.
+Each query takes other values as arguments, and the command line insists on its own dates. Jobs and
+reports default to the current date instead.
 """
 
 from datetime import UTC, date, datetime

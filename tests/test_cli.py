@@ -28,6 +28,12 @@ def test_every_command_explains_itself(capsys):
             assert stop.value.code == 0 and "usage" in capsys.readouterr().out
 
 
+def test_a_named_query_must_be_told_its_date(capsys):
+    with pytest.raises(SystemExit):
+        PARSER.parse_args("query daily_delays_last_7_days --data-dir anywhere".split())
+    assert "required: --today" in capsys.readouterr().err
+
+
 def test_from_events_to_a_report(spark, command, tmp_path, capsys):
     events = [
         {"route_id": "A", "delay_seconds": delay, "timestamp": MIDNIGHT + second}
@@ -79,15 +85,22 @@ def test_from_feed_files_through_landed_tables_to_a_second_stream(spark, command
         (feed / f"{MIDNIGHT + second}.pb").write_bytes(wire.encode_feed([entity]))
         for name, options in stages.items():
             command(f"stream {name} {options} --checkpoint {tmp_path}/checkpoints/{name}")
-        assert rows_of(spark.read.parquet(f"{tmp_path}/board"), "delay_seconds") == [(delay,)]
+        shown = f"{tmp_path}/shown-{second}"
+        command(f"report departure-board --board {tmp_path}/board --stop-id s --output {shown}")
+        assert rows_of(spark.read.parquet(shown), "delay_seconds") == [(delay,)]
 
 
 def test_the_health_check_fails_for_the_stages_that_stalled(command, tmp_path):
     def message(**fields) -> list[dict]:
         return [{"received_at": at(1), "payload": json.dumps(fields)}]
 
+    def fetch(feed: str, second: int, body: bytes | None) -> dict:
+        return {"feed_id": feed, "feed_type": "any", "poll_epoch": MIDNIGHT + second, "body": body}
+
+    # The error page is made up.
+    later = [fetch("a", 200, None), fetch("a", 290, b""), fetch("b", 290, b"<html>")]
     tables = {
-        "feed_blobs": [{"poll_epoch": MIDNIGHT, "body": b""}, {"poll_epoch": MIDNIGHT + 200}],
+        "feed_blobs": [fetch("a", 0, b""), *later],
         "event_messages": message(timestamp=MIDNIGHT) + message(timestamp=MIDNIGHT + 10**6),
         "delay_messages": message(window_start=str(at(-60))),
         "route_delay_history": [{"event_date": date(2024, 3, 3)}],
@@ -100,5 +113,7 @@ def test_the_health_check_fails_for_the_stages_that_stalled(command, tmp_path):
         f" --event-topic {data}/event_messages.parquet --minute-topic {data}/delay_messages.parquet"
     )
     command(f"{check} --now 2024-03-04T00:02:00")
-    with pytest.raises(StaleDataError, match="in: feeds, event_topic$"):
+    with pytest.raises(StaleDataError, match="in: feeds, event_topic, feed a/any$"):
         command(f"{check} --now 2024-03-04T00:04:00")
+    with pytest.raises(StaleDataError, match="in: event_topic, feed b/any$"):
+        command(f"{check} --now 2024-03-04T00:05:00")
