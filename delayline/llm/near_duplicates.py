@@ -8,12 +8,13 @@ Only the third step moves texts, and only those that have a family. Neither the
 lists pairs, so a group of any size costs about as much as its members would apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.llm.frames import settle, with_fields, with_own_columns
 from delayline.llm.linking import link_within_groups
 from delayline.llm.minmax_hash import SKETCH, Similarity
+from delayline.llm.sieve import build_sieve
 from delayline.llm.text import text_function
 from delayline.operators.joins import lookup
 
@@ -44,7 +45,8 @@ def duplicate_groups(
     related = link_within_groups(buckets, signatures, similarity.by_signatures, block_rows)
 
     families = related.withColumnRenamed("component", "group")
-    suspects = settle(sized.join(families, "doc_id").dropDuplicates(["doc_id"]), "suspects")
+    members = sized.where(_may_be_in(families)).join(families, "doc_id")
+    suspects = settle(members.dropDuplicates(["doc_id"]), "suspects")
     payloads = suspects.select("doc_id", F.col("text").alias("payload"))
     linked = link_within_groups(suspects.drop("text"), payloads, similarity.by_sets, block_rows)
 
@@ -60,6 +62,12 @@ def duplicate_groups(
     )
 
 
+def _may_be_in(listed: DataFrame) -> Column:
+    """True for the ids of ``listed`` and few others, so that other texts need not move."""
+    key = F.xxhash64(F.col("doc_id").cast("bigint"))
+    return build_sieve(listed, key).passes(key)
+
+
 def _originals(sketches: DataFrame) -> DataFrame:
     """The sketch of each distinct set, under the least id that has it."""
     shared = (F.any_value(name).alias(name) for name in ("bands", "signature"))
@@ -72,14 +80,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows without an id, one for each distinct text stays.
     """
-    groups = duplicate_groups(docs, similarity)
-    removed = settle(groups.where(~F.col("kept")).select("doc_id"), "duplicates")
+    by_id = duplicate_groups(docs, similarity).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = settle(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
+    is_affected = _may_be_in(affected)
 
     def keep(own: DataFrame) -> DataFrame:
-        return (
-            own.join(removed, "doc_id", "left_anti")
+        survivors = (
+            own.where(is_affected)
+            .join(affected.where(~F.col("kept")), "doc_id", "left_anti")
             .withColumn("unnamed_text", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)))
             .dropDuplicates(["doc_id", "unnamed_text"])
         )
+        return own.where(~is_affected).unionByName(survivors.drop("unnamed_text"))
 
     return with_own_columns(docs, keep)
