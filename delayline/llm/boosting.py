@@ -41,7 +41,7 @@ class Forest:
 
 
 def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> Forest:
-    """Minimise the logistic loss by Newton steps, one tree each. Without rows, all chances are ½."""
+    """Minimise the logistic loss with one Newton step per tree. No rows give a chance of ½."""
     edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
@@ -49,7 +49,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     trees = []
     for _ in range(settings.trees):
         chance = _sigmoid(margin)
-        features, cuts, leaves, leaf = _grow(binned, labels - chance, chance * (1 - chance), settings)
+        residual, hessian = labels - chance, chance * (1 - chance)
+        features, cuts, leaves, leaf = _grow(binned, residual, hessian, settings)
         margin += leaves[leaf]
         trees.append((features, edges[features, cuts], leaves))
     return Forest(prior, *map(np.array, zip(*trees)))

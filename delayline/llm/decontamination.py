@@ -68,7 +68,7 @@ def with_benchmark_copies(
 ) -> DataFrame:
     """Set ``copies``: each item of ``benchmark`` (``item_id``, ``text``) that the document holds.
 
-    A copy has the ``item_id``, a ``score`` that is 1 for the whole item unchanged, and the ``start``
+    A copy has the ``item_id``, a ``score`` that is 1 for an exact copy, and the ``start``
     and exclusive ``end`` of the passage in code points. The best comes first, of equals the least
     item. An item that occurs several times is reported where it fits best, of equals first.
 

@@ -152,7 +152,7 @@ def _tally(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Set the columns ``lang_pred``, its calibrated ``score``, and ``rejected``, from the text alone.
+    """Set ``lang_pred``, its calibrated ``score``, and ``rejected``, from the text alone.
 
     A null text, a text without a letter, and any text under a model that had nothing to learn from
     is ``und`` with score 0, and rejected. Other rejected texts still name their likeliest language,

@@ -4,6 +4,7 @@ Everything here is a built-in column expression over one row, so nothing is shuf
 runs on the executors. A word is a run of anything but ASCII white space.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -209,8 +210,8 @@ def _repeated_windows(words: Column) -> Column:
     return _with_twins(F.transform(suspects, as_text), lambda each: each.text)["start"]
 
 
-def _with_twins(values: Column, key) -> Column:
-    """The elements that share their ``key`` with another. Sorting must bring equal keys together."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key`` with another. Equal keys must sort together."""
 
     def among_neighbours(ordered: Column) -> Column:
         def has_twin(value: Column, place: Column) -> Column:

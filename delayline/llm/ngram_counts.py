@@ -73,7 +73,7 @@ class Tokens:
 
 
 def pack_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Pack (``doc_id``, ``text``, ``part``) into numbered blocks of one part, with A to Z lowered."""
+    """Pack (``doc_id``, ``text``, ``part``) into numbered blocks of one part; lower A to Z."""
     blocks = docs.mapInArrow(partial(_pack, block_bytes=block_bytes), _BLOCK)
     return settle(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 

@@ -173,10 +173,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as ``kind:start:end``, with a digest of those of known shape."""
+    """List every document's secrets as ``kind:start:end``, and digest those of known shape."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
 
     def count(kind: str) -> Column:
         of_kind = F.filter("secrets", lambda span: span.kind == kind)

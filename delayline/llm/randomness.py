@@ -39,7 +39,8 @@ def infer_encoding(token: Column) -> Column:
     chosen = F.lit("mixed")
     for name, alphabet in reversed(ENCODINGS.items()):
         digit = "" if alphabet.startswith(_BASE62) else "(?=.*[0-9])"
-        chosen = F.when(token.rlike(rf"\A{digit}[{re.escape(alphabet)}]+\z"), name).otherwise(chosen)
+        fits = token.rlike(rf"\A{digit}[{re.escape(alphabet)}]+\z")
+        chosen = F.when(fits, name).otherwise(chosen)
     return chosen
 
 

@@ -65,7 +65,8 @@ def with_secrets(docs: DataFrame, scan: RandomnessScan = RandomnessScan()) -> Da
 
     def looks_random(match: Column) -> Column:
         def passes(result: Column) -> Column:
-            return F.coalesce(result.level < F.try_element_at(level_of, result.stratum), F.lit(True))
+            cutoff = F.try_element_at(level_of, result.stratum)
+            return cutoff.isNull() | (result.level < cutoff)
 
         return let(_test(match.token), passes)
 
@@ -93,7 +94,7 @@ def dismissal_levels(docs: DataFrame, scan: RandomnessScan = RandomnessScan()) -
 
 
 def benjamini_hochberg(results: DataFrame, rate: float) -> DataFrame:
-    """For each ``stratum``, the least ``level`` whose p is within ``rate`` times its rank's share."""
+    """For each ``stratum``, the least ``level`` at which p is at most ``rate`` * rank / tests."""
     stratum = Window.partitionBy("stratum")
     rank = F.sum("count").over(stratum.orderBy(F.desc("level")))
     p_value = F.pow(10, -F.col("level") / _LEVELS_PER_DECADE)

@@ -77,7 +77,7 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Like ``as_lists``, but with each run's raw bytes, which Spark moves without looking inside."""
+    """Like ``as_lists``, but as raw bytes, which Spark moves without looking inside."""
     values = np.ascontiguousarray(values)
     row_bytes = values.nbytes // max(len(values), 1)
     bounds = pa.array(offsets * row_bytes, pa.int32())

@@ -97,7 +97,7 @@ class TokenShards:
         return by_shard.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` there."""
         schema = "position bigint, doc_id bigint, offset bigint"
         return self._search(self.manifest(), partial(_occurrences, token=token), schema)
 

@@ -91,8 +91,8 @@ def write_archive(
     response and the others revisit it. Frames and bundles take whole records until they have
     ``frame_bytes`` and ``bundle_bytes`` of payload.
 
-    Null html is an empty payload. A null url or ``page_id`` is read back as null, and a page without
-    an id is always a response. Spaces and control characters in a url are percent-encoded.
+    Null html is an empty payload. A null url or ``page_id`` is read back as null, and a page
+    without an id is always a response. Spaces and control characters in a url are percent-encoded.
     Repeated rows give equal records, and an empty table an empty index. Other columns are ignored.
     """
     spark = pages.sparkSession

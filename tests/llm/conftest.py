@@ -9,11 +9,10 @@ from tests.llm import corpora
 def documents(frame):
     """Build a table of documents from texts, numbered from 0, or from whole rows."""
 
-    def build(rows):
-        whole = [row if isinstance(row, tuple) else (n, row, "aa", "web") for n, row in enumerate(rows)]
-        return frame(corpora.DOCUMENT, whole)
+    def whole(number: int, row: tuple | str | None) -> tuple:
+        return row if isinstance(row, tuple) else (number, row, "aa", "web")
 
-    return build
+    return lambda rows: frame(corpora.DOCUMENT, [whole(*numbered) for numbered in enumerate(rows)])
 
 
 @pytest.fixture

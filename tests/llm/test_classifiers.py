@@ -57,7 +57,8 @@ def test_statistics_by_hand_and_whatever_the_neighbours():
 def test_quality_is_learned_from_a_bounded_sample(documents, frame, odd_documents):
     def junk(seed: int) -> str:
         words = invent_words(seed, 60)
-        return [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:3] * 20)][seed // 2 % 3]
+        kinds = [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:3] * 20)]
+        return kinds[seed // 2 % 3]
 
     docs = documents([prose(n, 30 + n % 90) if n % 2 else junk(n) for n in range(400)])
     known = [(n, n % 2) for n in range(300)] + [(1, 1), (2, None), (None, 0), (9999, 0)]
@@ -79,8 +80,8 @@ def test_without_labels_every_score_is_a_half(documents, frame):
 
 
 def test_languages_are_learned_despite_a_dominant_one_and_wrong_labels(documents):
-    languages = ["aa"] * 800 + ["bb"] * 150 + ["cc"] * 50
-    rows = [(n, prose(n, 40, lang), lang if n % 25 else "aa", "") for n, lang in enumerate(languages)]
+    spoken = ["aa"] * 800 + ["bb"] * 150 + ["cc"] * 50
+    rows = [(n, prose(n, 40, lang), lang if n % 25 else "aa", "") for n, lang in enumerate(spoken)]
     model = fit_language_model(documents(rows), max_examples=600)
     for lang in SYLLABLES:
         found = model.predict(pa.array([prose(5000 + n, 15, lang).upper() for n in range(50)]))
@@ -94,7 +95,8 @@ def test_languages_are_learned_despite_a_dominant_one_and_wrong_labels(documents
 
 def test_scores_are_calibrated_when_languages_cannot_be_told_apart(documents):
     rows = [(n, prose(n, 8), ["x", "y", "z"][n % 3], "") for n in range(1500)]
-    found = fit_language_model(documents(rows)).predict(pa.array(prose(-n, 9) for n in range(2000, 2200)))
+    unseen = pa.array(prose(n, 9) for n in range(2000, 2200))
+    found = fit_language_model(documents(rows)).predict(unseen)
     assert np.mean(found.field("score").to_numpy()) < 0.45
     assert np.mean(found.field("rejected").to_pylist()) > 0.9
 

@@ -23,14 +23,14 @@ def test_words_and_their_pairs_have_equal_hashes_only_if_they_are_equal(texts):
     expected = [words_of(each) for each in texts]
     assert words.counts.tolist() == [len(own) for own in expected]
     for size in (1, 2):
-        grams = [tuple(own[at : at + size]) for own in expected for at in range(len(own) - size + 1)]
+        grams = [tuple(own[i : i + size]) for own in expected for i in range(len(own) - size + 1)]
         hashes = words.grams(size)[0].tolist()
         assert len(set(zip(grams, hashes, strict=True))) == len(set(grams)) == len(set(hashes))
 
 
 def test_batches_are_filled_by_bytes_and_lose_no_row():
     texts = ["a" * 500, None, "b" * 5000, "", "c" * 600, "d" * 600, "e"]
-    batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:2], texts[2:])]
+    batches = [pa.record_batch({"text": part}) for part in (texts[:2], texts[2:])]
     parts = [batch["text"].to_pylist() for batch in text.rebatch(batches, "text", 1000)]
     assert parts == [texts[:3], texts[3:6], texts[6:]]
 

@@ -44,7 +44,8 @@ def chain_text(seed: int) -> str:
     """Numbers of which each mostly follows from the two before it."""
     chance, words = random.Random(seed), [seed % 5, seed % 7]
     for _ in range(chance.randint(0, 60)):
-        words.append((3 * words[-2] + words[-1]) % 23 if chance.random() < 0.8 else chance.randrange(99))
+        usual = (3 * words[-2] + words[-1]) % 23
+        words.append(usual if chance.random() < 0.8 else chance.randrange(99))
     return " ".join(f"W{word}" for word in words)
 
 
@@ -62,7 +63,7 @@ def test_scores_equal_those_of_a_plain_model_across_many_blocks(documents):
     deleted = {n for (n,) in rows_of(docs.where(is_training & (uniform("doc_id") < 0.1)), "doc_id")}
     model = PlainCounts(texts[:350])
     retained = PlainCounts(text for n, text in enumerate(texts[:350]) if n not in deleted)
-    events = [retained.event(gram, model.vocabulary) for n in deleted for gram in trigrams(texts[n])]
+    events = [retained.event(g, model.vocabulary) for n in deleted for g in trigrams(texts[n])]
     weights = fit_weights(*map(np.array, zip(*events)), np.ones(len(events)))
 
     def plain_score(text: str) -> float:
@@ -89,7 +90,8 @@ def test_the_probabilities_of_all_texts_sum_to_one(documents):
 def test_odd_documents(odd_documents):
     model = PlainCounts(text for _, text, _, source in ODD_ROWS if source == "web")
     scored = score_documents(odd_documents, F.col("source") == "web")
-    rows = rows_of(scored, "doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score", "score")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    rows = rows_of(scored, "doc_id", *counts, "unigram_score", "score")
     expected = [(doc_id, *model.unigram_row(text)) for doc_id, text, *_ in ODD_ROWS]
     assert_rows([row[:-1] for row in rows], expected)
     scores = {row[0]: row[-1] for row in rows}

@@ -17,7 +17,7 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)})
+    repeats = len({at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -52,8 +52,8 @@ def test_each_rule(frame):
         prose(1, 30) + " and then it breaks off": None,
         prose(2, 36) * 2 + " The court read the privacy policy, where a > b > c.": None,
     }
-    found = frame("line string", [(line,) for line in lines]).select("line", failed_rule(F.col("line")))
-    assert dict(rows_of(found)) == lines
+    table = frame("line string", [(line,) for line in lines])
+    assert dict(rows_of(table.select("line", failed_rule(F.col("line"))))) == lines
 
 
 def test_a_document_goes_only_if_it_loses_too_much(documents):

@@ -47,7 +47,8 @@ def test_the_mixture_reaches_its_weights_in_an_order_that_only_the_seed_decides(
     shares = {name: count / len(rows) for name, count in Counter(row[2] for row in rows).items()}
     assert shares == pytest.approx({"hot": 0.4, "mid": 0.3, "tiny": 0.3}, abs=0.02)
     copies = Counter(row[0] for row in rows)
-    assert sorted(row[:2] for row in rows) == [(n, c) for n in range(10_000) for c in range(copies[n])]
+    numbered = [(n, copy) for n in range(10_000) for copy in range(copies[n])]
+    assert sorted(row[:2] for row in rows) == numbered
     assert np.var([copies[n] for n in range(9000, 9998)]) == pytest.approx(3, rel=0.2)
     assert abs(np.corrcoef([row[0] for row in rows], range(len(rows)))[0, 1]) < 0.05
     assert rows_of(mix_sources(docs.repartition(5), rates), "doc_id", "copy", "source") == rows

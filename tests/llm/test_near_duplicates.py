@@ -55,7 +55,8 @@ def test_limits_chains_and_short_texts(documents):
     at_the_limit = [numbered(pair, 0, stop) for pair in range(40) for stop in (101, 81)]
     just_below = [numbered(pair, 0, stop) for pair in range(40, 80) for stop in (101, 80)]
     chain = [numbered("chain", start, start + 101) for start in range(150, -1, -10)]
-    short = [None, "", " ", "Word", "word\n", "É", "é", "a b", "A\tB", "a b a b", "b a b", "a a", "a"]
+    short = [None, "", " ", "Word", "word\n", "É", "é"]
+    short += ["a b", "A\tB", "a b a b", "b a b", "a a", "a"]
     texts = at_the_limit + just_below + chain + short
     found = duplicate_groups(documents(texts), Similarity(shingle_words=2))
     assert_rows(found, plain_groups(texts, 2))

@@ -144,9 +144,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, frame, tmp_pa
     frame("item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     languages = ["aa", "bb", "cc"] * 40
     clean = [(n, prose(n, 100, lang), lang, "web") for n, lang in enumerate(languages, 100)]
-    near_copy, leak = (500, clean[0][1] + " The end.", "aa", "web"), (501, prose(901, 50) + "\n" + item)
+    near_copy = (500, clean[0][1] + " The end.", "aa", "web")
+    leak = (501, prose(901, 50) + "\n" + item, "aa", "web")
     odd = [row for row in ODD_ROWS if row[0] not in (6, 8, 9, 10)]
-    docs = with_clashing_columns(documents([*clean, near_copy, (*leak, "aa", "web"), *odd]))
+    docs = with_clashing_columns(documents([*clean, near_copy, leak, *odd]))
 
     gone = []
     for name, stage in corpus_pipeline.STAGES[:-1]:

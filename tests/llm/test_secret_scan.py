@@ -39,8 +39,8 @@ def spans_by_text(docs) -> list[tuple[str, list[tuple]]]:
 
 def test_known_shapes_in_random_texts(documents):
     chance = random.Random(0)
-    parts = ["token=", "PassWord : '", 'api_key":"', "ſecret=", "secret", "AKIA", "ABCDEFG", "0123456"]
-    parts += ["deadbeef", "abcde", "😀", " ", "\n", "=", "."]
+    parts = ["token=", "PassWord : '", 'api_key":"', "ſecret=", "secret", "AKIA", "ABCDEFG"]
+    parts += ["0123456", "deadbeef", "abcde", "😀", " ", "\n", "=", "."]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(300)]
     texts += ["token=secret: abcdefghijklmnop", "AKIA" + "0" * 14, "😀 0123456789abcdef " * 3000]
     kinds = set()
