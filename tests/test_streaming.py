@@ -111,12 +111,12 @@ def test_minutes_close_once_across_restarts(rig):
     assert (report.input_rows, report.late_rows) == (2, 1)
 
 
-def test_every_late_event_is_counted_also_when_its_batch_is_replayed(rig):
+def test_every_late_event_is_counted_once_across_restarts(rig):
     run_minutes(rig, [message(0, 1), message(100, 1)], start="earliest")
     lines = [message(10, 5)] * 1000 + [message(10, None), message(60, 5), message(61, 5)]
     assert run_minutes(rig, lines)[0].late_rows == 1000
     rig.forget_last_commit()
-    assert run_minutes(rig, [message(59, 5)] * 7)[0].late_rows == 1007
+    assert run_minutes(rig, [message(59, 5)] * 7)[0].late_rows == 7
 
 
 def test_starting_at_the_newest_message_skips_the_backlog(rig):
