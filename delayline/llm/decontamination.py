@@ -92,7 +92,8 @@ def with_benchmark_copies(
     aligned = F.arrow_udf(align, "array<struct<candidate:int,score:double,start:long,end:long>>")
     found = aligned(valid_text, F.col(pairs).words, F.col(pairs).cells)
     is_suspect = build_sieve(candidates, F.col("row")).passes(row_key)
-    suspects = docs.where(is_suspect).withColumn(row, row_key)
+    # Copies tend to lie together in the input, and aligning them is the costly part.
+    suspects = docs.where(is_suspect).hint("rebalance").withColumn(row, row_key)
     paired = lookup(suspects, candidates.toDF(row, pairs), [row])
     judged = with_fields(paired, F.struct(F.transform(found, named).alias("copies")))
     return judged.drop(row, pairs).union(docs.where(~is_suspect).withColumn("copies", F.array()))
