@@ -9,6 +9,7 @@ length and a Zstandard frame with a checksum: the document ids (int64), which of
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 from typing import BinaryIO
 
 import numpy as np
@@ -161,12 +162,16 @@ def _write_shards(
     end_id: int,
     shard_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(rebatch(batches, "text", shard_bytes)):
+    def write(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder().encode(batch["text"])
-        tokens = WaveletMatrix.build(np.insert(ids, offsets[1:], end_id))
-        shard = Shard(batch["doc_id"], np.diff(offsets) + 1, tokens)
+        ids = np.insert(ids, offsets[1:], end_id)
+        shard = Shard(batch["doc_id"], np.diff(offsets) + 1, WaveletMatrix.build(ids))
         name = write_file(uri, number, ".wvm", shard.to_bytes())
-        yield pa.record_batch({"file": [name], "n_docs": [len(batch)], "n_tokens": [tokens.length]})
+        return pa.record_batch({"file": [name], "n_docs": [len(batch)], "n_tokens": [len(ids)]})
+
+    yield from starmap(write, enumerate(rebatch(batches, "text", shard_bytes)))
+    # The worker may now sit idle beside others, and should not hold a shard's worth of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _documents(shard: Shard, first: int, gather: Callable[..., pa.Array]) -> Iterator[dict]:

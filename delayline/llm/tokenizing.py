@@ -3,87 +3,125 @@
 import json
 import os
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from delayline.llm.text import as_blobs, as_lists, in_range, offsets_of, raw_bytes, rebatch
+from delayline.llm.text import (
+    BATCH_BYTES,
+    as_blobs,
+    as_lists,
+    in_range,
+    offsets_of,
+    raw_bytes,
+    rebatch,
+)
 
-_REMEMBERED_PIECES = 1 << 20
-_REMEMBERED_BYTES = 16 << 20
+_LOOKUP_BYTES = 6 << 20
+_PIECES_PER_RUN = 128
+_REMEMBERED_PIECES = 500_000
+_REMEMBERED_BYTES = 8 << 20
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never merges a word with the space after it. Texts are cut there, and
-    only pieces that have not been seen go to the library. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges a word with the space or the mark after it. Texts are cut
+    there, and only unseen pieces go to the library. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _keeps_words_apart(json.loads(definition))
+        settings = json.loads(definition)
+        added = {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self._cuts_words = _keeps_words_apart(settings)
+        marks = set(punctuation) - set("".join(added.values()))
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        # A byte-level vocabulary spells each byte with one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(content.encode()) for number, content in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's offset. Null counts as empty."""
+        if self._cuts_words:
+            ids = pa.concat_arrays(_in_batches(self._by_pieces, texts, _LOOKUP_BYTES))
+        else:
+            ids = pa.concat_arrays(_in_batches(self._by_library, texts.fill_null(""), BATCH_BYTES))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _by_pieces(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
-        is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = self._word_ends(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(as_blobs(data, cuts))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def _look_up(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        unseen = rebatch([pa.record_batch({"piece": coded.dictionary[known:]})], "piece")
-        ids = pa.concat_arrays([self._ids, *(self._tokenize(new["piece"]) for new in unseen)])
+        cuts, known = np.flatnonzero(is_cut), len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, as_blobs(data, cuts)]).dictionary_encode()
+        unseen = _in_batches(self._unseen, coded.dictionary[known:], BATCH_BYTES)
+        distinct = pa.concat_arrays([self._ids, *unseen])
+
         fitting = np.searchsorted(raw_bytes(coded.dictionary)[1], _REMEMBERED_BYTES) - 1
         kept = min(int(fitting), _REMEMBERED_PIECES)
-        self._pieces, self._ids = coded.dictionary[:kept], ids[:kept]
-        return ids.take(coded.indices[known:])
-
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text's ids are sure to be those of its pieces between ``_word_ends``."""
-    splitter = definition.get("pre_tokenizer") or {}
+        self._pieces, self._ids = coded.dictionary[:kept], distinct[:kept]
+        ids = distinct.take(coded.indices[known:])
+        return as_lists(ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(offsets)])
+
+    def _unseen(self, pieces: pa.Array) -> pa.Array:
+        """A string costs the library more than a word, so pieces go in runs where they can."""
+        data, offsets = raw_bytes(pieces)
+        is_break = ~self._word_ends(data)[offsets]
+        is_break[::_PIECES_PER_RUN] = True
+        ids = self._by_library(as_blobs(data, offsets[is_break])).values.to_numpy()
+        return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """Marks each space after what is surely no white space, and each mark after A to Z."""
+        before, last, here = data[:-2], data[1:-1], data[2:]
+        is_visible = in_range(last, "!", "~") | in_range(before, "\xc3", "\xdf")
+        is_end = np.zeros(len(data) + 1, bool)
+        is_end[2:-1] = (here == ord(" ")) & is_visible
+        is_end[2:-1] |= self._is_mark[here] & in_range(last | 0x20, "a", "z")
+        return is_end
+
+
+def _in_batches(encode: Callable, texts: pa.Array, max_bytes: int) -> list[pa.Array]:
+    encoded = []
+    for batch in rebatch([pa.record_batch({"text": texts})], "text", max_bytes):
+        encoded.append(encode(batch["text"]))
+        # Arrow would keep the freed hash tables, of which no two have the same size.
+        pa.default_memory_pool().release_unused()
+    return encoded
+
+
+def _keeps_words_apart(settings: dict) -> bool:
+    """Whether a text's ids are sure to be those of its pieces, and to spell out all its bytes."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not (splitter["add_prefix_space"] or settings.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
+            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            for token in settings["added_tokens"]
         )
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that follow a character which is certainly not white space itself."""
-    printable = in_range(data[1:-1], "!", "~")
-    two_byte_letter = in_range(data[:-2], "\xc3", "\xdf")
-    is_end = np.zeros(len(data) + 1, bool)
-    is_end[2:-1] = (data[2:] == ord(" ")) & (printable | two_byte_letter)
-    return is_end
-
-
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -76,7 +76,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> "WaveletMatrix":
         """The matrix of a sequence of non-negative ids."""
-        counts = np.bincount(ids)
+        size, pieces = int(ids.max()) + 1, np.array_split(ids, len(ids) // (16 * _STRIDE) + 1)
+        counts = sum(np.bincount(piece, minlength=size) for piece in pieces)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))

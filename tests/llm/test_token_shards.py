@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_ROWS, prose
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
 ENCODER = Encoder(TOKENIZER.to_str())
-FRAGMENTS = [*"aé1!' \n\t \u0085 　語😀", " the", "'s", "<|endoftext|>", "à"]
+FRAGMENTS = [*"aé1!' \n\t \u0085 　語😀", " the", "'s", "<|endoftext|>", *"à×.|l"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
