@@ -5,6 +5,7 @@ block a search compares each member only with those it has not reached yet. If t
 of copies, that takes linear time and the anchors tie its blocks together. Any strays, which are
 still outside the group's largest component, then meet every block. So no link that would join two
 components goes unseen, and the work is the size of the group times the number of its strays.
+Where those are many, the caller can supply finer groups instead.
 """
 
 import math
@@ -30,16 +31,21 @@ _TASK_EDGES = 1_000_000
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, measure: Measure, block_rows: int
+    members: DataFrame,
+    payloads: DataFrame,
+    measure: Measure,
+    block_rows: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give a ``component`` to each ``doc_id`` that is similar to another member of some group.
 
     ``members`` has a row for each ``group`` that a ``doc_id`` is in, with the ``bytes`` that its
-    row of ``payloads`` (``doc_id``, ``payload``) takes. A block has about ``block_rows`` members,
-    or fewer if they are large.
+    row of ``payloads`` (``doc_id``, ``payload``) takes. The member of highest ``rank`` is always an
+    anchor. A block has about ``block_rows`` members, or fewer if they are large. ``regroup`` gets
+    the ids of all groups with more than a block of strays, and returns new members for them.
     """
     placed = settle(_placed(members, block_rows), "placed")
-    is_anchor = (F.col("doc_id") == F.col("first")) | (_own("size") < _ANCHORS)
+    is_anchor = (F.col("doc_id") == F.col("leader")) | (_own("size") < _ANCHORS)
     blocks = F.when(is_anchor, _every("blocks")).otherwise(F.array(_own("blocks")))
     edges = _edges(_in_tiles(placed, F.array(F.lit(0)), blocks), payloads, measure)
     components = _components(edges)
@@ -50,11 +56,25 @@ def link_within_groups(
     unsettled = settle(_with_strays(dealt, components), "unsettled")
     if unsettled.isEmpty():
         return components
+    is_scattered = F.col("stray_blocks") > 1
+    if regroup and not unsettled.where(is_scattered).isEmpty():
+        finer = regroup(unsettled.where(is_scattered).select("doc_id").distinct())
+        edges = edges.union(link_within_groups(finer, payloads, measure, block_rows))
+        unsettled = unsettled.where(~is_scattered)
     strays = _in_tiles(unsettled.where("is_stray"), F.array(_own("stray_blocks")), _every("blocks"))
     everyone = _in_tiles(unsettled, _every("stray_blocks"), F.array(_own("blocks")))
     return _components(edges.union(_edges(strays.union(everyone), payloads, measure)))
 
 
+def merge_groups(members: DataFrame) -> DataFrame:
+    """Unite the groups that share a member, so that each ``doc_id`` is left with one at most."""
+    leaders = members.groupBy("group").agg(F.min("doc_id").alias("dst"))
+    edges = lookup(members, leaders, ["group"]).select(F.col("doc_id").alias("src"), "dst")
+    united = _components(settle(edges.where(F.col("src") != F.col("dst")).distinct(), "edges"))
+    ranks = members.groupBy("doc_id").agg(F.max("rank").alias("rank"))
+    return united.withColumnRenamed("component", "group").join(ranks, "doc_id")
+
+
 def _own(count: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(count), "group", "doc_id"), F.col(count))
 
@@ -64,12 +84,12 @@ def _every(count: str) -> Column:
 
 
 def _placed(members: DataFrame, block_rows: int) -> DataFrame:
-    """The members that are not alone, with their group's ``size``, ``first`` and ``blocks``."""
+    """The members that are not alone, with their group's ``size``, ``leader`` and ``blocks``."""
     size = F.count("*")
     by_bytes = F.least(F.sum("bytes") / _BLOCK_BYTES, size / _ANCHORS)
     groups = members.groupBy("group").agg(
         size.alias("size"),
-        F.min("doc_id").alias("first"),
+        F.max_by("doc_id", "rank").alias("leader"),
         F.ceil(F.greatest(size / block_rows, by_bytes)).alias("blocks"),
     )
     return lookup(members.drop("bytes"), groups.where(F.col("size") > 1), ["group"], "inner")

@@ -64,6 +64,11 @@ class Similarity:
         rows = max((rows for rows in range(2, 9) if bands(rows) <= _MOST_BANDS), default=1)
         return bands(rows), rows
 
+    @property
+    def signature_bytes(self) -> int:
+        """The size of a sketch's signature."""
+        return 2 * math.ceil(math.prod(self.layout) / 8)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's shingles."""
         data, offsets = ended_bytes(pc.ascii_lower(texts))

@@ -5,15 +5,17 @@
 3. Within each family, links are confirmed on the full sets.
 
 Only the third step moves texts, and only those that have a family. Neither the second nor the third
-lists pairs, so a group of any size costs about as much as its members would apart.
+lists pairs, so a cloud of copies of any size costs about as much as its members would apart. A
+large bucket or family that is no such cloud is split further by its rare shingles, which is exact.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayline.llm.frames import settle, with_fields, with_own_columns
-from delayline.llm.linking import link_within_groups
+from delayline.llm.linking import link_within_groups, merge_groups
 from delayline.llm.minmax_hash import SKETCH, Similarity
+from delayline.llm.rare_shingles import rare_shingle_groups
 from delayline.llm.sieve import build_sieve
 from delayline.llm.text import text_function
 from delayline.operators.joins import lookup
@@ -34,21 +36,10 @@ def duplicate_groups(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = text_function(similarity.sketch, SKETCH)
-    sized = texts.withColumn("bytes", F.octet_length("text"))
-    sketches = settle(with_fields(sized, sketch("text")).drop("text"), "sketches")
+    sketches = settle(with_fields(texts, sketch("text")).drop("text"), "sketches")
     originals = settle(_originals(sketches), "originals")
-
-    buckets = originals.select(
-        F.explode("bands").alias("group"), "doc_id", F.octet_length("signature").alias("bytes")
-    )
-    signatures = originals.select("doc_id", F.col("signature").alias("payload"))
-    related = link_within_groups(buckets, signatures, similarity.by_signatures, block_rows)
-
-    families = related.withColumnRenamed("component", "group")
-    members = sized.where(_may_be_in(families)).join(families, "doc_id")
-    suspects = settle(members.dropDuplicates(["doc_id"]), "suspects")
-    payloads = suspects.select("doc_id", F.col("text").alias("payload"))
-    linked = link_within_groups(suspects.drop("text"), payloads, similarity.by_sets, block_rows)
+    families = _families(originals, texts, similarity, block_rows)
+    linked = _confirmed(families, texts, similarity, block_rows)
 
     least = linked.groupBy("component").agg(F.min("doc_id").alias("least"))
     named = lookup(originals, lookup(linked, least, ["component"]), ["doc_id"])
@@ -62,6 +53,45 @@ def duplicate_groups(
     )
 
 
+def _families(
+    originals: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """The ``group`` of each original whose signature is close to another's in one of its buckets."""
+    size = F.lit(similarity.signature_bytes).alias("bytes")
+
+    def finer(crowd: DataFrame) -> DataFrame:
+        return rare_shingle_groups(_with_texts(crowd, texts), similarity).select("*", size)
+
+    bucket = F.explode("bands").alias("group")
+    buckets = originals.select(bucket, "doc_id", F.lit(0).alias("rank"), size)
+    signatures = originals.select("doc_id", F.col("signature").alias("payload"))
+    related = link_within_groups(buckets, signatures, similarity.by_signatures, block_rows, finer)
+    return related.withColumnRenamed("component", "group")
+
+
+def _confirmed(
+    families: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """The ``component`` of each original whose full set is similar to another of its family."""
+    suspects = _with_texts(families, texts)
+
+    def finer(crowd: DataFrame) -> DataFrame:
+        # Texts are heavy, so each goes to one smaller family rather than to many small groups.
+        groups = rare_shingle_groups(_with_texts(crowd, suspects), similarity)
+        return merge_groups(groups).join(suspects.select("doc_id", "bytes"), "doc_id")
+
+    members = suspects.select("group", "doc_id", F.lit(0).alias("rank"), "bytes")
+    payloads = suspects.select("doc_id", F.col("text").alias("payload"))
+    return link_within_groups(members, payloads, similarity.by_sets, block_rows, finer)
+
+
+def _with_texts(listed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each listed id once, with its ``text`` and that text's ``bytes``."""
+    found = texts.select("doc_id", "text").where(_may_be_in(listed)).join(listed, "doc_id")
+    sized = found.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text"))
+    return settle(sized, "suspects")
+
+
 def _may_be_in(listed: DataFrame) -> Column:
     """True for the ids of ``listed`` and few others, so that other texts need not move."""
     key = F.xxhash64(F.col("doc_id").cast("bigint"))

@@ -10,6 +10,7 @@ import pytest
 
 from delayline.llm.minmax_hash import Similarity
 from delayline.llm.near_duplicates import drop_near_duplicates, duplicate_groups
+from delayline.llm.rare_shingles import rare_shingle_groups
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import invent_words, words_of
@@ -75,6 +76,26 @@ def test_a_cloud_larger_than_a_block_loses_no_link(documents):
     assert_rows(duplicate_groups(documents(texts), block_rows=20), expected)
 
 
+def around_passages() -> list[str]:
+    """Two crowds, alike to 0.62 and to 0.75, in each of which only the last two texts are linked."""
+    texts = []
+    for passage, own_words in (("loose", 30), ("tight", 16)):
+        owners = [*range(70), 69]
+        parts = [numbered(f"{passage}{n}", at // 70, own_words) for at, n in enumerate(owners)]
+        texts += [f"{numbered(passage, 0, 100)} {part}" for part in parts]
+    return texts
+
+
+def test_rare_shingles_part_a_crowd_around_a_passage(documents):
+    groups = rare_shingle_groups(documents(around_passages()), Similarity())
+    assert set(rows_of(groups, "doc_id")) == {(69,), (70,), (140,), (141,)}
+
+
+def test_crowds_around_passages_lose_no_link(documents):
+    texts = around_passages()
+    assert_rows(duplicate_groups(documents(texts), block_rows=4), plain_groups(texts, 5))
+
+
 def test_one_of_each_odd_document_stays_unchanged(odd_documents):
     expected = rows_of(odd_documents.where("doc_id IS DISTINCT FROM 2").distinct())
     assert_rows(drop_near_duplicates(odd_documents), expected)
