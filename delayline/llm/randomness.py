@@ -28,7 +28,7 @@ ENCODINGS = {
     "mixed": _BASE62 + "+/-_",
 }
 TESTS = ("symbols", "classes", "runs", "serial")
-_CLASSES = [digits, ascii_uppercase, ascii_lowercase, "+/-_"]
+_CLASSES = ["[0-9]", "[A-Z]", "[a-z]", "[+/_-]"]
 
 
 def infer_encoding(token: Column) -> Column:
@@ -53,21 +53,30 @@ def p_values(token: Column, encoding: Column) -> Column:
     ``serial`` is the correlation of neighbouring values.
     """
 
-    def battery(alphabet: Column) -> Column:
-        size = F.length(alphabet)
-        centred = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (size + 1) / 2)
+    def battery(known: Column) -> Column:
+        size = F.length(known.alphabet)
+        centred = F.transform(known.symbols, lambda c: F.instr(known.alphabet, c) - (size + 1) / 2)
         return let(
             let(centred, _neighbour_products),
             lambda products: F.struct(
-                _uniformity(token, alphabet, F.split(alphabet, "")).alias("symbols"),
-                _uniformity(token, alphabet, F.lit(_CLASSES)).alias("classes"),
+                _even_symbols(token, known.symbols, size).alias("symbols"),
+                _even_classes(token, known.shares).alias("classes"),
                 _runs(products).alias("runs"),
                 _serial_correlation(products, size).alias("serial"),
             ),
         )
 
-    alphabets = F.map_from_arrays(F.lit(list(ENCODINGS)), F.lit(list(ENCODINGS.values())))
-    return let(alphabets[encoding], battery)
+    def of_encoding(values: list) -> Column:
+        return F.map_from_arrays(F.lit(list(ENCODINGS)), F.lit(values))[encoding]
+
+    alphabets = list(ENCODINGS.values())
+    shares = [[len(re.findall(kind, own)) / len(own) for kind in _CLASSES] for own in alphabets]
+    known = F.struct(
+        of_encoding(alphabets).alias("alphabet"),
+        of_encoding(shares).alias("shares"),
+        F.split(token, "").alias("symbols"),
+    )
+    return let(known, battery)
 
 
 def combined_p_value(token: Column, encoding: Column) -> Column:
@@ -76,22 +85,27 @@ def combined_p_value(token: Column, encoding: Column) -> Column:
     return F.least(least * len(TESTS), F.lit(1.0))
 
 
-def _uniformity(token: Column, alphabet: Column, cells: Column) -> Column:
-    """Pearson's test over ``cells``, each a string of the characters that it pools."""
+def _even_symbols(token: Column, symbols: Column, alphabet_size: Column) -> Column:
+    """Pearson's test with equal cells, which needs only the squares of the counts that occur."""
+    length = F.octet_length(token)
+    squares = F.transform(
+        F.array_distinct(symbols), lambda c: F.pow(length - F.octet_length(F.replace(token, c)), 2)
+    )
+    statistic = array_total(squares, "double") * alphabet_size / length - length
+    return chi_squared_tail(statistic, alphabet_size - 1)
 
-    def share(text: Column, cell: Column) -> Column:
-        others = F.call_function("translate", text, cell, F.lit(""))
-        return 1 - F.octet_length(others) / F.octet_length(text)
 
-    def term(cell: Column) -> Column:
-        return let(share(alphabet, cell), lambda even: F.pow(share(token, cell) - even, 2) / even)
+def _even_classes(token: Column, shares: Column) -> Column:
+    """Pearson's test over those of the ``_CLASSES`` that have a share of the alphabet."""
 
-    def tail(terms: Column) -> Column:
-        statistic = F.octet_length(token) * array_total(terms, "double")
-        freedom = F.size(terms) - 1
-        return F.when(freedom > 0, chi_squared_tail(statistic, freedom)).otherwise(1.0)
+    def term(count: Column, share: Column) -> Column:
+        expected = share * F.octet_length(token)
+        return F.when(share > 0, F.pow(count - expected, 2) / expected).otherwise(0.0)
 
-    return let(F.transform(F.filter(cells, lambda cell: share(alphabet, cell) > 0), term), tail)
+    counts = F.array(*(F.regexp_count(token, F.lit(kind)) for kind in _CLASSES))
+    statistic = array_total(F.zip_with(counts, shares, term), "double")
+    freedom = F.size(F.array_remove(shares, 0.0)) - 1
+    return F.when(freedom > 0, chi_squared_tail(statistic, freedom)).otherwise(1.0)
 
 
 def _neighbour_products(values: Column) -> Column:
