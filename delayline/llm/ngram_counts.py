@@ -10,6 +10,7 @@ at any size fewer than one n-gram in a hundred million is mistaken for another.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -79,20 +80,31 @@ def pack_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches, "text", block_bytes):
-        for part in batch["part"].unique():
-            docs = batch.filter(pc.equal(batch["part"], part))
-            data, offsets = ended_bytes(pc.ascii_lower(docs["text"]))
-            words = np.count_nonzero(np.diff(is_space(data), prepend=True)) // 2
-            yield pa.record_batch(
-                {
-                    "part": [part.as_py()],
-                    "n_tokens": [words + len(docs)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-                    "offsets": [offsets],
-                    "text": [zstandard.compress(data, 1)],
-                }
-            )
+    """Each part fills blocks of its own, since a small block sends as many rows as a full one."""
+    filling, filled = defaultdict(list), Counter()
+    for batch in rebatch(batches, "text", block_bytes // 8):
+        for part in batch["part"].unique().to_pylist():
+            filling[part].append(batch.filter(pc.equal(batch["part"], part)))
+            filled[part] += filling[part][-1].nbytes
+            if filled[part] >= block_bytes:
+                del filled[part]
+                yield _block(part, pa.concat_batches(filling.pop(part)))
+    for part, rest in filling.items():
+        yield _block(part, pa.concat_batches(rest))
+
+
+def _block(part: str, docs: pa.RecordBatch) -> pa.RecordBatch:
+    data, offsets = ended_bytes(pc.ascii_lower(docs["text"]))
+    words = np.count_nonzero(np.diff(is_space(data), prepend=True)) // 2
+    return pa.record_batch(
+        {
+            "part": [part],
+            "n_tokens": [words + len(docs)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "offsets": [offsets],
+            "text": [zstandard.compress(data, 1)],
+        }
+    )
 
 
 def _count_type(corpus_tokens: int) -> str:

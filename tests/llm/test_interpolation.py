@@ -57,7 +57,8 @@ def test_expectation_maximisation_recovers_a_mixture():
     assert weights.sum(axis=1) == pytest.approx(1) and not weights[: 2 * 64, 2].any()
 
 
-def test_scores_equal_those_of_a_plain_model_across_many_blocks(documents):
+def test_scores_equal_those_of_a_plain_model_across_many_blocks(documents, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "500"})
     texts = [chain_text(seed) for seed in range(400)]
     docs, is_training = documents(texts), F.col("doc_id") < 350
     deleted = {n for (n,) in rows_of(docs.where(is_training & (uniform("doc_id") < 0.1)), "doc_id")}
