@@ -13,6 +13,7 @@ from delayline.sources.scratch import materialize
 _STANDARD = ("doc_id", "text", "lang", "source")
 _SMALL_FOOTPRINT = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

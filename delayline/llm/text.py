@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Batches of this size keep a task's working arrays small, and mostly in the processor's cache.
-BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 19
 _ROW_BYTES = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -18,7 +18,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def rebatch(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that end as soon as ``column`` fills ``max_bytes``.
 

@@ -6,10 +6,11 @@ length and a Zstandard frame with a checksum: the document ids (int64), which of
 (one byte each), the document lengths (int64), the alphabet (int32), and then the bit planes.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from itertools import count, islice
 from typing import BinaryIO
 
 import numpy as np
@@ -27,6 +28,8 @@ from delayline.operators.ordered import Ordering, scan, sum_before
 from delayline.sources import files
 
 _MAGIC = b"WVM1"
+# Encoding needs many times the memory of its text, so a shard is encoded in steps of this size.
+_ENCODED_BYTES = 4 << 20
 _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint"
 
 
@@ -93,8 +96,8 @@ class TokenShards:
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """The number of ``occurrences`` of each ``token``, at two ranks per plane and shard."""
-        count = partial(_counts, tokens=sorted(set(tokens)))
-        by_shard = self._search(self.manifest(), count, "token int, occurrences bigint")
+        tally = partial(_counts, tokens=sorted(set(tokens)))
+        by_shard = self._search(self.manifest(), tally, "token int, occurrences bigint")
         return by_shard.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -162,15 +165,23 @@ def _write_shards(
     end_id: int,
     shard_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    def write(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def encode(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         ids, offsets = encoder().encode(batch["text"])
-        ids = np.insert(ids, offsets[1:], end_id)
-        shard = Shard(batch["doc_id"], np.diff(offsets) + 1, WaveletMatrix.build(ids))
+        ended = np.insert(ids, offsets[1:], end_id)
+        return batch["doc_id"], np.diff(offsets) + 1, ended.astype(np.min_scalar_type(ended.max()))
+
+    def write(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        doc_ids, lengths, ids = zip(*parts)
+        tokens = WaveletMatrix.build(np.concatenate(ids))
+        shard = Shard(pa.concat_arrays(doc_ids), np.concatenate(lengths), tokens)
         name = write_file(uri, number, ".wvm", shard.to_bytes())
-        return pa.record_batch({"file": [name], "n_docs": [len(batch)], "n_tokens": [len(ids)]})
+        sizes = {"n_docs": [len(shard.doc_ids)], "n_tokens": [tokens.length]}
+        return pa.record_batch({"file": [name], **sizes})
 
-    yield from starmap(write, enumerate(rebatch(batches, "text", shard_bytes)))
-    # The worker may now sit idle beside others, and should not hold a shard's worth of memory.
+    steps = math.ceil(shard_bytes / _ENCODED_BYTES)
+    encoded = map(encode, rebatch(batches, "text", shard_bytes // steps))
+    yield from map(write, count(), iter(lambda: list(islice(encoded, steps)), []))
+    # The worker may now sit idle beside others, and should not hold on to its working memory.
     pa.default_memory_pool().release_unused()
 
 

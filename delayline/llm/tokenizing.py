@@ -12,20 +12,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from delayline.llm.text import (
-    BATCH_BYTES,
-    as_blobs,
-    as_lists,
-    in_range,
-    offsets_of,
-    raw_bytes,
-    rebatch,
-)
-
-_LOOKUP_BYTES = 6 << 20
+from delayline.llm.text import as_blobs, as_lists, in_range, offsets_of, raw_bytes, rebatch
+
 _PIECES_PER_RUN = 128
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_PIECES = 350_000
+_REMEMBERED_BYTES = 6 << 20
 
 
 class Encoder:
@@ -54,9 +45,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's offset. Null counts as empty."""
         if self._cuts_words:
-            ids = pa.concat_arrays(_in_batches(self._by_pieces, texts, _LOOKUP_BYTES))
+            ids = self._by_pieces(texts)
         else:
-            ids = pa.concat_arrays(_in_batches(self._by_library, texts.fill_null(""), BATCH_BYTES))
+            ids = pa.concat_arrays(_in_batches(self._by_library, texts.fill_null("")))
+        # Arrow would keep the freed hash tables, of which no two have the same size.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _by_pieces(self, texts: pa.Array) -> pa.Array:
@@ -65,7 +58,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts, known = np.flatnonzero(is_cut), len(self._pieces)
         coded = pa.concat_arrays([self._pieces, as_blobs(data, cuts)]).dictionary_encode()
-        unseen = _in_batches(self._unseen, coded.dictionary[known:], BATCH_BYTES)
+        unseen = _in_batches(self._unseen, coded.dictionary[known:])
         distinct = pa.concat_arrays([self._ids, *unseen])
 
         fitting = np.searchsorted(raw_bytes(coded.dictionary)[1], _REMEMBERED_BYTES) - 1
@@ -97,13 +90,8 @@ class Encoder:
         return is_end
 
 
-def _in_batches(encode: Callable, texts: pa.Array, max_bytes: int) -> list[pa.Array]:
-    encoded = []
-    for batch in rebatch([pa.record_batch({"text": texts})], "text", max_bytes):
-        encoded.append(encode(batch["text"]))
-        # Arrow would keep the freed hash tables, of which no two have the same size.
-        pa.default_memory_pool().release_unused()
-    return encoded
+def _in_batches(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> list[pa.Array]:
+    return [encode(batch["text"]) for batch in rebatch([pa.record_batch({"text": texts})], "text")]
 
 
 def _keeps_words_apart(settings: dict) -> bool:

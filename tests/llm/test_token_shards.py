@@ -91,3 +91,10 @@ def test_without_an_order_documents_stay_as_they_come(documents, tmp_path):
     assert rows_of(shards.documents().orderBy("start"), "doc_id") == rows_of(docs, "doc_id")
     with pytest.raises(FileExistsError):
         write_token_shards(docs, str(tmp_path))
+
+
+def test_a_shard_that_is_encoded_in_several_steps(documents, tmp_path):
+    text = prose(1, 10_000)
+    shards = write_token_shards(documents([text] * 100).coalesce(1), str(tmp_path), order_by=())
+    assert rows_of(shards.manifest(), "n_docs") == [(100,)]
+    assert rows_of(shards.documents().select("ids").distinct()) == [([*ids_of(text), 0],)]
