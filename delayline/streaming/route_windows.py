@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
 from delayline.functions.delays import on_time_rate
-from delayline.functions.times import HOUR, MINUTE, EpochUnit
+from delayline.functions.times import EpochUnit
 from delayline.operators.groups import top_per_key
 from delayline.plans import rollups
 from delayline.plans.events import has_route_delay, with_event_time
@@ -34,7 +34,8 @@ def _route_events(events: Stream, lateness: str) -> Stream:
 
 def closed_minutes(events: Stream, lateness: str = LATENESS) -> Stream:
     """Each route's mean delay per minute. Events for a minute that has closed are dropped."""
-    return rollups.minute_delays(runtime.counting_late(_route_events(events, lateness), MINUTE))
+    counted = runtime.counting_late(_route_events(events, lateness), "1 minute")
+    return rollups.minute_delays(counted)
 
 
 def start_minute_delays(
@@ -70,7 +71,7 @@ def start_sliding_delays(
 ) -> StreamingQuery:
     """Store each route's delay and on-time rate over overlapping windows, for a dashboard."""
     windows = rollups.route_windows(
-        _route_events(trip_updates, lateness),
+        runtime.counting_late(_route_events(trip_updates, lateness), length, step),
         F.window("event_time", length, step),
         F.max("delay_seconds").alias("max_delay_seconds"),
         on_time_rate(F.col("delay_seconds")).alias("on_time_rate"),
@@ -99,7 +100,7 @@ def start_hourly_ranking(
         named = rollups.with_first_names(worst, routes).select(*HOURLY_RANKING.names)
         runtime.append_batch(named, batch_id, destination)
 
-    events = runtime.counting_late(_route_events(trip_updates, lateness), HOUR)
+    events = runtime.counting_late(_route_events(trip_updates, lateness), "1 hour")
     hourly = rollups.route_windows(events, F.window("event_time", "1 hour"))
     return runtime.for_each_batch(hourly, rank, checkpoint, every, [destination])
 

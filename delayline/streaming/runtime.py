@@ -90,16 +90,23 @@ def counting_rejects(rows: Stream, is_unusable: Column) -> Stream:
     return rows.observe(_REJECTS, F.count_if(is_unusable).alias("rows"))
 
 
-def counting_late(events: Stream, window_seconds: int) -> Stream:
-    """The same events, counted per tumbling window so that ``finish`` can tell how many were late.
+def counting_late(events: Stream, length: str, step: str | None = None) -> Stream:
+    """The same events, counted by their first window so that ``finish`` knows how many were late.
 
-    Spark's own count comes after each task has merged its events of a window and key into one row.
+    Windows of ``length`` start every ``step``, or else one after the other. Spark's own count comes
+    after each task has merged its events of a window and key into one row.
     """
-    end = f"(unix_seconds(event_time) div {window_seconds:d} + 1) * {window_seconds:d}"
-    counts = F.expr(f"approx_top_k({end}, {_COUNTED_WINDOWS}, {_COUNTED_WINDOWS})")
+    time, stride = F.unix_seconds("event_time"), _seconds(step or length)
+    end = time + stride - F.pmod(time - _seconds(length), stride)
+    most = F.lit(_COUNTED_WINDOWS)
+    counts = F.call_function("approx_top_k", end, most, most)
     return events.observe(_WINDOW_ENDS, counts.alias("events"))
 
 
+def _seconds(duration: str) -> Column:
+    return F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(duration).cast("interval"))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -193,8 +200,8 @@ def append_by_date(
 class StreamReport:
     """What one run of a stream read, could not use, and dropped for being late.
 
-    ``late_rows`` counts single events, except under sliding and session windows. There it counts
-    the partial results, one per task, window and key, that came too late.
+    ``late_rows`` counts the events that missed a window, each once however many it missed. Only
+    under session windows does it count the partial results, one per task, session and key.
     """
 
     input_rows: int = 0

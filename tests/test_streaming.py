@@ -138,6 +138,15 @@ def test_sliding_windows_close_one_by_one(rig):
     assert_rows(rig.rows("window_end", "on_time_rate"), [(at(300), 1.0), (at(600), 0.5)])
 
 
+@pytest.mark.parametrize("length, late_rows", [("15 minutes", 107), ("7 minutes", 100)])
+def test_an_event_that_misses_sliding_windows_is_counted_once(rig, length, late_rows):
+    """The last window to close ends at second 900 or 720, so second 899 misses only the former."""
+    start = route_windows.start_sliding_delays
+    rig.run(start, [update(0, 1), tick(930)], length=length)
+    stragglers = [update(10, 5)] * 100 + [update(899, 5)] * 7 + [update(900, 5)]
+    assert rig.run(start, stragglers, length=length).late_rows == late_rows
+
+
 def test_an_hour_is_ranked_once_with_events_of_all_runs(rig, table):
     routes = table("routes", [{"route_id": "B", "route_short_name": name} for name in "bx"])
     start = route_windows.start_hourly_ranking
