@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from delayline.operators.joins import lookup
 from delayline.schemas import record
 from delayline.session import ship_with_tasks
-from delayline.sources.scratch import materialize
+from delayline.sources.scratch import materialize, workspace
 
 ship_with_tasks(__name__)
 
@@ -28,6 +28,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     A task holds at most ``chunk_edges`` edges at a time, however large a node or component is.
     """
+    with workspace(edges.sparkSession, "components") as keep:
+        return keep(_by_contraction(edges, chunk_edges))
+
+
+def _by_contraction(edges: DataFrame, chunk_edges: int) -> DataFrame:
     levels = []
     for seed in count():
         roots = materialize(_local_roots(edges, seed, chunk_edges), "local-roots")
@@ -48,7 +53,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         components = lookup(level, coarser, ["component"]).select(
             "node", F.coalesce("coarser", "component").alias("component")
         )
-    return materialize(components, "components") if levels else components
+    return components
 
 
 def _by_neighbourhood(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from delayline.operators.joins import lookup, spread
 from delayline.session import ship_with_tasks
-from delayline.sources.scratch import materialize
+from delayline.sources.scratch import materialize, workspace
 
 ship_with_tasks(__name__)
 
@@ -34,6 +34,11 @@ def earliest_arrivals(hops: DataFrame, starts: DataFrame, block_hops: int = 250_
     ``starts`` has the same two columns. A hop of ``trip_id`` leaves ``stop_id`` at ``departs``
     and reaches ``next_stop_id`` at ``arrives``; whoever is there by then can take it.
     """
+    with workspace(hops.sparkSession, "earliest-arrivals") as keep:
+        return keep(_by_passes(hops, starts, block_hops))
+
+
+def _by_passes(hops: DataFrame, starts: DataFrame, block_hops: int) -> DataFrame:
     nowhere = F.lit(-1).cast("long")
     improved = materialize(_earliest(starts.withColumn("found_in", nowhere)), "arrivals")
     (first_start,) = improved.agg(F.min("arrival_seconds")).first()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayline.operators.joins import lookup
-from delayline.sources.scratch import materialize
+from delayline.sources.scratch import materialize, workspace
 
 _STEPS_PER_JOB = 5
 
@@ -21,8 +21,18 @@ def pagerank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The ``score`` of each ``node`` under links (``src``, ``dst``, ``weight``). They sum to 1."""
+    with workspace(nodes.sparkSession, "scores") as keep:
+        walks = _walks(nodes, _shares(links, damping), iterations)
+        mass = dict(walks.groupBy("length").agg(F.sum("mass")).collect())
+        blend = _blend([mass.get(length, 0.0) for length in range(iterations + 1)])
+        score = F.sum(F.col("mass") * F.lit(blend)[F.col("length")])
+        return keep(walks.groupBy("node").agg(score.alias("score")))
+
+
+def _shares(links: DataFrame, damping: float) -> DataFrame:
+    """The damped ``share`` of its score that a ``node`` sends to each ``dst``."""
     outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
+    return materialize(
         lookup(links, outgoing, ["src"], "inner").select(
             F.col("src").alias("node"),
             "dst",
@@ -30,11 +40,6 @@ def pagerank(
         ),
         "link-shares",
     )
-    walks = _walks(nodes, shares, iterations)
-    mass = dict(walks.groupBy("length").agg(F.sum("mass")).collect())
-    blend = _blend([mass.get(length, 0.0) for length in range(iterations + 1)])
-    score = F.sum(F.col("mass") * F.lit(blend)[F.col("length")])
-    return walks.groupBy("node").agg(score.alias("score"))
 
 
 def _walks(nodes: DataFrame, shares: DataFrame, longest: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class OwnFolder:
 
 
 _application_folders: dict[str, OwnFolder] = {}
+_workspace: ContextVar[OwnFolder | None] = ContextVar("workspace", default=None)
 _databases: list[str] = []
 
 
@@ -47,12 +49,17 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
+def _current_folder(spark: SparkSession) -> str:
+    """The thread's innermost workspace, or else this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = OwnFolder(spark, shared_folder(spark), "delayline")
-    return OwnFolder(spark, _application_folders[application].path, label).path
+    return (_workspace.get() or _application_folders[application]).path
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's part of the shared folder."""
+    return OwnFolder(spark, _current_folder(spark), label).path
 
 
 def scratch_database() -> str:
@@ -66,10 +73,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer the real size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that this thread makes in the block, as soon as the block ends.
+
+    The block gets a function like ``materialize`` for the results that are to outlast it.
+    """
+    outside = _current_folder(spark)
+    steps = OwnFolder(spark, outside, f"{label}-steps")
+    entered = _workspace.set(steps)
+    try:
+        yield lambda rows: _stored(rows, OwnFolder(spark, outside, label).path)
+    finally:
+        _workspace.reset(entered)
+        steps.remove()
 
 
 @contextmanager

@@ -10,7 +10,7 @@ import pytest
 
 from delayline import schemas
 from delayline.jobs.timetable import export_timetable, load_timetable
-from delayline.sources import payloads, scratch
+from delayline.sources import files, payloads, scratch
 from delayline.sources.partitioned import write_partitions
 from delayline.sources.tables import read_table
 from delayline.sources.timetable_files import read_timetable_file
@@ -205,6 +205,26 @@ def test_every_timetable_line_is_stored_or_quarantined_unchanged(spark, awkward_
         assert_rows(stored + faulty, rows_of(read_table(spark, awkward_dir, name)))
 
 
+def test_a_workspace_leaves_only_what_it_keeps(spark):
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.workspace(spark, "outer") as keep:
+        with scratch.workspace(spark, "inner") as keep_inner:
+            step = scratch.materialize(earlier.where("id > 0"), "step")
+            inner = keep_inner(step)
+        assert not files.exists(spark, step.inputFiles()[0])
+        outer = keep(inner.where("id > 1"))
+    assert not files.exists(spark, inner.inputFiles()[0])
+    assert (earlier.count(), rows_of(outer)) == (3, [(2,)])
+
+
+def test_a_workspace_is_cleared_after_a_failure(spark):
+    with pytest.raises(ValueError), scratch.workspace(spark, "failing"):
+        step = scratch.materialize(spark.range(3), "step")
+        raise ValueError
+    assert not files.exists(spark, step.inputFiles()[0])
+    assert "failing" not in scratch.scratch_path(spark, "later")
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
