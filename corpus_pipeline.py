@@ -4,23 +4,26 @@
 
 A stage takes the session, the documents that the stage before it kept, and the dataset folder.
 Its result is written to the shared folder and read again, so a lost executor never sets the job
-back by more than part of one stage.
+back by more than part of one stage. It is removed once the next stage has written its own.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayline.llm.decontamination import drop_contaminated
-from delayline.llm.frames import settle, with_own_columns
+from delayline.llm.frames import settling, with_own_columns
 from delayline.llm.language import fit_language_model, with_language
 from delayline.llm.mixing import mix_sources, repetition_rates
 from delayline.llm.near_duplicates import drop_near_duplicates
 from delayline.llm.queries import read_corpus_table, token_digests
 from delayline.llm.token_shards import write_token_shards
 from delayline.session import build_session
-from delayline.sources.scratch import discard_scratch, scratch_path
+from delayline.sources.scratch import discard_scratch, scratch_path, workspace
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +69,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the ``STAGES`` to a dataset's documents. The shards go to ``output`` if it is given."""
-    docs = read_corpus_table(spark, sf_dir)
-    *selections, (_, write) = STAGES
-    for name, stage in selections:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return write(spark, docs, sf_dir, output)
+    *selections, (name, write) = STAGES
+    folder = output or scratch_path(spark, "tokens")
+    with workspace(spark, name):
+        return write(spark, _kept_by(spark, selections, sf_dir), sf_dir, folder)
+
+
+def _kept_by(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """The stored result of the last of ``stages``. Nothing of the earlier ones is left."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    with settling(spark, name) as keep:
+        return keep(stage(spark, _kept_by(spark, earlier, sf_dir), sf_dir))
 
 
 def main() -> None:

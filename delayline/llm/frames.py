@@ -2,13 +2,14 @@
 
 import operator
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayline.session import default_settings
-from delayline.sources.scratch import materialize
+from delayline.sources.scratch import materialize, workspace
 
 _STANDARD = ("doc_id", "text", "lang", "source")
 _SMALL_FOOTPRINT = {
@@ -28,6 +29,13 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def settling(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of steps that leaves no table or shuffle file but the results it asks to keep."""
+    with default_settings(spark, _SMALL_FOOTPRINT), workspace(spark, label) as keep:
+        yield keep
+
+
 def private_name(label: str) -> str:
     """A column name that no caller's table has."""
     return f"_{label}_{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,7 @@ large bucket or family that is no such cloud is split further by its rare shingl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayline.llm.frames import settle, with_fields, with_own_columns
+from delayline.llm.frames import settle, settling, with_fields, with_own_columns
 from delayline.llm.linking import link_within_groups, merge_groups
 from delayline.llm.minmax_hash import SKETCH, Similarity
 from delayline.llm.rare_shingles import rare_shingle_groups
@@ -38,8 +38,10 @@ def duplicate_groups(
     sketch = text_function(similarity.sketch, SKETCH)
     sketches = settle(with_fields(texts, sketch("text")).drop("text"), "sketches")
     originals = settle(_originals(sketches), "originals")
-    families = _families(originals, texts, similarity, block_rows)
-    linked = _confirmed(families, texts, similarity, block_rows)
+    with settling(docs.sparkSession, "families") as keep:
+        families = keep(_families(originals, texts, similarity, block_rows))
+    with settling(docs.sparkSession, "linked") as keep:
+        linked = keep(_confirmed(families, texts, similarity, block_rows))
 
     least = linked.groupBy("component").agg(F.min("doc_id").alias("least"))
     named = lookup(originals, lookup(linked, least, ["component"]), ["doc_id"])
@@ -110,12 +112,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows without an id, one for each distinct text stays.
     """
-    by_id = duplicate_groups(docs, similarity).groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = settle(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
+    with settling(docs.sparkSession, "duplicates") as keep:
+        by_id = duplicate_groups(docs, similarity).groupBy("doc_id")
+        verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+        affected = keep(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
     is_affected = _may_be_in(affected)
 
-    def keep(own: DataFrame) -> DataFrame:
+    def unique(own: DataFrame) -> DataFrame:
         survivors = (
             own.where(is_affected)
             .join(affected.where(~F.col("kept")), "doc_id", "left_anti")
@@ -124,4 +127,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         )
         return own.where(~is_affected).unionByName(survivors.drop("unnamed_text"))
 
-    return with_own_columns(docs, keep)
+    return with_own_columns(docs, unique)

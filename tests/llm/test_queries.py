@@ -1,6 +1,7 @@
 """The named corpus queries and the pipeline, on the sample dataset and on empty tables."""
 
 import hashlib
+import posixpath
 import zlib
 from collections import Counter
 
@@ -11,6 +12,8 @@ import pytest
 import corpus_pipeline
 from delayline.llm import queries
 from delayline.llm.frames import settle
+from delayline.sources import files
+from delayline.sources.scratch import scratch_path, workspace
 from tests.comparing import assert_rows, connect, rows_of
 from tests.llm.corpora import ODD_ROWS, prose, with_clashing_columns
 from tests.llm.test_interpolation import PlainCounts
@@ -139,6 +142,14 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert rows_of(query(spark, empty_corpus)) == []
 
 
+def test_the_pipeline_leaves_nothing_but_its_shards(spark, sample_dir, texts):
+    with workspace(spark, "trial"):
+        folder = posixpath.dirname(scratch_path(spark, "unused"))
+        written = rows_of(corpus_pipeline.run(spark, sample_dir).drop("start"))
+        assert [name.split("-")[0] for name in files.children(spark, folder)] == ["tokens"]
+    assert written and all(row[1:] == digest(texts[row[0]]) for row in written)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, documents, frame, tmp_path):
     item = prose(900, 30)
     frame("item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
