@@ -12,7 +12,7 @@ large bucket or family that is no such cloud is split further by its rare shingl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayline.llm.frames import settle, settling, with_fields, with_own_columns
+from delayline.llm.frames import private_name, settle, settling, with_fields, with_own_columns
 from delayline.llm.linking import link_within_groups, merge_groups
 from delayline.llm.minmax_hash import SKETCH, Similarity
 from delayline.llm.rare_shingles import rare_shingle_groups
@@ -29,10 +29,10 @@ def duplicate_groups(
     The component is named after the least id that chains of similar texts lead to, and that
     document is the one kept. A task compares about ``block_rows`` documents at a time.
 
-    A null text, or one without words, has no shingles and is linked with nothing. An id must stand
-    for one text; repeated rows get equal results. A row without an id joins a document with the
-    very same set, or else is kept with a null component. An empty table gives no rows. Other
-    columns are ignored.
+    A null text, or one without words, has no shingles and is linked with nothing. Repeated rows get
+    equal results. If a few different texts share an id, the near copies of each are linked to it.
+    A row without an id joins a document with the very same set, or else is kept with a null
+    component. An empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = text_function(similarity.sketch, SKETCH)
@@ -88,10 +88,16 @@ def _confirmed(
 
 
 def _with_texts(listed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each listed id once, with its ``text`` and that text's ``bytes``."""
+    """Each distinct ``text`` of each listed id, with its ``bytes``."""
     found = texts.select("doc_id", "text").where(_may_be_in(listed)).join(listed, "doc_id")
-    sized = found.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text"))
-    return settle(sized, "suspects")
+    return settle(_each_text_once(found).withColumn("bytes", F.octet_length("text")), "suspects")
+
+
+def _each_text_once(docs: DataFrame) -> DataFrame:
+    """One row for each distinct pair of id and text."""
+    digest = private_name("digest")
+    digested = docs.withColumn(digest, F.sha2("text", 256))
+    return digested.dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def _may_be_in(listed: DataFrame) -> Column:
@@ -110,7 +116,8 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``duplicate_groups`` keeps, and each of them once.
 
-    Of rows without an id, one for each distinct text stays.
+    Different texts under one id stay or go together. Of rows without an id, one for each distinct
+    text stays.
     """
     with settling(docs.sparkSession, "duplicates") as keep:
         by_id = duplicate_groups(docs, similarity).groupBy("doc_id")
@@ -119,12 +126,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is_affected = _may_be_in(affected)
 
     def unique(own: DataFrame) -> DataFrame:
-        survivors = (
-            own.where(is_affected)
-            .join(affected.where(~F.col("kept")), "doc_id", "left_anti")
-            .withColumn("unnamed_text", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)))
-            .dropDuplicates(["doc_id", "unnamed_text"])
-        )
-        return own.where(~is_affected).unionByName(survivors.drop("unnamed_text"))
+        removed = affected.where(~F.col("kept"))
+        survivors = own.where(is_affected).join(removed, "doc_id", "left_anti")
+        return own.where(~is_affected).unionByName(_each_text_once(survivors))
 
     return with_own_columns(docs, unique)

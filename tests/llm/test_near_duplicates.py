@@ -13,7 +13,7 @@ from delayline.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from delayline.llm.rare_shingles import rare_shingle_groups
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import invent_words, words_of
+from tests.llm.corpora import invent_words, prose, words_of
 
 
 def plain_groups(texts: list[str | None], size: int) -> list[tuple]:
@@ -99,3 +99,12 @@ def test_crowds_around_passages_lose_no_link(documents):
 def test_one_of_each_odd_document_stays_unchanged(odd_documents):
     expected = rows_of(odd_documents.where("doc_id IS DISTINCT FROM 2").distinct())
     assert_rows(drop_near_duplicates(odd_documents), expected)
+
+
+def test_different_texts_under_one_id_are_all_compared_and_kept(documents):
+    first, second = prose(1, 100), prose(2, 100)
+    rows = [(1, first), (1, second), (1, second), (2, f"{first} More."), (3, f"{second} More.")]
+    docs = documents([(doc_id, text, "aa", "web") for doc_id, text in rows])
+    groups = duplicate_groups(docs).select("doc_id", "component_id")
+    assert_rows(groups, [(doc_id, 1) for doc_id, _ in rows])
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(1, first), (1, second)])
