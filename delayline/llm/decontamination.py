@@ -1,8 +1,13 @@
 """Finding benchmark items in training documents, also where they were edited.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. A join on them pairs passages
+Word pairs of the items that are rare in the corpus serve as seeds. A join on them pairs passages
 with items, and Smith-Waterman alignment scores each pair. Case and punctuation are ignored. Only
-the documents that have seeds are shuffled.
+the documents that have enough seeds are shuffled.
+
+Seeding loses no copy. After its first equal word, an alignment gains two points for an equal word
+that follows the last at once in both texts, one point if it skips a word in either or both, and
+nothing if it skips more. So the pairs of words one or two apart that a passage shares with an item
+bound its points, and a passage is left unaligned only if that bound is too low for a copy.
 """
 
 from collections.abc import Iterator
@@ -20,9 +25,12 @@ from delayline.llm.sieve import Sieve, build_sieve
 from delayline.llm.text import (
     Words,
     as_lists,
+    chain,
     ended_bytes,
     in_range,
     is_letter,
+    offsets_of,
+    ranges,
     rebatch,
     text_function,
 )
@@ -30,6 +38,10 @@ from delayline.operators.joins import lookup
 
 # Points of an alignment for an equal word, a replaced word, and an inserted or deleted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
+# What follows from those points: the most that a pair gains, by the step from its first word to its
+# second, and how many times as long as its item a copy can be.
+_GAINS = {1: 2, 2: 1}
+_REACH = 3
 
 _COPY = pa.struct(
     {"candidate": pa.int32(), "score": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -40,20 +52,20 @@ _COPY = pa.struct(
 class Overlap:
     """What counts as a copy of an item.
 
-    An n-gram has ``seed_words``. It is *common* if the corpus has it more than ``common_count``
-    times, and more than ``common_rate`` times per document. All others are seeds. An item that was
-    copied very often makes its own n-grams common, so it gives up at most ``max_common_share`` of
-    them, the most frequent first. Passages are aligned once a document hits ``min_seeds`` seeds.
+    A word pair is *common* if the corpus has it more than ``common_count`` times, and more than
+    ``common_rate`` times per document. An item gives up at most ``max_common_share`` of its pairs
+    as common, the most frequent first, and all others are seeds. Every passage is credited with
+    the pairs given up, so these three settings change the work but never the result.
 
     An alignment's worth is its points in equal words. A copy is worth ``min_share`` of the item,
     but at least ``min_words`` or the whole item; ``enough_words`` will do however long the item is.
+    An item needs ``min_item_words`` to have copies.
     """
 
-    seed_words: int = 3
+    min_item_words: int = 3
     common_count: int = 20
     common_rate: float = 1e-4
     max_common_share: float = 0.2
-    min_seeds: int = 2
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -72,7 +84,7 @@ def with_benchmark_copies(
     and exclusive ``end`` of the passage in code points. The best comes first, of equals the least
     item. An item that occurs several times is reported where it fits best, of equals first.
 
-    Null and empty texts, and texts or items shorter than a seed, match nothing. Rows are judged by
+    Null and empty texts, and items under ``min_item_words``, match nothing. Rows are judged by
     their own whole text, so null and repeated ids do no harm; wholly equal items count once. With
     an empty benchmark all documents are clean. Other columns are kept.
     """
@@ -116,76 +128,121 @@ def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words.find(data, offsets, is_letter(data) | in_range(data, "0", "9")), data
 
 
+def _grams(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every two words ``step`` apart within a text, and each text's offset in them."""
+    hashes = chain(words.hashes[:-step], words.hashes[step:]).view(np.int64)
+    counts = np.maximum(words.counts - step, 0)
+    return hashes.take(ranges(words.offsets[:-1], counts)), offsets_of(counts)
+
+
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct item under a key ``item``, with the hashes of its ``words`` and ``grams``."""
+    """Each distinct item under a key ``item``, with the hashes of its ``words`` and ``grams``.
+
+    The grams are listed by step, and ``needed`` is what they must gain in a copy.
+    """
+    steps = [f"step{step}" for step in _GAINS]
 
     def hashed(texts: pa.Array) -> pa.Array:
         words, _ = _words(texts)
-        runs = [(words.hashes, words.offsets), words.grams(overlap.seed_words)]
-        lists = [as_lists(hashes.view(np.int64), offsets) for hashes, offsets in runs]
-        return pa.StructArray.from_arrays(lists, ["words", "grams"])
-
-    split = text_function(hashed, "words array<bigint>, grams array<bigint>")
+        points = np.ceil([MATCH * overlap.needed(count) for count in words.counts])
+        fields = [
+            as_lists(words.hashes.view(np.int64), words.offsets),
+            pa.StructArray.from_arrays([as_lists(*_grams(words, step)) for step in _GAINS], steps),
+            pa.array(np.maximum(points - MATCH, 1).astype(np.int32)),
+        ]
+        return pa.StructArray.from_arrays(fields, ["words", "grams", "needed"])
+
+    lists = ", ".join(f"{step}: array<bigint>" for step in steps)
+    split = text_function(hashed, f"words array<bigint>, grams struct<{lists}>, needed int")
     distinct = benchmark.select("item_id", "text").distinct()
     keyed = distinct.withColumn("item", F.xxhash64("item_id", "text"))
-    return settle(with_fields(keyed, split(F.make_valid_utf8("text"))).drop("text"), "items")
+    items = with_fields(keyed, split(F.make_valid_utf8("text"))).drop("text")
+    return settle(items.where(F.size("words") >= overlap.min_item_words), "items")
 
 
 def _candidates(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each row with seeds, the items that they point to and the cells in which they lie.
+    """For each row that may hold copies, their items and the cells where their first seeds may lie.
 
     A cell is a stretch of as many words as the item has.
     """
+
+    def opens_enough(position: Column, place: Column) -> Column:
+        return F.get("gains", place + F.col("needed") - 1) - position < _REACH * F.col("length")
+
+    def cell(position: Column) -> Column:
+        return F.floor(position / F.col("length"))
+
     seeds = settle(_seeds(texts, items, overlap), "seeds")
-    cell = F.floor(F.col("position") / F.col("length"))
+    gain = F.least("gain", "item_gain")
+    # A position is listed once for each point that the best seed which starts there can gain.
+    gaining = [F.collect_set(F.when(gain >= least, F.col("position"))) for least in _GAINS.values()]
+    cells = F.array_distinct(F.transform(F.filter("gains", opens_enough), cell))
     seeded = (
-        lookup(_occurrences(texts, seeds, overlap), seeds, ["gram"], "inner")
-        .groupBy("row", "item", "n_grams")
-        .agg(F.count("*").alias("hits"), F.collect_set(cell).alias("cells"))
-        .where(F.col("hits") >= F.least("n_grams", F.lit(overlap.min_seeds)))
+        lookup(_occurrences(texts, seeds), seeds, ["gram"], "inner")
+        .groupBy("row", "item", "length", "needed")
+        .agg(F.sort_array(F.concat(*gaining)).alias("gains"))
+        .select("row", "item", cells.alias("cells"))
+        .where(F.size("cells") > 0)
     )
     return (
-        lookup(seeded, items.drop("grams"), ["item"], "inner")
+        lookup(seeded, items.select("item", "item_id", "words"), ["item"], "inner")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "words", "cells"))).alias("pairs"))
     )
 
 
 def _seeds(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """The n-grams of each item that are rare, by their counts in all texts."""
-    distinct = F.array_distinct("grams")
-    grams = items.select(
-        "item",
-        F.size("words").alias("length"),
-        F.size(distinct).alias("n_grams"),
-        F.explode(distinct).alias("gram"),
+    """The pairs that each item keeps, by their counts in all texts, and the gain still ``needed``.
+
+    That is what a copy needs less all that the pairs given up could gain. They may gain half of it
+    at most, so a copy hits seeds however common its words are.
+    """
+
+    def of_step(step: int) -> Column:
+        gain = F.lit(_GAINS[step]).alias("gain")
+        return F.transform(f"grams.step{step}", lambda gram: F.struct(gram.alias("gram"), gain))
+
+    every_gram = F.inline(F.concat(*map(of_step, _GAINS)))
+    grams = (
+        items.select("item", F.size("words").alias("length"), "needed", every_gram)
+        .groupBy("item", "length", "needed", "gram")
+        .agg(F.max("gain").alias("item_gain"), F.sum("gain").alias("total_gain"))
     )
     limit = max(overlap.common_count, overlap.common_rate * texts.count())
-    common = _occurrences(texts, grams, overlap).groupBy("gram").count()
-    by_frequency = Window.partitionBy("item").orderBy(F.desc_nulls_last("count"), "gram")
-    spared = F.col("place") > overlap.max_common_share * F.col("n_grams")
+    common = _occurrences(texts, grams).groupBy("gram").count()
+    item = Window.partitionBy("item")
+    by_frequency = item.orderBy(F.desc_nulls_last("count"), "gram")
+    given_up = (
+        F.col("count").isNotNull()
+        & (F.row_number().over(by_frequency) <= overlap.max_common_share * F.count("*").over(item))
+        & (F.sum("total_gain").over(by_frequency) <= F.col("needed") / 2)
+    )
+    credit = F.sum(F.when(F.col("given_up"), F.col("total_gain")).otherwise(0)).over(item)
     return (
         lookup(grams, common.where(F.col("count") > limit), ["gram"])
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("count").isNull() | spared)
-        .drop("count", "place")
+        .withColumn("given_up", given_up)
+        .withColumn("needed", (F.col("needed") - credit).cast("int"))
+        .where(~F.col("given_up"))
+        .select("item", "length", "needed", "gram", "item_gain")
     )
 
 
-def _occurrences(texts: DataFrame, grams: DataFrame, overlap: Overlap) -> DataFrame:
+def _occurrences(texts: DataFrame, grams: DataFrame) -> DataFrame:
     """Every ``row`` and word ``position`` at which one of ``grams`` occurs, and a few others."""
-    find = partial(_sift, sieve=build_sieve(grams, F.col("gram")), size=overlap.seed_words)
-    return texts.mapInArrow(find, "row bigint, position bigint, gram bigint")
+    find = partial(_sift, sieve=build_sieve(grams, F.col("gram")))
+    return texts.mapInArrow(find, "row bigint, position bigint, gram bigint, gain int")
 
 
-def _sift(batches: Iterator[pa.RecordBatch], sieve: Sieve, size: int) -> Iterator[pa.RecordBatch]:
+def _sift(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, "text"):
-        hashes, offsets = _words(batch["text"])[0].grams(size)
-        grams = hashes.view(np.int64)
-        passed = sieve.passing(grams)
-        text = np.searchsorted(offsets, passed, "right") - 1
-        columns = [batch["row"].take(text), passed - offsets[text], grams[passed]]
-        yield pa.record_batch(columns, ["row", "position", "gram"])
+        words, _ = _words(batch["text"])
+        for step, gain in _GAINS.items():
+            grams, offsets = _grams(words, step)
+            passed = sieve.passing(grams)
+            text = np.searchsorted(offsets, passed, "right") - 1
+            gains = np.full(len(passed), gain, np.int32)
+            columns = [batch["row"].take(text), passed - offsets[text], grams[passed], gains]
+            yield pa.record_batch(columns, ["row", "position", "gram", "gain"])
 
 
 def _align_candidates(
@@ -207,11 +264,11 @@ def _align_candidates(
 
 
 def _best_passage(words: np.ndarray, item: np.ndarray, cells: np.ndarray) -> tuple[int, int, int]:
-    """The best alignment within two cells of a seed. Stretches that touch are aligned as one."""
+    """The best alignment within reach of a seed. Stretches that touch are aligned as one."""
     cells = np.sort(cells)
     results = []
-    for run in np.split(cells, np.flatnonzero(np.diff(cells) > 5) + 1):
-        begin, end = max(run[0] - 2, 0) * len(item), (run[-1] + 3) * len(item)
+    for run in np.split(cells, np.flatnonzero(np.diff(cells) > 2 * _REACH + 1) + 1):
+        begin, end = max(run[0] - _REACH, 0) * len(item), (run[-1] + _REACH + 1) * len(item)
         points, first, stop = smith_waterman(item, words[begin:end])
         results.append((points, begin + first, begin + stop))
     return max(results, key=lambda result: result[0])
@@ -221,7 +278,8 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     """The points of the best local alignment, and the range of the passage that it covers.
 
     The table is filled a row at a time. A cell holds its points above the place where its alignment
-    began, so no traceback is needed, and the gaps along a row are one running maximum.
+    began, so no traceback is needed, and the gaps along a row are one running maximum. Of equal
+    alignments the one that ends first wins, so the choice doesn't depend on how a text is divided.
     """
     fresh = np.arange(len(passage) + 1)
     point = len(fresh)
@@ -234,6 +292,6 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
         row = np.maximum.accumulate(row + slope) - slope
         end = int((row // point).argmax())
         points, start = divmod(int(row[end]), point)
-        if points > best[0]:
+        if (points, -end) > (best[0], -best[2]):
             best = (points, start, end)
     return best

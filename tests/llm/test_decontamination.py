@@ -75,6 +75,21 @@ def test_an_item_is_not_hidden_by_the_number_of_its_copies(documents, frame):
     assert_rows(clean.select("doc_id"), [(n,) for n in range(300) if n % 3])
 
 
+@pytest.mark.parametrize("times", [1, 1000])
+def test_excerpts_and_edited_copies_are_found_however_often_they_occur(documents, frame, times):
+    item, other = invent_words(1, 60), invent_words(2, 60)
+    edited = ["x" if at > 4 and at % 3 == 2 else word for at, word in enumerate(other)]
+    passages = [" ".join(item[20:33]), " ".join(edited)]
+    texts = [f"{passages[n % 2]} {prose(100 + n, 20, 'bb')}" for n in range(2 * times)]
+    benchmark = frame(ITEM, [(0, " ".join(item)), (1, " ".join(other))])
+    found = dict(rows_of(with_benchmark_copies(documents(texts), benchmark), "doc_id", "copies"))
+    copies = [
+        {"item_id": 0, "score": 13 / 60, "start": 0, "end": len(passages[0])},
+        {"item_id": 1, "score": (82 - 18) / 120, "start": 0, "end": len(passages[1]) - len(" x")},
+    ]
+    assert [n for n in range(2 * times) if found[n] != [copies[n % 2]]] == []
+
+
 def test_odd_documents_and_items(odd_documents, frame):
     at_the_very_end = prose(2, 100_000)[-200:]
     items = [(1, prose(1, 24)), (1, prose(1, 24)), (None, at_the_very_end), (2, prose(5, 20))]
