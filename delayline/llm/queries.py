@@ -115,7 +115,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it holds benchmark items, and where its best match is."""
+    """Say for every document whether it holds benchmark items, and where its best match is.
+
+    ``copies`` lists every item that it holds with its score and span, the best first.
+    """
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     best = F.get("copies", 0)
     return with_benchmark_copies(docs, benchmark).select(
@@ -126,6 +129,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(best.score, F.lit(0.0)).alias("score"),
         best.start.alias("span_start"),
         best.end.alias("span_end"),
+        "copies",
     )
 
 

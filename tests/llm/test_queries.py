@@ -98,6 +98,20 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_dir, texts):
     assert verbatim and verbatim <= found and len(found) <= 1.2 * len(verbatim)
 
 
+def test_every_item_in_a_document_is_listed(spark, documents, frame, tmp_path):
+    excerpt, whole = prose(900, 24), prose(901, 20, "bb")
+    benchmark = frame("item_id bigint, text string", [(1, prose(900, 48)), (2, whole)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = f"{excerpt} {whole}"
+    documents([text, prose(902, 50, "cc")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.benchmark_contamination(spark, str(tmp_path))
+    copies = [
+        {"item_id": 2, "score": 1.0, "start": len(excerpt) + 1, "end": len(text) - 1},
+        {"item_id": 1, "score": 0.5, "start": 0, "end": len(excerpt) - 1},
+    ]
+    assert dict(rows_of(found, "doc_id", "copies")) == {0: copies, 1: []}
+
+
 def test_cleaned_documents(spark, sample_dir, texts):
     found = queries.cleaned_documents(spark, sample_dir).select("doc_id", *COUNTS)
     assert_rows(found, [(doc_id, *plain_counts(text)) for doc_id, text in texts.items()])
