@@ -9,6 +9,7 @@ from delayline.llm.decontamination import (
     GAP,
     MATCH,
     MISMATCH,
+    Overlap,
     drop_contaminated,
     smith_waterman,
     with_benchmark_copies,
@@ -90,6 +91,50 @@ def test_excerpts_and_edited_copies_are_found_however_often_they_occur(documents
     assert [n for n in range(2 * times) if found[n] != [copies[n % 2]]] == []
 
 
+def test_copies_without_three_words_in_a_row_are_found(documents, frame):
+    item = invent_words(1, 40)
+    passages = [
+        ["x" if at % 3 == 2 else word for at, word in enumerate(item)],
+        [word for at, word in enumerate(item) if at % 3 != 2],
+        [f"{word} x" for word in item],
+    ]
+    docs = documents([" ".join(words) for words in passages])
+    assert rows_of(drop_contaminated(docs, frame(ITEM, [(1, " ".join(item))]))) == []
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(common_count=0, max_common_share=1.0)])
+def test_seeding_finds_all_that_aligning_whole_texts_does(documents, frame, overlap):
+    chance = np.random.default_rng(0)
+    shapes = [(3, 30), (8, 30), (17, 30), (25, 4), (40, 30), (60, 500)]
+    items = [chance.integers(vocabulary, size=length) for length, vocabulary in shapes]
+
+    def edited(item: np.ndarray, rate: float) -> list[int]:
+        words = list(chance.integers(500, size=chance.integers(300)))
+        for word in item:
+            noise = list(chance.integers(500, size=chance.integers(1, 3)))
+            edits = [[], noise, [word, *noise]]
+            words += edits[chance.integers(3)] if chance.random() < rate else [word]
+        return words
+
+    def written(words: np.ndarray) -> str:
+        return " ".join(f"{word:03}" for word in words)
+
+    texts = [
+        np.array(edited(item, rate) + edited(item, rate))
+        for item in items
+        for rate in np.linspace(0, 0.8, 50)
+    ]
+    expected = []
+    for doc_id, item_id in np.ndindex(len(texts), len(items)):
+        length = len(items[item_id])
+        points, first, stop = smith_waterman(items[item_id], texts[doc_id])
+        if points >= MATCH * overlap.needed(length):
+            expected.append((doc_id, item_id, points / MATCH / length, 4 * first, 4 * stop - 1))
+    benchmark = frame(ITEM, list(enumerate(map(written, items))))
+    found = with_benchmark_copies(documents(map(written, texts)), benchmark, overlap)
+    assert_rows(found.selectExpr("doc_id", "inline(copies)"), expected)
+
+
 def test_odd_documents_and_items(odd_documents, frame):
     at_the_very_end = prose(2, 100_000)[-200:]
     items = [(1, prose(1, 24)), (1, prose(1, 24)), (None, at_the_very_end), (2, prose(5, 20))]
