@@ -29,6 +29,9 @@ ENCODINGS = {
 }
 TESTS = ("symbols", "classes", "runs", "serial")
 _CLASSES = ["[0-9]", "[A-Z]", "[a-z]", "[+/_-]"]
+# Most tokens under this length are ordinary words, which those tests alone can't always tell.
+LONG_CHARS = 20
+_WORD_SPELLINGS = ("[a-z]+", "[A-Z][a-z]+", "[A-Z]+")
 
 
 def infer_encoding(token: Column) -> Column:
@@ -80,9 +83,17 @@ def p_values(token: Column, encoding: Column) -> Column:
 
 
 def combined_p_value(token: Column, encoding: Column) -> Column:
-    """One p-value for the whole battery, by Bonferroni's rule, which allows for dependent tests."""
+    """One p-value for the whole battery, by Bonferroni's rule, which allows for dependent tests.
+
+    A token under ``LONG_CHARS`` takes one more test. If it is spelt like a word, the exact chance
+    that a base62 key is spelt so decides.
+    """
+    is_short = F.length(token) < LONG_CHARS
+    is_word = is_short & token.rlike(rf"\A({'|'.join(_WORD_SPELLINGS)})\z")
+    chance = len(_WORD_SPELLINGS) * F.pow(len(ascii_lowercase) / len(_BASE62), F.length(token))
     least = let(p_values(token, encoding), lambda p: F.least(*(p[test] for test in TESTS)))
-    return F.least(least * len(TESTS), F.lit(1.0))
+    tests = len(TESTS) + is_short.cast("int")
+    return F.least(F.when(is_word, chance).otherwise(least) * tests, F.lit(1.0))
 
 
 def _even_symbols(token: Column, symbols: Column, alphabet_size: Column) -> Column:

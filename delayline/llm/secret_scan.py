@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayline.llm.frames import let, running_totals, with_fields
-from delayline.llm.randomness import combined_p_value, infer_encoding
+from delayline.llm.randomness import LONG_CHARS, combined_p_value, infer_encoding
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -36,7 +36,7 @@ _LEAST_P = 1e-20
 class RandomnessScan:
     """Tokens of ``min_chars`` or more are tested, and dismissed at this false-discovery rate."""
 
-    min_chars: int = 20
+    min_chars: int = 12
     false_discovery_rate: float = 0.01
 
     @property
@@ -85,8 +85,8 @@ def with_secrets(docs: DataFrame, scan: RandomnessScan = RandomnessScan()) -> Da
 def dismissal_levels(docs: DataFrame, scan: RandomnessScan = RandomnessScan()) -> dict[str, int]:
     """For each stratum in which tokens are dismissed, the level of p-value from which they are.
 
-    A level is -20 log10 p, rounded down. A stratum is an encoding and a doubling of length, so
-    there are at most some 300 of them.
+    A level is -20 log10 p, rounded down. A stratum is an encoding and a doubling of length, with
+    tokens under ``LONG_CHARS`` apart, so there are at most some 300 of them.
     """
     tokens = F.explode(F.regexp_extract_all("text", F.lit(scan.pattern), 0)).alias("token")
     results = with_fields(docs.select(tokens), _test(F.col("token")))
@@ -113,8 +113,10 @@ def _test(token: Column) -> Column:
 
     def result(encoding: Column) -> Column:
         p_value = F.greatest(combined_p_value(token, encoding), F.lit(_LEAST_P))
+        doubling = F.floor(F.log2(F.length(token) + 0.5))
+        short = F.when(F.length(token) < LONG_CHARS, "short")
         return F.struct(
-            F.concat_ws("/", encoding, F.floor(F.log2(F.length(token) + 0.5))).alias("stratum"),
+            F.concat_ws("/", encoding, doubling, short).alias("stratum"),
             F.floor(-_LEVELS_PER_DECADE * F.log10(p_value)).alias("level"),
         )
 

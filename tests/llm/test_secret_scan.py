@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delayline.llm import randomness
-from delayline.llm.secret_scan import KINDS, benjamini_hochberg, with_secrets
+from delayline.llm.secret_scan import KINDS, benjamini_hochberg, dismissal_levels, with_secrets
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS
 
@@ -73,6 +73,28 @@ def test_random_tokens_are_reported_and_words_are_not(documents):
     assert reported <= set(keys) and len(reported) >= 0.98 * len(keys)
 
 
+def test_short_random_tokens_are_reported_and_short_words_are_not(documents):
+    # The keys are made up for the test.
+    chance = random.Random(2)
+    keys = [
+        "".join(chance.choices(randomness.ENCODINGS[encoding], k=length))
+        for encoding in ("base32", "base62")
+        for length in range(12, 20)
+        for _ in range(50)
+    ]
+    words = ["responsibilities", "Characterization", "TELECOMMUNICATIONS", "/usr/local/share"]
+    found = dict(spans_by_text(documents(keys + words)))
+    reported = {token for token in found if ("random", 0, len(token)) in found[token]}
+    assert reported <= set(keys) and len(reported) >= 0.97 * len(keys)
+
+
+def test_short_words_do_not_shift_the_line_for_longer_tokens(documents):
+    longer = ["internationalization", "AbstractSingletonProxyFactory"]
+    alone = dismissal_levels(documents(longer))
+    flooded = dismissal_levels(documents([*longer, "Characterization " * 1000]))
+    assert alone and alone.items() < flooded.items()
+
+
 def test_each_test_of_the_battery_by_hand(frame):
     token = F.col("token")
     tokens = frame("token string", [("0123456789" * 2,), ("7" * 20,)])
