@@ -218,3 +218,8 @@ def bulky_dir(table, tmp_path, monkeypatch) -> str:
 def test_an_archive_is_decoded_a_few_megabytes_at_a_time(spark, bulky_dir):
     found = rows_of(ingest_binary_feeds(spark, bulky_dir), "trip_id", "poll_epoch")
     assert_rows(found, [(str(n), MIDNIGHT + n) for n in range(32) if n != 13])
+
+
+def test_a_backlog_is_decoded_a_few_megabytes_at_a_time(spark, bulky_dir):
+    found = rows_of(stream_ingest_binary_feeds(spark, bulky_dir), "trip_id", "poll_epoch")
+    assert_rows(found, [(str(n), MIDNIGHT + n) for n in range(32) if n != 13])
