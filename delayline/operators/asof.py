@@ -51,12 +51,20 @@ def asof_join(
 
 
 def nearest_join(
-    rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, tie: str, name: str
+    rows: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tie: str,
+    name: str,
+    fits_task: bool = False,
 ) -> DataFrame:
     """Add the closest record of the key, however far away, as the struct ``name``.
 
     Of equally close records the one with the least ``tie`` wins, and rows whose key has no record
     are left out. Rows and records are sorted together, so each row looks at two records.
+    ``fits_task`` promises that no key is too large for a task. Nothing is then stored or counted,
+    and inputs that are partitioned alike by some of the keys are not shuffled.
     """
     fields = [column for column in records.columns if column not in keys]
     marks = first_per_key(records, [*keys, time], [tie]).select(
@@ -64,10 +72,14 @@ def nearest_join(
     )
     # Rows follow the record of their second, in shares that let a crowded second be cut up.
     dealt = rows.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(1024)))
-    merged = materialize(dealt.unionByName(marks, allowMissingColumns=True), "timeline")
+    merged = dealt.unionByName(marks, allowMissingColumns=True)
     place = [time, "_share"]
     order = Ordering(keys, place, [period_number(F.col(time), HOUR), *map(F.col, place)])
     neighbours = {"_before": previous(name), "_after": following(name)}
+    if fits_task:
+        scanned = scan(merged, Ordering(keys, place), **neighbours)
+    else:
+        scanned = by_group_size(materialize(merged, "timeline"), order, partial(scan, **neighbours))
 
     def offer(record: Column) -> Column:
         apart = F.abs(record[time] - F.col(time)).alias("apart")
@@ -75,8 +87,7 @@ def nearest_join(
         return F.when(record.isNotNull(), ranked)
 
     return (
-        by_group_size(merged, order, partial(scan, **neighbours))
-        .where(F.col("_share") >= 0)
+        scanned.where(F.col("_share") >= 0)
         .select(*rows.columns, F.least(*map(offer, map(F.col, neighbours)))[name].alias(name))
         .where(present(name))
     )

@@ -122,10 +122,9 @@ def by_group_size(
     hardly summarise them: they get a plain window, and only the oversized ones extra shuffles.
     ``count_in`` can be a table that is cheaper to count and whose groups are no smaller.
     """
-    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
     group = F.xxhash64(*ordering.keys)
     counted = rows if count_in is None else count_in
-    too_large = counted.groupBy(group).count().where(F.col("count") > task_rows)
+    too_large = counted.groupBy(group).count().where(F.col("count") > task_rows(rows))
     oversized = [name for name, _ in too_large.take(_MOST_LISTED_GROUPS + 1)]
     if len(oversized) > _MOST_LISTED_GROUPS:
         return plan(rows, ordering)
@@ -136,6 +135,23 @@ def by_group_size(
     return ordinary.unionByName(plan(rows.where(group.isin(oversized)), ordering))
 
 
+def task_rows(rows: DataFrame) -> int:
+    """How many of ``rows`` one task may sort whole."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
+
+
+def covering(groups: DataFrame) -> Column | None:
+    """A filter on the columns of ``groups`` that passes all of them, or None if there are none.
+
+    It may pass other groups too, though only whole, and passes all if there are too many to list.
+    """
+    group = F.xxhash64(*groups.columns)
+    listed = [name for (name,) in groups.select(group).take(_MOST_LISTED_GROUPS + 1)]
+    if len(listed) > _MOST_LISTED_GROUPS:
+        return F.lit(True)
+    return group.isin(listed) if listed else None
+
+
 def _input(name: str) -> str:
     return f"_input_{name}"
 

@@ -14,7 +14,14 @@ from delayline.functions.times import midnight_epoch, period_number, service_dat
 from delayline.operators.asof import nearest_join
 from delayline.operators.groups import first_per_key, last_per_key
 from delayline.operators.joins import lookup, tiled_join
-from delayline.operators.ordered import Ordering, by_group_size, following, scan
+from delayline.operators.ordered import (
+    Ordering,
+    by_group_size,
+    covering,
+    following,
+    scan,
+    task_rows,
+)
 from delayline.operators.spatial import AXES, own_cell, with_axes, with_cells_in_reach
 from delayline.plans import timetable, tracks
 from delayline.sources.scratch import materialize
@@ -23,6 +30,8 @@ _TRIP_PLACE = ["trip_id", "stop_lat", "stop_lon"]
 _FIX = ["trip_id", "poll_epoch", "latitude", "longitude"]
 _REPORT = ["trip_id", "poll_epoch"]
 _CALLS_PER_PAGE = 256
+# A task sorts its events three times in a row, and this many stay in memory throughout.
+_EVENTS_PER_TASK = 500_000
 
 
 def _midnight() -> Column:
@@ -87,35 +96,63 @@ def measured_delays(
 def propagated_delays(events: DataFrame, stop_times: DataFrame) -> DataFrame:
     """For each poll of a trip, the expected arrival at every call from the first reported one on.
 
-    A reported delay holds until the next call that has its own. Calls are fetched in pages, so a
-    delay crosses the shuffle once and only then becomes a row for each of its calls.
+    A reported delay holds until the next call that has its own. Events are shuffled once, by trip,
+    and all steps run where their trip is. Only trips with too many events for a task, or with more
+    than a page of calls, are dealt out anew for each step.
     """
     timed = _timed(timetable.calls(stop_times))
     calls = materialize(timetable.with_call_numbers(timed, "stop_id", "due"), "numbered-calls")
     stated = events.where(present("trip_id", "stop_id", "delay_seconds"))
-    reported = last_per_key(
-        stated.select(*_REPORT, "stop_id", "msg_id", "delay_seconds"),
-        [*_REPORT, "stop_id"],
-        ["msg_id"],
-    ).withColumn("due", F.col("poll_epoch") - F.col("delay_seconds") - _midnight())
+    stated = stated.select(*_REPORT, "stop_id", "msg_id", "delay_seconds")
+    sizes = materialize(stated.groupBy("trip_id").count(), "trip-sizes")
+    (event_count,) = sizes.agg(F.sum("count")).first()
+    least_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, (event_count or 0) // _EVENTS_PER_TASK)
+
+    def by_trip(chosen: Column) -> DataFrame:
+        gathered = (rows.where(chosen).repartition(tasks, "trip_id") for rows in (stated, calls))
+        return _carried_along(*gathered, fits_task=True)
+
+    busy = sizes.where(F.col("count") > task_rows(stated)).select("trip_id")
+    lengthy = calls.where(F.col("call_no") == _CALLS_PER_PAGE).select("trip_id")
+    is_large = covering(busy.union(lengthy))
+    if is_large is None:
+        return by_trip(F.lit(True))
+    large = _carried_along(stated.where(is_large), calls.where(is_large), fits_task=False)
+    return by_trip(~is_large).unionByName(large)
+
+
+def _carried_along(stated: DataFrame, calls: DataFrame, fits_task: bool) -> DataFrame:
+    """Each reported delay at its own call and at those that follow without one.
+
+    Calls are fetched in pages, so a delay becomes a row for each of its calls only after the last
+    shuffle. With ``fits_task``, both inputs are partitioned by trip and each trip is a single page.
+    """
+    latest = last_per_key(stated, [*_REPORT, "stop_id"], ["msg_id"]).drop("msg_id")
+    reported = latest.withColumn("due", F.col("poll_epoch") - F.col("delay_seconds") - _midnight())
     stop_calls = calls.drop("line_no")
     placed = nearest_join(
-        reported.drop("msg_id"), stop_calls, ["trip_id", "stop_id"], "due", "call_no", "call"
+        reported, stop_calls, ["trip_id", "stop_id"], "due", "call_no", "call", fits_task
     ).select(*_REPORT, "delay_seconds", F.col("call.call_no").alias("first"), "call.call_count")
 
     def page(call_no: Column) -> Column:
         return period_number(call_no, _CALLS_PER_PAGE)
 
     first, end = F.col("first"), F.coalesce("next", "call_count")
-    order = Ordering(_REPORT, ["first"], [page(first)])
-    spans = by_group_size(placed, order, partial(scan, next=following("first")), stated)
+    with_next = partial(scan, next=following("first"))
     pages = calls.groupBy("trip_id", page(F.col("call_no")).alias("page")).agg(
         F.collect_list(F.struct("call_no", "line_no", "stop_id", "due")).alias("calls")
     )
-    paged = spans.withColumn("page", F.explode(F.sequence(page(first), page(end - 1))))
+    if fits_task:
+        spans = with_next(placed, Ordering(_REPORT, ["first"]))
+        with_calls = spans.join(pages, "trip_id")
+    else:
+        order = Ordering(_REPORT, ["first"], [page(first)])
+        spans = by_group_size(placed, order, with_next, stated)
+        paged = spans.withColumn("page", F.explode(F.sequence(page(first), page(end - 1))))
+        with_calls = lookup(paged, pages, ["trip_id", "page"], "inner")
     return (
-        lookup(paged, pages, ["trip_id", "page"], "inner")
-        .select(*spans.columns, F.inline("calls"))
+        with_calls.select(*spans.columns, F.inline("calls"))
         .where((F.col("call_no") >= first) & (F.col("call_no") < end))
         .select(
             *_REPORT,

@@ -1,6 +1,7 @@
 """Waits, transfers and delays at calls, on cases small enough to work out by hand."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -79,6 +80,39 @@ def test_a_delay_is_carried_round_a_ring_until_the_next_report(table):
     )
 
 
+def carried(table, call_counts: dict[str, int]):
+    """The delays of trips that report 10 seconds at their second call and 20 at their last."""
+    calls = [
+        {"trip_id": trip, "stop_id": str(n), "stop_sequence": n, "arrival_time": "8:00:00"}
+        for trip, count in call_counts.items()
+        for n in range(count)
+    ]
+    events = [
+        {"trip_id": trip, "poll_epoch": EIGHT, "stop_id": str(n), "delay_seconds": delay}
+        for trip, count in call_counts.items()
+        for n, delay in ((1, 10), (count - 1, 20))
+    ]
+    return call_delays.propagated_delays(table("trip_updates", events), table("stop_times", calls))
+
+
+def test_the_delays_of_ordinary_trips_are_shuffled_once_and_not_stored(table, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    carried(table, {"t": 5, "u": 9}).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*delay_seconds", plan)) == 1
+    assert not re.search("ReadSchema: .*delay_seconds", plan)
+
+
+def test_delays_are_carried_along_trips_of_any_length(table):
+    call_counts = {"short": 3, "one page": 256, "two pages": 257, "three pages": 600}
+    expected = [
+        (trip, str(n), 20 if n == count - 1 else 10)
+        for trip, count in call_counts.items()
+        for n in range(1, count)
+    ]
+    assert_rows(carried(table, call_counts).select("trip_id", "stop_id", "delay_seconds"), expected)
+
+
 def test_positions_become_delay_events(spark, table, tmp_path):
     calls = "t,8:00:00,a,1\nt,8:10:00,b,2\nt,8:20:00,a,3\n"
     (tmp_path / "stop_times.txt").write_text(f"trip_id,arrival_time,stop_id,stop_sequence\n{calls}")
