@@ -1,12 +1,14 @@
 """Reducing groups. Each task does its share of the work before anything is shuffled."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from delayline.operators.chunks import per_chunk
 from delayline.schemas import record
 
 
@@ -42,22 +44,33 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def bundle(rows: DataFrame, keys: Sequence[str], max_rows: int = 10_000) -> DataFrame:
+def bundle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = 10_000,
+    order: str | None = None,
+    chunk_bytes: int = 0,
+) -> DataFrame:
     """Merge the rows of each Arrow batch that share ``keys``; the other columns become lists.
 
     Stream joins and ``dropDuplicates`` have no partial step: they send every row of a key to one
     task and to its state store. Bundling first shrinks a dominant key by a factor of up to
-    ``max_rows``, which also bounds the lists. It needs neither a shuffle nor state.
+    ``max_rows``, which also bounds the lists. It needs neither a shuffle nor state. Batches are
+    taken together until they reach ``chunk_bytes``, and a key's rows are cut up along ``order``.
     """
+    keys = list(keys)
     others = [name for name in rows.columns if name not in keys]
     lists = {name: ArrayType(rows.schema[name].dataType) for name in others}
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (b.slice(at, max_rows) for b in batches for at in range(0, len(b), max_rows))
-        for part in parts:
-            groups = pa.table(part).group_by(list(keys), use_threads=False)
-            merged = groups.aggregate([(name, "list") for name in others])
-            ordered = merged.select([*keys, *(f"{name}_list" for name in others)])
-            yield from ordered.rename_columns([*keys, *others]).to_batches()
-
-    return rows.mapInArrow(merge, record(rows.select(*keys).schema, **lists))
+    def merge(chunk: pa.Table) -> pa.Table:
+        ordered, numbers = chunk.sort_by(order) if order else chunk, np.arange(len(chunk))
+        groups = ordered.append_column("_row", pa.array(numbers)).group_by(keys, use_threads=False)
+        members = groups.aggregate([("_row", "list")])["_row_list"].combine_chunks()
+        grouped, sizes = ordered.take(members.flatten()), members.value_lengths().to_numpy()
+        place_in_group = numbers - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        starts = np.flatnonzero(place_in_group % max_rows == 0)
+        cuts = pa.array(np.append(starts, len(chunk)), pa.int32())
+        values = [pa.ListArray.from_arrays(cuts, grouped[name].combine_chunks()) for name in others]
+        return pa.table([*grouped.select(keys).take(starts).columns, *values], [*keys, *others])
+
+    return per_chunk(rows, merge, record(rows.select(*keys).schema, **lists), chunk_bytes)

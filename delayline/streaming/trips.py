@@ -1,11 +1,13 @@
 """Streams that follow single trips: their sessions, and their positions with predictions."""
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delayline import schemas
 from delayline.functions.columns import present
-from delayline.functions.times import period_number
+from delayline.functions.times import MINUTE, period_number
+from delayline.operators.chunks import CHUNK_BYTES
 from delayline.operators.groups import bundle
 from delayline.plans.events import with_event_time
 from delayline.streaming import runtime
@@ -24,6 +26,8 @@ POSITION_PREDICTION = schemas.record(
 
 # One task turns two matched bundles into at most the square of this many rows.
 _BUNDLE_ROWS = 2_000
+# Longer slots mean fewer rows of state, but more polls to compare within two matched bundles.
+_SLOT_SECONDS = 10 * MINUTE
 
 
 def start_trip_sessions(
@@ -62,58 +66,58 @@ def start_position_predictions(
 ) -> StreamingQuery:
     """Store each position with every prediction that its trip made at most so long before it.
 
-    The rows of a trip and poll pass through the join and its state as one bundle. The join key
-    includes a slot of time as long as the tolerance, so a bundle is compared only with its own few
-    seconds of the trip, and a busy trip id is spread over all tasks. Within a slot the bundles of
-    predictions are dealt to ``salts`` keys, each of which gets the positions; that number must stay
-    the same for a checkpoint. Matched bundles are spread again before they become pairs of rows.
+    The join's cost lies in the rows of its state, so those of a trip and a slot of time pass
+    through it as one bundle, which is as late as its newest row. The slot is part of the join key,
+    which spreads a busy trip id over all tasks. Within a slot the bundles of predictions are dealt
+    to ``salts`` keys, each of which gets the positions; that number must stay the same for a
+    checkpoint. Matched bundles are spread again before they become pairs of rows.
     """
-    epoch, width = F.col("poll_epoch"), max_age_seconds + 1
-    poll = ["trip_id", "poll_epoch"]
-    place = ["position_id", "latitude", "longitude"]
+    epoch, width = F.col("poll_epoch"), max(_SLOT_SECONDS, max_age_seconds + 1)
+    place = ["position_id", "position_epoch", "latitude", "longitude"]
     prediction = ["update_id", "stop_id", "delay_seconds"]
+    slots = F.sequence(period_number(epoch - max_age_seconds, width), period_number(epoch, width))
     located = vehicle_positions.where(present("trip_id", "latitude", "longitude"))
-    located = located.withColumnRenamed("msg_id", "position_id")
+    positions = _bundles(located, "position", F.explode(slots), ["latitude", "longitude"], lateness)
+    positions = positions.withColumn("position_salt", F.explode(F.lit(list(range(salts)))))
     delayed = trip_updates.where(present("trip_id", "delay_seconds"))
-    delayed = delayed.withColumnRenamed("msg_id", "update_id")
-    slots = F.sequence(period_number(epoch - max_age_seconds, width), period_number(epoch, width))
-    positions = (
-        bundle(located.select(*poll, *place), poll, _BUNDLE_ROWS)
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .select(
-            "trip_id",
-            "salt",
-            F.explode(slots).alias("slot"),
-            F.timestamp_seconds(epoch).alias("position_time"),
-            *place,
-        )
-        .withWatermark("position_time", lateness)
-    )
-    updates = (
-        bundle(delayed.select(*poll, *prediction), poll, _BUNDLE_ROWS)
-        .select(
-            F.col("trip_id").alias("update_trip_id"),
-            F.pmod(F.hash("update_id"), F.lit(salts)).alias("update_salt"),
-            period_number(epoch, width).alias("update_slot"),
-            F.timestamp_seconds(epoch).alias("update_time"),
-            *prediction,
-        )
-        .withWatermark("update_time", lateness)
-    )
-    oldest = F.col("position_time") - F.expr(f"INTERVAL {max_age_seconds:d} SECONDS")
+    slot = period_number(epoch, width)
+    updates = _bundles(delayed, "update", slot, ["stop_id", "delay_seconds"], lateness)
+    updates = updates.withColumn("update_salt", F.pmod(F.hash("update_id"), F.lit(salts)))
+    time, reach = F.col("position_time"), F.expr(f"INTERVAL {width + max_age_seconds:d} SECONDS")
+    oldest = F.greatest("update_first", F.col("position_first") - max_age_seconds)
     matches = [
-        F.col("trip_id") == F.col("update_trip_id"),
-        F.col("slot") == F.col("update_slot"),
-        F.col("salt") == F.col("update_salt"),
-        F.col("update_time").between(oldest, F.col("position_time")),
+        *(F.col(f"position_{key}") == F.col(f"update_{key}") for key in ("trip", "slot", "salt")),
+        oldest <= F.least("update_last", "position_last"),
+        # This holds throughout a slot. It tells Spark when a bundle can be forgotten.
+        F.col("update_time").between(time - reach, time + reach),
     ]
     pairs = (
         positions.join(updates, matches)
+        .select(F.col("position_trip").alias("trip_id"), *place, "update_epoch", *prediction)
         .repartition("position_id", "update_id")
-        .withColumn("position_epoch", F.unix_seconds("position_time"))
-        .select("trip_id", "position_epoch", *prediction, F.inline(F.arrays_zip(*place)))
-        .select("trip_id", "position_epoch", *place, F.inline(F.arrays_zip(*prediction)))
+        .select("trip_id", "update_epoch", *prediction, F.inline(F.arrays_zip(*place)))
+        .select("trip_id", *place, *prediction, F.posexplode("update_epoch").alias("at", "made"))
+        .where((F.col("position_epoch") - F.col("made")).between(0, max_age_seconds))
+        .withColumns({name: F.get(name, "at") for name in prediction})
         .select(*POSITION_PREDICTION.names)
     )
     with runtime.without_idle_batches(pairs.sparkSession):
         return runtime.append_by_date(pairs, "position_epoch", destination, checkpoint, every)
+
+
+def _bundles(events: Stream, side: str, slot: Column, details: list[str], lateness: str) -> Stream:
+    """Events bundled by trip and slot. All columns but ``details`` are named after the ``side``."""
+    keys, epochs = [f"{side}_trip", f"{side}_slot"], f"{side}_epoch"
+    rows = events.select(
+        F.col("trip_id").alias(f"{side}_trip"),
+        slot.alias(f"{side}_slot"),
+        F.col("msg_id").alias(f"{side}_id"),
+        F.col("poll_epoch").alias(epochs),
+        *details,
+    )
+    return (
+        bundle(rows, keys, _BUNDLE_ROWS, epochs, CHUNK_BYTES)
+        .withColumns({f"{side}_first": F.array_min(epochs), f"{side}_last": F.array_max(epochs)})
+        .withColumn(f"{side}_time", F.timestamp_seconds(f"{side}_last"))
+        .withWatermark(f"{side}_time", lateness)
+    )

@@ -201,6 +201,19 @@ def test_positions_meet_predictions_of_other_runs(rig):
     assert rig.state_rows(joinSide="right") == 1
 
 
+def test_the_join_keeps_many_polls_in_a_row_of_state_and_pairs_them_exactly(rig, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    seen, predicted = [*range(0, 1200, 13), 599, 600, 628, 629], [*range(0, 1200, 10), 599, 599]
+    for half in (range(0, 610), range(610, 1200)):
+        places = [update(s, None, latitude=1.0, longitude=2.0) for s in seen if s in half]
+        updates = [update(s, -s) for s in predicted if s in half]
+        streams = rig.deliver("vehicle_positions", places), rig.deliver("trip_updates", updates)
+        finish(trips.start_position_predictions(*streams, rig.output, rig.checkpoint))
+    expected = [(p, u, -u) for p in seen for u in predicted if 0 <= p - u <= 29]
+    assert_rows(rig.rows("position_id", "update_id", "delay_seconds"), expected)
+    assert rig.state_rows(joinSide="right") == 3
+
+
 def logged_changes(rig: Rig) -> list[tuple]:
     log = PartitionedTable(rig.output, changes.CHANGE).read(rig.spark)
     return rows_of(log, "delay_seconds", "previous_delay")
