@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,11 +18,33 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme(rows, keys, order, F.min)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by ``order``. Null is less than any value."""
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], in_chunks: bool = False
+) -> DataFrame:
+    """The row of each key that is greatest by ``order``. Null is less than any value.
+
+    A task sorts all that it reads to discard its losers. With ``in_chunks`` it holds only a bounded
+    chunk, which suits scans of large tables. All columns must then be of types that Arrow orders
+    as Spark does: integers, text, dates and instants.
+    """
+    if in_chunks:
+        rows = _last_per_chunk(rows, keys, order).repartition(*keys)
     return _extreme(rows, keys, order, F.max)
 
 
+def _last_per_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    greatest_first = [(name, "descending") for name in (*order, *others)]
+
+    def choose(chunk: pa.Table) -> pa.Table:
+        ranking = pc.sort_indices(chunk, greatest_first)
+        ranked = chunk.select(keys).take(ranking).append_column("_row", ranking)
+        winners = ranked.group_by(list(keys), use_threads=False).aggregate([("_row", "first")])
+        return chunk.take(winners["_row_first"])
+
+    return per_chunk(rows, choose, rows.schema)
+
+
 def _extreme(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:

@@ -32,7 +32,8 @@ def _predictions(events: DataFrame) -> DataFrame:
 
 def stop_visits(events: DataFrame) -> DataFrame:
     """The last prediction for each trip, stop and service date."""
-    return last_per_key(_predictions(events), VISIT_KEY, ["poll_epoch", "msg_id"]).drop("msg_id")
+    last = last_per_key(_predictions(events), VISIT_KEY, ["poll_epoch", "msg_id"], in_chunks=True)
+    return last.drop("msg_id")
 
 
 def with_times(visits: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -33,20 +33,29 @@ class KeyedTable:
 
     Files are sorted by the keys, so a filter on the first one skips most of a large segment. The
     writer removes the segments that it wrote and has merged. Those of an earlier run stay behind
-    when they are merged, and are no longer read.
+    when they are merged, and are no longer read. ``in_chunks`` goes to ``last_per_key`` when a
+    segment is written.
     """
 
-    def __init__(self, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        in_chunks: bool = False,
+    ):
         self.path, self.schema, self.keys, self.order = path, schema, keys, order
+        self._in_chunks = in_chunks
         self._written: dict[str, OwnFolder] = {}
 
     def versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The stored rows, superseded ones included, of all batches or those ``before`` one."""
         return self._scan(spark, self._segments(spark, before))
 
-    def newest(self, versions: DataFrame) -> DataFrame:
+    def newest(self, versions: DataFrame, in_chunks: bool = False) -> DataFrame:
         """The row that counts for each key."""
-        return last_per_key(versions.select(*self.schema.names), self.keys, self.order)
+        return last_per_key(versions.select(*self.schema.names), self.keys, self.order, in_chunks)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -83,7 +92,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Segment:
         folder = OwnFolder(rows.sparkSession, self.path, f"batches-{first}-{last}")
-        self.newest(rows).sortWithinPartitions(*self.keys).write.parquet(folder.path)
+        newest = self.newest(rows, self._in_chunks)
+        newest.sortWithinPartitions(*self.keys).write.parquet(folder.path)
         self._written[folder.path] = folder
         return _Segment(first, last, folder.path)
 

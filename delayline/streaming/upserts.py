@@ -46,7 +46,8 @@ _HOUR_TOTAL = schemas.record(
 
 def departure_board(path: str) -> KeyedTable:
     """The table of newest predictions."""
-    return KeyedTable(path, _BOARD, ["stop_id", "trip_id"], ["poll_epoch", "msg_id"])
+    keys, order = ["stop_id", "trip_id"], ["poll_epoch", "msg_id"]
+    return KeyedTable(path, _BOARD, keys, order, in_chunks=True)
 
 
 def read_departure_board(spark: SparkSession, board: str, stop_id: str | None = None) -> DataFrame:
