@@ -96,14 +96,15 @@ def counting_late(events: Stream, length: str, step: str | None = None) -> Strea
     Windows of ``length`` start every ``step``, or else one after the other. Spark's own count comes
     after each task has merged its events of a window and key into one row.
     """
-    time, stride = F.unix_seconds("event_time"), _seconds(step or length)
-    end = time + stride - F.pmod(time - _seconds(length), stride)
+    time, stride = F.unix_seconds("event_time"), seconds_of(step or length)
+    end = time + stride - F.pmod(time - seconds_of(length), stride)
     most = F.lit(_COUNTED_WINDOWS)
     counts = F.call_function("approx_top_k", end, most, most)
     return events.observe(_WINDOW_ENDS, counts.alias("events"))
 
 
-def _seconds(duration: str) -> Column:
+def seconds_of(duration: str) -> Column:
+    """The whole seconds in a duration such as "10 minutes"."""
     return F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(duration).cast("interval"))
 
 

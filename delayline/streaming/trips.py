@@ -1,5 +1,6 @@
 """Streams that follow single trips: their sessions, and their positions with predictions."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delayline import schemas
 from delayline.functions.columns import present
 from delayline.functions.times import MINUTE, period_number
-from delayline.operators.chunks import CHUNK_BYTES
+from delayline.operators.chunks import CHUNK_BYTES, per_chunk
 from delayline.operators.groups import bundle
 from delayline.plans.events import with_event_time
 from delayline.streaming import runtime
@@ -24,6 +25,16 @@ POSITION_PREDICTION = schemas.record(
     delay_seconds=schemas.INT,
 )
 
+_STRETCH = schemas.record(
+    trip_id=schemas.TEXT,
+    poll_epoch_min=schemas.LONG,
+    poll_epoch_max=schemas.LONG,
+    poll_epoch_count=schemas.LONG,
+    delay_seconds_sum=schemas.LONG,
+    delay_seconds_count=schemas.LONG,
+    delay_seconds_max=schemas.INT,
+)
+
 # One task turns two matched bundles into at most the square of this many rows.
 _BUNDLE_ROWS = 2_000
 # Longer slots mean fewer rows of state, but more polls to compare within two matched bundles.
@@ -38,22 +49,50 @@ def start_trip_sessions(
     gap: str = "10 minutes",
     lateness: str = LATENESS,
 ) -> StreamingQuery:
-    """Store a summary of each run of a trip once it has been silent for longer than ``gap``."""
+    """Store a summary of each run of a trip once it has been silent for longer than ``gap``.
+
+    A session window sorts every poll of every trip that a task reads, so it is given summaries.
+    """
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(F.col("poll_epoch") == F.col("poll_epoch_min"), value))
+
+    ends = with_event_time(_stretch_ends(trip_updates, gap))
+    delay_sum = total(F.col("delay_seconds_sum").cast("double"))
     sessions = (
-        runtime.watermarked(with_event_time(trip_updates), present("trip_id"), lateness)
+        runtime.watermarked(ends, present("trip_id"), lateness)
         .groupBy("trip_id", F.session_window("event_time", gap))
         .agg(
             F.min("poll_epoch").alias("first_epoch"),
             F.max("poll_epoch").alias("last_epoch"),
-            F.count("*").alias("event_count"),
-            F.avg("delay_seconds").alias("avg_delay_seconds"),
-            F.max("delay_seconds").alias("max_delay_seconds"),
+            total(F.col("poll_epoch_count")).alias("event_count"),
+            F.try_divide(delay_sum, total(F.col("delay_seconds_count"))).alias("avg_delay_seconds"),
+            F.max("delay_seconds_max").alias("max_delay_seconds"),
         )
         .drop("session_window")
     )
     return runtime.append_to_table(sessions, destination, checkpoint, every)
 
 
+def _stretch_ends(trip_updates: Stream, gap: str) -> Stream:
+    """Totals of a trip's events in a stretch of time, at both its first and last ``poll_epoch``.
+
+    A stretch is no longer than ``gap``, so it lies within one session, and its two ends extend that
+    session and advance the watermark exactly as all of its events would.
+    """
+    totals = [tuple(name.rsplit("_", 1)) for name in _STRETCH.names[1:]]
+    names = _STRETCH.names
+
+    def summarise(chunk: pa.Table) -> pa.Table:
+        stretches = chunk.group_by(["trip_id", "stretch"], use_threads=False)
+        return stretches.aggregate(totals).select(names)
+
+    stretch = F.floor(F.col("poll_epoch") / F.greatest(runtime.seconds_of(gap), F.lit(1)))
+    events = trip_updates.select("trip_id", "poll_epoch", "delay_seconds", stretch.alias("stretch"))
+    ends = F.array_distinct(F.array("poll_epoch_min", "poll_epoch_max"))
+    return per_chunk(events, summarise, _STRETCH).withColumn("poll_epoch", F.explode(ends))
+
+
 def start_position_predictions(
     vehicle_positions: Stream,
     trip_updates: Stream,

@@ -177,6 +177,34 @@ def test_a_session_stays_open_across_a_restart(rig):
     assert_rows(rig.rows(), [("t", MIDNIGHT, MIDNIGHT + 1200, 3, 20.0, 30)])
 
 
+def test_a_million_events_add_under_a_megabyte_to_the_session_sorts(spark, tmp_path, settings):
+    def sort_memory(node) -> int:
+        own = node.metrics().apply("peakMemory").value() if node.nodeName() == "Sort" else 0
+        below = node.children()
+        return own + sum(sort_memory(below.apply(n)) for n in range(below.size()))
+
+    def memory_for(count: int) -> int:
+        rig, inbox = Rig(spark, tmp_path / str(count)), str(tmp_path / f"events-{count}")
+        spark.range(0, count, 1, 1).select(
+            (F.col("id") % 7).cast("string").alias("trip_id"),
+            (MIDNIGHT + F.floor(F.col("id") / 7)).alias("poll_epoch"),
+        ).write.parquet(inbox)
+        events = stream_parquet(spark, inbox, schemas.TABLES["trip_updates"])
+        query = trips.start_trip_sessions(events, rig.output, rig.checkpoint)
+        assert finish(query).input_rows == count
+        return sort_memory(query._jsq.streamingQuery().lastExecution().executedPlan())
+
+    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    assert 0 < memory_for(1_000_000) < memory_for(30_000) + 2**20
+
+
+def test_sessions_part_at_any_gap(rig):
+    events = [update(0, 1), update(44, 2), update(44, None), update(89, 6), update(135, None)]
+    rig.run(trips.start_trip_sessions, [*events, tick(181), tick(210)], gap="45 seconds")
+    alone = ("t", MIDNIGHT + 135, MIDNIGHT + 135, 1, None, None)
+    assert_rows(rig.rows(), [("t", MIDNIGHT, MIDNIGHT + 89, 4, 3.0, 6), alone])
+
+
 def test_copies_are_dropped_across_restarts_and_then_forgotten(rig):
     start = landing.start_deduplication
     rig.run(start, [update(0, None), update(0, None)])
