@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from delayline import schemas
 from delayline.functions.times import utc_date, utc_midnight, utc_yesterday
 from delayline.plans.quality import with_outcome
-from delayline.sources.feed_wire import as_polls
+from delayline.sources.feed_wire import as_polls, in_short_batches
 from delayline.sources.partitioned import write_partitions
 from delayline.sources.payloads import EVENT_TABLES, decode_events
 from delayline.sources.scratch import cached
@@ -44,7 +44,8 @@ def archive_day(
 
     if feed_blobs is not None:
         blobs = store("feed_blobs", feed_blobs.where(utc_date(F.col("poll_epoch")) == day))
-        store("feed_polls", as_polls(blobs))
+        with in_short_batches(spark):
+            store("feed_polls", as_polls(blobs))
     if event_topic:
         messages = store("event_messages", _received_on(spark, event_topic, day))
         with cached(with_outcome(decode_events(messages)).drop("payload")) as events:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from delayline.functions.times import utc_date
 from delayline.plans import feeds
 from delayline.plans.call_delays import measured_delays
-from delayline.sources.feed_wire import with_entities
+from delayline.sources.feed_wire import in_short_batches, with_entities
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import TRIP_UPDATE, encode_events
 from delayline.sources.scratch import materialize
@@ -40,7 +40,9 @@ def ingest_blobs(
     and is added to the ``quarantine`` table. Failed and empty fetches have nothing to set aside.
     """
     unreadable_body = F.when(F.col("entity").isNull(), F.col("body"))
-    decoded = materialize(with_entities(feed_blobs).withColumn("body", unreadable_body), "feeds")
+    fetches = with_entities(feed_blobs).withColumn("body", unreadable_body)
+    with in_short_batches(feed_blobs.sparkSession):
+        decoded = materialize(fetches, "feeds")
     malformed = (
         decoded.where(F.col("body").isNotNull())
         .drop("entity")

@@ -14,7 +14,7 @@ from delayline.plans import feeds
 from delayline.plans.events import with_event_time
 from delayline.plans.quality import with_outcome
 from delayline.session import side_by_side
-from delayline.sources.feed_wire import with_entities
+from delayline.sources.feed_wire import in_short_batches, with_entities
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.payloads import EVENT_TABLES, decode_events, encode_events
 from delayline.sources.scratch import cached
@@ -57,7 +57,8 @@ def start_binary_ingest(
     """
     decoded = runtime.counting_rejects(with_entities(feed_blobs), F.col("entity").isNull())
     polls = decoded.withColumnRenamed("blob_id", "poll_id")
-    return start_ingest(polls, destination, checkpoint, every, keep_zero_delay)
+    with in_short_batches(feed_blobs.sparkSession):
+        return start_ingest(polls, destination, checkpoint, every, keep_zero_delay)
 
 
 def land_batch(classified: DataFrame, batch_id: int, destination: str) -> None:

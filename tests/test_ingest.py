@@ -4,6 +4,7 @@ import json
 import math
 import os
 import random
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
@@ -223,3 +224,31 @@ def test_an_archive_is_decoded_a_few_megabytes_at_a_time(spark, bulky_dir):
 def test_a_backlog_is_decoded_a_few_megabytes_at_a_time(spark, bulky_dir):
     found = rows_of(stream_ingest_binary_feeds(spark, bulky_dir), "trip_id", "poll_epoch")
     assert_rows(found, [(str(n), MIDNIGHT + n) for n in range(32) if n != 13])
+
+
+@pytest.mark.parametrize("ingest", [ingest_binary_feeds, stream_ingest_binary_feeds])
+def test_a_worker_receives_a_few_megabytes_at_a_time(spark, bulky_dir, monkeypatch, ingest):
+    decode = feed_wire._decode_in_runs
+
+    def within_bounds(bodies: pa.Array) -> pa.Array:
+        if bodies.nbytes > 6_000_000:
+            raise MemoryError("Too much is received at once.")
+        return bodies
+
+    def decode_within_bounds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decode(map(within_bounds, batches))
+
+    monkeypatch.setattr(feed_wire, "_decode_in_runs", decode_within_bounds)
+    found = rows_of(ingest(spark, bulky_dir), "trip_id", "poll_epoch")
+    assert_rows(found, [(str(n), MIDNIGHT + n) for n in range(32) if n != 13])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_runs_are_filled_across_batches():
+    unknown_field = wire.field(9, 2, bytes(500_000))
+    bodies = [in_trip(wire.field(1, 2, str(n).encode())) + unknown_field for n in range(9)]
+    bodies = pa.array([*bodies, None, b"<html>"])
+    runs = list(feed_wire._decode_in_runs(bodies[at : at + 3] for at in range(0, len(bodies), 3)))
+    assert list(map(len, runs)) == [4, 4, 3]
+    assert pa.concat_arrays(runs).to_pylist() == decode_bodies(bodies).to_pylist()
+    assert list(feed_wire._decode_in_runs(iter([]))) == []
