missed_transfers: pair the visits of quiet stops directly

Symptom: missed_transfers shuffled 571 MB for 0.08 GB of input.
Evidence: Every visit became two span rows and about four feeder rows, even at stops with a handful of visits a day; the span join alone read 249 MB in 6.9 million rows.
Fix: A stop's day with at most 500 visits is paired in one shuffle that both join sides share. Busier days are still counted by spans, so a hub doesn't cost the square of its visits. No broadcast is forced, and the counts are the same.
Effect: at 1 GB of input CPU 998 -> 578 s, shuffle 7.12 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.75 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 4647 -> 2368 s, shuffle 42.16 -> 11.99 GB, spill 4.71 -> 0.00 GB, read 9.50 -> 4.64 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 1879 -> 436 MB; with hot keys, at 1 GB of input CPU 819 -> 525 s, shuffle 5.22 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.71 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 419 -> 319 MB.

@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from delayline.functions.columns import present
 from delayline.functions.delays import ON_TIME_SECONDS
 from delayline.operators.joins import lookup, tiled_join
-from delayline.operators.ordered import Ordering, by_group_size, previous, scan, sum_before
+from delayline.operators.ordered import (
+    Ordering,
+    by_group_size,
+    previous,
+    scan,
+    sum_before,
+    task_rows,
+)
 from delayline.plans.timetable import first_listing
 from delayline.sources.scratch import materialize
 
+# Comparing a visit with this many others costs less than shuffling it to all of its spans.
+_MOST_PAIRED_VISITS = 500
 # Onward visits are summed per second, and per span of this many seconds.
 _SPAN_SECONDS = 30
 _STOP_DAY = ["stop_id", "service_date"]
+_ROUTE_TIMES = ["route_id", "scheduled", "observed"]
+_VISIT = [*_STOP_DAY, *_ROUTE_TIMES]
 _SPAN = [*_STOP_DAY, "to_route_id", "length", "start"]
 _ROUTE_PAIR = ["stop_id", "from_route_id", "to_route_id"]
 
@@ -23,14 +34,50 @@ def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int =
     """Planned connections between routes at each stop, and how many of them delays broke.
 
     A connection leaves ``min_seconds`` to ``max_seconds`` for the change, and it is missed if less
-    than ``min_seconds`` remained. Visits are never paired. A route's visits are summed per span of
-    scheduled time, and a feeder meets under a hundred spans of each route, however many visits they
-    hold. Usually it catches all of a span or none; otherwise a running count tells how many.
+    than ``min_seconds`` remained. The visits of a stop's day are paired if they are few, which
+    takes one shuffle. Pairs grow with the square of the visits, so a busy day is counted by spans.
     """
-    vehicles = timed_visits.where(present("scheduled"))
-    visits = materialize(
-        vehicles.groupBy(*_STOP_DAY, "route_id", "scheduled", "observed").count(), "stop-calls"
-    ).withColumn("length", F.explode(F.lit([1, _SPAN_SECONDS])))
+    visits = materialize(timed_visits.where(present("scheduled")).select(*_VISIT), "visits")
+    is_busy = F.col("count") > min(_MOST_PAIRED_VISITS, task_rows(visits))
+    busy_days = materialize(visits.groupBy(*_STOP_DAY).count().where(is_busy), "busy-days")
+    quiet, busy = (lookup(visits, busy_days, _STOP_DAY, how) for how in ("left_anti", "left_semi"))
+    return (
+        _counted_by_pairs(quiet, min_seconds, max_seconds)
+        .unionByName(_counted_by_spans(busy, min_seconds, max_seconds))
+        .groupBy(*_ROUTE_PAIR)
+        .agg(F.sum("connections").alias("connection_count"), F.sum("missed").alias("missed_count"))
+    )
+
+
+def _counted_by_pairs(visits: DataFrame, min_seconds: int, max_seconds: int) -> DataFrame:
+    """Partial counts of ``connections`` and ``missed`` ones, a row for each connection."""
+    # The two sides differ only in their names, so Spark shuffles the visits once for both.
+    feeders, onward = (
+        visits.withColumnsRenamed({name: f"{side}_{name}" for name in _ROUTE_TIMES})
+        for side in ("from", "to")
+    )
+    is_missed = F.col("to_observed") < F.col("from_observed") + min_seconds
+    return (
+        tiled_join(feeders, onward, _STOP_DAY)
+        .where((F.col("to_scheduled") - F.col("from_scheduled")).between(min_seconds, max_seconds))
+        .where(F.col("from_route_id") != F.col("to_route_id"))
+        .select(
+            *_ROUTE_PAIR,
+            F.lit(1).alias("connections"),
+            F.when(is_missed, 1).otherwise(0).alias("missed"),
+        )
+    )
+
+
+def _counted_by_spans(vehicles: DataFrame, min_seconds: int, max_seconds: int) -> DataFrame:
+    """Partial counts of ``connections`` and ``missed`` ones, without ever pairing visits.
+
+    A route's visits are summed per span of scheduled time, and a feeder meets under a hundred spans
+    of each route, however many visits they hold. Usually it catches all of a span or none;
+    otherwise a running count tells how many.
+    """
+    calls = materialize(vehicles.groupBy(*_VISIT).count(), "stop-calls")
+    visits = calls.withColumn("length", F.explode(F.lit([1, _SPAN_SECONDS])))
     onward = visits.withColumnRenamed("route_id", "to_route_id").withColumn(
         "start", F.col("scheduled") - F.col("scheduled") % F.col("length")
     )
@@ -47,11 +94,8 @@ def transfers(timed_visits: DataFrame, min_seconds: int = 60, max_seconds: int =
         ),
         "meetings",
     )
-    return (
-        meetings.unionByName(_missed_within_spans(meetings, onward), allowMissingColumns=True)
-        .groupBy(*_ROUTE_PAIR)
-        .agg(F.sum("connections").alias("connection_count"), F.sum("missed").alias("missed_count"))
-    )
+    counts = meetings.unionByName(_missed_within_spans(meetings, onward), allowMissingColumns=True)
+    return counts.select(*_ROUTE_PAIR, "connections", "missed")
 
 
 def _feeders_with_spans(

@@ -13,6 +13,7 @@ from delayline.sources.payloads import decode_events
 from delayline.sources.topics import FolderTopic
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import MIDNIGHT
+from tests.measuring import measured
 
 MONDAY, EIGHT = date(2024, 3, 4), MIDNIGHT + 8 * 3600
 PASS = (
@@ -63,6 +64,28 @@ def test_transfers_at_a_crowded_stop_equal_counting_all_pairs(frame, least, most
     assert_rows(knock_on.transfers(passes(frame, rows), least, most), expected)
 
 
+def test_the_visits_of_quiet_stops_are_not_multiplied_for_the_shuffle(spark, frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [("AB"[n % 2], 600 * n, 0) for n in range(100)]
+    with measured(spark) as work:
+        found = rows_of(knock_on.transfers(passes(frame, rows)))
+    assert_rows(found, [("s", "A", "B", 50, 0), ("s", "B", "A", 49, 0)])
+    assert 0 < work.shuffled_rows < 5 * len(rows)
+
+
+def test_quiet_and_busy_days_of_a_stop_treat_nulls_and_repeats_alike(frame):
+    feeders = [("A", 0, 30), ("A", 0, 30), (None, 0, 0), ("A", None, None)]
+    onward = [("B", 59, 59), ("B", 60, 89), ("B", 60, 90), ("B", 900, None), ("B", 901, 0)]
+    repeats = {MONDAY: 1, date(2024, 3, 5): 100, None: 100}
+    rows = [
+        (route, "t", scheduled, observed, stop, day, 0)
+        for stop in ("s", None)
+        for day, times in repeats.items()
+        for route, scheduled, observed in (feeders + onward) * times
+    ]
+    assert_rows(knock_on.transfers(frame(PASS, rows)), [("s", "A", "B", 60_006, 20_002)])
+
+
 def test_a_delay_is_carried_round_a_ring_until_the_next_report(table):
     ring = [
         {"trip_id": "t", "stop_id": stop, "stop_sequence": n, "arrival_time": f"8:{n}0:00"}
