stream_prediction_changes: cache and summarise each batch once

Symptom: stream_prediction_changes cached every micro-batch twice and went over the cached rows seven times.
Evidence: Building the second cache was the costliest stage, at 13 s of task time, and dates, late rows and oversized stops were each counted in a pass of their own.
Fix: The batch is cached once, and one summary gives the dates, the late rows and the largest trip of each date. Stops are counted only on dates with an oversized trip. The log, the waiting rows and the checkpoint layout are the same.
Effect: at 1 GB of input CPU 1018 -> 883 s, shuffle 3.85 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 3.46 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4977 -> 3953 s, shuffle 24.17 -> 23.53 GB, spill 13.40 -> 7.70 GB, read 38.08 -> 21.98 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 998 -> 860 s, shuffle 3.90 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.51 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from delayline import schemas
 from delayline.functions.columns import present
 from delayline.functions.times import service_date
 from delayline.operators.joins import lookup
-from delayline.operators.ordered import Ordering, by_group_size, previous, scan
+from delayline.operators.ordered import Ordering, by_group_size, previous, scan, task_rows
 from delayline.sources import files
 from delayline.sources.keyed import KeyedTable
 from delayline.sources.partitioned import PartitionedTable
@@ -53,6 +53,24 @@ def _with_previous_delay(predictions: DataFrame, order: Ordering) -> DataFrame:
     return scan(thinned, order, previous_delay=previous("delay_seconds"))
 
 
+def _summary_by_date(rows: DataFrame) -> list[Row]:
+    """All that a batch must know about its service dates before it writes, from one pass."""
+    is_new = F.col("is_new")
+    runs = rows.groupBy("service_date", "trip_id").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_new).alias("new_rows"),
+        F.count_if(F.col("status").isin(*_TOO_LATE)).alias("late_rows"),
+        F.max(F.when(is_new, F.col("poll_epoch"))).alias("newest_poll"),
+    )
+    days = runs.groupBy("service_date").agg(
+        F.max("rows").alias("largest_run"),
+        F.sum("new_rows").alias("new_rows"),
+        F.sum("late_rows").alias("late_rows"),
+        F.max("newest_poll").alias("newest_poll"),
+    )
+    return days.collect()
+
+
 @dataclass(frozen=True)
 class _Calendar:
     """The median service date of the last batch, and the first date that is still open."""
@@ -93,19 +111,24 @@ class ChangeLog:
     def __call__(self, predictions: DataFrame, batch_id: int) -> int:
         """Log what is due; return the number of rows that came too late."""
         spark, status = predictions.sparkSession, F.col("status")
-        with cached(predictions):
-            days = predictions.groupBy("service_date").agg(F.count("*"), F.max("poll_epoch"))
-            summary = days.collect()
-            counts = {day: rows for day, rows, _ in summary}
+        with cached(self._with_status(predictions, batch_id)) as rows:
+            days = _summary_by_date(rows)
+            counts = {day.service_date: day.new_rows for day in days if day.new_rows}
+            newest_polls = {day.service_date: day.newest_poll for day in days if day.new_rows}
+            crowded = [day.service_date for day in days if day.largest_run > task_rows(rows)]
+            late_rows = sum(day.late_rows for day in days)
+
             calendar = self._calendar(spark, batch_id - 1).after(counts, self._open_days)
             is_open = F.col("service_date") >= calendar.first_open
-            is_due = ~is_open | self._is_overtaken({day: newest for day, _, newest in summary})
-            with cached(self._with_status(predictions, batch_id, is_due)) as rows:
-                self._log(rows.where(status == "due"), batch_id)
-                waiting = rows.where(status == "waiting").withColumn("slot", F.lit(batch_id % 2))
-                self._waiting.replace_partition(batch_id % 2, waiting)
-                late_rows = self._set_aside(rows.where(status.isin(*_TOO_LATE)), batch_id)
-                self._last.upsert(rows.where(status == "due"), batch_id, keep=is_open)
+            is_due = F.coalesce(~is_open | self._is_overtaken(newest_polls), F.lit(False))
+            in_time = rows.where(status == "in_time")
+            due, waiting = in_time.where(is_due), in_time.where(~is_due)
+
+            self._log(due, batch_id, crowded)
+            slot = batch_id % 2
+            self._waiting.replace_partition(slot, waiting.withColumn("slot", F.lit(slot)))
+            self._set_aside(rows.where(status.isin(*_TOO_LATE)), late_rows, batch_id)
+            self._last.upsert(due, batch_id, keep=is_open)
         dates = f"{calendar.typical} {calendar.first_open}"
         files.write_text(spark, self._calendar_path(batch_id), dates)
         return late_rows
@@ -130,8 +153,8 @@ class ChangeLog:
         fronts = (F.try_element_at(polls, F.date_add("service_date", days)) for days in (0, 1))
         return F.col("poll_epoch") < F.greatest(*fronts) - self._lateness
 
-    def _with_status(self, predictions: DataFrame, batch_id: int, is_due: Column) -> DataFrame:
-        """The new and the waiting rows, with their stop's ``last`` logged row and a ``status``."""
+    def _with_status(self, predictions: DataFrame, batch_id: int) -> DataFrame:
+        """The new and the waiting rows, with their stop's ``last_delay`` and a ``status``."""
         spark, before = predictions.sparkSession, batch_id - 1
         waiting = self._waiting.read(spark, [before % 2] if batch_id else []).drop("slot")
         own = F.struct(*_ORDER, "delay_seconds")
@@ -140,25 +163,30 @@ class ChangeLog:
             F.when(F.col("service_date") < self._calendar(spark, before).first_open, "closed_date")
             .when(own < F.col("last"), "out_of_order")
             .when(own == F.col("last"), "copy")
-            .when(is_due, "due")
-            .otherwise("waiting")
+            .otherwise("in_time")
+        )
+        new = predictions.withColumn("is_new", F.lit(True))
+        rows = new.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        return lookup(rows, last, _KEY).select(
+            *rows.columns, F.col("last.delay_seconds").alias("last_delay"), status.alias("status")
         )
-        return lookup(predictions.unionByName(waiting), last, _KEY).withColumn("status", status)
 
-    def _log(self, due: DataFrame, batch_id: int) -> None:
+    def _log(self, due: DataFrame, batch_id: int, crowded: list[date]) -> None:
+        """Append the changes. Only on ``crowded`` dates can a stop's rows outgrow a task."""
+        order = Ordering(_KEY, _ORDER, [F.col("poll_epoch")])
+        counted = due.where(F.col("service_date").isin(crowded))
         changes = (
-            by_group_size(due, Ordering(_KEY, _ORDER, [F.col("poll_epoch")]), _with_previous_delay)
-            .withColumn("previous_delay", F.coalesce("previous_delay", "last.delay_seconds"))
+            by_group_size(due, order, _with_previous_delay, counted)
+            .withColumn("previous_delay", F.coalesce("previous_delay", "last_delay"))
             .where(~F.col("delay_seconds").eqNullSafe(F.col("previous_delay")))
             .select(*CHANGE.names)
         )
         runtime.append_batch(changes, batch_id, self._destination, "service_date")
 
-    def _set_aside(self, late: DataFrame, batch_id: int) -> int:
-        count, table = late.count(), late_predictions(self._destination)
+    def _set_aside(self, late: DataFrame, count: int, batch_id: int) -> None:
         if count:
+            table = late_predictions(self._destination)
             runtime.append_batch(late.select(*table.schema.names), batch_id, table.path)
-        return count
 
 
 def start_prediction_changes(

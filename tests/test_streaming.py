@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delayline import schemas
+from delayline.operators.ordered import TASK_ROWS_SETTING, scan
 from delayline.sources.keyed import KeyedTable
 from delayline.sources.partitioned import PartitionedTable
 from delayline.sources.tables import read_table, stream_parquet
@@ -19,6 +20,7 @@ from delayline.streaming import changes, landing, route_windows, trips, upserts
 from delayline.streaming.runtime import StreamReport, append_batch, finish
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import MIDNIGHT, arrow_table, at
+from tests.measuring import measured
 
 DAY = 86400
 NOON = DAY // 2
@@ -271,6 +273,49 @@ def test_changes_of_finished_dates_are_logged_and_then_forgotten(spark, rig):
     assert rows_of(memory, "service_date") == [(date(2024, 3, 7),)]
 
 
+def test_a_backlog_of_changes_is_read_once_and_its_cache_three_times(spark, rig):
+    updates = [update(NOON + n, n // 2) for n in range(4)]
+    with measured(spark) as work:
+        report = rig.run(changes.start_prediction_changes, updates, flush=True)
+    assert_rows(logged_changes(rig), [(0, None), (1, 0)])
+    assert (report.input_rows, work.scans) == (len(updates), 4)
+
+
+def test_changes_skip_nulls_and_copies_and_wait_through_an_empty_batch(rig):
+    start = changes.start_prediction_changes
+    unusable = [update(NOON + 99, None), update(NOON + 99, 1, stop_id=None), tick(NOON + 99)]
+    rig.run(start, [update(NOON, 5), update(NOON, 5), update(NOON + 40, 6), *unusable])
+    rig.run(start, unusable)
+    assert_rows(logged_changes(rig), [(5, None)])
+    again = [update(NOON, 5), update(NOON + 40, 6), update(NOON - 1, 9), update(NOON - 1, 9)]
+    assert rig.run(start, again, flush=True).late_rows == 2
+    assert_rows(logged_changes(rig), [(5, None), (6, 5)])
+
+
+def test_waiting_rows_with_a_wrong_clock_close_no_dates(rig):
+    start = changes.start_prediction_changes
+    rig.run(start, [update(NOON + 365 * DAY + n, 1) for n in range(3)])
+    rig.run(start, [update(NOON, 5)])
+    assert rig.run(start, [update(NOON + 60, 6)]).late_rows == 0
+    assert_rows(logged_changes(rig), [(5, None)])
+
+
+def test_changes_of_a_crowded_stop_are_found_in_blocks(rig, settings, monkeypatch):
+    settings({TASK_ROWS_SETTING: "3"})
+    scanned = {}
+
+    def counting_scan(rows, order, **steps):
+        scanned["in blocks" if order.blocks else "whole"] = rows.count()
+        return scan(rows, order, **steps)
+
+    monkeypatch.setattr(changes, "scan", counting_scan)
+    crowd = [update(NOON + n, n // 2) for n in range(4)]
+    others = [update(NOON + 9, 7, stop_id="x"), update(NOON + DAY, 8)]
+    rig.run(changes.start_prediction_changes, crowd + others, flush=True)
+    assert_rows(logged_changes(rig), [(0, None), (1, 0), (7, None), (8, None)])
+    assert scanned == {"in blocks": 4, "whole": 2}
+
+
 def test_the_board_keeps_the_newest_prediction(rig):
     start = upserts.start_departure_board
     rig.run(start, [update(60, 1), update(0, 2, stop_id="x"), update(0, 3, trip_id="u")])
