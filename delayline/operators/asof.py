position_latest_delay: shuffle reports once per stretch of time

Symptom: position_latest_delay shuffled 301 MB for 0.09 GB of input.
Evidence: The as-of join copied every report to two time slots before shuffling it (128 MB), then shuffled the lists of all slots again (67 MB), whether or not a position was near.
Fix: The as-of join shuffles records by stretches of 16 slots, keeps the stretches that hold a row, and copies records to their slots afterwards. No broadcast is forced, and the matches are the same, also for recover_missing_trip_ids, which shares the join.
Effect: at 1 GB of input CPU 609 -> 462 s, shuffle 3.33 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2845 -> 1960 s, shuffle 21.85 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.03 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 604 -> 502 s, shuffle 3.34 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,6 +13,9 @@ from delayline.operators.joins import lookup
 from delayline.operators.ordered import Ordering, by_group_size, following, previous, scan
 from delayline.sources.scratch import materialize
 
+# A record is shuffled twice only if its two slots lie in different stretches of this many.
+_STRETCH_SLOTS = 16
+
 
 def asof_join(
     rows: DataFrame,
@@ -30,24 +33,47 @@ def asof_join(
     it. The closest has the least ``cost``, a function of the record's time minus the row's; of two
     equally close ones it is the earlier. There must be at most one record per key and second. Time
     is cut into slots as long as the tolerance, so a slot's list of records is bounded and a busy
-    key is spread over many slots.
+    key is spread over many slots. The keys and times of ``rows`` are read twice.
     """
     width = max(before + after, 1)
     at = F.col(time)
-    slots = F.sequence(period_number(at - after, width), period_number(at + before, width))
-    record = F.struct(*(column for column in records.columns if column not in keys))
-    slotted = (
-        records.withColumn("_slot", F.explode(slots))
-        .groupBy(*keys, "_slot")
-        .agg(F.collect_list(record).alias("_records"))
-    )
+    asking = rows.withColumn("_slot", period_number(at, width))
+    first, last = period_number(at - after, width), period_number(at + before, width)
+    slotted = _records_by_slot(records, asking, keys, first, last)
     near = F.filter("_records", lambda found: (found[time] - at).between(-before, after))
     ranked = F.transform(
         near, lambda found: F.struct(cost(found[time] - at), found[time], found.alias("record"))
     )
-    return lookup(
-        rows.withColumn("_slot", period_number(at, width)), slotted, [*keys, "_slot"]
-    ).select(*rows.columns, F.array_min(ranked)["record"].alias(name))
+    return lookup(asking, slotted, [*keys, "_slot"]).select(
+        *rows.columns, F.array_min(ranked)["record"].alias(name)
+    )
+
+
+def _records_by_slot(
+    records: DataFrame, asking: DataFrame, keys: Sequence[str], first: Column, last: Column
+) -> DataFrame:
+    """Each slot's ``_records``, where a record belongs to the slots from ``first`` to ``last``.
+
+    Records are shuffled by stretches of slots and copied to their slots only afterwards. Stretches
+    in which no row is ``asking`` are dropped before any list is built.
+    """
+
+    def stretch(slot: Column) -> Column:
+        return period_number(slot, _STRETCH_SLOTS)
+
+    own_stretch = stretch(F.col("_slot"))
+    # Removing repeats by slot keeps that aggregate out of the tasks that sort the records.
+    wanted = asking.select(*keys, "_slot").distinct().select(*keys, own_stretch.alias("_stretch"))
+    record = F.struct(*(column for column in records.columns if column not in keys))
+    return (
+        records.withColumn("_stretch", F.explode(F.sequence(stretch(first), stretch(last))))
+        .join(wanted, wanted.columns, "left_semi")
+        .withColumn("_slot", F.explode(F.sequence(first, last)))
+        .where(own_stretch == F.col("_stretch"))
+        .groupBy(*keys, "_stretch", "_slot")
+        .agg(F.collect_list(record).alias("_records"))
+        .drop("_stretch")
+    )
 
 
 def nearest_join(

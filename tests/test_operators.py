@@ -18,6 +18,7 @@ from delayline.operators.journeys import earliest_arrivals
 from delayline.operators.pagerank import pagerank
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
+from tests.measuring import measured
 
 
 @pytest.fixture
@@ -128,6 +129,34 @@ def test_asof_join(frame, chance, before, after):
     assert_rows(found, [(*row, closest(*row)) for row in rows])
 
 
+@pytest.mark.parametrize("before, after", [(2, 0), (1, 2)])
+def test_asof_join_reaches_across_stretches_and_keeps_nulls_and_repeats(frame, before, after):
+    offsets = range(-before - 1, after + 2)
+    cases = [(f"{time} {offset}", time, offset) for time in range(-50, 50) for offset in offsets]
+    odd = [(None, 0), ("untimed", None), (None, None)]
+    rows = [(key, time) for key, time, _ in cases] + odd
+    records = [(key, time + offset) for key, time, offset in cases] + odd
+    schema = "key string, time long"
+    joined = asof_join(
+        frame(schema, rows * 2), frame(schema, records), ["key"], "time", "found", before, after
+    )
+    expected = [(key, t, t + off if -before <= off <= after else None) for key, t, off in cases]
+    expected += [(*row, None) for row in odd]
+    assert_rows(joined.select("key", "time", F.col("found.time").alias("found")), expected * 2)
+
+
+@pytest.mark.parametrize("times, most_per_record", [(range(0, 5000, 100), 1.3), ([2500], 1.1)])
+def test_asof_join_shuffles_a_record_about_once(spark, frame, settings, times, most_per_record):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Neighbours in time lie in different tasks, as they do after an aggregate.
+    records = spark.range(0, 5000, 1, 20).selectExpr("'a' key", "id % 250 * 20 + id div 250 time")
+    rows = frame("key string, time long", [("a", time) for time in times])
+    with measured(spark) as work:
+        found = rows_of(asof_join(rows, records, ["key"], "time", "found", 10).select("found.time"))
+    assert_rows(found, zip(times))
+    assert 5000 <= work.shuffled_rows < 5000 * most_per_record
+
+
 @pytest.mark.parametrize("task_rows", ["1", "1000"])
 def test_nearest_join(frame, chance, settings, task_rows):
     settings({ordered.TASK_ROWS_SETTING: task_rows})
